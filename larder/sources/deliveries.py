@@ -1,0 +1,78 @@
+"""Stored tables that grow by deliveries, each applied exactly once.
+
+A delivery writes only its own rows, so its cost does not depend on the size of the table. Its name
+is stored in the same step as its rows, which is what makes a repeat harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from larder.functions.sql import named
+from larder.sources.results import Results
+
+_MERGED = "all.deliveries"
+
+
+class AppendTable:
+    """A table that holds the rows of all its deliveries."""
+
+    def __init__(self, results: Results, name: str, merge_every: int = 64):
+        self._results = results
+        self._name = name
+        self._merge_every = merge_every
+
+    def holds(self, delivery: str) -> bool:
+        return self._results.has(self._name, delivery)
+
+    def apply(self, delivery: str, rows: DataFrame) -> bool:
+        """Store a delivery unless one of that name is stored, and tell whether it was new."""
+        if self.holds(delivery):
+            return False
+        self._results.write(self._name, rows, delivery)
+        if len(self._folders()) > self._merge_every:
+            self._results.write(self._name, self.read(), _MERGED)
+        return True
+
+    def read(self) -> DataFrame:
+        folders = self._folders() or [self._results.path(self._name)]
+        return self._results.spark.read.parquet(*folders)
+
+    def _folders(self) -> list[str]:
+        """The last merged copy of the table and the deliveries since."""
+        folders = []
+        for folder in self._results.versions(self._name):
+            folders.append(folder)
+            if folder.endswith(_MERGED):
+                break
+        return folders
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per key: a delivery inserts new keys and replaces known ones.
+
+    The row with the greatest `newest_by` columns wins, and among equals the later delivery.
+    """
+
+    def __init__(
+        self,
+        results: Results,
+        name: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        merge_every: int = 64,
+    ):
+        super().__init__(results, name, merge_every)
+        self._keys = keys
+        self._newest_by = newest_by
+
+    def read(self) -> DataFrame:
+        # Folders are numbered as they are written, so file paths sort in order of delivery.
+        precedence = ", ".join([*self._newest_by, "_metadata.file_path"])
+        rows = super().read().selectExpr("struct(*) AS row", f"struct({precedence}) AS precedence")
+        current = rows.groupBy(*(f"row.{key}" for key in self._keys)).agg(
+            *named(row="max_by(row, precedence)")
+        )
+        return current.select("row.*")

@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from larder.functions.sql import text
 
-# Possessive quantifiers keep matching linear and off the call stack, however long the text is.
+# No part gives back what it has matched, so matching is linear and needs no deep call stack.
 SPACE = r"\p{IsWhite_Space}*+"
-_ENTRY = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
-_LIST = rf"\A{SPACE}\[{SPACE}(?:{_ENTRY}{SPACE}(?:,{SPACE}{_ENTRY}{SPACE})*+)?+\]{SPACE}\z"
+_ENTRY = "|".join(rf"{q}(?>[^{q}\\]*)(?:\\.(?>[^{q}\\]*))*+{q}" for q in "'\"")
+_NEXT_ENTRY = rf"(?:\A{SPACE}\[|(?!\A),){SPACE}({_ENTRY}){SPACE}"
+_END = rf"(?:\A{SPACE}\[{SPACE}|(?!\A))(\]){SPACE}\z"
 
-_ENTRY_PATTERN = text(f"(?s){_ENTRY}")
-_LIST_PATTERN = text(f"(?s){_LIST}")
-_ESCAPE_PATTERN = text(r"(?s)\\(.)")
+# Each match starts where the last one ended, and is an entry (group 1) or the closing bracket
+# (group 2). So one pass reads a list and checks it: only a well-formed one gets to the bracket.
+_STEP = text(rf"(?s)\G(?:{_NEXT_ENTRY}|{_END})")
+_BACKSLASH = text("\\")
+_ESCAPED = text(r"(?s)\\(.)")
 
 
 def entry_count(list_text: str) -> str:
     """The number of entries, or null if the text is null or malformed."""
-    count = f"bigint(regexp_count({list_text}, {_ENTRY_PATTERN}))"
-    return f"IF({list_text} RLIKE {_LIST_PATTERN}, {count}, NULL)"
+    return f"(nullif(array_position(regexp_extract_all({list_text}, {_STEP}, 2), ']'), 0) - 1)"
 
 
 def entries(list_text: str) -> str:
-    """The entries without quotes and escapes, or null if the text is null or malformed."""
-    unquoted = f"regexp_replace(substring(entry, 2, length(entry) - 2), {_ESCAPE_PATTERN}, '$1')"
-    found = f"transform(regexp_extract_all({list_text}, {_ENTRY_PATTERN}, 0), entry -> {unquoted})"
-    return f"IF({list_text} RLIKE {_LIST_PATTERN}, {found}, NULL)"
+    """The entries without quotes and escapes; none if the text is null or malformed."""
+    steps = f"regexp_extract_all({list_text}, {_STEP}, 1)"
+    closed = f"flatten(filter(array({steps}), found -> try_element_at(found, -1) = ''))"
+    inner = "substring(entry, 2, length(entry) - 2)"
+    plain = f"IF(contains(entry, {_BACKSLASH}), regexp_replace({inner}, {_ESCAPED}, '$1'), {inner})"
+    return f"transform(array_remove({closed}, ''), entry -> {plain})"
 
 
 def clean_set(strings: str) -> str:
     """The distinct non-blank strings of an array: trimmed, lower-cased, sorted, never null."""
-    tidy = f"transform(coalesce({strings}, array()), word -> lower(trim(word)))"
-    return f"sort_array(array_distinct(filter({tidy}, word -> word != '')))"
+    tidy = f"transform(coalesce({strings}, array()), word -> coalesce(lower(trim(word)), ''))"
+    return f"sort_array(array_distinct(array_remove({tidy}, '')))"

@@ -29,18 +29,19 @@ FULL_POINTS = {
 
 _NUMBER = r"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|nan|inf(?:inity)?+)"
 _NUMBERS = text(rf"(?i)\A[\[\]]*+{SPACE}{_NUMBER}{SPACE}(?:,{SPACE}{_NUMBER}{SPACE})*+[\[\]]*+\z")
-_PIECE = text(r"[\w.+-]++")
+_PIECE = text(r"[0-9.a-zA-Z+-]+")
 
 
 def nutrition_pieces(nutrition: str) -> str:
-    """The numbers of a text like `[210.1, 11.7, nan]`, as strings; null if any is no number."""
-    return f"IF({nutrition} RLIKE {_NUMBERS}, regexp_extract_all({nutrition}, {_PIECE}, 0), NULL)"
+    """The numbers of a text like `[210.1, 11.7, nan]`, or null if any piece is no number."""
+    pieces = f"try_cast(regexp_extract_all({nutrition}, {_PIECE}, 0) AS ARRAY<DOUBLE>)"
+    return f"IF({nutrition} RLIKE {_NUMBERS}, {pieces}, NULL)"
 
 
 def nutrition_value(pieces: str, field: str) -> str:
     """One field of `nutrition_pieces`: 0 if it is absent, null if it is not finite."""
-    piece = f"get({pieces}, {NUTRITION_FIELDS.index(field)})"
-    return finite(f"try_cast(coalesce({piece}, '0') AS DOUBLE)")
+    place = NUTRITION_FIELDS.index(field)
+    return f"IF(array_size({pieces}) > {place}, {finite(f'{pieces}[{place}]')}, 0D)"
 
 
 def raw_points(maxima: Mapping[str, float]) -> dict[str, str]:

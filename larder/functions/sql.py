@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,20 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def stack(records: Sequence[Sequence[object]], *names: str) -> str:
+    """A generator that turns each row into one row per record of expressions.
+
+    Aggregating the stacked rows by their first column is much faster than one very wide aggregate.
+    """
+    cells = ", ".join(str(cell) for record in records for cell in record)
+    return f"stack({len(records)}, {cells}) AS ({', '.join(names)})"
+
+
+def packed(values: Iterable[float], kind: str = "DOUBLE") -> str:
+    """A long array literal that Spark reads as one string rather than as many expressions."""
+    return f"CAST(split('{','.join(map(repr, values))}', ',') AS ARRAY<{kind}>)"
+
+
 def named(**expressions: str) -> list[Column]:
     """Named columns for `select` or `agg`."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

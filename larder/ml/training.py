@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign
 from larder.ml.blocks import RowBlocks
-from larder.operators import labels
-from larder.operators.labels import FOLDS
+from larder.operators.labels import FOLDS, Split, model_features
 from larder.operators.metrics import outcome_counts, predicted_class
 from larder.operators.sampling import hash_draw
 from larder.operators.scaling import Scaling
@@ -45,12 +44,12 @@ class Examples:
     @classmethod
     def of(cls, labelled: DataFrame, features: Sequence[str] | None = None) -> Examples:
         """Fill and split a stored table that has `recipe_id` and `target`."""
-        features = list(features or labels.model_features(labelled))
-        filling, sizes = Scaling.fit(labelled, features), labels.class_sizes(labelled)
-        test_sizes = labels.held_out_places(sizes)
+        features = list(features or model_features(labelled))
+        filling, split = concurrently(
+            labelled.sparkSession, [partial(Scaling.fit, labelled, features), partial(Split, labelled)]
+        )
         filled = filling.fill(labelled).select("recipe_id", "target", *features)
-        rows = materialise(labels.with_split(filled, test_sizes))
-        return cls(rows, filling, {c: sizes[c] - test_sizes[c] for c in sizes}, test_sizes)
+        return cls(materialise(split.apply(filled)), filling, split.train_sizes, split.test_sizes)
 
     @property
     def features(self) -> list[str]:

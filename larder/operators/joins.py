@@ -27,7 +27,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialise(table)
         self.keys = list(keys)
-        self.is_small = size_in_bytes(self.table) <= BROADCAST_BYTES
+        self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: inner, left, left_semi or left_anti.
@@ -65,11 +65,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(table, keys).join(rows, how)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of the rows, measured rather than estimated from file sizes."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small, by their uncompressed size: measured, not guessed from files."""
     sizes = [_value_bytes(quoted(field.name), field.dataType) for field in rows.schema]
     [(total,)] = rows.selectExpr(f"sum(8 + {' + '.join(sizes)})").collect()
-    return total or 0
+    return (total or 0) <= BROADCAST_BYTES
 
 
 def _value_bytes(value: str, kind: DataType) -> str:

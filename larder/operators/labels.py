@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import SEED, assign, number
-from larder.operators.ordering import row_numbers
+from larder.functions.sql import SEED, array, assign, number, packed
 from larder.operators.profiling import numeric_columns
 from larder.operators.quantiles import column_quantiles
+from larder.runtime import shuffle_partitions
 
 QUALITY_PERCENTILE = 70
 TEST_PERCENT = 30
 FOLDS = 5
+_SLICES_PER_PARTITION = 8
 
 # The features that recipe classifiers learn from, in the order that the convolution reads them.
 MODEL_FEATURES = (
@@ -64,6 +66,42 @@ def class_sizes(labelled: DataFrame) -> dict[int, int]:
     return dict(enumerate(sizes))
 
 
+class Split:
+    """A stratified division of labelled recipes into a test set and the folds of a training set.
+
+    Each class is put in the order of a hash of the id. Its first rows are the test set and the rest
+    are dealt out to the folds, so sizes are exact and the input order is irrelevant. Hashes are
+    uniform, so their leading digits cut a class into even slices, which are numbered in parallel.
+    """
+
+    def __init__(self, labelled: DataFrame):
+        partitions = shuffle_partitions(labelled.sparkSession)
+        self._counts = np.zeros((2, _SLICES_PER_PARTITION * partitions), int)
+        for target, piece, count in self._sliced(labelled).groupBy("target", "piece").count().collect():
+            self._counts[target, piece] = count
+        self.sizes = dict(enumerate(self._counts.sum(axis=1).tolist()))
+        self.test_sizes = held_out_places(self.sizes)
+        self.train_sizes = {c: size - self.test_sizes[c] for c, size in self.sizes.items()}
+
+    def apply(self, labelled: DataFrame) -> DataFrame:
+        """Add `subset`, 'train' or 'test', and for training rows their cross-validation `fold`."""
+        before = self._counts.cumsum(axis=1) - self._counts
+        starts = array(packed((before[c] - self.test_sizes[c]).tolist(), "BIGINT") for c in (0, 1))
+        place = "row_number() OVER (PARTITION BY target, piece ORDER BY draw, recipe_id) - 1"
+        train_number = f"({starts}[target][piece] + place)"
+        numbered = assign(assign(self._sliced(labelled), place=place), place=train_number)
+        return assign(
+            numbered,
+            subset="IF(place < 0, 'test', 'train')",
+            fold=f"IF(place < 0, NULL, int(place % {FOLDS}))",
+        ).drop("draw", "piece", "place")
+
+    def _sliced(self, labelled: DataFrame) -> DataFrame:
+        drawn = assign(labelled, draw=f"md5(concat(string(recipe_id), '-split-{SEED}'))")
+        leading = "bigint(conv(left(draw, 8), 16, 10))"
+        return assign(drawn, piece=f"int(shiftright({leading} * {self._counts.shape[1]}, 32))")
+
+
 def held_out_places(sizes: Mapping[int, int]) -> dict[int, int]:
     """Share the test set among the classes by largest remainder, so that class shares are kept."""
     total = max(sum(sizes.values()), 1)
@@ -73,20 +111,3 @@ def held_out_places(sizes: Mapping[int, int]) -> dict[int, int]:
     for label in by_remainder[: test_size - sum(places.values())]:
         places[label] += 1
     return places
-
-
-def with_split(labelled: DataFrame, places: Mapping[int, int]) -> DataFrame:
-    """Add `subset`, 'train' or 'test', and for training rows their cross-validation `fold`.
-
-    Each class is put in the order of a hash of the id. Its first `places` rows are the test set
-    and the rest are dealt out to the folds, so sizes are exact and the input order is irrelevant.
-    """
-    drawn = assign(labelled, draw=f"md5(concat(string(recipe_id), '-split-{SEED}'))")
-    ordered = row_numbers(drawn, ["target"], ["draw", "recipe_id"])
-    cases = " ".join(f"WHEN {label} THEN {count}L" for label, count in places.items())
-    train_number = f"(position - 1 - CASE target {cases} END)"
-    return assign(
-        ordered,
-        subset=f"IF({train_number} < 0, 'test', 'train')",
-        fold=f"IF({train_number} < 0, NULL, int({train_number} % {FOLDS}))",
-    ).drop("draw", "position", "group_size")

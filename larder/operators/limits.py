@@ -1,188 +1,93 @@
-"""Finding the items within each query's limits, without pairing every query with every item.
-
-A query admits an item if the item is at or below the query's limit on every axis. Joining on that
-condition would cost queries x items. Instead, each axis is cut at the distinct limits, and the
-pieces are merged into spans of 1, 2, 4, ... pieces, as in a Fenwick tree. What a limit admits is
-then a few whole spans, and each item lies in a few spans. Items are counted or ranked once per
-span, and queries collect the answers by an equi-join on the span. Every admitted item is met
-exactly once, and the work per item and per query is logarithmic in the number of limits per axis.
+"""Matching items to queries' limits by an equi-join, without pairing every query with every item.
+
+A query admits an item if the item is at or below the query's limit on every axis. `axes` maps each
+item column to the query column that limits it; all are doubles without nulls. Columns in `same`
+must be equal in both. Items and queries are read more than once, and share no other column names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import array, assign, named
 from larder.operators.joins import Lookup, lookup
-from larder.operators.ordering import row_numbers, running_totals
-from larder.runtime import materialise, union_all
-
-# How many of its best items a span lists: at first, and for queries that this leaves open. Up to
-# 1,000 rows per group, Spark trims a ranking before the shuffle, so hot spans stay cheap.
-SHALLOW_DEPTH = 96
-DEEP_DEPTH = 999
-# A query with a condition of its own looks at this many more items than twice those it wants.
-SPARE_ITEMS = 16
+from larder.operators.ordering import running_totals
+from larder.runtime import shuffle_partitions
 
 
-class LimitIndex:
-    """Items arranged for queries whose limits all occur in `limits`.
+class Spans:
+    """Each axis cut at the distinct limits, with the pieces merged into spans as in a Fenwick tree.
 
-    `axes` maps each item column to the limit column that bounds it; all are doubles without nulls.
-    Columns in `same` must be equal in item and query. `order` names the item columns by which the
-    best item sorts first, and must tell all items apart. Both tables are read more than once, and
-    share no column names apart from `same`.
+    Spans hold 1, 2, 4, ... pieces. What a limit admits is a few whole spans, and each item lies in
+    a few spans: logarithmically many per axis. A query shares exactly one with each admitted item.
     """
 
     def __init__(
-        self,
-        items: DataFrame,
-        limits: DataFrame,
-        axes: Mapping[str, str],
-        same: Sequence[str] = (),
-        order: Sequence[str] = (),
+        self, items: DataFrame, limits: DataFrame, axes: Mapping[str, str], same: Sequence[str] = ()
     ):
-        self._limit_columns = list(axes.values())
-        self._axes = range(len(axes))
-        self._order = list(order)
-        self._same = list(same)
-        self._span = [*same, *(f"_rank{axis}" for axis in self._axes)]
-        self._sizes = [f"_limits{axis}" for axis in self._axes]
-        others = [column for column in items.columns if column not in (*order, *same)]
-        self._item = f"struct({', '.join([*order, *others])})"
-        self._ranks = Lookup(_rank_table(items, limits, axes), ["_axis", "_value"])
-        self._items = self._ranked(items, list(axes))
-
-    def count(self, queries: DataFrame) -> DataFrame:
-        """Add `matches`, the number of items admitted, to each of the distinct queries.
-
-        The first axis needs no spans: a running total along it serves all queries of a span.
-        """
-        cells = self._items.groupBy(*self._span, *self._sizes).agg(*named(items="count(*)"))
-        stock = _spans(cells, self._axes[1:], of_limits=False)
-        asked = _spans(self._ranked(queries, self._limit_columns), self._axes[1:], of_limits=True)
-        stops = stock.select(*self._span, "items").union(asked.selectExpr(*self._span, "0L"))
-        per_stop = stops.groupBy(*self._span).agg(
-            *named(items="sum(items)", is_asked="min(items) = 0")
+        self.keys = [*(f"_span{axis}" for axis in range(len(axes))), *same]
+        self._axes = axes
+        values = items.selectExpr(f"posexplode({array(axes)}) AS (_axis, _value)", "0 AS limits")
+        values = values.union(limits.selectExpr(f"posexplode({array(axes.values())})", "1"))
+        distinct = values.groupBy("_axis", "_value").agg(*named(limits="max(limits)"))
+        pieces = running_totals(distinct, ["_axis"], ["_value"], ["limits"]).selectExpr(
+            "_axis", "_value", "running_limits - limits AS _span", "total_limits AS _pieces"
         )
-        others = [column for column in self._span if column != "_rank0"]
-        swept = running_totals(per_stop, others, ["_rank0"], ["items"])
-        answers = swept.where("is_asked").select(*self._span, "running_items")
-        answered = lookup(asked, answers, self._span)
-        return answered.groupBy(*queries.columns).agg(*named(matches="sum(running_items)"))
+        self._pieces = Lookup(pieces, ["_axis", "_value"])
 
-    def best(self, queries: DataFrame, accept: str | None = None) -> DataFrame:
-        """Add `best`, an array of its first `wanted` items, to each distinct query that has any.
+    def item_pieces(self, items: DataFrame) -> DataFrame:
+        """Add the piece that each item lies in on every axis."""
+        return self._with_pieces(items, list(self._axes))
 
-        `accept` is a further condition on the query's columns and the struct `item`. The spans'
-        lists settle nearly every query; the rest are checked against all the items they admit.
-        """
-        reach = f"2 * wanted + {SPARE_ITEMS}" if accept else "wanted"
-        accept = accept or "true"
-        stages = (
-            lambda rows: self._from_lists(rows, self._shallow_lists, SHALLOW_DEPTH, reach, accept),
-            lambda rows: self._from_lists(rows, self._deep_lists(rows), DEEP_DEPTH, None, accept),
-            lambda rows: self._from_all_items(rows, accept),
-        )
-        answers = []
-        for stage in stages:
-            tried = materialise(stage(queries))
-            answers.append(tried.where("settled AND size(best) > 0").drop("settled"))
-            queries = tried.where("NOT settled").drop("best", "settled")
-            if queries.isEmpty():
-                break
-        return union_all(answers)
-
-    @cached_property
-    def _shallow_lists(self) -> Lookup:
-        return self._lists(self._leading_items(SHALLOW_DEPTH), SHALLOW_DEPTH)
-
-    def _deep_lists(self, queries: DataFrame) -> Lookup:
-        needed = self._query_spans(queries).select(*self._span).distinct()
-        members = lookup(self._leading_items(DEEP_DEPTH), needed, self._span, "left_semi")
-        return self._lists(members, DEEP_DEPTH)
-
-    def _leading_items(self, depth: int) -> DataFrame:
-        """Items by span. Only those that lead their own piece can lead a span, so only they go."""
-        return _spans(self._leaders(self._items, depth), self._axes, of_limits=False)
-
-    def _lists(self, members: DataFrame, depth: int) -> Lookup:
-        leaders = self._leaders(members, depth).groupBy(*self._span)
-        listed = leaders.agg(*named(_list=f"sort_array(collect_list({self._item}))"))
-        return Lookup(listed, self._span)
-
-    def _leaders(self, items: DataFrame, depth: int) -> DataFrame:
-        """The best `depth` items per span and one more, which shows that the list is cut off."""
-        ranking = f"PARTITION BY {', '.join(self._span)} ORDER BY {', '.join(self._order)}"
-        placed = assign(items, _place=f"row_number() OVER ({ranking})")
-        return placed.where(f"_place <= {depth + 1}").drop("_place")
-
-    def _from_lists(
-        self, queries: DataFrame, lists: Lookup, depth: int, reach: str | None, accept: str
-    ) -> DataFrame:
-        """Merge the heads of each query's lists. It is settled if no unseen item could matter."""
-        seen = f"int(least({reach or depth}, {depth}))"
-        count = f"int(least(wanted, {2**30}))"
-        accepted = f"slice(filter(slice(_list, 1, {seen}), item -> {accept}), 1, {count})"
-        merged = (
-            lists.join(self._query_spans(queries))
-            .selectExpr(*queries.columns, f"{accepted} AS accepted", f"get(_list, {seen}) AS unseen")
-            .groupBy(*queries.columns)
-            .agg(
-                *named(
-                    best=f"slice(sort_array(flatten(collect_list(accepted))), 1, {count})",
-                    unseen="min(unseen)",
-                )
-            )
-        )
-        settled = "unseen IS NULL OR (size(best) = wanted AND try_element_at(best, -1) < unseen)"
-        return assign(merged, settled=settled).drop("unseen")
-
-    def _from_all_items(self, queries: DataFrame, accept: str) -> DataFrame:
-        members = _spans(self._items, self._axes, of_limits=False)
-        packed = members.selectExpr(*self._span, f"{self._item} AS item")
-        admitted = lookup(packed, self._query_spans(queries), self._span).where(accept)
-        ranked = row_numbers(admitted, queries.columns, [f"item.{name}" for name in self._order])
-        chosen = ranked.where("position <= wanted").groupBy(*queries.columns)
-        return chosen.agg(*named(best="sort_array(collect_list(item))", settled="true"))
-
-    def _query_spans(self, queries: DataFrame) -> DataFrame:
-        return _spans(self._ranked(queries, self._limit_columns), self._axes, of_limits=True)
-
-    def _ranked(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add, per axis, how many limits lie below the row's value, and how many there are."""
+    def around(self, pieces: DataFrame, first_axis: int = 0) -> DataFrame:
+        """Turn `item_pieces` into one row per span that holds the piece."""
+        return self._expand(pieces, first_axis, bit=0)
+
+    def below(self, queries: DataFrame, first_axis: int = 0) -> DataFrame:
+        """One row per query and span that it admits. Earlier axes keep the limit's own piece."""
+        return self._expand(self._with_pieces(queries, list(self._axes.values())), first_axis, bit=1)
+
+    def _with_pieces(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for axis, column in enumerate(columns):
-            found = self._ranks.join(assign(rows, _axis=str(axis), _value=column))
-            names = {"_rank": f"_rank{axis}", "_limits": f"_limits{axis}"}
+            found = self._pieces.join(assign(rows, _axis=str(axis), _value=column))
+            names = {"_span": f"_span{axis}", "_pieces": f"_pieces{axis}"}
             rows = found.drop("_axis", "_value").withColumnsRenamed(names)
         return rows
 
-
-def _rank_table(items: DataFrame, limits: DataFrame, axes: Mapping[str, str]) -> DataFrame:
-    """For every value that occurs on an axis, the number of distinct limits below it."""
-    values = items.selectExpr(f"posexplode({array(axes)}) AS (_axis, _value)", "0 AS limits").union(
-        limits.selectExpr(f"posexplode({array(axes.values())})", "1")
-    )
-    distinct = values.groupBy("_axis", "_value").agg(*named(limits="max(limits)"))
-    return running_totals(distinct, ["_axis"], ["_value"], ["limits"]).selectExpr(
-        "_axis", "_value", "running_limits - limits AS _rank", "total_limits AS _limits"
-    )
+    def _expand(self, rows: DataFrame, first_axis: int, bit: int) -> DataFrame:
+        """The limit of piece q admits the pieces p < q + 1. At the highest bit where the two numbers
+        differ, p has a 0 and q + 1 has a 1. That bit and those above it name the span they share.
+        """
+        for axis in range(first_axis, len(self._axes)):
+            piece, pieces = f"_span{axis} + {bit}", f"_pieces{axis}"
+            bits = assign(rows, _bit=f"explode(sequence(0, length(bin({pieces})) - 1))")
+            span = f"shiftleft(shiftright({piece}, _bit) | 1, _bit)"
+            kept = bits.where(f"getbit({piece}, _bit) = {bit} AND {span} <= {pieces}")
+            rows = assign(kept, **{f"_span{axis}": span}).drop("_bit", pieces)
+        return rows
 
 
-def _spans(ranked: DataFrame, axes: Sequence[int], of_limits: bool) -> DataFrame:
-    """One row per span that an item lies in, or that a limit admits; the span replaces the rank.
+def count_within(items: DataFrame, queries: DataFrame, axes: Mapping[str, str]) -> DataFrame:
+    """Add `matches`, the number of items admitted, to each of the distinct queries.
 
-    A limit of rank q admits the item ranks r < q + 1. At the highest bit where two such numbers
-    differ, r has a 0 and q + 1 has a 1. That bit and the bits above it name the one span they share.
+    The first axis needs no spans: a running total along it serves all queries of a span.
     """
-    for axis in axes:
-        rank, limits = f"_rank{axis}", f"_limits{axis}"
-        value, bit = (f"{rank} + 1", 1) if of_limits else (rank, 0)
-        bits = assign(ranked, _bit=f"explode(sequence(0, length(bin({limits})) - 1))")
-        span = f"shiftleft(shiftright({value}, _bit) | 1, _bit)"
-        kept = bits.where(f"getbit({value}, _bit) = {bit} AND {span} <= {limits}")
-        ranked = assign(kept, **{rank: span}).drop("_bit", limits)
-    return ranked
+    spans = Spans(items, queries, axes)
+    pieces = spans.item_pieces(items.select(*axes)).drop(*axes)
+    stock = spans.around(pieces.groupBy(*pieces.columns).agg(*named(items="count(*)")), first_axis=1)
+    asked = spans.below(spread(queries), first_axis=1)
+
+    stops = stock.select(*spans.keys, "items").union(asked.selectExpr(*spans.keys, "0L"))
+    per_stop = stops.groupBy(*spans.keys).agg(*named(items="sum(items)", is_asked="min(items) = 0"))
+    swept = running_totals(per_stop, spans.keys[1:], spans.keys[:1], ["items"])
+    answers = swept.where("is_asked").select(*spans.keys, "running_items")
+    answered = lookup(asked, answers, spans.keys).groupBy("_query", *queries.columns)
+    return answered.agg(*named(matches="sum(running_items)")).drop("_query")
+
+
+def spread(queries: DataFrame) -> DataFrame:
+    """Deal out the queries before they fan out; all rows of a query then stay in its task."""
+    keyed = assign(queries, _query=f"xxhash64({', '.join(queries.columns)})")
+    return keyed.repartition(shuffle_partitions(queries.sparkSession), "_query")

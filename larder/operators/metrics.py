@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import assign, named, number_or_zero, ratio, text
+from larder.functions.sql import assign, named, number_or_zero, ratio, stack, text
 from larder.operators.joins import lookup
 from larder.operators.ordering import row_numbers, running_totals
 
@@ -137,8 +137,8 @@ def best_models(predictions: DataFrame, count: int) -> DataFrame:
 
 def confusion_matrices(counts: DataFrame) -> DataFrame:
     """Outcome counts per model as four rows, one per label and prediction."""
-    cells = ", ".join(f"{label}, {predicted}, {name}" for name, (label, predicted) in OUTCOMES.items())
-    return counts.selectExpr("model", f"stack(4, {cells}) AS (label, prediction, sample_count)")
+    cells = [(*cell, outcome) for outcome, cell in OUTCOMES.items()]
+    return counts.selectExpr("model", stack(cells, "label", "prediction", "sample_count"))
 
 
 def roc_curves(predictions: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from larder.functions.sql import array, assign, finite, named, number, quoted, text
+from larder.functions.sql import array, assign, finite, named, number, packed, quoted, stack, text
 from larder.operators.ordering import running_totals
 
 MAX_LISTED_VALUES = 20_000
@@ -20,84 +21,40 @@ ESTIMATE_ACCURACY = 10_000
 
 
 class _Bracket(NamedTuple):
-    """A closed range that holds a wanted value, with at most `size` values strictly inside."""
+    """A closed range around a quantile of a column, with at most `size` values strictly inside."""
 
     column: str
     low: float = -math.inf
     high: float = math.inf
     size: float = math.inf
 
-    def aggregates(self) -> str:
-        """Count the values around the bracket, and list or else sketch those inside it."""
-        value = f"double({quoted(self.column)})"
-        inside = f"IF({value} > {number(self.low)} AND {value} < {number(self.high)}, {value}, NULL)"
-        if self.size <= MAX_LISTED_VALUES:
-            marks = f"sort_array(collect_list({inside}))"
-        else:
-            steps = ",".join(str(step / SKETCH_STEPS) for step in range(SKETCH_STEPS + 1))
-            fractions = f"CAST(split('{steps}', ',') AS ARRAY<DOUBLE>)"
-            marks = f"percentile_approx({inside}, {fractions}, {2 * SKETCH_STEPS})"
-        return f"""struct(
-            count({finite(value)}) AS total,
-            count_if({finite(value)} <= {number(self.low)}) AS before,
-            count({inside}) AS inside,
-            {marks} AS marks)"""
-
-    def narrow(self, rank: int, seen: Row) -> _Bracket:
-        """A tighter bracket around the value of this rank; its ends meet once that is known."""
-        offset = rank - seen.before
-        if offset < 0:
-            return self._replace(high=self.low)
-        if offset >= seen.inside:
-            return self._replace(low=self.high)
-        if self.size <= MAX_LISTED_VALUES:
-            return self._replace(low=seen.marks[offset], high=seen.marks[offset])
-        # A sketch's mark is off by half a step at most, so one step of room on each side is enough.
-        first = offset * SKETCH_STEPS // seen.inside - 1
-        last = -(-(offset + 1) * SKETCH_STEPS // seen.inside) + 1
-        return _Bracket(
-            self.column,
-            seen.marks[first] if first >= 0 else self.low,
-            seen.marks[last] if last <= SKETCH_STEPS else self.high,
-            seen.inside * (last - first + 1) // SKETCH_STEPS,
-        )
-
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> dict[str, list[float | None]]:
     """The exact quantiles of each column's finite values; None for a column without any.
 
-    Each pass over the rows narrows a bracket around every wanted value about a hundredfold, until
-    the values inside are few enough to list. Two passes serve millions of rows and four serve tens
-    of billions; none shuffles the rows. `rows` should be cheap to read again.
+    Each pass sketches the values inside a bracket around every quantile, which narrows it about a
+    hundredfold. A last pass counts the few values left. Two passes serve millions of rows and four
+    serve tens of billions; none shuffles the rows. `rows` should be cheap to read again.
     """
-    searching = {
-        (column, percent, side): _Bracket(column)
-        for column in columns
-        for percent in percents
-        for side in (0, 1)
-    }
-    found, totals = {}, {}
-    while searching:
-        brackets = sorted(set(searching.values()))
-        [summary] = rows.selectExpr(*(bracket.aggregates() for bracket in brackets)).collect()
-        seen = dict(zip(brackets, summary))
-        for target, bracket in list(searching.items()):
-            column, percent, side = target
-            totals[column] = total = seen[bracket].total
-            lower, remainder = divmod(percent * max(total - 1, 0), 100)
-            searching[target] = bracket.narrow(lower + (side if remainder else 0), seen[bracket])
-            if searching[target].low == searching[target].high:
-                found[target] = searching.pop(target).low
-
-    def interpolated(column: str, percent: int) -> float | None:
-        if not totals[column]:
-            return None
-        low, high = found[column, percent, 0], found[column, percent, 1]
-        return low + (high - low) * (percent * (totals[column] - 1) % 100 / 100)
-
-    return {column: [interpolated(column, percent) for percent in percents] for column in columns}
+    brackets = {(column, percent): _Bracket(column) for column in columns for percent in percents}
+    while wide := sorted({b for b in brackets.values() if b.size > MAX_LISTED_VALUES}):
+        sketches = _sketches(rows, wide)
+        for (column, percent), bracket in brackets.items():
+            if bracket in sketches:
+                brackets[column, percent] = _narrow(bracket, percent, sketches[bracket])
+    tallies = _tallies(rows, sorted({b for b in brackets.values() if b.low < b.high}))
+
+    def quantile(bracket: _Bracket, percent: int) -> float | None:
+        if bracket not in tallies:
+            return bracket.low if math.isfinite(bracket.low) else None
+        values, running = tallies[bracket]
+        lower, upper, weight = _ranks(percent, int(running[-1]))
+        low, high = values[np.searchsorted(running, [lower, upper], "right")].tolist()
+        return low + (high - low) * weight
+
+    return {column: [quantile(brackets[column, p], p) for p in percents] for column in columns}
 
 
 def group_quantiles(
@@ -122,16 +79,86 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Quantiles from a single pass, each within 1/ESTIMATE_ACCURACY of its true rank."""
     fractions = array(number(percent / 100) for percent in percents)
-    sketches = array(
-        f"""struct(
-            {text(column)} AS feature,
-            count({quoted(column)}) AS value_count,
-            percentile_approx(double({quoted(column)}), {fractions}, {ESTIMATE_ACCURACY}) AS marks)
-        """
-        for column in columns
+    sketches = (
+        long_form(rows, columns)
+        .groupBy("feature")
+        .agg(
+            *named(
+                value_count="count(value)",
+                marks=f"percentile_approx(value, {fractions}, {ESTIMATE_ACCURACY})",
+            )
+        )
     )
-    listed = rows.selectExpr(f"{sketches} AS sketches").selectExpr("inline(sketches)")
-    marked = listed.selectExpr("*", f"posexplode({array(map(str, percents))}) AS (mark, percent)")
-    return assign(marked, estimate="marks[mark]").select(
-        "feature", "percent", "value_count", "estimate"
+    marked = sketches.selectExpr("*", f"posexplode({array(map(str, percents))}) AS (mark, percent)")
+    return marked.selectExpr("feature", "percent", "value_count", "marks[mark] AS estimate")
+
+
+def long_form(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row of `feature` and `value` per row and column; a value that is not finite is null."""
+    cells = [(text(column), f"double({quoted(column)})") for column in columns]
+    return assign(rows.selectExpr(*keep, stack(cells, "feature", "value")), value=finite("value"))
+
+
+def _ranks(percent: int, count: int) -> tuple[int, int, float]:
+    """The ranks, from 0, of the values below and above a quantile, and the upper one's weight."""
+    lower, hundredths = divmod(percent * (count - 1), 100)
+    return lower, lower + (hundredths > 0), hundredths / 100
+
+
+def _bracketed(rows: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    cells = [
+        (index, f"double({quoted(bracket.column)})", number(bracket.low), number(bracket.high))
+        for index, bracket in enumerate(brackets)
+    ]
+    stacked = rows.selectExpr(stack(cells, "bracket", "value", "low", "high"))
+    return stacked.where(f"{finite('value')} IS NOT NULL")
+
+
+def _sketches(rows: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Row | None]:
+    """Per bracket: the counts of values around it, and evenly spaced marks of those inside."""
+    steps = packed(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+    placed = assign(_bracketed(rows, brackets), enclosed="IF(low < value AND value < high, value, NULL)")
+    sketches = placed.groupBy("bracket").agg(
+        *named(
+            total="count(*)",
+            before="count_if(value <= low)",
+            inside="count(enclosed)",
+            highest="max(value)",
+            marks=f"percentile_approx(enclosed, {steps}, {2 * SKETCH_STEPS})",
+        )
+    )
+    return dict.fromkeys(brackets) | {brackets[row.bracket]: row for row in sketches.collect()}
+
+
+def _narrow(bracket: _Bracket, percent: int, sketch: Row | None) -> _Bracket:
+    if sketch is None:
+        return bracket._replace(high=bracket.low, size=0)
+    lower, upper, _ = _ranks(percent, sketch.total)
+    if lower == sketch.total - 1:
+        return _Bracket(bracket.column, sketch.highest, sketch.highest, 0)
+    if not sketch.inside:
+        return bracket._replace(size=0)
+    # A mark is off by half a step at most, so one step of room on each side is enough.
+    first = min(lower - sketch.before, sketch.inside) * SKETCH_STEPS // sketch.inside - 1
+    last = max(upper + 1 - sketch.before, 0) * SKETCH_STEPS // sketch.inside + 2
+    return _Bracket(
+        bracket.column,
+        sketch.marks[first] if first >= 0 else bracket.low,
+        sketch.marks[last] if last <= SKETCH_STEPS else bracket.high,
+        min(sketch.inside, sketch.inside * (last - first + 1) // SKETCH_STEPS),
     )
+
+
+def _tallies(
+    rows: DataFrame, brackets: Sequence[_Bracket]
+) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
+    """Per bracket: its distinct values in order, and their running count; the ends take the rest."""
+    if not brackets:
+        return {}
+    clamped = assign(_bracketed(rows, brackets), value="least(greatest(value, low), high)")
+    counted = clamped.groupBy("bracket", "value").count().toArrow().sort_by("value")
+    owners, values, counts = (column.to_numpy() for column in counted.columns)
+    return {
+        bracket: (values[owners == index], counts[owners == index].cumsum())
+        for index, bracket in enumerate(brackets)
+    }

@@ -16,7 +16,7 @@ from larder.functions.prices import serving_price
 from larder.functions.sql import assign, clip, named, number
 from larder.operators.quantiles import column_quantiles
 from larder.operators.reviews import review_totals, with_ratings
-from larder.runtime import materialise
+from larder.runtime import materialise, use_all_cores
 
 NUTRIENTS = ("calories", "protein", "carbohydrates", "fat", "sugar", "sodium")
 SCORING_INPUTS = ("recipe_id", "prep_time", "price_per_serving", *NUTRIENTS)
@@ -149,19 +149,22 @@ def score_recipes(parsed: DataFrame, scale: NutritionScale) -> DataFrame:
     )
 
 
-def scored_table(parsed: DataFrame, *keep: str) -> DataFrame:
-    """Score parsed recipes against their own scale, keeping the `keep` expressions as well.
+def scored_table(raw_recipes: DataFrame, *keep: str, reviews: DataFrame | None = None) -> DataFrame:
+    """Score posted recipes against their own scale, keeping the `keep` expressions as well.
 
     The texts are parsed once and the numbers stored, so the result is cheap to read repeatedly.
     """
+    parsed = parse_recipes(use_all_cores(raw_recipes, "id"))
+    if reviews is not None:
+        parsed = with_reviews(parsed, reviews)
     stored = materialise(parsed.selectExpr(*SCORING_INPUTS, *keep))
     return score_recipes(stored, NutritionScale.fit(stored))
 
 
 def dataset(raw_recipes: DataFrame, reviews: DataFrame) -> DataFrame:
     """The recipe table: one row per posted recipe, with the DATASET_COLUMNS."""
-    reviewed = with_reviews(parse_recipes(raw_recipes), reviews)
-    scored = scored_table(reviewed, *DESCRIPTION, "avg_rating", "review_count", "popularity_score")
+    ratings = ("avg_rating", "review_count", "popularity_score")
+    scored = scored_table(raw_recipes, *DESCRIPTION, *ratings, reviews=reviews)
     return scored.select(*DATASET_COLUMNS)
 
 

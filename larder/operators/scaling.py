@@ -3,12 +3,35 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from larder.functions.sql import INFINITY, array, assign, finite, nan_to_null, number, quoted
+from larder.functions.sql import (
+    INFINITY,
+    array,
+    assign,
+    finite,
+    named,
+    nan_to_null,
+    number,
+    quoted,
+    stack,
+)
+
+
+class Summary(NamedTuple):
+    """A feature's counts, and the statistics of its finite values, which are 0 if it has none."""
+
+    rows: int = 0
+    finite: int = 0
+    infinite: int = 0
+    mean: float = 0.0
+    variance: float = 0.0
+    lowest: float = 0.0
+    highest: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -24,12 +47,16 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
+        return cls.of(summarise(rows, features))
+
+    @classmethod
+    def of(cls, summaries: Mapping[str, Summary]) -> Scaling:
         means, deviations = [], []
-        for summary in _summaries(rows, features):
-            constant = summary.lowest == summary.highest
-            means.append((summary.lowest or 0.0) if constant else summary.mean)
-            deviations.append(0.0 if constant else math.sqrt(summary.variance * summary.filled))
-        return cls(list(features), means, deviations)
+        for found in summaries.values():
+            varies = found.lowest < found.highest
+            means.append(found.mean if varies else found.lowest)
+            deviations.append(math.sqrt(found.variance * found.finite / found.rows) if varies else 0.0)
+        return cls(list(summaries), means, deviations)
 
     @property
     def divisors(self) -> list[float]:
@@ -70,29 +97,33 @@ class Scaling:
         ]
 
 
-def replace_infinities(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def summarise(rows: DataFrame, features: Sequence[str]) -> dict[str, Summary]:
+    """The summary of each feature, from one pass."""
+    cells = [(index, f"double({quoted(feature)})") for index, feature in enumerate(features)]
+    values = assign(rows.selectExpr(stack(cells, "feature", "given")), value=finite("given"))
+    per_feature = values.groupBy("feature").agg(
+        *named(
+            rows="count(*)",
+            finite="count(value)",
+            infinite=f"count_if(abs(given) = {INFINITY})",
+            mean="coalesce(avg(value), 0D)",
+            variance="coalesce(var_pop(value), 0D)",
+            lowest="coalesce(min(value), 0D)",
+            highest="coalesce(max(value), 0D)",
+        )
+    )
+    found = {features[index]: Summary(*summary) for index, *summary in per_feature.collect()}
+    return {feature: found.get(feature, Summary()) for feature in features}
+
+
+def replace_infinities(rows: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
     """Replace infinite values by the feature's finite maximum or minimum, or 0 if it has none."""
     replaced = {
         feature: f"""
-            CASE {quoted(feature)} WHEN {INFINITY} THEN {number(summary.highest or 0)}
-                                   WHEN -{INFINITY} THEN {number(summary.lowest or 0)}
+            CASE {quoted(feature)} WHEN {INFINITY} THEN {number(summary.highest)}
+                                   WHEN -{INFINITY} THEN {number(summary.lowest)}
                                    ELSE {quoted(feature)} END"""
-        for feature, summary in zip(features, _summaries(rows, features))
-        if summary.has_infinite
+        for feature, summary in summaries.items()
+        if summary.infinite
     }
     return assign(rows, **replaced)
-
-
-def _summaries(rows: DataFrame, features: Sequence[str]) -> Row:
-    def summary(feature: str) -> str:
-        value = finite(f"double({quoted(feature)})")
-        return f"""struct(
-            avg({value}) AS mean,
-            var_pop({value}) AS variance,
-            min({value}) AS lowest,
-            max({value}) AS highest,
-            try_divide(count({value}), count(*)) AS filled,
-            any(abs({quoted(feature)}) = {INFINITY}) AS has_infinite)"""
-
-    [summaries] = rows.selectExpr(*map(summary, features)).collect()
-    return summaries

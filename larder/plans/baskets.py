@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.lists import clean_set
 from larder.functions.sql import assign
 from larder.operators import baskets, itemsets, labels, rules, statistics
 from larder.plans.recipes import load_scored
-from larder.runtime import materialise
+from larder.runtime import materialise, use_all_cores
 from larder.sources.results import Results
 from larder.sources.tables import Locations, read_table
 
@@ -73,7 +75,7 @@ def ingredient_rules_by_quality(spark: SparkSession, data: Locations) -> DataFra
         load_scored(spark, data, f"{baskets.INGREDIENT_SET} AS basket")
     )
     lines = labelled.selectExpr("target", "recipe_id AS basket_id", "explode(basket) AS item")
-    mined = rules.association_rules(itemsets.frequent_itemsets(lines, ["target"]), ["target"])
+    mined = rules.association_rules(itemsets.frequent_itemsets(lines, "target"), ["target"])
     return mined.select("target", *_SIDES, "basket_count", *_STRENGTH)
 
 
@@ -102,8 +104,8 @@ def approx_product_itemsets(
     """Estimate the frequent product sets from enough orders to give each support within 0.005."""
     drawn = itemsets.sample_baskets(read_table(spark, data, "order_products"), "order_id")
     lines = materialise(baskets.product_lines(drawn))
-    found = itemsets.with_support(itemsets.frequent_itemsets(lines, min_support=min_support))
-    return found.selectExpr("itemset", "item_count", "support AS support_estimate")
+    found = itemsets.frequent_itemsets(lines, min_support=Fraction(str(min_support)))
+    return itemsets.with_support(found).selectExpr("itemset", "item_count", "support AS support_estimate")
 
 
 def product_rules(spark: SparkSession, data: Locations, results_dir: str | None = None) -> DataFrame:
@@ -124,7 +126,8 @@ def order_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def _ingredient_lines(spark: SparkSession, data: Locations) -> DataFrame:
-    return materialise(baskets.ingredient_lines(read_table(spark, data, "raw_recipes")))
+    raw_recipes = use_all_cores(read_table(spark, data, "raw_recipes"), "id")
+    return materialise(baskets.ingredient_lines(raw_recipes))
 
 
 def _product_lines(spark: SparkSession, data: Locations) -> DataFrame:

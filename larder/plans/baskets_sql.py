@@ -45,7 +45,13 @@ def itemsets(lines: str) -> str:
 def rules(lines: str) -> str:
     """The strong rules per `target`, ranked."""
     return f"""
-    WITH sets AS ({itemsets(lines)})
+    WITH sets AS ({itemsets(lines)}),
+    halves AS MATERIALIZED (
+        SELECT *, [item] AS one, list_filter(itemset, lambda other: other != item) AS rest
+        FROM (SELECT *, unnest(itemset) AS item FROM sets WHERE item_count > 1)),
+    whole AS (
+        SELECT target, basket_count, support, n, one, rest FROM halves
+        UNION SELECT target, basket_count, support, n, rest, one FROM halves)
     SELECT whole.target, a.itemset AS antecedents, b.itemset AS consequents, whole.basket_count,
            whole.support, whole.basket_count / a.basket_count AS confidence,
            whole.basket_count * whole.n / (a.basket_count * b.basket_count) AS lift,
@@ -54,8 +60,9 @@ def rules(lines: str) -> str:
            (row_number() OVER (ORDER BY lift DESC, antecedents, consequents))::INT AS rule_rank,
            array_to_string(antecedents, ', ') || ' -> ' || array_to_string(consequents, ', ')
                AS rule_text
-    FROM sets a JOIN sets b ON a.target = b.target AND a.item_count + b.item_count <= 3
-    JOIN sets whole ON whole.target = a.target AND whole.itemset = list_sort(a.itemset || b.itemset)
+    FROM whole
+    JOIN sets a ON a.target = whole.target AND a.itemset = one
+    JOIN sets b ON b.target = whole.target AND b.itemset = rest
     WHERE 5 * whole.basket_count * whole.n >= 6 * a.basket_count * b.basket_count
       AND 10 * whole.basket_count > 3 * a.basket_count"""
 
@@ -66,7 +73,8 @@ def suggestions(baskets: str, key: str, ranked_rules: str) -> str:
     SELECT {key}, (row_number() OVER (PARTITION BY {key} ORDER BY rule_rank))::INT AS position,
            list_filter(consequents, lambda item: NOT list_contains(basket, item)) AS suggested,
            confidence, lift
-    FROM ({baskets}), ({ranked_rules})
+    FROM (SELECT *, unnest(basket) AS held FROM ({baskets}))
+    JOIN ({ranked_rules}) ON held = antecedents[1]
     WHERE list_has_all(basket, antecedents) AND NOT list_has_all(basket, consequents)
     QUALIFY position <= 5"""
 

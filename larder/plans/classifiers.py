@@ -35,8 +35,8 @@ BASELINES = (
     RandomForest,
     SupportVectorMachine,
 )
-# Looking half as far as an exact search must still finds about 99% of the true neighbours.
-APPROXIMATE_REACH = 0.5
+# Looking only this share of the way that an exact search must go finds some 98% of its neighbours.
+APPROXIMATE_REACH = 0.6
 
 _VERDICT = ("probability", "prediction")
 

@@ -1,8 +1,11 @@
 """The evaluation jobs restated in plain DuckDB SQL, which the tests compare them with."""
 
-PREDICTIONS = """
+# Parquet statistics ignore NaN, so DuckDB may take the range test for granted and let NaN through.
+SUCCEEDED = "probability BETWEEN 0 AND 1 AND NOT isnan(probability)"
+
+PREDICTIONS = f"""
     SELECT DISTINCT *, (probability > 0.5)::INT AS prediction FROM model_predictions
-    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1"""
+    WHERE label IN (0, 1) AND {SUCCEEDED}"""
 
 TESTED = f"SELECT * FROM ({PREDICTIONS}) WHERE fold IS NULL"
 
@@ -77,11 +80,11 @@ MODEL_CONFUSION_MATRICES = f"""
     LEFT JOIN ({TESTED}) USING (model, label, prediction)
     GROUP BY ALL"""
 
-LATE_FUSION = """
+LATE_FUSION = f"""
     SELECT sample_id, min(probability) FILTER (model = 'MLP') AS tabular_probability,
            min(probability) FILTER (model = 'Photo CNN') AS image_probability,
            (tabular_probability + coalesce(image_probability, tabular_probability)) / 2
                AS fused_probability,
            (fused_probability > 0.5)::INT AS prediction
-    FROM model_predictions WHERE probability BETWEEN 0 AND 1
+    FROM model_predictions WHERE {SUCCEEDED}
     GROUP BY sample_id HAVING tabular_probability IS NOT NULL"""

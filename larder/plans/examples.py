@@ -45,25 +45,24 @@ def recipe_model_features(spark: SparkSession, data: Locations) -> DataFrame:
 
 def recipe_split(spark: SparkSession, data: Locations, results_dir: str | None = None) -> DataFrame:
     """Split recipes 70/30 into training and test sets, repeatably and with equal class shares."""
-    labelled, sizes = _labelled_with_sizes(spark, data)
-    Results(spark, results_dir).report(
-        "split", **{subset: class_balance(counts) for subset, counts in sizes.items()}
-    )
-    return labels.with_split(labelled, sizes["test"]).drop("fold")
+    labelled = _labelled(spark, data)
+    split = labels.Split(labelled)
+    Results(spark, results_dir).report("split", **_balances(split))
+    return split.apply(labelled).drop("fold")
 
 
 def recipe_folds(spark: SparkSession, data: Locations) -> DataFrame:
     """Deal the training recipes into five cross-validation folds with equal class shares."""
-    labelled, sizes = _labelled_with_sizes(spark, data)
-    return labels.with_split(labelled, sizes["test"]).where("subset = 'train'").drop("subset")
+    labelled = _labelled(spark, data)
+    return labels.Split(labelled).apply(labelled).where("subset = 'train'").drop("subset")
 
 
 def recipe_class_balance(spark: SparkSession, data: Locations) -> DataFrame:
-    """Count high-quality and other recipes in the whole table, the training set and the test set."""
-    _, sizes = _labelled_with_sizes(spark, data)
+    """Count high-quality and other recipes in the whole table, the training and the test set."""
+    balances = _balances(labels.Split(_labelled(spark, data)))
     return small_table(
         spark,
-        [(subset, *class_balance(counts).values()) for subset, counts in sizes.items()],
+        [(subset, *balance.values()) for subset, balance in balances.items()],
         "subset string, negatives bigint, positives bigint, positive_share double",
     )
 
@@ -84,11 +83,10 @@ def class_balance(sizes: Mapping[int, int]) -> dict[str, float]:
     return {"negatives": sizes[0], "positives": sizes[1], "positive_share": share}
 
 
-def _labelled_with_sizes(
-    spark: SparkSession, data: Locations
-) -> tuple[DataFrame, dict[str, dict[int, int]]]:
-    labelled = labels.with_quality_label(load_scored(spark, data)).select("recipe_id", "target")
-    everything = labels.class_sizes(labelled)
-    test = labels.held_out_places(everything)
-    train = {target: size - test[target] for target, size in everything.items()}
-    return labelled, {"all": everything, "train": train, "test": test}
+def _labelled(spark: SparkSession, data: Locations) -> DataFrame:
+    return labels.with_quality_label(load_scored(spark, data)).select("recipe_id", "target")
+
+
+def _balances(split: labels.Split) -> dict[str, dict[str, float]]:
+    sizes = {"all": split.sizes, "train": split.train_sizes, "test": split.test_sizes}
+    return {subset: class_balance(counts) for subset, counts in sizes.items()}

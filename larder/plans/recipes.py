@@ -15,7 +15,7 @@ from larder.sources.tables import Locations, read_table, read_tables
 
 def load_scored(spark: SparkSession, data: Locations, *keep: str) -> DataFrame:
     """The recipes with the scores that need no reviews, and the `keep` expressions."""
-    return recipes.scored_table(_parsed(spark, data), *keep)
+    return recipes.scored_table(read_table(spark, data, "raw_recipes"), *keep)
 
 
 def load_dataset(spark: SparkSession, data: Locations) -> DataFrame:

@@ -69,6 +69,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, its measure of the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks for compute-heavy work: one per core, within the given bounds on rows per task."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))

@@ -46,18 +46,20 @@ def model_features(recipes: DataFrame) -> list[str]:
     return numeric_columns(recipes, without=("recipe_id", "target"))[:8]
 
 
-def with_quality_label(recipes: DataFrame) -> DataFrame:
-    """Add `target`: 1 for recipes among the best 30% in both nutrition and affordability."""
+def quality_thresholds(recipes: DataFrame) -> dict[str, float | None]:
+    """The nutrition and the affordability score that the best 30% of the recipes reach."""
     scores = ["nutrition_score", "affordability_score"]
-    [nutrition], [affordability] = column_quantiles(recipes, scores, [QUALITY_PERCENTILE]).values()
-    good = f"nutrition_score >= {number(nutrition)}"
-    cheap = f"affordability_score >= {number(affordability)}"
-    return assign(
-        recipes,
-        target=f"IF({good} AND {cheap}, 1, 0)",
-        nutrition_threshold=number(nutrition),
-        affordability_threshold=number(affordability),
-    )
+    found = column_quantiles(recipes, scores, [QUALITY_PERCENTILE])
+    return {score: threshold for score, [threshold] in found.items()}
+
+
+def with_quality_label(
+    recipes: DataFrame, thresholds: Mapping[str, float | None] | None = None
+) -> DataFrame:
+    """Add `target`: 1 for recipes that reach both thresholds, by default the table's own."""
+    thresholds = thresholds or quality_thresholds(recipes)
+    reached = " AND ".join(f"{score} >= {number(least)}" for score, least in thresholds.items())
+    return assign(recipes, target=f"IF({reached}, 1, 0)")
 
 
 def class_sizes(labelled: DataFrame) -> dict[int, int]:

@@ -79,16 +79,11 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Quantiles from a single pass, each within 1/ESTIMATE_ACCURACY of its true rank."""
     fractions = array(number(percent / 100) for percent in percents)
-    sketches = (
-        long_form(rows, columns)
-        .groupBy("feature")
-        .agg(
-            *named(
-                value_count="count(value)",
-                marks=f"percentile_approx(value, {fractions}, {ESTIMATE_ACCURACY})",
-            )
-        )
-    )
+    # A row of nulls adds no value, and keeps every column listed when the table is empty.
+    padded = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    sketch = f"percentile_approx(value, {fractions}, {ESTIMATE_ACCURACY})"
+    per_feature = long_form(padded, columns).groupBy("feature")
+    sketches = per_feature.agg(*named(value_count="count(value)", marks=sketch))
     marked = sketches.selectExpr("*", f"posexplode({array(map(str, percents))}) AS (mark, percent)")
     return marked.selectExpr("feature", "percent", "value_count", "marks[mark] AS estimate")
 

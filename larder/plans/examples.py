@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sql import number
+from larder.functions.sql import assign, number
 from larder.ml.training import Examples
 from larder.operators import labels
 from larder.operators.scaling import Scaling
@@ -25,14 +25,14 @@ def load_examples(
 
 def recipe_quality_labels(spark: SparkSession, data: Locations) -> DataFrame:
     """Label the recipes that are among the best 30% in both nutrition and affordability."""
-    labelled = labels.with_quality_label(load_scored(spark, data))
-    share = class_balance(labels.class_sizes(labelled))["positive_share"]
-    return labelled.selectExpr(
-        "recipe_id",
-        "target",
-        "nutrition_threshold",
-        "affordability_threshold",
-        f"{number(share)} AS positive_share",
+    recipes = load_scored(spark, data)
+    thresholds = labels.quality_thresholds(recipes)
+    labelled = labels.with_quality_label(recipes, thresholds)
+    return assign(
+        labelled.select("recipe_id", "target"),
+        nutrition_threshold=number(thresholds["nutrition_score"]),
+        affordability_threshold=number(thresholds["affordability_score"]),
+        positive_share=number(class_balance(labels.class_sizes(labelled))["positive_share"]),
     )
 
 

@@ -47,13 +47,13 @@ class RowBlocks:
         """Add up what `measure` returns for each task's sequence of blocks."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"sums": [pickle.dumps(measure(_unpack(batches)))]})
+            yield _write_sums(measure(_unpack(batches)))
 
         partial, pending = self._blocks.mapInArrow(run, "sums binary"), self.tasks
         while pending > SUMS_PER_MERGE:
             pending = -(-pending // SUMS_PER_MERGE)
             partial = partial.repartition(pending).mapInArrow(_merge, "sums binary")
-        return _add(pickle.loads(row.sums) for row in partial.collect())
+        return _add(_read_sums(partial.toArrow().to_batches()))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -99,8 +99,15 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (pickle.loads(sums.as_py()) for batch in batches for sums in batch["sums"])
-    yield pa.record_batch({"sums": [pickle.dumps(_add(parts))]})
+    yield _write_sums(_add(_read_sums(batches)))
+
+
+def _write_sums(sums: Sums) -> pa.RecordBatch:
+    return pa.record_batch({"sums": [pickle.dumps(sums)]})
+
+
+def _read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
+    return (pickle.loads(sums.as_buffer()) for batch in batches for sums in batch["sums"])
 
 
 def _add(parts: Iterable[Sums]) -> Sums:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import product
+from threading import Lock
 from typing import Any, Protocol
 
 import numpy as np
@@ -40,6 +41,8 @@ class Examples:
     filling: Scaling
     train_sizes: dict[int, int]
     test_sizes: dict[int, int]
+    # Learners run side by side, and what they share is to be prepared once.
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, labelled: DataFrame, features: Sequence[str] | None = None) -> Examples:
@@ -67,15 +70,25 @@ class Examples:
     def train_count(self) -> int:
         return sum(self.train_sizes.values())
 
-    @cached_property
+    @property
     def scaling(self) -> Scaling:
         """Means and deviations of the training rows alone."""
-        return Scaling.fit(self.train, self.features)
+        with self._lock:
+            return self._scaling
 
-    @cached_property
+    @property
     def blocks(self) -> RowBlocks:
         """The training rows, laid out as TARGET, FOLD, DRAW and FEATURES."""
-        vector = f"concat(array(target, fold, {hash_draw('recipe_id')}), {self.scaling.point()})"
+        with self._lock:
+            return self._blocks
+
+    @cached_property
+    def _scaling(self) -> Scaling:
+        return Scaling.fit(self.train, self.features)
+
+    @cached_property
+    def _blocks(self) -> RowBlocks:
+        vector = f"concat(array(target, fold, {hash_draw('recipe_id')}), {self._scaling.point()})"
         return RowBlocks(self.train, "recipe_id", vector, self.train_count)
 
 

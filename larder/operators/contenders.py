@@ -7,12 +7,14 @@ with a power of the logarithm of the table's size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.sql import assign
 from larder.runtime import materialise
@@ -21,6 +23,8 @@ KIND = "_kind"
 
 _BATCHES_AT_ONCE = 8
 _RIVALS_AT_ONCE = 128
+_TASKS_PER_LANE = 16
+_WORTHWHILE_SHRINKING = 4
 
 
 def with_kind(rows: DataFrame, same: Sequence[str]) -> DataFrame:
@@ -38,8 +42,8 @@ def rows_by_kind(table: pa.Table) -> dict[str, np.ndarray]:
 def contenders(items: DataFrame, axes: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
     """A stored part of the items that holds every contender within its KIND.
 
-    Each task prunes its own rows. The survivors are then brought together in fewer tasks and pruned
-    again, for as long as that halves the number of tasks.
+    Each task prunes its own rows. The survivors of a kind then meet in ever fewer lanes and are
+    pruned again, for as long as that makes them much fewer.
     """
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,11 +53,16 @@ def contenders(items: DataFrame, axes: Sequence[str], order: Sequence[str], dept
             kept = [rows[_unbeaten(costs[:, rows], depth)] for rows in rows_by_kind(ranked).values()]
             yield from ranked.take(np.concatenate(kept)).to_batches()
 
-    survivors, tasks = items.mapInArrow(prune, items.schema), None
+    survivors = items.mapInArrow(prune, items.schema)
+    lanes, count = items.rdd.getNumPartitions(), math.inf
     while True:
-        survivors = materialise(survivors.hint("rebalance", *order).mapInArrow(prune, items.schema))
-        before, tasks = tasks, survivors.rdd.getNumPartitions()
-        if tasks <= 1 or (before and 2 * tasks > before):
+        lanes = max(1, math.ceil(lanes / _TASKS_PER_LANE))
+        lane = F.expr(f"pmod(xxhash64({', '.join(order)}), {lanes})")
+        survivors = materialise(survivors.repartition(KIND, lane).mapInArrow(prune, items.schema))
+        if lanes == 1:
+            return survivors
+        before, count = count, survivors.count()
+        if count >= before / _WORTHWHILE_SHRINKING:
             return survivors
 
 

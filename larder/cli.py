@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
-    summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items()]
+    summaries = [f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in available.items()]
     parser = argparse.ArgumentParser(
         prog="larder",
         description="Run a job, store its output under RESULTS/output/JOB and show the first rows.",

@@ -1 +1 @@
-"""Clustering and classification. Spark holds the rows; only model parameters leave the executors."""
+"""Clustering and classification. Only parameters and bounded samples leave the executors."""

@@ -73,7 +73,8 @@ def per_row(compute: Callable[[np.ndarray], np.ndarray], vector: str, returns: s
         result = compute(as_matrix(vectors))
         if result.ndim == 1:
             return pa.array(result)
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+        offsets = np.arange(len(result) + 1) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
 
     return F.arrow_udf(apply, returns)(F.expr(vector))
 

@@ -49,7 +49,8 @@ class Examples:
         """Fill and split a stored table that has `recipe_id` and `target`."""
         features = list(features or model_features(labelled))
         filling, split = concurrently(
-            labelled.sparkSession, [partial(Scaling.fit, labelled, features), partial(Split, labelled)]
+            labelled.sparkSession,
+            [partial(Scaling.fit, labelled, features), partial(Split, labelled)],
         )
         filled = filling.fill(labelled).select("recipe_id", "target", *features)
         return cls(materialise(split.apply(filled)), filling, split.train_sizes, split.test_sizes)

@@ -21,9 +21,9 @@ def ingredient_baskets(raw_recipes: DataFrame) -> DataFrame:
     return assign(baskets, item_count="size(basket)")
 
 
-def ingredient_lines(raw_recipes: DataFrame) -> DataFrame:
-    """One distinct row of `basket_id` and `item` per recipe and ingredient."""
-    return raw_recipes.selectExpr("id AS basket_id", f"explode({INGREDIENT_SET}) AS item")
+def ingredient_lines(recipes: DataFrame, *keep: str) -> DataFrame:
+    """Recipes that have a `basket`, as one row of `basket_id` and `item` per ingredient."""
+    return recipes.selectExpr("recipe_id AS basket_id", "explode(basket) AS item", *keep)
 
 
 def product_baskets(order_lines: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def product_baskets(order_lines: DataFrame) -> DataFrame:
 
 
 def product_lines(order_lines: DataFrame) -> DataFrame:
-    """One distinct row of `basket_id` and `item` per order and product."""
-    return order_lines.selectExpr("order_id AS basket_id", "product_id AS item").distinct()
+    """Order lines as rows of `basket_id` and `item`."""
+    return order_lines.selectExpr("order_id AS basket_id", "product_id AS item")
 
 
 def vocabulary(lines: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from larder.functions.sql import assign, named
-from larder.operators.contenders import KIND, contenders, rows_by_kind, with_kind
+from larder.operators.contenders import contenders, rows_by_kind, with_kind
 from larder.operators.joins import Lookup, fits_broadcast, lookup
 from larder.operators.limits import Spans, spread
 from larder.operators.ordering import row_numbers
-from larder.runtime import materialise, union_all
+from larder.runtime import in_slices, materialise, union_all
 
 # Up to this many rows per group, Spark trims a ranking before the shuffle, so hot spans stay cheap.
 MAX_DEPTH = 1000
 # A query with a condition of its own looks at this many items more than a multiple of its wish.
 SPARE_ITEMS = 16
 
+_QUERIES_AT_ONCE = 1000
 _ITEMS_AT_ONCE = 256
 
 # Adds `seen` to queries: an array of the first `reach` items that each admits, best first.
@@ -75,8 +76,10 @@ class BestWithin:
     def _prepare(self, depth: int) -> None:
         depth = min(max(depth, 1), MAX_DEPTH)
         if depth > self._depth:
-            found = contenders(with_kind(self._items, self._same), list(self._axes), self._order, depth)
-            self._find = self._by_scan(found) if fits_broadcast(found) else self._by_spans(found, depth)
+            kinded = with_kind(self._items, self._same)
+            found = contenders(kinded, list(self._axes), self._order, depth)
+            few = fits_broadcast(found)
+            self._find = self._by_scan(found) if few else self._by_spans(found, depth)
             self._depth = depth
 
     def _from_contenders(self, queries: DataFrame, reach: str) -> DataFrame:
@@ -91,11 +94,13 @@ class BestWithin:
         ranked = items.toArrow().sort_by([(name, "ascending") for name in self._order])
         costs = np.array([ranked[axis].to_numpy() for axis in self._axes])
         stock = (ranked["item"].combine_chunks(), costs, rows_by_kind(ranked))
-        shared, limit_columns = items.sparkSession.sparkContext.broadcast(stock), [*self._axes.values()]
+        shared = items.sparkSession.sparkContext.broadcast(stock)
+        limit_columns = list(self._axes.values())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("seen", _first_admitted(batch, limit_columns, *shared.value))
+            for batch in in_slices(batches, _QUERIES_AT_ONCE):
+                seen = _first_admitted(batch, limit_columns, *shared.value)
+                yield batch.append_column("seen", seen)
 
         def find(queries: DataFrame) -> DataFrame:
             kinded = with_kind(queries, self._same)
@@ -108,7 +113,8 @@ class BestWithin:
         """For many contenders: each span lists its best, and a query merges its spans' lists."""
         spans = Spans(items, self._limits, self._axes, self._same)
         ranking = f"PARTITION BY {', '.join(spans.keys)} ORDER BY {', '.join(self._order)}"
-        members = assign(spans.around(spans.item_pieces(items)), place=f"row_number() OVER ({ranking})")
+        members = spans.around(spans.item_pieces(items))
+        members = assign(members, place=f"row_number() OVER ({ranking})")
         leaders = members.where(f"place <= {depth}").groupBy(*spans.keys)
         lists = Lookup(leaders.agg(*named(listed="sort_array(collect_list(item))")), spans.keys)
         merged = "slice(sort_array(flatten(collect_list(slice(listed, 1, reach)))), 1, reach)"
@@ -143,6 +149,8 @@ def _first_admitted(
             hits.append(np.array([asking[query], page[place]]))
             missing[asking] -= np.bincount(query, minlength=len(asking))
             asking = asking[missing[asking] > 0]
+            if not len(asking):
+                break
     query, item = np.hstack(hits)
     order = np.argsort(query, kind="stable")
     offsets = np.searchsorted(query[order], np.arange(len(queries) + 1))

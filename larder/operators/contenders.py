@@ -36,10 +36,13 @@ def rows_by_kind(table: pa.Table) -> dict[str, np.ndarray]:
     """The ascending row numbers of each KIND."""
     numbered = pa.table({KIND: table[KIND], "row": np.arange(len(table))})
     groups = numbered.group_by(KIND, use_threads=False).aggregate([("row", "list")])
-    return {kind.as_py(): rows.values.to_numpy() for kind, rows in zip(groups[KIND], groups["row_list"])}
+    members = (rows.values.to_numpy() for rows in groups["row_list"])
+    return dict(zip(groups[KIND].to_pylist(), members))
 
 
-def contenders(items: DataFrame, axes: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
+def contenders(
+    items: DataFrame, axes: Sequence[str], order: Sequence[str], depth: int
+) -> DataFrame:
     """A stored part of the items that holds every contender within its KIND.
 
     Each task prunes its own rows. The survivors of a kind then meet in ever fewer lanes and are
@@ -50,7 +53,8 @@ def contenders(items: DataFrame, axes: Sequence[str], order: Sequence[str], dept
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
             ranked = pa.Table.from_batches(some).sort_by([(name, "ascending") for name in order])
             costs = np.array([ranked[axis].to_numpy() for axis in axes])
-            kept = [rows[_unbeaten(costs[:, rows], depth)] for rows in rows_by_kind(ranked).values()]
+            kinds = rows_by_kind(ranked).values()
+            kept = [rows[_unbeaten(costs[:, rows], depth)] for rows in kinds]
             yield from ranked.take(np.concatenate(kept)).to_batches()
 
     survivors = items.mapInArrow(prune, items.schema)
@@ -67,7 +71,7 @@ def contenders(items: DataFrame, axes: Sequence[str], order: Sequence[str], dept
 
 
 def _unbeaten(costs: np.ndarray, depth: int) -> np.ndarray:
-    """The columns of `costs`, best first, that fewer than `depth` earlier ones match or undercut."""
+    """The columns of `costs` that fewer than `depth` earlier ones match or undercut."""
     open_items, defeats, kept = np.arange(costs.shape[1]), np.zeros(costs.shape[1], int), []
     while len(open_items):
         rivals = open_items[:_RIVALS_AT_ONCE, None]

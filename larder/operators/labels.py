@@ -39,7 +39,7 @@ MODEL_FEATURES = (
 
 
 def model_features(recipes: DataFrame) -> list[str]:
-    """The listed features that a table has; if fewer than three, its first eight numeric columns."""
+    """The listed features that a table has; if under three, its first eight numeric columns."""
     present = [feature for feature in MODEL_FEATURES if feature in recipes.columns]
     if len(present) >= 3:
         return present
@@ -79,7 +79,8 @@ class Split:
     def __init__(self, labelled: DataFrame):
         partitions = shuffle_partitions(labelled.sparkSession)
         self._counts = np.zeros((2, _SLICES_PER_PARTITION * partitions), int)
-        for target, piece, count in self._sliced(labelled).groupBy("target", "piece").count().collect():
+        per_slice = self._sliced(labelled).groupBy("target", "piece").count()
+        for target, piece, count in per_slice.collect():
             self._counts[target, piece] = count
         self.sizes = dict(enumerate(self._counts.sum(axis=1).tolist()))
         self.test_sizes = held_out_places(self.sizes)

@@ -47,7 +47,8 @@ class Spans:
 
     def below(self, queries: DataFrame, first_axis: int = 0) -> DataFrame:
         """One row per query and span that it admits. Earlier axes keep the limit's own piece."""
-        return self._expand(self._with_pieces(queries, list(self._axes.values())), first_axis, bit=1)
+        pieces = self._with_pieces(queries, list(self._axes.values()))
+        return self._expand(pieces, first_axis, bit=1)
 
     def _with_pieces(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for axis, column in enumerate(columns):
@@ -57,7 +58,9 @@ class Spans:
         return rows
 
     def _expand(self, rows: DataFrame, first_axis: int, bit: int) -> DataFrame:
-        """The limit of piece q admits the pieces p < q + 1. At the highest bit where the two numbers
+        """Replace pieces by spans: those of an item for `bit` 0, those of a limit for `bit` 1.
+
+        The limit of piece q admits the pieces p < q + 1. At the highest bit where the two numbers
         differ, p has a 0 and q + 1 has a 1. That bit and those above it name the span they share.
         """
         for axis in range(first_axis, len(self._axes)):
@@ -76,7 +79,8 @@ def count_within(items: DataFrame, queries: DataFrame, axes: Mapping[str, str])
     """
     spans = Spans(items, queries, axes)
     pieces = spans.item_pieces(items.select(*axes)).drop(*axes)
-    stock = spans.around(pieces.groupBy(*pieces.columns).agg(*named(items="count(*)")), first_axis=1)
+    per_piece = pieces.groupBy(*pieces.columns).agg(*named(items="count(*)"))
+    stock = spans.around(per_piece, first_axis=1)
     asked = spans.below(spread(queries), first_axis=1)
 
     stops = stock.select(*spans.keys, "items").union(asked.selectExpr(*spans.keys, "0L"))

@@ -38,6 +38,8 @@ def running_totals(
         {f"running_{count}": sums[count].over(so_far) for count in counts}
         | {f"total_{count}": sums[count].over(whole_slice) for count in counts}
     )
+    if sliced.rdd.getNumPartitions() == 1:
+        return within.drop("_group", "_slice")
     carried = _carried_totals(sliced, counts)
     shifted = assign(
         within.join(F.broadcast(carried), ["_group", "_slice"], "left"),

@@ -21,7 +21,7 @@ SAVE_ORDER = ("saved_at", "save_id")
 
 
 def with_defaults(saves: DataFrame) -> DataFrame:
-    """Fill what a save leaves unstated. A save replaces a whole profile, so nothing is inherited."""
+    """Fill what a save leaves unstated. It replaces a whole profile, so nothing is inherited."""
     return assign(
         saves,
         max_budget=f"coalesce({nan_to_null('max_budget')}, {number(DEFAULT_BUDGET)})",

@@ -62,7 +62,9 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: missing values and the exact number of distinct ones."""
-    counted = _per_column(rows, lambda field: {"distinct_count": f"count(DISTINCT {_value(field)})"})
+    counted = _per_column(
+        rows, lambda field: {"distinct_count": f"count(DISTINCT {_value(field)})"}
+    )
     return counted.select(
         "column_name",
         "row_count",

@@ -112,7 +112,8 @@ def _bracketed(rows: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
 def _sketches(rows: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Row | None]:
     """Per bracket: the counts of values around it, and evenly spaced marks of those inside."""
     steps = packed(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
-    placed = assign(_bracketed(rows, brackets), enclosed="IF(low < value AND value < high, value, NULL)")
+    enclosed = "IF(low < value AND value < high, value, NULL)"
+    placed = assign(_bracketed(rows, brackets), enclosed=enclosed)
     sketches = placed.groupBy("bracket").agg(
         *named(
             total="count(*)",
@@ -147,7 +148,7 @@ def _narrow(bracket: _Bracket, percent: int, sketch: Row | None) -> _Bracket:
 def _tallies(
     rows: DataFrame, brackets: Sequence[_Bracket]
 ) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
-    """Per bracket: its distinct values in order, and their running count; the ends take the rest."""
+    """Per bracket: its distinct values in order and their running count; its ends take the rest."""
     if not brackets:
         return {}
     clamped = assign(_bracketed(rows, brackets), value="least(greatest(value, low), high)")

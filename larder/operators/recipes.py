@@ -112,8 +112,11 @@ def parse_nutrition(raw_recipes: DataFrame) -> DataFrame:
         prep_time="double(minutes)",
         pieces=nutrition.nutrition_pieces("nutrition"),
     )
-    fields = {name: nutrition.nutrition_value("pieces", name) for name in nutrition.NUTRITION_FIELDS}
-    return assign(split, **fields, fat=fields["total_fat"], malformed="isnull(pieces)").drop("pieces")
+    fields = {
+        name: nutrition.nutrition_value("pieces", name) for name in nutrition.NUTRITION_FIELDS
+    }
+    parsed = assign(split, **fields, fat=fields["total_fat"], malformed="isnull(pieces)")
+    return parsed.drop("pieces")
 
 
 def parse_recipes(raw_recipes: DataFrame) -> DataFrame:

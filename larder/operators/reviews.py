@@ -37,7 +37,7 @@ def with_ratings(totals: DataFrame) -> DataFrame:
 def first_reviews(reviews: DataFrame) -> DataFrame:
     """Each recipe's earliest review, ties to the lowest user and rating, and its number of rows."""
     rating = nan_to_null("rating")
-    # The flags put nulls last. An aggregate, unlike a window, shrinks a hot recipe before the shuffle.
+    # The flags put nulls last. Unlike a window, an aggregate shrinks a hot key before the shuffle.
     order = f"struct(reviewed_at, isnull(user_id), user_id, isnull({rating}), {rating} AS rating)"
     earliest = reviews.groupBy("recipe_id").agg(*named(head=f"min({order})", row_count="count(*)"))
     return earliest.selectExpr(

@@ -55,7 +55,8 @@ class Scaling:
         for found in summaries.values():
             varies = found.lowest < found.highest
             means.append(found.mean if varies else found.lowest)
-            deviations.append(math.sqrt(found.variance * found.finite / found.rows) if varies else 0.0)
+            variance = found.variance * found.finite / found.rows if varies else 0.0
+            deviations.append(math.sqrt(variance))
         return cls(list(summaries), means, deviations)
 
     @property

@@ -31,7 +31,8 @@ def recipe_basket_encoding(
 ) -> DataFrame:
     """Encode the ingredient baskets as a sparse one-hot matrix, and store its vocabulary."""
     lines = _ingredient_lines(spark, data)
-    vocabulary = Results(spark, results_dir).write("ingredient_vocabulary", baskets.vocabulary(lines))
+    results = Results(spark, results_dir)
+    vocabulary = results.write("ingredient_vocabulary", baskets.vocabulary(lines))
     return baskets.encode(lines, vocabulary).selectExpr(
         "basket_id AS recipe_id", "item_indexes", f"int({vocabulary.count()}) AS vocabulary_size"
     )
@@ -74,7 +75,7 @@ def ingredient_rules_by_quality(spark: SparkSession, data: Locations) -> DataFra
     labelled = labels.with_quality_label(
         load_scored(spark, data, f"{baskets.INGREDIENT_SET} AS basket")
     )
-    lines = labelled.selectExpr("target", "recipe_id AS basket_id", "explode(basket) AS item")
+    lines = baskets.ingredient_lines(labelled, "target")
     mined = rules.association_rules(itemsets.frequent_itemsets(lines, "target"), ["target"])
     return mined.select("target", *_SIDES, "basket_count", *_STRENGTH)
 
@@ -84,7 +85,7 @@ def ingredient_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
     at_hand = read_table(spark, data, "plan_requests").selectExpr(
         "request_id AS basket_id", f"explode({clean_set('base_ingredients')}) AS item"
     )
-    suggested = rules.suggest(at_hand.distinct(), _ingredient_rules(spark, data))
+    suggested = rules.suggest(at_hand, _ingredient_rules(spark, data))
     return suggested.withColumnRenamed("basket_id", "request_id")
 
 
@@ -105,10 +106,14 @@ def approx_product_itemsets(
     drawn = itemsets.sample_baskets(read_table(spark, data, "order_products"), "order_id")
     lines = materialise(baskets.product_lines(drawn))
     found = itemsets.frequent_itemsets(lines, min_support=Fraction(str(min_support)))
-    return itemsets.with_support(found).selectExpr("itemset", "item_count", "support AS support_estimate")
+    return itemsets.with_support(found).selectExpr(
+        "itemset", "item_count", "support AS support_estimate"
+    )
 
 
-def product_rules(spark: SparkSession, data: Locations, results_dir: str | None = None) -> DataFrame:
+def product_rules(
+    spark: SparkSession, data: Locations, results_dir: str | None = None
+) -> DataFrame:
     """Mine association rules between grocery products, and store them with the frequent sets."""
     results = Results(spark, results_dir)
     frequent = itemsets.frequent_itemsets(_product_lines(spark, data))
@@ -127,11 +132,11 @@ def order_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
 
 def _ingredient_lines(spark: SparkSession, data: Locations) -> DataFrame:
     raw_recipes = use_all_cores(read_table(spark, data, "raw_recipes"), "id")
-    return materialise(baskets.ingredient_lines(raw_recipes))
+    return baskets.ingredient_lines(materialise(baskets.ingredient_baskets(raw_recipes)))
 
 
 def _product_lines(spark: SparkSession, data: Locations) -> DataFrame:
-    return materialise(baskets.product_lines(read_table(spark, data, "order_products")))
+    return baskets.product_lines(read_table(spark, data, "order_products"))
 
 
 def _ranked_rules(frequent: DataFrame) -> DataFrame:

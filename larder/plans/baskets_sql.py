@@ -29,7 +29,8 @@ def itemsets(lines: str) -> str:
     occurrences AS (
         SELECT target, [item] AS itemset FROM common
         UNION ALL
-        SELECT a.target, [a.item, b.item] FROM common a JOIN common b USING (id) WHERE a.item < b.item
+        SELECT a.target, [a.item, b.item]
+        FROM common a JOIN common b USING (id) WHERE a.item < b.item
         UNION ALL
         SELECT a.target, [a.item, b.item, c.item]
         FROM common a JOIN common b USING (id) JOIN common c USING (id)
@@ -39,7 +40,8 @@ def itemsets(lines: str) -> str:
         FROM occurrences JOIN sizes USING (target) GROUP BY target, itemset, n)
     SELECT target, itemset, len(itemset)::INT AS item_count, c AS basket_count, c / n AS support, n
     FROM counted
-    QUALIFY IF(bool_or(usual) OVER (PARTITION BY target), usual, item_count <= 2 AND 100 * c >= n)"""
+    QUALIFY IF(bool_or(usual) OVER (PARTITION BY target),
+               usual, item_count <= 2 AND 100 * c >= n)"""
 
 
 def rules(lines: str) -> str:
@@ -84,12 +86,14 @@ RECIPE_BASKETS = f"""
     FROM (SELECT id AS recipe_id, {listed("ingredients")} AS basket FROM raw_recipes)
     WHERE len(basket) > 0"""
 
-INGREDIENT_LINES = f"SELECT 0 AS target, recipe_id AS id, unnest(basket) AS item FROM ({RECIPE_BASKETS})"
+INGREDIENT_LINES = f"""
+    SELECT 0 AS target, recipe_id AS id, unnest(basket) AS item FROM ({RECIPE_BASKETS})"""
 
 RECIPE_BASKET_ENCODING = f"""
     SELECT id AS recipe_id, list(number ORDER BY number) AS item_indexes,
            (max(max(number)) OVER () + 1)::INT AS vocabulary_size
-    FROM (SELECT id, (dense_rank() OVER (ORDER BY item) - 1)::INT AS number FROM ({INGREDIENT_LINES}))
+    FROM (SELECT id, (dense_rank() OVER (ORDER BY item) - 1)::INT AS number
+          FROM ({INGREDIENT_LINES}))
     GROUP BY id"""
 
 INGREDIENT_ITEMSETS = f"SELECT * EXCLUDE (target, n) FROM ({itemsets(INGREDIENT_LINES)})"
@@ -134,7 +138,8 @@ ORDER_BASKETS = """
            count(DISTINCT product_id)::INT AS item_count, count(*) AS line_count
     FROM order_products GROUP BY order_id"""
 
-PRODUCT_LINES = "SELECT DISTINCT 0 AS target, order_id AS id, product_id AS item FROM order_products"
+PRODUCT_LINES = """
+    SELECT DISTINCT 0 AS target, order_id AS id, product_id AS item FROM order_products"""
 
 PRODUCT_ITEMSETS = f"SELECT * EXCLUDE (target, n) FROM ({itemsets(PRODUCT_LINES)})"
 

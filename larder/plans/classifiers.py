@@ -44,9 +44,11 @@ _VERDICT = ("probability", "prediction")
 def train_baselines(
     examples: Examples, results: Results, learners: Sequence[type[Learner]] = BASELINES
 ) -> DataFrame:
-    """Tune, fit, store and test each learner, and rank them. One that fails is logged and skipped."""
+    """Tune, fit, store, test and rank the learners. One that fails is logged and skipped."""
     results.report(
-        "classes", train=class_balance(examples.train_sizes), test=class_balance(examples.test_sizes)
+        "classes",
+        train=class_balance(examples.train_sizes),
+        test=class_balance(examples.test_sizes),
     )
 
     def train(learner: Learner) -> tuple[DataFrame, tuple]:
@@ -173,7 +175,7 @@ def knn_classifier(spark: SparkSession, data: Locations) -> DataFrame:
 def approx_recipe_neighbours(
     spark: SparkSession, data: Locations, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Find five near training recipes for every test recipe, with less work than an exact search."""
+    """Find five near training recipes per test recipe, with less work than an exact search."""
     examples = load_examples(spark, data)
     model = NearestNeighbours(examples).fit(NearestNeighbours.default)
     found = model.with_neighbours(examples.test, reach).selectExpr(

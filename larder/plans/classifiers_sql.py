@@ -66,5 +66,6 @@ KNN_GRID_SEARCH = f"""
                coalesce(2 * sum(target * prediction) / nullif(sum(target + prediction), 0), 0) AS f1
         FROM verdicts GROUP BY ALL)
     SELECT metric, k, weighting, sum(f1) / 5 AS cv_f1,
-           row_number() OVER (ORDER BY round(cv_f1, 12) DESC, metric, k, weighting DESC) = 1 AS is_best
+           row_number() OVER (ORDER BY round(cv_f1, 12) DESC, metric, k, weighting DESC) = 1
+               AS is_best
     FROM folds GROUP BY metric, k, weighting"""

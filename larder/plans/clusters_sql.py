@@ -22,7 +22,8 @@ CLUSTER_FEATURES = f"SELECT recipe_id, {SCORES} FROM ({GRADED_FEATURES})"
 
 POINTS_AND_CENTRES = f"""
     points AS (
-        SELECT recipe_id, difficulty_encoded, list_transform([{SCORES}], lambda z: coalesce(z, 0)) AS p
+        SELECT recipe_id, difficulty_encoded,
+               list_transform([{SCORES}], lambda z: coalesce(z, 0)) AS p
         FROM ({GRADED_FEATURES})),
     centres AS (
         SELECT difficulty_encoded AS centre, count(*) AS members,
@@ -38,10 +39,12 @@ NEAREST_CENTRE_ASSIGNMENT = f"""
 CLUSTER_SEPARATION_SCORES = f"""
     WITH {POINTS_AND_CENTRES},
     reach AS (
-        SELECT x.recipe_id, x.difficulty_encoded = y.difficulty_encoded AS own, y.difficulty_encoded,
+        SELECT x.recipe_id, y.difficulty_encoded,
+               x.difficulty_encoded = y.difficulty_encoded AS own,
                avg(list_distance(x.p, y.p) ** 2) AS d
         FROM points x JOIN points y ON x.recipe_id != y.recipe_id GROUP BY ALL),
-    sides AS (SELECT min(d) FILTER (own) AS a, min(d) FILTER (NOT own) AS b FROM reach GROUP BY recipe_id)
+    sides AS (
+        SELECT min(d) FILTER (own) AS a, min(d) FILTER (NOT own) AS b FROM reach GROUP BY recipe_id)
     SELECT count(*) AS recipe_count, count(DISTINCT centre)::INT AS cluster_count,
            sum(list_distance(p, c) ** 2) AS within_ss, sum(list_dot_product(c, c)) AS between_ss,
            (between_ss / (cluster_count - 1)) / (within_ss / (recipe_count - cluster_count))

@@ -65,9 +65,11 @@ MODEL_PR_CURVES = f"""
         SELECT model, point, threshold, hits / (hits + false_alarms) AS precision,
                hits / positives AS recall
         FROM ({THRESHOLDS})
-        WHERE positives > 0 AND model IN (SELECT model FROM ({MODEL_COMPARISON}) WHERE f1_rank <= 3)),
+        WHERE positives > 0
+          AND model IN (SELECT model FROM ({MODEL_COMPARISON}) WHERE f1_rank <= 3)),
     strips AS (
-        SELECT *, (recall - lag(recall) OVER along) * (precision + lag(precision) OVER along) / 2 AS s
+        SELECT *, (recall - lag(recall) OVER along)
+                  * (precision + lag(precision) OVER along) / 2 AS s
         FROM (SELECT * FROM points UNION ALL SELECT DISTINCT model, 0, NULL, 1, 0 FROM points)
         WINDOW along AS (PARTITION BY model ORDER BY point))
     SELECT * EXCLUDE (s), sum(s) OVER (PARTITION BY model) AS pr_auc FROM strips"""

@@ -45,7 +45,8 @@ RECIPE_SPLIT = f"""
     SELECT recipe_id, target, IF(number < 0, 'test', 'train') AS subset FROM ({TRAINING_NUMBERS})"""
 
 RECIPE_FOLDS = f"""
-    SELECT recipe_id, target, (number % 5)::INT AS fold FROM ({TRAINING_NUMBERS}) WHERE number >= 0"""
+    SELECT recipe_id, target, (number % 5)::INT AS fold
+    FROM ({TRAINING_NUMBERS}) WHERE number >= 0"""
 
 RECIPE_CLASS_BALANCE = f"""
     SELECT coalesce(subset, 'all') AS subset, count(*) FILTER (target = 0) AS negatives,

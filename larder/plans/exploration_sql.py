@@ -23,19 +23,22 @@ RECIPE_EXPLORATION = f"""
 RECIPE_TABLE_VALIDATION = f"""
     SELECT column_name, column_name != 'recipe_name' AS is_numeric, count(*) AS row_count,
            count(*) - count(v) AS missing, 100 * missing / count(*) AS missing_percent,
-           count(*) FILTER (column_name != 'recipe_name' AND v IN ('inf', '-inf')) AS infinite_count,
+           count(*) FILTER (column_name != 'recipe_name' AND v IN ('inf', '-inf'))
+               AS infinite_count,
            count(DISTINCT v) <= 1 AS is_constant, true AS table_valid
     FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM ({RECIPE_DATASET}))
           UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
     GROUP BY column_name"""
 
 RECIPE_MISSING_VALUES = f"""
-    SELECT column_name, missing, missing_percent FROM ({RECIPE_TABLE_VALIDATION}) WHERE missing > 0"""
+    SELECT column_name, missing, missing_percent
+    FROM ({RECIPE_TABLE_VALIDATION}) WHERE missing > 0"""
 
 RECIPE_CORRELATIONS = f"""
     WITH placed AS (
         SELECT *, list_position(
-            [{MAIN}, 'calories', 'protein', 'carbohydrates', 'fat', 'sugar', 'sodium'], feature) AS i
+            [{MAIN}, 'calories', 'protein', 'carbohydrates', 'fat', 'sugar', 'sodium'],
+            feature) AS i
         FROM ({FEATURE_VALUES})),
     pairs AS (
         SELECT a.feature AS feature_a, b.feature AS feature_b, a.i AS ia, b.i AS ib,

@@ -16,7 +16,10 @@ SERVED = f"SELECT * FROM ({REQUESTS}) JOIN ({USER_PROFILE_UPSERT}) USING (user_i
 
 
 def shortlists(
-    served: str, recipes: str = SCORED_RECIPES, allowed: str = "true", score: str = "nutrition_score"
+    served: str,
+    recipes: str = SCORED_RECIPES,
+    allowed: str = "true",
+    score: str = "nutrition_score",
 ) -> str:
     """Every request's best candidates, found by grading every recipe for every request."""
     return f"""
@@ -31,7 +34,8 @@ def shortlists(
                (row_number() OVER (PARTITION BY request_id ORDER BY merit DESC, recipe_id))::INT
                    AS position
         FROM graded QUALIFY position <= 2 * plan_days::BIGINT)
-    SELECT * FROM leading_candidates JOIN served USING (request_id) JOIN recipes USING (recipe_id)"""
+    SELECT *
+    FROM leading_candidates JOIN served USING (request_id) JOIN recipes USING (recipe_id)"""
 
 
 def walked(shortlisted: str) -> str:
@@ -43,7 +47,8 @@ def walked(shortlisted: str) -> str:
         UNION ALL
         SELECT s.request_id, s.position, meal_number + (calories <= allowance)::INT,
                allowance - IF(calories <= allowance, calories, 0), calories <= allowance
-        FROM walk JOIN shortlisted s ON s.request_id = walk.request_id AND s.position = walk.position + 1
+        FROM walk
+        JOIN shortlisted s ON s.request_id = walk.request_id AND s.position = walk.position + 1
         WHERE meal_number < plan_days)
     SELECT * FROM walk JOIN shortlisted USING (request_id, position) WHERE taken"""
 
@@ -54,7 +59,8 @@ MEAL_PLANS = f"""
     FROM ({walked(shortlists(SERVED))})"""
 
 EXAMPLE_REQUEST = """
-    SELECT 1 AS request_id, 7 AS plan_days, 40 AS max_budget, 75 AS min_nutrition, 45 AS max_prep_time"""
+    SELECT 1 AS request_id, 7 AS plan_days,
+           40 AS max_budget, 75 AS min_nutrition, 45 AS max_prep_time"""
 
 EXAMPLE_MEAL_PLAN = f"""
     SELECT meal_number, tier, recipe_id, recipe_name, nutrition_score, price_per_serving, prep_time,
@@ -74,7 +80,8 @@ PLAN_SHORTLISTS = f"""
 
 MEAL_PLAN_SUMMARIES = f"""
     SELECT request_id, user_id, plan_days, count(recipe_id)::INT AS meal_count,
-           coalesce(sum(price_per_serving), 0) AS total_cost, avg(nutrition_score) AS mean_nutrition,
+           coalesce(sum(price_per_serving), 0) AS total_cost,
+           avg(nutrition_score) AS mean_nutrition,
            coalesce(sum(calories), 0) AS total_calories,
            IF(plan_days >= 1, total_calories / plan_days, NULL) AS calories_per_day
     FROM ({SERVED}) LEFT JOIN ({MEAL_PLANS}) USING (request_id, user_id)

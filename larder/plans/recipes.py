@@ -74,7 +74,7 @@ def recipe_fixed_scale_scores(spark: SparkSession, data: Locations) -> DataFrame
 
 
 def align_deliveries(deliveries: Mapping[int, DataFrame], results: Results) -> DataFrame:
-    """Bring numbered deliveries that lack scoring columns to one schema; report the defaults used."""
+    """Bring numbered deliveries that lack columns to one schema, and report the defaults used."""
     aligned, defaults = [], {}
     for number, delivery in deliveries.items():
         complete, defaults[f"delivery_{number}"] = recipes.with_default_columns(delivery)

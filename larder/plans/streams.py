@@ -34,7 +34,8 @@ def stream_product_prices(
 ) -> DataFrame:
     """Keep purchase counts and estimated prices current as order lines stream in."""
     results, products = Results(spark, results_dir), read_table(spark, data, "products")
-    return jobs.product_prices(replay(results, data, "order_products"), products, results).catch_up()
+    order_lines = replay(results, data, "order_products")
+    return jobs.product_prices(order_lines, products, results).catch_up()
 
 
 def stream_recipe_scoring(

@@ -21,7 +21,8 @@ STREAM_PRODUCT_PRICES = f"SELECT * EXCLUDE (product_name) FROM ({PRODUCT_PRICE_L
 STREAM_RECIPE_SCORING = f"""
     SELECT recipe_id, nutrition_score, price_per_serving, difficulty_encoded, beyond_maxima
     FROM ({scored_by("year(submitted) < 2024")})
-    JOIN ({RECIPE_PRICE_ESTIMATES}) USING (recipe_id) JOIN ({RECIPE_COMPLEXITY}) USING (recipe_id)"""
+    JOIN ({RECIPE_PRICE_ESTIMATES}) USING (recipe_id)
+    JOIN ({RECIPE_COMPLEXITY}) USING (recipe_id)"""
 
 STREAM_USER_PROFILES = f"""
     SELECT user_id, save_id, save_count, * EXCLUDE (user_id, save_id, save_count)

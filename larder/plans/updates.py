@@ -42,7 +42,8 @@ class RecipeStore:
         merged = materialise(parts.groupBy("recipe_id").agg(*named(parsed=recipe, **totals)))
 
         flat = merged.selectExpr("recipe_id AS key", "parsed", "parsed.*", *totals)
-        scored = recipes.score_recipes(recipes.with_popularity(flat), recipes.NutritionScale.fit(flat))
+        scale = recipes.NutritionScale.fit(flat)
+        scored = recipes.score_recipes(recipes.with_popularity(flat), scale)
         row = f"IF(parsed IS NULL, NULL, struct({', '.join(recipes.DATASET_COLUMNS)}))"
         state = scored.selectExpr("key AS recipe_id", "parsed", *totals, f"{row} AS scored")
         self._results.write(self._name, state, delivery)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.runtime import SHUFFLE_PARTITIONS, shuffle_partitions
 from larder.sources.deliveries import AppendTable
 from larder.sources.results import Results
 
@@ -43,7 +44,9 @@ class TableStream:
             .foreachBatch(self._deliver)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(self.results.spark, STATE_SETTINGS):
+        spark = self.results.spark
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        with _defaults(spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

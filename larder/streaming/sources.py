@@ -19,19 +19,21 @@ def watch_folder(spark: SparkSession, table: str, folder: str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(results: Results, data: Locations, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    results: Results, data: Locations, table: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A whole source table as a stream of several batches, to fill a stream's table from history.
 
     A folder of enough Parquet files is read in place. Any other source is first cut into such
     files, once, so that a restart finds the same files again.
     """
-    spark, name = results.spark, f"replay/{table}"
+    spark, copy = results.spark, f"replay/{table}"
     rows = read_table(spark, data, table)
-    folder, files = locate(spark, data, table), rows.inputFiles()
-    if results.has(name) or len(files) < batches or not files[0].endswith(".parquet"):
-        if not results.has(name):
-            with results.new_version(name) as path:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        folder = results.path(name)
-        files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    in_place = sum(file.endswith(".parquet") for file in rows.inputFiles()) >= batches
+    if not in_place and not results.has(copy):
+        rows_per_file = math.ceil(rows.count() / batches)
+        with results.new_version(copy) as path:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    folder = results.path(copy) if results.has(copy) else locate(spark, data, table)
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
     return watch_folder(spark, table, folder, max(1, len(files) // batches))

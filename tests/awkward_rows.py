@@ -89,6 +89,8 @@ MEASUREMENTS = [
     )
 ]
 
+ORDER_LINE = {"order_id": FIRST_ID, "product_id": FIRST_ID, "add_to_cart_order": 1}
+
 PROFILES = [
     {"save_id": FIRST_ID + number, "user_id": FIRST_ID + user, "saved_at": moment, **stated}
     for number, (user, moment, stated) in enumerate(
@@ -165,7 +167,7 @@ AWKWARD_ROWS = {
         for number, name in enumerate(["Protein", "Energy", "protein", "Never measured"])
     ],
     "products": [{"product_id": FIRST_ID, "department": "Bakery "}],
-    "order_products": [{"order_id": FIRST_ID, "product_id": FIRST_ID, "add_to_cart_order": 1}] * 1200,
+    "order_products": [ORDER_LINE] * 1200,
     "user_profiles": PROFILES * 2,
     "plan_requests": REQUESTS * 2,
     "model_predictions": PREDICTIONS * 2,

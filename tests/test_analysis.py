@@ -47,7 +47,8 @@ def test_a_second_run_does_only_what_is_left(stored, overview):
 
 
 def test_stored_tables_equal_those_of_the_single_jobs(small_data, stored, overview):
-    assert_matches_sql(stored.read("statistical_summary"), exploration_sql.RECIPE_EXPLORATION, small_data)
+    summary = stored.read("statistical_summary")
+    assert_matches_sql(summary, exploration_sql.RECIPE_EXPLORATION, small_data)
     assert_matches_sql(stored.read("ingredient_rules"), baskets_sql.INGREDIENT_RULES, small_data)
     final = stored.read("final_dataset")
     labels = f"SELECT recipe_id, target FROM ({examples_sql.RECIPE_QUALITY_LABELS})"

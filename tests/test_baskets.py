@@ -66,6 +66,7 @@ def test_lifts_closer_than_a_double_can_tell_are_ranked_exactly(spark):
 
 def test_a_sample_holds_whole_baskets(spark):
     lines = spark.range(60_000).selectExpr("id DIV 3 AS basket_id", "id % 3 AS item")
-    sizes = itemsets.sample_baskets(lines, "basket_id", 2000).groupBy("basket_id").count().toPandas()
+    drawn = itemsets.sample_baskets(lines, "basket_id", 2000)
+    sizes = drawn.groupBy("basket_id").count().toPandas()
     assert set(sizes["count"]) == {3}
     assert len(sizes) == pytest.approx(2000, rel=0.2)

@@ -28,7 +28,8 @@ def noisy(spark) -> Examples:
     rows = spark.range(600).selectExpr(
         "id AS recipe_id", *(f"double(pmod(hash(id, {n}), 20)) AS x{n}" for n in range(3))
     )
-    return Examples.of(rows.selectExpr("*", "int(x0 + x1 + pmod(hash(recipe_id), 14) > 28) AS target"))
+    target = "int(x0 + x1 + pmod(hash(recipe_id), 14) > 28) AS target"
+    return Examples.of(rows.selectExpr("*", target))
 
 
 @pytest.mark.parametrize(
@@ -83,7 +84,7 @@ def test_a_tree_reports_the_same_shares_as_spark(noisy):
     plain = DecisionTreeClassifier(labelCol="target", maxDepth=5, maxBins=SPLIT_POINTS)
     expected = plain.fit(vectors.where("subset = 'train'")).transform(vectors).orderBy("recipe_id")
     scored = predictions(DecisionTree(noisy).fit(DecisionTree.default), noisy.rows)
-    assert list(scored.probability) == pytest.approx([row.probability[1] for row in expected.collect()])
+    assert np.allclose(scored.probability, [row.probability[1] for row in expected.collect()])
 
 
 def test_a_node_below_the_split_size_stays_a_leaf(noisy):
@@ -114,7 +115,8 @@ def test_of_equal_settings_the_first_is_best():
 
 
 def test_a_search_stores_its_best_model(spark, medium_data, results):
-    scores = classifiers.logistic_regression_grid_search(spark, medium_data, results.folder).toPandas()
+    searched = classifiers.logistic_regression_grid_search(spark, medium_data, results.folder)
+    scores = searched.toPandas()
     assert list(scores.c) == [0.1, 1, 10, 100]
     assert list(scores.is_best) == list(scores.index == scores.cv_f1.idxmax())
     assert scores.cv_f1.max() >= 0.6
@@ -163,7 +165,8 @@ def test_neighbours_in_crowded_cells_equal_brute_force(spark, monkeypatch, metri
 
 def test_a_table_without_the_listed_features_uses_its_first_eight_numbers(spark):
     numbers = [f"{n} AS x{n}" for n in range(9)]
-    table = spark.range(1).selectExpr("id AS recipe_id", "1 AS target", "'a' AS name", "2 AS fat", *numbers)
+    others = ["id AS recipe_id", "1 AS target", "'a' AS name", "2 AS fat"]
+    table = spark.range(1).selectExpr(*others, *numbers)
     assert model_features(table) == ["fat", *(f"x{n}" for n in range(7))]
 
 

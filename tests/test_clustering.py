@@ -74,7 +74,8 @@ def test_the_sweep_finds_good_clusters_for_every_count(stored, points):
     assert list(sweep.chosen) == list(sweep.index == sweep.silhouette.idxmax())
     for k, inertia, score in zip(sweep.k, sweep.inertia, sweep.calinski_harabasz):
         assert inertia <= 1.02 * best_inertia(points, k)
-        assert score == pytest.approx((points.size - inertia) / (k - 1) * (len(points) - k) / inertia)
+        between = points.size - inertia
+        assert score == pytest.approx(between / (k - 1) * (len(points) - k) / inertia)
 
 
 def test_the_chosen_clustering_has_the_reported_scores(stored, points, clustered):

@@ -61,7 +61,7 @@ def test_column_quantiles_of_tiny_and_empty_columns(spark):
 def test_group_quantiles_are_exact(skewed):
     found = quantiles.group_quantiles(skewed, ["kind"], "value", {"q": 70}).toPandas()
     expected = skewed.toPandas().groupby("kind", dropna=False).value.quantile(0.7)
-    pd.testing.assert_series_equal(found.set_index("kind").q.sort_index(), expected, check_names=False)
+    pd.testing.assert_series_equal(found.set_index("kind").q.sort_index(), expected.rename("q"))
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -13,7 +13,8 @@ from larder.runtime import small_table
 
 def evaluate(spark, expression, columns, rows):
     records = [row if isinstance(row, tuple) else (row,) for row in rows]
-    return [value for (value,) in small_table(spark, records, columns).selectExpr(expression).collect()]
+    table = small_table(spark, records, columns)
+    return [value for (value,) in table.selectExpr(expression).collect()]
 
 
 def test_lists_written_by_python_are_read_back(spark):
@@ -29,7 +30,8 @@ def test_lists_written_by_python_are_read_back(spark):
 
 def test_malformed_lists_have_no_count_and_no_entries(spark):
     # Deliberately broken texts, made up for the test.
-    broken = [None, "", "]", "[", "[a]", "['a',]", "[,'a']", "['a''b']", "['a\\']", "['a']x", ",'a']"]
+    broken = [None, "", "]", "[", "[a]", ",'a']", "['a']x"]
+    broken += ["['a',]", "[,'a']", "['a''b']", "['a\\']"]
     assert evaluate(spark, lists.entry_count("t"), "t string", broken) == [None] * len(broken)
     assert evaluate(spark, lists.entries("t"), "t string", broken) == [[]] * len(broken)
 

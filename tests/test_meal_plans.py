@@ -36,7 +36,8 @@ def queries() -> pd.DataFrame:
 
 
 def admitted(items, query):
-    return items[(items.x <= query.x_limit) & (items.y <= query.y_limit) & (items.z <= query.z_limit)]
+    limits = [getattr(query, limit) for limit in AXES.values()]
+    return items[(items[list(AXES)] <= limits).all(axis=1)]
 
 
 def test_counts_within_limits(spark, items, queries):
@@ -55,11 +56,13 @@ def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
     search = best.BestWithin(
         spark.createDataFrame(items), asked, AXES, ["cost", "number"], ["shelf"], accept
     )
-    found = {row.asker: [item.number for item in row.best] for row in search.answer(asked, 60).collect()}
+    answers = search.answer(asked, 60).collect()
+    found = {row.asker: [item.number for item in row.best] for row in answers}
 
     for query in queries.itertuples():
         fitting = admitted(items, query).query(f"shelf == {query.shelf}")
-        ranked = fitting[fitting.number % (1 + query.asker % 7) == 0].sort_values(["cost", "number"])
+        accepted = fitting[fitting.number % (1 + query.asker % 7) == 0]
+        ranked = accepted.sort_values(["cost", "number"])
         assert found.get(query.asker, []) == list(ranked.number[: query.wanted])
 
 
@@ -100,7 +103,8 @@ def test_plans_are_stored_with_summaries_and_unserved_requests(spark, small_data
     for _ in range(2):
         meals.meal_plans(spark, small_data, results.folder)
     assert_matches_sql(results.read("meal_plans"), meals_sql.MEAL_PLANS, small_data)
-    assert_matches_sql(results.read("meal_plan_summaries"), meals_sql.MEAL_PLAN_SUMMARIES, small_data)
+    summaries = results.read("meal_plan_summaries")
+    assert_matches_sql(summaries, meals_sql.MEAL_PLAN_SUMMARIES, small_data)
     assert_matches_sql(results.read("unserved_requests"), meals_sql.PLAN_UNKNOWN_USERS, small_data)
 
 
@@ -108,5 +112,6 @@ def test_model_ranked_plans_follow_from_the_stored_scores(spark, medium_data, re
     planned = meals.model_ranked_meal_plans(spark, medium_data, results.folder)
     scores = f"read_parquet('{results.path('suitability_scores')}/*.parquet')"
     recipes = f"SELECT * FROM ({SCORED_RECIPES}) JOIN {scores} USING (recipe_id)"
-    walked = meals_sql.walked(meals_sql.shortlists(meals_sql.SERVED, recipes, score="predicted_score"))
+    shortlists = meals_sql.shortlists(meals_sql.SERVED, recipes, score="predicted_score")
+    walked = meals_sql.walked(shortlists)
     assert_matches_sql(planned, f"SELECT {', '.join(planned.columns)} FROM ({walked})", medium_data)

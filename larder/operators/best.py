@@ -14,25 +14,22 @@ from larder.operators.contenders import contenders, rows_by_kind, with_kind
 from larder.operators.joins import Lookup, fits_broadcast, lookup
 from larder.operators.limits import Spans, spread
 from larder.operators.ordering import row_numbers
-from larder.runtime import in_slices, materialise, union_all
+from larder.runtime import in_slices
 
 # Up to this many rows per group, Spark trims a ranking before the shuffle, so hot spans stay cheap.
 MAX_DEPTH = 1000
-# A query with a condition of its own looks at this many items more than a multiple of its wish.
-SPARE_ITEMS = 16
 
 _QUERIES_AT_ONCE = 1000
 _ITEMS_AT_ONCE = 256
 
-# Adds `seen` to queries: an array of the first `reach` items that each admits, best first.
+# Adds `best` to queries: an array of the first `wanted` items that each admits.
 _Finder = Callable[[DataFrame], DataFrame]
 
 
 class BestWithin:
     """Answers any queries whose limits occur in `limits`, from one preparation of the items.
 
-    The best item sorts first by the `order` columns, which tell all items apart. `accept` is a
-    further condition on a query's columns and the struct `item`.
+    The best item sorts first by the `order` columns, which tell all items apart.
     """
 
     def __init__(
@@ -42,36 +39,26 @@ class BestWithin:
         axes: Mapping[str, str],
         order: Sequence[str],
         same: Sequence[str] = (),
-        accept: str | None = None,
     ):
         carried = [column for column in items.columns if column not in (*order, *same, *axes)]
         item = f"struct({', '.join([*order, *carried])}) AS item"
         self._items = items.selectExpr(*axes, *order, *same, item)
-        self._limits, self._axes, self._order = limits, axes, order
-        self._same, self._accept = same, accept
+        self._limits, self._axes, self._order, self._same = limits, axes, order, same
         self._depth = 0
+        self._find: _Finder | None = None
 
     def answer(self, queries: DataFrame, most_wanted: int) -> DataFrame:
         """Add `best`, an array of its first `wanted` items, to each distinct query that has any.
 
-        The contenders settle nearly every query. Only one that wants or rejects more items than
-        those can vouch for is checked against all the items that it admits.
+        The contenders answer every query that wants up to MAX_DEPTH items. One that wants more is
+        ranked against all the items that it admits.
         """
-        if self._accept:
-            self._prepare(4 * (most_wanted + SPARE_ITEMS))
-            reaches = [f"2 * wanted + {SPARE_ITEMS}", str(MAX_DEPTH)]
-        else:
-            self._prepare(most_wanted)
-            reaches = ["wanted"]
-
-        answers = []
-        for reach in reaches:
-            tried = materialise(self._from_contenders(queries, reach))
-            answers.append(tried.where("settled AND size(best) > 0").drop("settled"))
-            queries = tried.where("NOT settled").drop("best", "settled")
-            if queries.isEmpty():
-                return union_all(answers)
-        return union_all([*answers, self._from_all_items(queries)])
+        self._prepare(most_wanted)
+        usual = self._find(spread(queries.where(f"wanted <= {MAX_DEPTH}")))
+        answers = usual.where("size(best) > 0").select(*queries.columns, "best")
+        if most_wanted <= MAX_DEPTH:
+            return answers
+        return answers.union(self._from_all_items(queries.where(f"wanted > {MAX_DEPTH}")))
 
     def _prepare(self, depth: int) -> None:
         depth = min(max(depth, 1), MAX_DEPTH)
@@ -82,13 +69,6 @@ class BestWithin:
             self._find = self._by_scan(found) if few else self._by_spans(found, depth)
             self._depth = depth
 
-    def _from_contenders(self, queries: DataFrame, reach: str) -> DataFrame:
-        found = self._find(assign(spread(queries), reach=f"int(least({reach}, {self._depth}))"))
-        accepted = f"filter(seen, item -> {self._accept})" if self._accept else "seen"
-        picked = assign(found, best=f"slice({accepted}, 1, int(least(wanted, reach)))")
-        settled = "size(best) = wanted OR size(seen) < reach AS settled"
-        return picked.selectExpr(*queries.columns, "best", settled)
-
     def _by_scan(self, items: DataFrame) -> _Finder:
         """For few contenders: every task gets them all, and reads down them until it has enough."""
         ranked = items.toArrow().sort_by([(name, "ascending") for name in self._order])
@@ -99,13 +79,13 @@ class BestWithin:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, _QUERIES_AT_ONCE):
-                seen = _first_admitted(batch, limit_columns, *shared.value)
-                yield batch.append_column("seen", seen)
+                best = _first_admitted(batch, limit_columns, *shared.value)
+                yield batch.append_column("best", best)
 
         def find(queries: DataFrame) -> DataFrame:
             kinded = with_kind(queries, self._same)
-            seen = StructField("seen", ArrayType(items.schema["item"].dataType))
-            return kinded.mapInArrow(scan, StructType([*kinded.schema, seen]))
+            best = StructField("best", ArrayType(items.schema["item"].dataType))
+            return kinded.mapInArrow(scan, StructType([*kinded.schema, best]))
 
         return find
 
@@ -117,15 +97,16 @@ class BestWithin:
         members = assign(members, place=f"row_number() OVER ({ranking})")
         leaders = members.where(f"place <= {depth}").groupBy(*spans.keys)
         lists = Lookup(leaders.agg(*named(listed="sort_array(collect_list(item))")), spans.keys)
-        merged = "slice(sort_array(flatten(collect_list(slice(listed, 1, reach)))), 1, reach)"
+        heads = "flatten(collect_list(slice(listed, 1, int(wanted))))"
+        merged = f"slice(sort_array({heads}), 1, int(wanted))"
         return lambda queries: (
-            lists.join(spans.below(queries)).groupBy(*queries.columns).agg(*named(seen=merged))
+            lists.join(spans.below(queries)).groupBy(*queries.columns).agg(*named(best=merged))
         )
 
     def _from_all_items(self, queries: DataFrame) -> DataFrame:
         spans = Spans(self._items, queries, self._axes, self._same)
         members = spans.around(spans.item_pieces(self._items))
-        admitted = lookup(members, spans.below(queries), spans.keys).where(self._accept or "true")
+        admitted = lookup(members, spans.below(queries), spans.keys)
         chosen = row_numbers(admitted, queries.columns, self._order).where("position <= wanted")
         return chosen.groupBy(*queries.columns).agg(*named(best="sort_array(collect_list(item))"))
 
@@ -137,9 +118,9 @@ def _first_admitted(
     costs: np.ndarray,
     kinds: Mapping[str, np.ndarray],
 ) -> pa.ListArray:
-    """For each query, the first `reach` of the ranked items of its kind that it admits."""
+    """For each query, the first `wanted` of the ranked items of its kind that it admits."""
     limits = np.array([queries[column].to_numpy() for column in limit_columns])
-    missing, hits = queries["reach"].to_numpy().copy(), [np.empty((2, 0), int)]
+    missing, hits = queries["wanted"].to_numpy().copy(), [np.empty((2, 0), int)]
     for kind, asking in rows_by_kind(pa.table(queries)).items():
         for start in range(0, len(kinds.get(kind, ())), _ITEMS_AT_ONCE):
             page = kinds[kind][start : start + _ITEMS_AT_ONCE]

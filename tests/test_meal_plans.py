@@ -11,9 +11,10 @@ from larder.operators.meal_plans import single_plan
 from larder.plans import meals, meals_sql
 from larder.plans.recipes_sql import SCORED_RECIPES
 from larder.runtime import small_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_sources
 
 AXES = {"x": "x_limit", "y": "y_limit", "z": "z_limit"}
+ORDER = ["cost", "number"]
 
 
 @pytest.fixture(scope="module")
@@ -52,17 +53,13 @@ def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
         monkeypatch.setattr(best, "fits_broadcast", lambda _: False)
     if way == "all items":
         monkeypatch.setattr(best, "MAX_DEPTH", 5)
-    asked, accept = spark.createDataFrame(queries), "item.number % (1 + asker % 7) = 0"
-    search = best.BestWithin(
-        spark.createDataFrame(items), asked, AXES, ["cost", "number"], ["shelf"], accept
-    )
-    answers = search.answer(asked, 60).collect()
+    asked = spark.createDataFrame(queries)
+    search = best.BestWithin(spark.createDataFrame(items), asked, AXES, ORDER, same=["shelf"])
+    answers = search.answer(asked, queries.wanted.max()).collect()
     found = {row.asker: [item.number for item in row.best] for row in answers}
 
     for query in queries.itertuples():
-        fitting = admitted(items, query).query(f"shelf == {query.shelf}")
-        accepted = fitting[fitting.number % (1 + query.asker % 7) == 0]
-        ranked = accepted.sort_values(["cost", "number"])
+        ranked = admitted(items, query).query(f"shelf == {query.shelf}").sort_values(ORDER)
         assert found.get(query.asker, []) == list(ranked.number[: query.wanted])
 
 
@@ -99,6 +96,37 @@ def test_limits_are_relaxed_only_when_no_recipe_meets_them(spark):
     assert plan(spark, recipes, (1, 80, 10), days=3) == [(3, 2), (3, 1), (3, 0)]
 
 
+def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(spark, tmp_path):
+    # The best recipes come in runs of copies, each run with an ingredient of its own.
+    staples = ["eggs"] * 600 + ["milk"] * 200 + ["nuts"] * 200 + ["soy"] * 200 + ["rice"] * 5
+    recipes = [
+        {
+            "id": number,
+            "minutes": 10,
+            "tags": "['vegan']" if number % 2 else "[]",
+            "nutrition": f"[400, 1, 1, 1, {2000 - staples.index(staple)}, 1, 1]",
+            "ingredients": repr([staple, "salt"]) if number % 50 else None,
+        }
+        for number, staple in enumerate(staples)
+    ]
+    avoided = [["eggs", "milk", "nuts", "soy", "rice"][:count] for count in range(6)]
+    saves = [
+        {
+            "save_id": user,
+            "user_id": user,
+            "max_budget": 9.0,
+            "avoid_ingredients": avoided[user % 6],
+            "dietary_restrictions": ["vegan"] * (user // 6),
+        }
+        for user in range(12)
+    ]
+    requests = [{"request_id": user, "user_id": user, "plan_days": 2} for user in range(12)]
+    data = write_sources(tmp_path, raw_recipes=recipes, user_profiles=saves, plan_requests=requests)
+    planned = meals.meal_plans_with_exclusions(spark, data)
+    assert_matches_sql(planned, meals_sql.MEAL_PLANS_WITH_EXCLUSIONS, data)
+    assert planned.count() == 20
+
+
 def test_plans_are_stored_with_summaries_and_unserved_requests(spark, small_data, results):
     for _ in range(2):
         meals.meal_plans(spark, small_data, results.folder)

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import named
+from larder.sources.files import Files
 from larder.sources.results import Results
 
 _MERGED = "all.deliveries"
+_SHARE_WORTH_MERGING = 0.25
 
 
 class AppendTable:
@@ -32,7 +34,7 @@ class AppendTable:
         if self.holds(delivery):
             return False
         self._results.write(self._name, rows, delivery)
-        if len(self._folders()) > self._merge_every:
+        if self._is_worth_merging():
             self._results.write(self._name, self.read(), _MERGED)
         return True
 
@@ -40,6 +42,17 @@ class AppendTable:
         folders = self._folders() or [self._results.path(self._name)]
         return self._results.spark.read.parquet(*folders)
 
+    def _is_worth_merging(self) -> bool:
+        """Asked every so often: whether the new deliveries are a fair share of the table's bytes.
+
+        A large table is thus rewritten rarely, and each byte only a few times on average.
+        """
+        folders = self._folders()
+        if len(folders) % self._merge_every:
+            return False
+        *newer, oldest = map(Files(self._results.spark, self._results.folder).size, folders)
+        return sum(newer) >= _SHARE_WORTH_MERGING * oldest
+
     def _folders(self) -> list[str]:
         """The last merged copy of the table and the deliveries since."""
         folders = []

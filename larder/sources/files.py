@@ -15,30 +15,28 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._system.isDirectory(self._path(path))
-
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if there is no such folder."""
-        if not self.is_folder(folder):
+        if not self._system.isDirectory(self._path(folder)):
             return []
         listing = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in listing)
 
-    def read_bytes(self, path: str) -> bytes:
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        return self.read_bytes(path).decode()
-
     def create(self, path: str, content: str = "") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)

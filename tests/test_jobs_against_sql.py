@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,9 +26,24 @@ def test_most_jobs_are_stated_in_sql():
     assert len(STATED) >= 73
 
 
+@pytest.fixture(scope="module")
+def started(spark, awkward_data, request):
+    """The selected jobs, run a few at a time, since on small tables each one mostly waits."""
+    selected = {item.name for item in request.session.items}
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(JOBS[name], spark, awkward_data)
+            for name in STATED
+            if f"test_job_matches_sql[{name}]" in selected
+        }
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql(spark, awkward_data, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), statement_for(name), awkward_data)
+def test_job_matches_sql(started, awkward_data, capsys, name):
+    result = started[name].result()
+    assert_matches_sql(result, statement_for(name), awkward_data)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.usefixtures("no_broadcast")

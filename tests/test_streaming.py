@@ -9,6 +9,7 @@ from larder.plans import streams, streams_sql
 from larder.runtime import small_table
 from larder.sources.deliveries import AppendTable
 from larder.sources.schemas import SCHEMAS
+from larder.sources.tables import read_table
 from larder.streaming import jobs
 from larder.streaming.sources import watch_folder
 from tests.support import assert_matches_sql
@@ -60,6 +61,15 @@ def test_late_and_repeated_saves_in_later_runs(spark, results, tmp_path):
     assert arrive((3, 6, None)) == [(3, 3, 50.0)]
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, small_data, results, tmp_path):
+    folder = str(tmp_path / "reviews")
+    read_table(spark, small_data, "raw_interactions").repartition(6).write.parquet(folder)
+    ratings = streams.stream_recipe_ratings(spark, {"raw_interactions": folder}, results.folder)
+    assert not results.has("replay/raw_interactions")
+    assert len(list(results.versions("live_recipe_ratings"))) == 3
+    assert_matches_sql(ratings, streams_sql.STREAM_RECIPE_RATINGS, small_data)
+
+
 def test_the_frozen_scale_is_kept_across_restarts(spark, small_data, results):
     streams.stream_recipe_scoring(spark, small_data, results.folder)
     again = streams.stream_recipe_scoring(spark, small_data, results.folder, frozen_on="2000-01-01")

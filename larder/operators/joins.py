@@ -49,8 +49,9 @@ class Lookup:
             self.table.join(hot, self.keys, "left"),
             _lane="explode(sequence(0L, coalesce(_lanes, 1L) - 1))",
         )
-        joined = dealt.drop("_lanes").join(copied.drop("_lanes"), [*self.keys, "_lane"], how)
-        return joined.drop("_lane")
+        # The table is known to be large, whatever Spark's estimate of it says.
+        entries = copied.drop("_lanes").hint("merge")
+        return dealt.drop("_lanes").join(entries, [*self.keys, "_lane"], how).drop("_lane")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The heaviest keys. Any key left out holds under 1/MAX_HOT_KEYS of the rows."""

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ def duck(data: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def from_sql(data: str, sql: str) -> pd.DataFrame:
+    return duck(data).sql(sql).to_arrow_table().to_pandas()
+
+
 def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write source tables from rows given as dictionaries; a column that is left out is null."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -64,6 +64,19 @@ def test_lifts_closer_than_a_double_can_tell_are_ranked_exactly(spark):
     assert rules_of(spark, counts, baskets=9 * n) == ["c -> d", "d -> c", "a -> b", "b -> a"]
 
 
+def test_suggestions_equal_trying_every_rule_on_every_basket(spark):
+    baskets = [range(9)] * 30 + [[20]] * 50 + [range(size) for size in range(1, 9)] + [[8, 20]]
+    lines = lines_of(spark, baskets)
+    ranked = rules.rank_rules(rules.association_rules(itemsets.frequent_itemsets(lines)))
+    found = rules.suggest(lines, ranked).orderBy("basket_id", "position").collect()
+
+    expected, in_order = [], ranked.orderBy("rule_rank").collect()
+    for number, basket in enumerate(map(set, baskets)):
+        offered = [set(r.consequents) - basket for r in in_order if basket >= set(r.antecedents)]
+        expected += [(1000 * number, sorted(new)) for new in offered if new][:5]
+    assert [(row.basket_id, row.suggested) for row in found] == expected
+
+
 def test_a_sample_holds_whole_baskets(spark):
     lines = spark.range(60_000).selectExpr("id DIV 3 AS basket_id", "id % 3 AS item")
     drawn = itemsets.sample_baskets(lines, "basket_id", 2000)

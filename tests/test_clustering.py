@@ -10,7 +10,7 @@ from larder.plans import clusters, clusters_sql
 from larder.plans.recipes import load_dataset
 from larder.runtime import small_table
 from larder.sources.results import Results
-from tests.support import duck
+from tests.support import from_sql
 
 
 def silhouettes(points, labels):
@@ -47,8 +47,7 @@ def best_inertia(points, k, starts=25):
 
 @pytest.fixture(scope="module")
 def features(medium_data) -> pd.DataFrame:
-    table = duck(medium_data).sql(clusters_sql.GRADED_FEATURES).to_arrow_table().to_pandas()
-    return table.sort_values("recipe_id")
+    return from_sql(medium_data, clusters_sql.GRADED_FEATURES).sort_values("recipe_id")
 
 
 @pytest.fixture(scope="module")

@@ -23,7 +23,11 @@ PREVIEW_ROWS = 20
 
 def jobs() -> dict[str, Job]:
     """Every job of `larder.plans`, by name."""
-    modules = [entry.name for entry in pkgutil.iter_modules(plans.__path__, "larder.plans.")]
+    return jobs_of([entry.name for entry in pkgutil.iter_modules(plans.__path__, "larder.plans.")])
+
+
+def jobs_of(modules: Sequence[str]) -> dict[str, Job]:
+    """The jobs that some modules define: their public functions of `spark` and `data`."""
     return {
         name: function
         for module in modules
@@ -35,8 +39,8 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(arguments: Sequence[str] | None = None, available: dict[str, Job] | None = None) -> None:
+    available = available or jobs()
     options = _parser(available).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)

@@ -29,16 +29,16 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fits_broadcast(self.table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join `rows`, as the left side, to the table: inner, left, left_semi or left_anti.
 
-        Lanes follow from a row's content, so that a retried task deals the same. Remove exact
-        copies first: they would share a lane.
+        Lanes follow from a row's content, or just its columns `spread_by`, so that a retried task
+        deals the same. Remove exact copies first: they would share a lane.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self._hot_keys(rows))
-        draw = f"xxhash64({', '.join(map(quoted, rows.columns))})"
+        draw = f"xxhash64({', '.join(map(quoted, spread_by or rows.columns))})"
         # Rows with a null key match nothing, so they may go anywhere rather than all to one task.
         keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
         dealt = assign(
@@ -66,6 +66,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(table, keys).join(rows, how)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A join side for keys that cannot be hot: broadcast if it measures small, else merged."""
+    stored = materialise(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small, by their uncompressed size: measured, not guessed from files."""
     sizes = [_value_bytes(quoted(field.name), field.dataType) for field in rows.schema]

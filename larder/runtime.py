@@ -70,6 +70,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but as Parquet: later scans prune columns, and Spark knows the size."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partitions for a shuffle that Spark cannot coalesce: as set, or one per core of a machine."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_single_machine(spark):

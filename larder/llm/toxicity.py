@@ -74,6 +74,8 @@ def fit_toxicity(
 
     pair_counts = _count(examples, pair_keys).where(f"ordinary + toxic >= {MIN_COUNT}")
     pairs = _most_frequent(materialise(pair_counts), max_entries)
+    # Unknown tokens are no evidence, or any text in an unfamiliar language could look toxic.
+    pairs.documents[:, np.minimum(*np.divmod(pairs.keys, len(known.keys) + 1)) == 0] = 0
     unknown = np.array(totals) - known.occurrences.sum(axis=1)
     tokens = Counts(
         np.arange(len(known.keys) + 1),

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import materialise, task_count
+from larder.runtime import materialise, training_tasks
 
 Sums = tuple[np.ndarray, ...]
 
-FEWEST_ROWS_PER_TASK = 500
+FEWEST_ROWS_PER_TASK = 400
 MOST_ROWS_PER_TASK = 500_000
 SUMS_PER_MERGE = 32
 
@@ -27,14 +27,14 @@ SUMS_PER_MERGE = 32
 class RowBlocks:
     """The `count` rows of a table as matrices of the array expression `vector`, stored per task.
 
-    Rows are placed and ordered by `key`, so a rerun sees the same blocks.
+    Rows are placed and ordered by `key`, so a rerun on any cluster sees the same blocks.
     """
 
     def __init__(self, rows: DataFrame, key: str, vector: str, count: int):
         if not count:
             raise ValueError("There are no rows to learn from.")
         self.count = count
-        self.tasks = task_count(rows.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        self.tasks = training_tasks(count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         vectors = rows.selectExpr(f"{key} AS key", f"{vector} AS vector")
         placed = vectors.repartition(self.tasks, "key").sortWithinPartitions("key").drop("key")
         self._blocks = materialise(placed.mapInArrow(_pack, "width bigint, numbers binary"))
@@ -52,7 +52,10 @@ class RowBlocks:
         partial, pending = self._blocks.mapInArrow(run, "sums binary"), self.tasks
         while pending > SUMS_PER_MERGE:
             pending = -(-pending // SUMS_PER_MERGE)
-            partial = partial.repartition(pending).mapInArrow(_merge, "sums binary")
+            # Sums are added in the order of their tasks, so they round alike in every run.
+            numbered = partial.withColumn("task", F.spark_partition_id())
+            gathered = numbered.repartition(pending, "task").sortWithinPartitions("task")
+            partial = gathered.mapInArrow(_merge, "sums binary")
         return _add(_read_sums(partial.toArrow().to_batches()))
 
 

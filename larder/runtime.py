@@ -8,7 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+_CHANGING_SETTINGS = RLock()
 
 
 def build_session(
@@ -42,6 +45,20 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the time of a block, those of the settings that the session leaves open."""
+    with _CHANGING_SETTINGS:
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -91,6 +108,14 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, busy_cores, math.ceil(rows / most_rows))
 
 
+def training_tasks(rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Tasks for a fit whose result depends on the layout, which must not follow the cluster's size.
+
+    Their number and their size both grow with the root of the rows, until tasks are full.
+    """
+    return max(1, math.ceil(math.sqrt(rows / fewest_rows)), math.ceil(rows / most_rows))
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input that has too few splits ahead of costly per-row work; else do nothing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

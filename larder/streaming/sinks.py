@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.runtime import SHUFFLE_PARTITIONS, shuffle_partitions
+from larder.runtime import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from larder.sources.deliveries import AppendTable
 from larder.sources.results import Results
 
@@ -21,7 +19,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,8 @@ class TableStream:
         )
         spark = self.results.spark
         partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-        with _defaults(spark, STATE_SETTINGS | partitions):
+        # A stream copies the session's settings when it starts.
+        with default_settings(spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -63,17 +61,3 @@ class TableStream:
             batch.write.format("noop").mode("append").save()
         else:
             self.table.apply(delivery, self.finish(batch, delivery) if self.finish else batch)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    with _STARTING:
-        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)

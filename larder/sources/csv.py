@@ -18,14 +18,16 @@ _DIALECT = {
 _NO_SUCH_TEXT = chr(0xFFFF)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read the declared columns by their header names, in any order and among other columns.
 
-    Declared columns that the file lacks are left out, so only the jobs that need them fail.
+    Declared columns that the file lacks are left out, so only the jobs that need them fail. A file
+    can be split between tasks if it has no text, or none with `line_breaks`.
     """
-    # Only text can span lines; files without it stay splittable.
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    fields = spark.read.csv(path, multiLine=has_text, nullValue=_NO_SUCH_TEXT, **_DIALECT)
+    spans_lines = line_breaks and any(isinstance(field.dataType, StringType) for field in schema)
+    fields = spark.read.csv(path, multiLine=spans_lines, nullValue=_NO_SUCH_TEXT, **_DIALECT)
     present = [field for field in schema if field.name in fields.columns]
     return fields.select(*named(**{field.name: _typed(field) for field in present}))
 

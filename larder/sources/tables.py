@@ -15,6 +15,8 @@ from larder.sources.schemas import OTHER_NAMES, SCHEMAS
 Locations = str | Mapping[str, str]
 
 PHOTOS = "food_images"
+# Their texts are names from a fixed list, which never span lines.
+_SINGLE_LINE_TABLES = ("model_predictions",)
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 _ENDINGS = (".parquet", *_CSV_ENDINGS, "")
 
@@ -50,6 +52,18 @@ def locate(spark: SparkSession, data: Locations, table: str) -> str | None:
     return None
 
 
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(_CSV_ENDINGS)
+
+
+def read_photo_recipes(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV or Parquet table that tells for a photo's `file_path` the `recipe_id` it shows."""
+    schema = StructType.fromDDL("file_path string, recipe_id bigint")
+    if is_csv(path):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, by its relative path. Bytes are read only if they are used."""
     prefix = Files(spark, folder).qualified(folder).rstrip("/") + "/"
@@ -65,9 +79,9 @@ def _folder_and_children(files: Files, folder: str) -> Iterator[str]:
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    name = path.rstrip("/").lower()
-    if name.endswith(_CSV_ENDINGS):
-        return read_csv(spark, path, StructType.fromDDL(SCHEMAS[table]))
-    if table == PHOTOS and not name.endswith(".parquet"):
+    if is_csv(path):
+        schema = StructType.fromDDL(SCHEMAS[table])
+        return read_csv(spark, path, schema, line_breaks=table not in _SINGLE_LINE_TABLES)
+    if table == PHOTOS and not path.rstrip("/").lower().endswith(".parquet"):
         return read_photo_folder(spark, path)
     return spark.read.schema(SCHEMAS[table]).parquet(path)

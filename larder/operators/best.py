@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from larder.functions.sql import assign, named
-from larder.operators.contenders import contenders, rows_by_kind, with_kind
-from larder.operators.joins import Lookup, fits_broadcast, lookup
+from larder.operators.contenders import KIND, contenders, rows_by_kind, with_kind
+from larder.operators.joins import Lookup, fits_broadcast
 from larder.operators.limits import Spans, spread
-from larder.operators.ordering import row_numbers
-from larder.runtime import in_slices
+from larder.runtime import in_slices, union_all
 
-# Up to this many rows per group, Spark trims a ranking before the shuffle, so hot spans stay cheap.
-MAX_DEPTH = 1000
+# Queries that want up to USUAL_DEPTH items share a group; each further group reaches DEPTH_STEP
+# times as deep.
+USUAL_DEPTH = 256
+DEPTH_STEP = 16
 
 _QUERIES_AT_ONCE = 1000
+_ANSWERS_AT_ONCE = 500_000
 _ITEMS_AT_ONCE = 256
 
 # Adds `best` to queries: an array of the first `wanted` items that each admits.
@@ -44,32 +47,41 @@ class BestWithin:
         item = f"struct({', '.join([*order, *carried])}) AS item"
         self._items = items.selectExpr(*axes, *order, *same, item)
         self._limits, self._axes, self._order, self._same = limits, axes, order, same
-        self._depth = 0
-        self._find: _Finder | None = None
+        self._contenders: dict[int, DataFrame] = {}
+        self._finders: dict[int, _Finder] = {}
 
     def answer(self, queries: DataFrame, most_wanted: int) -> DataFrame:
         """Add `best`, an array of its first `wanted` items, to each distinct query that has any.
 
-        The contenders answer every query that wants up to MAX_DEPTH items. One that wants more is
-        ranked against all the items that it admits.
+        Queries are grouped by the depth that they need, so a long one does not slow the others.
         """
-        self._prepare(most_wanted)
-        usual = self._find(spread(queries.where(f"wanted <= {MAX_DEPTH}")))
-        answers = usual.where("size(best) > 0").select(*queries.columns, "best")
-        if most_wanted <= MAX_DEPTH:
-            return answers
-        return answers.union(self._from_all_items(queries.where(f"wanted > {MAX_DEPTH}")))
-
-    def _prepare(self, depth: int) -> None:
-        depth = min(max(depth, 1), MAX_DEPTH)
-        if depth > self._depth:
-            kinded = with_kind(self._items, self._same)
-            found = contenders(kinded, list(self._axes), self._order, depth)
-            few = fits_broadcast(found)
-            self._find = self._by_scan(found) if few else self._by_spans(found, depth)
-            self._depth = depth
-
-    def _by_scan(self, items: DataFrame) -> _Finder:
+        depths = self.prepare(most_wanted)
+        answers = union_all(
+            self._finders[depth](queries.where(f"wanted > {lesser} AND wanted <= {depth}"))
+            for lesser, depth in zip([0, *depths], depths)
+        )
+        return answers.where("size(best) > 0")
+
+    def prepare(self, most_wanted: int) -> list[int]:
+        """Prune the items for each depth up to `most_wanted`, and return those depths.
+
+        Only the deepest reads all items; each other one prunes the contenders of the next.
+        """
+        sufficient = [depth for depth in self._finders if depth >= most_wanted]
+        deepest = min(sufficient, default=1 << int(max(most_wanted, 1) - 1).bit_length())
+        steps = (USUAL_DEPTH * DEPTH_STEP**step for step in count())
+        depths = [*takewhile(lambda depth: depth < deepest, steps), deepest]
+        items = with_kind(self._items, self._same)
+        for depth in reversed(depths):
+            if depth not in self._finders:
+                found = contenders(items, list(self._axes), self._order, depth)
+                few = fits_broadcast(found)
+                self._finders[depth] = (self._by_scan if few else self._by_spans)(found, depth)
+                self._contenders[depth] = found
+            items = self._contenders[depth]
+        return depths
+
+    def _by_scan(self, items: DataFrame, depth: int) -> _Finder:
         """For few contenders: every task gets them all, and reads down them until it has enough."""
         ranked = items.toArrow().sort_by([(name, "ascending") for name in self._order])
         costs = np.array([ranked[axis].to_numpy() for axis in self._axes])
@@ -78,14 +90,15 @@ class BestWithin:
         limit_columns = list(self._axes.values())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, _QUERIES_AT_ONCE):
-                best = _first_admitted(batch, limit_columns, *shared.value)
+            *ranking, kinds = shared.value
+            for batch in in_slices(batches, queries_at_once(depth)):
+                best = first_admitted(batch, limit_columns, *ranking, lambda k: kinds.get(k, ()))
                 yield batch.append_column("best", best)
 
         def find(queries: DataFrame) -> DataFrame:
-            kinded = with_kind(queries, self._same)
+            kinded = with_kind(spread(queries).drop("_query"), self._same)
             best = StructField("best", ArrayType(items.schema["item"].dataType))
-            return kinded.mapInArrow(scan, StructType([*kinded.schema, best]))
+            return kinded.mapInArrow(scan, StructType([*kinded.schema, best])).drop(KIND)
 
         return find
 
@@ -99,39 +112,46 @@ class BestWithin:
         lists = Lookup(leaders.agg(*named(listed="sort_array(collect_list(item))")), spans.keys)
         heads = "flatten(collect_list(slice(listed, 1, int(wanted))))"
         merged = f"slice(sort_array({heads}), 1, int(wanted))"
-        return lambda queries: (
-            lists.join(spans.below(queries)).groupBy(*queries.columns).agg(*named(best=merged))
-        )
 
-    def _from_all_items(self, queries: DataFrame) -> DataFrame:
-        spans = Spans(self._items, queries, self._axes, self._same)
-        members = spans.around(spans.item_pieces(self._items))
-        admitted = lookup(members, spans.below(queries), spans.keys)
-        chosen = row_numbers(admitted, queries.columns, self._order).where("position <= wanted")
-        return chosen.groupBy(*queries.columns).agg(*named(best="sort_array(collect_list(item))"))
+        def find(queries: DataFrame) -> DataFrame:
+            offered = lists.join(spans.below(spread(queries))).groupBy("_query", *queries.columns)
+            return offered.agg(*named(best=merged)).drop("_query")
+
+        return find
+
+
+def queries_at_once(most_wanted: int) -> int:
+    """How many queries `first_admitted` can answer in bounded memory."""
+    return max(1, min(_QUERIES_AT_ONCE, _ANSWERS_AT_ONCE // most_wanted))
 
 
-def _first_admitted(
+def first_admitted(
     queries: pa.RecordBatch,
     limit_columns: Sequence[str],
     items: pa.Array,
     costs: np.ndarray,
-    kinds: Mapping[str, np.ndarray],
+    rows_of_kind: Callable[[str], np.ndarray],
 ) -> pa.ListArray:
-    """For each query, the first `wanted` of the ranked items of its kind that it admits."""
+    """For each query, the first `wanted` of the ranked items of its kind that it admits.
+
+    A query stops reading once it has enough, or when nothing further down is cheap enough.
+    """
     limits = np.array([queries[column].to_numpy() for column in limit_columns])
+    cheapest_from = np.minimum.accumulate(costs[:, ::-1], axis=1)[:, ::-1]
     missing, hits = queries["wanted"].to_numpy().copy(), [np.empty((2, 0), int)]
     for kind, asking in rows_by_kind(pa.table(queries)).items():
-        for start in range(0, len(kinds.get(kind, ())), _ITEMS_AT_ONCE):
-            page = kinds[kind][start : start + _ITEMS_AT_ONCE]
+        rows = rows_of_kind(kind)
+        for start in range(0, len(rows), _ITEMS_AT_ONCE):
+            page = rows[start : start + _ITEMS_AT_ONCE]
+            hopeful = (cheapest_from[:, page[:1]] <= limits[:, asking]).all(axis=0)
+            asking = asking[hopeful & (missing[asking] > 0)]
+            if not len(asking):
+                break
             admitted = (costs[:, None, page] <= limits[:, asking, None]).all(axis=0)
             taken = admitted & (admitted.cumsum(axis=1, dtype=np.int16) <= missing[asking, None])
             query, place = np.nonzero(taken)
             hits.append(np.array([asking[query], page[place]]))
             missing[asking] -= np.bincount(query, minlength=len(asking))
-            asking = asking[missing[asking] > 0]
-            if not len(asking):
-                break
     query, item = np.hstack(hits)
     order = np.argsort(query, kind="stable")
     offsets = np.searchsorted(query[order], np.arange(len(queries) + 1))

@@ -23,7 +23,8 @@ KIND = "_kind"
 
 _BATCHES_AT_ONCE = 8
 _RIVALS_AT_ONCE = 128
-_TASKS_PER_LANE = 16
+_ROWS_PER_LANE = 80_000
+_FEW_SURVIVORS = 2_000
 _WORTHWHILE_SHRINKING = 4
 
 
@@ -45,33 +46,35 @@ def contenders(
 ) -> DataFrame:
     """A stored part of the items that holds every contender within its KIND.
 
-    Each task prunes its own rows. The survivors of a kind then meet in ever fewer lanes and are
-    pruned again, for as long as that makes them much fewer.
+    Each task prunes its own rows. The survivors then meet in lanes of bounded size and are pruned
+    again, for as long as they are many and that makes them much fewer.
     """
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
-            ranked = pa.Table.from_batches(some).sort_by([(name, "ascending") for name in order])
+        for ranked in ranked_chunks(batches, order):
             costs = np.array([ranked[axis].to_numpy() for axis in axes])
             kinds = rows_by_kind(ranked).values()
             kept = [rows[_unbeaten(costs[:, rows], depth)] for rows in kinds]
             yield from ranked.take(np.concatenate(kept)).to_batches()
 
-    survivors = items.mapInArrow(prune, items.schema)
-    lanes, count = items.rdd.getNumPartitions(), math.inf
-    while True:
-        lanes = max(1, math.ceil(lanes / _TASKS_PER_LANE))
-        lane = F.expr(f"pmod(xxhash64({', '.join(order)}), {lanes})")
+    survivors, before = materialise(items.mapInArrow(prune, items.schema)), math.inf
+    while _FEW_SURVIVORS < (count := survivors.count()) < before / _WORTHWHILE_SHRINKING:
+        lane = F.expr(f"pmod(xxhash64({', '.join(order)}), {math.ceil(count / _ROWS_PER_LANE)})")
         survivors = materialise(survivors.repartition(KIND, lane).mapInArrow(prune, items.schema))
-        if lanes == 1:
-            return survivors
-        before, count = count, survivors.count()
-        if count >= before / _WORTHWHILE_SHRINKING:
-            return survivors
+        before = count
+    return survivors
+
+
+def ranked_chunks(batches: Iterator[pa.RecordBatch], order: Sequence[str]) -> Iterator[pa.Table]:
+    """A task's rows in sorted chunks of bounded size."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield pa.Table.from_batches(some).sort_by([(name, "ascending") for name in order])
 
 
 def _unbeaten(costs: np.ndarray, depth: int) -> np.ndarray:
     """The columns of `costs` that fewer than `depth` earlier ones match or undercut."""
+    if costs.shape[1] <= depth:
+        return np.arange(costs.shape[1])
     open_items, defeats, kept = np.arange(costs.shape[1]), np.zeros(costs.shape[1], int), []
     while len(open_items):
         rivals = open_items[:_RIVALS_AT_ONCE, None]

@@ -2,39 +2,48 @@
 
 Few combinations of diets occur, so recipes are searched separately for each. Lists of avoided
 ingredients are as many as users, so a search fetches spare candidates and the avoided ones are
-struck out afterwards. If too few are left, the search is repeated for just those wishes, with the
-ingredient that struck out the most banned from the start. Such ingredients are common ones, which
-many users share. The last attempt bans a user's whole list, and so always settles the wish.
+struck out afterwards. The few wishes that this leaves short go to the recipes instead: each task
+reads down its own ranked recipes and tests the ingredients as it goes. No recipe is ever copied
+for a user.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from larder.functions.lists import clean_set
-from larder.functions.sql import assign, named
+from larder.functions.sql import INFINITY, assign, named, number
 from larder.operators.baskets import join_subsets
-from larder.operators.meal_plans import SHORTLIST_LENGTH, Planner, TierSearch
-from larder.runtime import materialise, union_all
+from larder.operators.best import first_admitted, queries_at_once
+from larder.operators.contenders import KIND, ranked_chunks, rows_by_kind, with_kind
+from larder.operators.meal_plans import (
+    CAPS,
+    COSTS,
+    SHORTLIST_LENGTH,
+    Planner,
+    TierSearch,
+    tier_caps,
+)
+from larder.operators.sampling import hash_draw
+from larder.runtime import in_slices, materialise, stage, union_all
+
+SPARE_CANDIDATES = 32
+QUERIES_PER_SCAN = 100_000
+FIRST_WAVE_RECIPES = 80_000
+WAVE_GROWTH = 8
 
 # No clean entry is blank, which leaves the blank free to stand for two things: the diet that every
 # recipe suits, and the content of a recipe without a readable list, which might be anything.
 _BLANK = "''"
 
-_WORST = """
-    array_max(transform(avoided, name -> struct(
-        size(filter(best, item -> array_contains(item.basket, name))), name AS name))).name"""
-_BAN_WORST = f"sort_array(array_append(banned, {_WORST}))"
-
-# Each attempt's new bans, if any, and how many candidates it fetches beyond two shortlists.
-_FEW_SPARES, _MANY_SPARES = 16, 128
-_ATTEMPTS = (
-    (None, _FEW_SPARES),
-    (None, _MANY_SPARES),
-    (_BAN_WORST, _MANY_SPARES),
-    (_BAN_WORST, _MANY_SPARES),
-    ("avoided", _FEW_SPARES),
-)
+_AXES = {**CAPS, "rank_cost": "rank_cap"}
 
 
 def with_exclusions(profiles: DataFrame) -> DataFrame:
@@ -55,49 +64,108 @@ class DietPlanner(Planner):
     wish_columns = (*Planner.wish_columns, "diets", "avoided")
 
     def _search_for(self, profiles: DataFrame) -> TierSearch:
-        return self._search_without_banned(_nothing_banned(profiles))
-
-    def _search_without_banned(self, wishes: DataFrame) -> TierSearch:
-        """A search in which a recipe appears once for each of the wishes' kinds that it suits."""
-        recipes = assign(
-            self._recipes,
-            tag_set=f"array_prepend(tag_set, {_BLANK})",
-            basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
-        )
-        kinds = wishes.select("diets", "banned").distinct()
-        suited = join_subsets(recipes, "tag_set", kinds, "diets")
-        allowed = suited.where("NOT arrays_overlap(basket, banned)")
-        return TierSearch(allowed, wishes, self._score, same=kinds.columns, carried=["basket"])
+        """A search in which a recipe appears once for each combination of diets that it suits."""
+        diets = profiles.select("diets").distinct()
+        suited = join_subsets(_with_blanks(self._recipes), "tag_set", diets, "diets")
+        return TierSearch(suited, profiles, self._score, same=["diets"], carried=["basket"])
 
     def _shortlist(self, wishes: DataFrame, longest: int) -> DataFrame:
-        search, unsettled, answers = self._search, _nothing_banned(wishes), []
-        for bans, spares in _ATTEMPTS:
-            if bans:
-                unsettled = assign(unsettled, banned=bans)
-                search = self._search_without_banned(unsettled)
-            wanted = f"2 * {SHORTLIST_LENGTH} + {spares} AS wanted"
-            asked = unsettled.selectExpr(*wishes.columns, "banned", wanted)
-            found = search.per_tier(asked, 2 * longest + _MANY_SPARES)
-            tried = materialise(_deciding_tier(found, asked.columns))
-            answers.append(tried.where("settled").select(*wishes.columns, "tier", "shortlist"))
-            unsettled = tried.where("NOT settled")
-            if unsettled.isEmpty():
-                break
-        return union_all(answers)
-
-
-def _nothing_banned(wishes: DataFrame) -> DataFrame:
-    return assign(wishes, banned="CAST(array() AS ARRAY<STRING>)")
-
-
-def _deciding_tier(found: DataFrame, wish: list[str]) -> DataFrame:
-    """Per wish, the first tier that has an allowed recipe, or may have one beyond those fetched."""
-    allowed = "filter(best, item -> NOT arrays_overlap(item.basket, avoided))"
-    shortlist = f"slice({allowed}, 1, int(least({SHORTLIST_LENGTH}, size(best))))"
-    struck_out = assign(found, shortlist=shortlist, more="size(best) = wanted")
-    settled = f"NOT more OR size(shortlist) = {SHORTLIST_LENGTH} AS settled"
-    # The test is part of the aggregate, since a filter would strike out a second time.
-    open_tier = "IF(size(shortlist) > 0 OR more, tier, NULL)"
-    first = f"min_by(struct(tier, best, shortlist, {settled}), {open_tier})"
-    decided = struck_out.groupBy(*wish).agg(*named(deciding=first)).where("deciding IS NOT NULL")
-    return decided.select(*wish, "deciding.*")
+        asked = assign(wishes, wanted=f"2 * {SHORTLIST_LENGTH} + {SPARE_CANDIDATES}")
+        found = self._search.first_tier(asked, 2 * longest + SPARE_CANDIDATES)
+        allowed = "filter(best, item -> NOT arrays_overlap(item.basket, avoided))"
+        shortlist = f"slice({allowed}, 1, int(least({SHORTLIST_LENGTH}, size(best))))"
+        tried = materialise(
+            assign(found, shortlist=shortlist, is_all="size(best) < wanted").drop("best", "wanted")
+        )
+        settled = f"size(shortlist) = {SHORTLIST_LENGTH} OR is_all AND size(shortlist) > 0"
+        answers, short = tried.where(settled).drop("is_all"), tried.where(f"NOT ({settled})")
+        if short.isEmpty():
+            return answers
+        unanswered = short.selectExpr(
+            *wishes.columns,
+            "tier AS first_tier",
+            f"{SHORTLIST_LENGTH} AS wanted",
+            "slice(shortlist, 1, 0) AS best",
+        )
+        scanned = self._scan(tier_caps(unanswered).where("tier >= first_tier"))
+        late = scanned.where("size(best) > 0").groupBy(*wishes.columns)
+        return answers.unionByName(
+            late.agg(*named(tier="min(tier)", shortlist="min_by(best, tier)"))
+        )
+
+    def _scan(self, queries: DataFrame) -> DataFrame:
+        """Fill each query's `best` from ever larger random waves of the recipes.
+
+        A wave sends back only recipes that beat a query's list so far. That is a few times its
+        length per wave, however many recipes there are.
+        """
+        fields = ", ".join(queries.schema["best"].dataType.elementType.names)
+        costed = assign(_with_blanks(self._recipes), rank_cost=f"-{self._score}", **COSTS)
+        items = costed.selectExpr(
+            *_AXES, "recipe_id", "tag_set", "basket", f"struct({fields}) AS item"
+        )
+        state = stage(assign(queries, query="monotonically_increasing_id()"))
+        blocks = math.ceil(state.count() / QUERIES_PER_SCAN)
+        draw, low, high = hash_draw("recipe_id"), 0.0, FIRST_WAVE_RECIPES / items.count()
+        while low < 1:
+            wave = items.where(f"{draw} >= {number(low)} AND {draw} < {number(high)}")
+            wave = wave if low else wave.repartition(1)
+            offers = [
+                _offers(wave, state.where(f"pmod(xxhash64(query), {blocks}) = {block}"))
+                for block in range(blocks)
+            ]
+            lists = union_all([state.select("query", "best"), *offers]).groupBy("query")
+            merged = lists.agg(*named(best="sort_array(flatten(collect_list(best)))"))
+            leading = "slice(best, 1, int(least(wanted, size(best))))"
+            state = stage(assign(state.drop("best").join(merged, "query"), best=leading))
+            low, high = high, WAVE_GROWTH * high
+        return state
+
+
+def _with_blanks(recipes: DataFrame) -> DataFrame:
+    return assign(
+        recipes,
+        tag_set=f"array_prepend(tag_set, {_BLANK})",
+        basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
+    )
+
+
+def _offers(items: DataFrame, queries: DataFrame) -> DataFrame:
+    """What each task's items can add to the `best` of a bounded block of queries."""
+    to_beat = f"IF(size(best) = wanted, element_at(best, -1).rank_cost, {INFINITY})"
+    asking = with_kind(assign(queries, rank_cap=to_beat), ["diets", "avoided"])
+    block = asking.select("query", KIND, "wanted", *_AXES.values()).toArrow().sort_by(KIND)
+    at_once = queries_at_once(max(block["wanted"].to_pylist(), default=1))
+    shared = items.sparkSession.sparkContext.broadcast(block)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ranked in ranked_chunks(batches, ["rank_cost", "recipe_id"]):
+            costs = np.array([ranked[axis].to_numpy() for axis in _AXES])
+            stock = ranked["item"].combine_chunks(), costs, _allowed_rows(ranked)
+            for some in in_slices(shared.value.to_batches(), at_once):
+                best = first_admitted(some, list(_AXES.values()), *stock)
+                offers = pa.record_batch({"query": some["query"], "best": best})
+                yield offers.filter(best.value_lengths().to_numpy() > 0)
+
+    return items.mapInArrow(scan, StructType([queries.schema["query"], queries.schema["best"]]))
+
+
+def _allowed_rows(recipes: pa.Table) -> Callable[[str], np.ndarray]:
+    """A function from diets and avoided ingredients, as a KIND, to the rows that honour them."""
+
+    def holders(column: str) -> dict[str, np.ndarray]:
+        lists = recipes[column].combine_chunks()
+        rows, entries = lists.value_parent_indices().to_numpy(), pa.table({KIND: lists.flatten()})
+        return {entry: rows[places] for entry, places in rows_by_kind(entries).items()}
+
+    tagged, containing = holders("tag_set"), holders("basket")
+
+    def allowed(kind: str) -> np.ndarray:
+        wish, met = json.loads(kind), np.zeros(len(recipes), np.int32)
+        for diet in wish["diets"]:
+            met[tagged.get(diet, [])] += 1
+        for ingredient in wish["avoided"]:
+            met[containing.get(ingredient, [])] = 0
+        return np.flatnonzero(met == len(wish["diets"]))
+
+    return allowed

@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.operators import best
+from larder.operators import best, diets
 from larder.operators.contenders import contenders, with_kind
 from larder.operators.limits import count_within
-from larder.operators.meal_plans import single_plan
+from larder.operators.meal_plans import Planner, single_plan
 from larder.plans import meals, meals_sql
 from larder.plans.recipes_sql import SCORED_RECIPES
 from larder.runtime import small_table
@@ -47,12 +47,11 @@ def test_counts_within_limits(spark, items, queries):
     assert {row.asker: row.matches for row in counted.collect()} == expected
 
 
-@pytest.mark.parametrize("way", ["scan", "spans", "all items"])
+@pytest.mark.parametrize("way", ["scan", "spans"])
 def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
+    monkeypatch.setattr(best, "USUAL_DEPTH", 5)
     if way == "spans":
         monkeypatch.setattr(best, "fits_broadcast", lambda _: False)
-    if way == "all items":
-        monkeypatch.setattr(best, "MAX_DEPTH", 5)
     asked = spark.createDataFrame(queries)
     search = best.BestWithin(spark.createDataFrame(items), asked, AXES, ORDER, same=["shelf"])
     answers = search.answer(asked, queries.wanted.max()).collect()
@@ -96,7 +95,43 @@ def test_limits_are_relaxed_only_when_no_recipe_meets_them(spark):
     assert plan(spark, recipes, (1, 80, 10), days=3) == [(3, 2), (3, 1), (3, 0)]
 
 
-def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(spark, tmp_path):
+def test_plans_of_any_length_equal_brute_force(spark):
+    random = np.random.default_rng(3)
+    recipes = pd.DataFrame(
+        {
+            "recipe_id": range(9000),
+            "nutrition_score": random.integers(0, 100, 9000).astype(float),
+            "price_per_serving": random.uniform(1, 9, 9000),
+            "prep_time": random.uniform(0, 90, 9000),
+            "calories": random.choice([500.0, 3000.0, 9000.0, 1e7], 9000),
+        }
+    )
+    limits = [(8.0, 5.0, 80), (8.0, 20.0, -1), (0.1, 0.0, 80), (1.1, 90.0, 80)]
+    asked = [(*own, days) for own in limits for days in (1, 7, 500, 501, 2000, 2**31 - 1)]
+    columns = "max_budget double, min_nutrition double, max_prep_time int, plan_days int"
+    requests = small_table(spark, asked, columns)
+    planned = Planner(spark.createDataFrame(recipes), requests).plans(requests).toPandas()
+    found = planned.sort_values("meal_number").groupby(requests.columns).recipe_id.agg(list)
+
+    ranked = recipes.sort_values(["nutrition_score", "recipe_id"], ascending=[False, True])
+    for budget, nutrition, minutes, days in asked:
+        price, score = ranked.price_per_serving, ranked.nutrition_score
+        strict = ranked[(price <= budget) & (score >= nutrition) & (ranked.prep_time <= minutes)]
+        relaxed = ranked[(price <= 1.5 * budget) & (score >= 0.7 * nutrition)]
+        shortlist = next(tier for tier in (strict, relaxed, ranked) if len(tier))[: 2 * days]
+        allowance, expected = 2000 * days, []
+        for recipe_id, calories in zip(shortlist.recipe_id, shortlist.calories):
+            if len(expected) < days and calories <= allowance:
+                allowance -= calories
+                expected.append(recipe_id)
+        assert found.get((budget, nutrition, minutes, days), []) == expected
+
+
+def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(diets, "FIRST_WAVE_RECIPES", 100)
+    monkeypatch.setattr(diets, "QUERIES_PER_SCAN", 15)
     # The best recipes come in runs of copies, each run with an ingredient of its own.
     staples = ["eggs"] * 600 + ["milk"] * 200 + ["nuts"] * 200 + ["soy"] * 200 + ["rice"] * 5
     recipes = [

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.ml import blocks, separation
+from larder.ml import blocks, kmeans, separation
 from larder.ml.clustering import ClusterModel, ClusterSearch, Points
 from larder.plans import clusters, clusters_sql
 from larder.plans.recipes import load_dataset
@@ -14,15 +14,15 @@ from tests.support import from_sql
 
 
 def silhouettes(points, labels):
-    distances = np.linalg.norm(points[:, None] - points, axis=2)
-    values = np.zeros(len(points))
-    for row, label in enumerate(labels):
-        own = distances[row, labels == label]
-        others = [distances[row, labels == other].mean() for other in set(labels) - {label}]
-        if len(own) > 1 and others:
-            a, b = own.sum() / (len(own) - 1), min(others)
-            values[row] = (b - a) / (max(a, b) or 1)
-    return values
+    """Every point's silhouette, from its distances to all others."""
+    home, norms = labels[:, None] == np.unique(labels), np.square(points).sum(axis=1)
+    members, sums = home.astype(float), np.zeros(home.shape)
+    for rows in np.array_split(np.arange(len(points)), len(points) // 8):
+        squares = norms[rows, None] + norms - 2 * points[rows] @ points.T
+        sums[rows] = np.sqrt(abs(squares)) @ members
+    a = sums[home] / np.maximum(home @ home.sum(axis=0) - 1, 1)
+    b = np.where(home, np.inf, sums / home.sum(axis=0)).min(axis=1)
+    return np.where(home @ home.sum(axis=0) > 1, (b - a) / np.maximum(a, b), 0)
 
 
 def inertia_and_agreement(points, labels):
@@ -77,14 +77,15 @@ def test_the_sweep_finds_good_clusters_for_every_count(stored, points):
         assert score == pytest.approx(between / (k - 1) * (len(points) - k) / inertia)
 
 
-def test_the_chosen_clustering_has_the_reported_scores(stored, points, clustered):
+def test_the_chosen_clustering_is_run_until_no_point_moves(stored, points, clustered):
     [chosen] = stored.read("cluster_sweep").where("chosen").collect()
     labels = clustered.cluster.to_numpy()
     inertia, agreement = inertia_and_agreement(points, labels)
     assert set(labels) == set(range(chosen.k))
-    assert agreement >= 0.99
-    assert inertia == pytest.approx(chosen.inertia)
-    assert silhouettes(points, labels).mean() == pytest.approx(chosen.silhouette, abs=1e-6)
+    assert agreement == 1
+    assert 0.99 * chosen.inertia <= inertia <= chosen.inertia + 1e-6
+    truth = silhouettes(points, labels).mean()
+    assert truth == pytest.approx(chosen.silhouette, abs=separation.TOLERANCE)
 
 
 def test_the_stored_model_places_recipes_as_the_run_did(spark, medium_data, stored, clustered):
@@ -110,20 +111,30 @@ def test_components_equal_a_singular_value_decomposition(spark, medium_data, poi
     assert np.allclose(clustered[["pca1", "pca2"]], points @ expected.T)
 
 
-def test_silhouettes_from_a_part_of_the_points(spark, medium_data, features, points, monkeypatch):
-    monkeypatch.setattr(separation, "PROBES", 1000)
+@pytest.mark.parametrize("tolerance", [0.02, 1e-6])
+def test_silhouettes_keep_their_tolerance(spark, medium_data, features, points, tolerance):
     labels = features.difficulty_encoded.to_numpy()
     truth = silhouettes(points, labels)
-    for row in clusters.cluster_silhouette_estimate(spark, medium_data).collect():
+    estimates = clusters.cluster_silhouette_estimate(spark, medium_data, tolerance=tolerance)
+    for row in estimates.collect():
         assert row.recipe_count == (labels == row.cluster).sum()
-        assert row.silhouette == pytest.approx(truth[labels == row.cluster].mean(), abs=0.02)
-        assert row.overall_silhouette == pytest.approx(truth.mean(), abs=0.02)
+        assert row.silhouette == pytest.approx(truth[labels == row.cluster].mean(), abs=tolerance)
+        assert row.overall_silhouette == pytest.approx(truth.mean(), abs=tolerance)
+
+
+def test_every_count_of_a_large_sweep_is_scored_like_all_pairs(spark, large_data):
+    prepared = Points.of(load_dataset(spark, large_data), "recipe_id")
+    points = blocks.as_matrix(prepared.rows.select("point").toArrow()["point"])
+    assert len(points) > 20_000
+    for trial in ClusterSearch(prepared).trials:
+        truth = silhouettes(points, kmeans.nearest(points, np.array(trial.centres))).mean()
+        assert trial.silhouette == pytest.approx(truth, abs=separation.TOLERANCE)
 
 
 def test_lonely_and_equal_points_score_zero(spark):
     rows = [(1, 0, [0.3, 0.7]), (2, 0, [0.3, 0.7]), (3, 1, [0.3, 0.7]), (4, 5, [9.0, 9.0])]
     table = small_table(spark, rows, "id int, label int, point array<double>")
-    estimates = separation.estimated_silhouettes(table, "id", "label", 2).collect()
+    estimates = separation.estimated_silhouettes(table, "label", 2).collect()
     assert [row.silhouette for row in estimates] == [0, 0, 0]
     scores = separation.separation_scores(table, "label", 2).first()
     assert (scores.within_ss, scores.calinski_harabasz, scores.squared_silhouette) == (0, 1, 0)

@@ -1,66 +1,116 @@
 """Stored tables that grow by deliveries, each applied exactly once.
 
-A delivery writes only its own rows, so its cost does not depend on the size of the table. Its name
-is stored in the same step as its rows, which is what makes a repeat harmless.
+A delivery writes only its own rows, to the next numbered folder, and makes the same few file
+system calls however many came before it. It then leaves a receipt under its name, and finally marks
+the folder complete. Only that last step counts, so a stop at any point is harmless.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import named
 from larder.sources.files import Files
-from larder.sources.results import Results
+from larder.sources.results import COMPLETE, Results
 
-_MERGED = "all.deliveries"
+_MERGED = "_MERGED"
 _SHARE_WORTH_MERGING = 0.25
 
 
+@dataclass
+class _Manifest:
+    """The newest folder's number, and the bytes in and since the last merged copy.
+
+    It only saves listings. If it is lost or behind, the folders themselves tell the truth.
+    """
+
+    newest: int = 0
+    merged_bytes: int = 0
+    added_bytes: int = 0
+    added_folders: int = 0
+
+
 class AppendTable:
     """A table that holds the rows of all its deliveries."""
 
     def __init__(self, results: Results, name: str, merge_every: int = 64):
-        self._results = results
-        self._name = name
+        self._spark = results.spark
+        self._folder = f"{results.folder}/{name}"
+        self._files = Files(results.spark, self._folder)
         self._merge_every = merge_every
 
     def holds(self, delivery: str) -> bool:
-        return self._results.has(self._name, delivery)
+        receipt = self._read_json(self._receipt(delivery))
+        return receipt is not None and self._is_marked(receipt["folder"], COMPLETE)
 
     def apply(self, delivery: str, rows: DataFrame) -> bool:
-        """Store a delivery unless one of that name is stored, and tell whether it was new."""
+        """Store a delivery unless one of that name is stored, and tell whether it was new.
+
+        Deliveries are merged into one copy once they are many and a fair share of the table. A
+        large table is thus rewritten rarely, and each byte only a few times on average.
+        """
         if self.holds(delivery):
             return False
-        self._results.write(self._name, rows, delivery)
-        if self._is_worth_merging():
-            self._results.write(self._name, self.read(), _MERGED)
+        manifest = self._manifest()
+        number = manifest.newest = manifest.newest + 1
+        rows.write.parquet(self._path(number))
+        self._files.replace(self._receipt(delivery), json.dumps({"folder": number}))
+        self._mark(number, COMPLETE)
+        manifest.added_bytes += self._files.size(self._path(number))
+        manifest.added_folders += 1
+
+        are_many = manifest.added_folders >= self._merge_every
+        if are_many and manifest.added_bytes >= _SHARE_WORTH_MERGING * manifest.merged_bytes:
+            self.read().write.parquet(self._path(number + 1))
+            self._mark(number + 1, _MERGED)
+            self._mark(number + 1, COMPLETE)
+            manifest = _Manifest(number + 1, self._files.size(self._path(number + 1)))
+        self._files.replace(f"{self._folder}/_manifest.json", json.dumps(asdict(manifest)))
         return True
 
     def read(self) -> DataFrame:
-        folders = self._folders() or [self._results.path(self._name)]
-        return self._results.spark.read.parquet(*folders)
-
-    def _is_worth_merging(self) -> bool:
-        """Asked every so often: whether the new deliveries are a fair share of the table's bytes.
-
-        A large table is thus rewritten rarely, and each byte only a few times on average.
-        """
-        folders = self._folders()
-        if len(folders) % self._merge_every:
-            return False
-        *newer, oldest = map(Files(self._results.spark, self._results.folder).size, folders)
-        return sum(newer) >= _SHARE_WORTH_MERGING * oldest
-
-    def _folders(self) -> list[str]:
         """The last merged copy of the table and the deliveries since."""
         folders = []
-        for folder in self._results.versions(self._name):
-            folders.append(folder)
-            if folder.endswith(_MERGED):
-                break
-        return folders
+        for number in range(self._manifest().newest, 0, -1):
+            if self._is_marked(number, COMPLETE):
+                folders.append(self._path(number))
+                if self._is_marked(number, _MERGED):
+                    break
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been delivered to {self._folder}")
+        return self._spark.read.parquet(*folders)
+
+    def _manifest(self) -> _Manifest:
+        manifest = _Manifest(**self._read_json(f"{self._folder}/_manifest.json") or {})
+        while self._files.exists(self._path(manifest.newest + 1)):
+            manifest.newest += 1
+        return manifest
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}"
+
+    def _receipt(self, delivery: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", delivery):
+            raise ValueError(f"Names may hold letters, digits, '.', '_' and '-' only: {delivery!r}")
+        return f"{self._folder}/_receipts/{delivery}.json"
+
+    def _mark(self, number: int, marker: str) -> None:
+        self._files.create(f"{self._path(number)}/{marker}")
+
+    def _is_marked(self, number: int, marker: str) -> bool:
+        return self._files.exists(f"{self._path(number)}/{marker}")
+
+    def _read_json(self, path: str) -> dict | None:
+        """A small document, or None if it is absent or a stop cut it off."""
+        try:
+            return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
+        except json.JSONDecodeError:
+            return None
 
 
 class UpsertTable(AppendTable):

@@ -39,7 +39,14 @@ class Files:
 
     def create(self, path: str, content: str = "") -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+        self._write(path, content, overwrite=False)
+
+    def replace(self, path: str, content: str) -> None:
+        """Write a file whether or not it exists."""
+        self._write(path, content, overwrite=True)
+
+    def _write(self, path: str, content: str, overwrite: bool) -> None:
+        stream = self._system.create(self._path(path), overwrite)
         try:
             stream.write(content.encode())
         finally:

@@ -25,7 +25,7 @@ from larder.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-_COMPLETE = "_COMPLETE"
+COMPLETE = "_COMPLETE"
 _CSV_SCHEMA = "_schema.json"
 
 
@@ -42,7 +42,7 @@ class Results:
         for version in reversed(self._version_names(name)):
             path = f"{self.folder}/{name}/{version}"
             if label in (None, version.partition("-")[2]):
-                if self._files.exists(f"{path}/{_COMPLETE}"):
+                if self._files.exists(f"{path}/{COMPLETE}"):
                     yield path
 
     def has(self, name: str, label: str | None = None) -> bool:
@@ -55,6 +55,10 @@ class Results:
             return path
         raise FileNotFoundError(f"No result named {name} in {self.folder}")
 
+    def version(self, name: str) -> str | None:
+        """The name of a result's current version, if it has one."""
+        return next((path.rpartition("/")[2] for path in self.versions(name)), None)
+
     @contextmanager
     def new_version(self, name: str, label: str = "") -> Iterator[str]:
         """A folder to write to, which becomes the current version if the block succeeds."""
@@ -63,7 +67,7 @@ class Results:
         taken = [int(version.partition("-")[0]) for version in self._version_names(name)]
         version = f"{max(taken, default=0) + 1:08d}" + (f"-{label}" if label else "")
         yield f"{self.folder}/{name}/{version}"
-        self._files.create(f"{self.folder}/{name}/{version}/{_COMPLETE}")
+        self._files.create(f"{self.folder}/{name}/{version}/{COMPLETE}")
 
     def write(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Store a table as Parquet in place of the earlier one, and return the stored rows."""

@@ -16,7 +16,7 @@ from larder.functions.prices import serving_price
 from larder.functions.sql import assign, clip, named, number
 from larder.operators.quantiles import column_quantiles
 from larder.operators.reviews import review_totals, with_ratings
-from larder.runtime import materialise, use_all_cores
+from larder.runtime import stage, use_all_cores
 
 NUTRIENTS = ("calories", "protein", "carbohydrates", "fat", "sugar", "sodium")
 SCORING_INPUTS = ("recipe_id", "prep_time", "price_per_serving", *NUTRIENTS)
@@ -152,23 +152,26 @@ def score_recipes(parsed: DataFrame, scale: NutritionScale) -> DataFrame:
     )
 
 
-def scored_table(raw_recipes: DataFrame, *keep: str, reviews: DataFrame | None = None) -> DataFrame:
+def scored_table(raw_recipes: DataFrame, *keep: str) -> DataFrame:
     """Score posted recipes against their own scale, keeping the `keep` expressions as well.
 
     The texts are parsed once and the numbers stored, so the result is cheap to read repeatedly.
     """
     parsed = parse_recipes(use_all_cores(raw_recipes, "id"))
-    if reviews is not None:
-        parsed = with_reviews(parsed, reviews)
-    stored = materialise(parsed.selectExpr(*SCORING_INPUTS, *keep))
+    stored = stage(parsed.selectExpr(*SCORING_INPUTS, *keep))
     return score_recipes(stored, NutritionScale.fit(stored))
 
 
-def dataset(raw_recipes: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The recipe table: one row per posted recipe, with the DATASET_COLUMNS."""
+def reviewed_table(raw_recipes: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The part of the recipe table that needs no scale, stored."""
+    reviewed = with_reviews(parse_recipes(use_all_cores(raw_recipes, "id")), reviews)
     ratings = ("avg_rating", "review_count", "popularity_score")
-    scored = scored_table(raw_recipes, *DESCRIPTION, *ratings, reviews=reviews)
-    return scored.select(*DATASET_COLUMNS)
+    return stage(reviewed.select(*SCORING_INPUTS, *DESCRIPTION, *ratings))
+
+
+def dataset(reviewed: DataFrame, scale: NutritionScale | None = None) -> DataFrame:
+    """The DATASET_COLUMNS of a `reviewed_table`, scored against a scale, by default its own."""
+    return score_recipes(reviewed, scale or NutritionScale.fit(reviewed)).select(*DATASET_COLUMNS)
 
 
 def with_reviews(recipes: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def load_scored(spark: SparkSession, data: Locations, *keep: str) -> DataFrame:
 
 def load_dataset(spark: SparkSession, data: Locations) -> DataFrame:
     """The recipe table, built from the recipes and their reviews."""
-    return recipes.dataset(*read_tables(spark, data, "raw_recipes", "raw_interactions"))
+    sources = read_tables(spark, data, "raw_recipes", "raw_interactions")
+    return recipes.dataset(recipes.reviewed_table(*sources))
 
 
 def recipe_dataset(

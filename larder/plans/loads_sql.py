@@ -1,5 +1,6 @@
 """The load jobs restated in plain DuckDB SQL, which the tests compare them with."""
 
+from larder.plans.baskets_sql import RECIPE_BASKETS
 from larder.plans.exploration_sql import SPREAD
 from larder.plans.loads import LINKS, SOURCE_TABLES
 from larder.plans.recipes_sql import RATINGS, RECIPE_NUTRITION_PARSE
@@ -95,3 +96,22 @@ SOURCE_JOIN_LOSSES = " UNION ALL ".join(
     FROM {child} WHERE {child_key} NOT IN (SELECT {parent_key} FROM {parent})"""
     for child, child_key, parent, parent_key in LINKS
 )
+
+
+def shortest_name(table: str, key: str, name: str) -> str:
+    """For each ingredient of `used`, the row with the shortest name that has all its words."""
+    words = r"list_distinct(regexp_extract_all(lower({}), '[\pL\pM\pN]+'))"
+    return f"""
+        FROM (SELECT DISTINCT ingredient, {words.format("ingredient")} AS needed FROM used)
+        JOIN (SELECT *, {words.format(name)} AS words FROM ({table}))
+          ON len(needed) > 0 AND list_has_all(words, needed)
+        QUALIFY row_number() OVER (PARTITION BY ingredient ORDER BY len(words), {key}) = 1"""
+
+
+RECIPE_SOURCE_MERGE = f"""
+    WITH used AS (SELECT recipe_id, unnest(basket) AS ingredient FROM ({RECIPE_BASKETS})),
+         to_food AS ({shortest_name(FOOD_NUTRIENT_LOAD, "fdc_id", "food_name")}),
+         to_product AS ({shortest_name(PRODUCT_PRICE_LOAD, "product_id", "product_name")})
+    SELECT recipe_id, ingredient, fdc_id, protein, fat, carbs, calories, fiber, sugar, calcium,
+           iron, sodium, product_id, price_per_unit
+    FROM used LEFT JOIN to_food USING (ingredient) LEFT JOIN to_product USING (ingredient)"""

@@ -12,6 +12,7 @@ from larder.operators.profiling import numeric_columns
 from larder.operators.quantiles import column_quantiles
 from larder.runtime import shuffle_partitions
 
+LABEL_SCORES = ("nutrition_score", "affordability_score")
 QUALITY_PERCENTILE = 70
 TEST_PERCENT = 30
 FOLDS = 5
@@ -48,8 +49,7 @@ def model_features(recipes: DataFrame) -> list[str]:
 
 def quality_thresholds(recipes: DataFrame) -> dict[str, float | None]:
     """The nutrition and the affordability score that the best 30% of the recipes reach."""
-    scores = ["nutrition_score", "affordability_score"]
-    found = column_quantiles(recipes, scores, [QUALITY_PERCENTILE])
+    found = column_quantiles(recipes, LABEL_SCORES, [QUALITY_PERCENTILE])
     return {score: threshold for score, [threshold] in found.items()}
 
 

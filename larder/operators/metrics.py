@@ -34,6 +34,20 @@ OUTCOMES = {
     "true_negatives": (0, 0),
 }
 
+# Expressions over a threshold sweep. An axis is its value at point 0 and at every other point.
+_SELECTED = "(running_positives + running_negatives)"
+_PRECISION = ("1D", f"running_positives / {_SELECTED}")
+_RECALL = ("0D", "running_positives / total_positives")
+_FALSE_POSITIVE_RATE = ("0D", "running_negatives / total_negatives")
+# The point before follows from this one's own counts, so no second ordering is needed.
+_PR_AREA = f"""
+    sum(positives / total_positives / 2 * ({_PRECISION[1]} + coalesce(
+        try_divide(running_positives - positives, {_SELECTED} - positives - negatives), 1D)))"""
+# The share of positive-negative pairs in the right order, counted without forming them.
+_ROC_AREA = """
+    try_divide(sum(negatives * (running_positives - positives / 2)),
+               double(sum(positives)) * sum(negatives))"""
+
 
 def predicted_class(probability: str) -> str:
     """1 if the probability is strictly above one half, else 0."""
@@ -144,26 +158,30 @@ def confusion_matrices(counts: DataFrame) -> DataFrame:
 def roc_curves(predictions: DataFrame) -> DataFrame:
     """Every point of the ROC curve of each model that saw both classes."""
     sweep = _threshold_sweep(predictions).where("total_positives > 0 AND total_negatives > 0")
-    return _curve(
-        sweep,
-        false_positive_rate=("0D", "running_negatives / total_negatives"),
-        true_positive_rate=("0D", "running_positives / total_positives"),
-    )
+    return _curve(sweep, false_positive_rate=_FALSE_POSITIVE_RATE, true_positive_rate=_RECALL)
 
 
 def precision_recall_curves(predictions: DataFrame) -> DataFrame:
     """Every point of the precision-recall curve of each model that saw class 1, and its area."""
     sweep = _threshold_sweep(predictions).where("total_positives > 0")
-    selected = "(running_positives + running_negatives)"
-    precision = f"running_positives / {selected}"
-    # The point before follows from this one's own counts, so no second ordering is needed.
-    before = f"try_divide(running_positives - positives, {selected} - positives - negatives)"
-    trapezoid = f"positives / total_positives * ({precision} + coalesce({before}, 1D)) / 2"
-    areas = sweep.groupBy("model").agg(*named(pr_auc=f"sum({trapezoid})"))
+    areas = sweep.groupBy("model").agg(*named(pr_auc=_PR_AREA))
+    return lookup(_curve(sweep, precision=_PRECISION, recall=_RECALL), areas, ["model"])
+
+
+def evaluation_curves(predictions: DataFrame) -> DataFrame:
+    """Both curves of each model that saw both classes, with their areas, its F1 and its rank."""
+    sweep = _threshold_sweep(predictions).where("total_positives > 0 AND total_negatives > 0")
     points = _curve(
-        sweep, precision=("1D", precision), recall=("0D", "running_positives / total_positives")
+        sweep,
+        true_positives=("0L", "running_positives"),
+        false_positives=("0L", "running_negatives"),
+        recall=_RECALL,
+        false_positive_rate=_FALSE_POSITIVE_RATE,
+        precision=_PRECISION,
     )
-    return lookup(points, areas, ["model"])
+    areas = sweep.groupBy("model").agg(*named(auc_roc=_ROC_AREA, pr_auc=_PR_AREA))
+    scores = outcome_counts(predictions, ["model"]).select("model", "f1_score")
+    return lookup(points, with_f1_rank(areas.join(scores, "model")), ["model"])
 
 
 def fuse(tabular: DataFrame, image: DataFrame, key: str) -> DataFrame:
@@ -185,10 +203,7 @@ def _threshold_sweep(predictions: DataFrame) -> DataFrame:
 
 
 def _roc_areas(predictions: DataFrame) -> DataFrame:
-    """The share of positive-negative pairs in the right order, counted without forming them."""
-    well_ordered = "sum(negatives * (running_positives - positives / 2))"
-    area = f"try_divide({well_ordered}, double(sum(positives)) * sum(negatives))"
-    return _threshold_sweep(predictions).groupBy("model").agg(*named(auc_roc=area))
+    return _threshold_sweep(predictions).groupBy("model").agg(*named(auc_roc=_ROC_AREA))
 
 
 def _curve(sweep: DataFrame, **axes: tuple[str, str]) -> DataFrame:

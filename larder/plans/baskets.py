@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from larder.sources.tables import Locations, read_table
 
 TOP_RULES = 10
 RULE_BINS = 20
+EXAMPLE_INGREDIENTS = ("chicken", "rice", "broccoli")
 
 _SIDES = ("antecedents", "consequents")
 _STRENGTH = ("support", "confidence", "lift")
@@ -89,6 +91,25 @@ def ingredient_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
     return suggested.withColumnRenamed("basket_id", "request_id")
 
 
+def stored_rule_suggestions(
+    spark: SparkSession,
+    data: Locations,
+    results_dir: str | None = None,
+    ingredients: Sequence[str | None] = EXAMPLE_INGREDIENTS,
+    top_n: int = rules.SUGGESTIONS,
+) -> DataFrame:
+    """Suggest what to add to a list of ingredients, from the stored rules.
+
+    Recipes are read only if `ingredient_rules` has not run in this results folder.
+    """
+    results = Results(spark, results_dir)
+    if not results.has("ingredient_rules"):
+        mined = ingredient_rules(spark, data, results.folder)
+        if mined.isEmpty():
+            results.write_csv("ingredient_rules", mined)
+    return rules.suggest_for_list(results.read("ingredient_rules"), ingredients, top_n)
+
+
 def order_baskets(spark: SparkSession, data: Locations) -> DataFrame:
     """Gather grocery order lines into one sorted set of products per order."""
     return baskets.product_baskets(read_table(spark, data, "order_products"))
@@ -100,10 +121,13 @@ def product_itemsets(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def approx_product_itemsets(
-    spark: SparkSession, data: Locations, min_support: float = 0.02
+    spark: SparkSession,
+    data: Locations,
+    min_support: float = 0.02,
+    orders: int = itemsets.ESTIMATE_BASKETS,
 ) -> DataFrame:
     """Estimate the frequent product sets from enough orders to give each support within 0.005."""
-    drawn = itemsets.sample_baskets(read_table(spark, data, "order_products"), "order_id")
+    drawn = itemsets.sample_baskets(read_table(spark, data, "order_products"), "order_id", orders)
     lines = materialise(baskets.product_lines(drawn))
     found = itemsets.frequent_itemsets(lines, min_support=Fraction(str(min_support)))
     return itemsets.with_support(found).selectExpr(

@@ -133,6 +133,14 @@ INGREDIENT_SUGGESTIONS = suggestions(
     INGREDIENT_RULES,
 )
 
+STORED_RULE_SUGGESTIONS = f"""
+    SELECT row_number() OVER (ORDER BY rule_rank)::INT AS position, antecedents,
+           list_filter(consequents, lambda item: NOT list_contains(base, item)) AS suggested,
+           confidence, lift
+    FROM (SELECT *, ['chicken', 'rice', 'broccoli'] AS base FROM ({INGREDIENT_RULES}))
+    WHERE list_has_all(base, antecedents) AND NOT list_has_all(base, consequents)
+    QUALIFY position <= 5"""
+
 ORDER_BASKETS = """
     SELECT order_id, list_sort(list(DISTINCT product_id)) AS basket,
            count(DISTINCT product_id)::INT AS item_count, count(*) AS line_count

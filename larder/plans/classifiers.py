@@ -17,7 +17,7 @@ from larder.ml.logistic import LogisticRegression
 from larder.ml.svm import SupportVectorMachine
 from larder.ml.training import Examples, Learner, Model, Search, tune
 from larder.ml.trees import DecisionTree, RandomForest
-from larder.operators import metrics
+from larder.operators import labels, metrics
 from larder.plans.examples import class_balance, load_examples
 from larder.runtime import concurrently, small_table, union_all
 from larder.sources.results import Results
@@ -89,6 +89,11 @@ def train_each(results: Results, trainings: Mapping[str, Callable[[], T]]) -> li
 def store_and_test(model: Model, name: str, examples: Examples, results: Results) -> DataFrame:
     """Store a model and its predictions for the test recipes, and return those."""
     model.save(results, f"models/{result_name(name)}")
+    return store_predictions(model, name, examples, results)
+
+
+def store_predictions(model: Model, name: str, examples: Examples, results: Results) -> DataFrame:
+    """Store a model's predictions for the test recipes, and return them."""
     predictions = model.predict(examples.test).selectExpr(
         f"{text(name)} AS model", "recipe_id", "target AS label", *_VERDICT
     )
@@ -107,6 +112,19 @@ def baseline_models(
     return train_baselines(load_examples(spark, data), Results(spark, results_dir))
 
 
+def leak_free_baseline_models(
+    spark: SparkSession, data: Locations, results_dir: str | None = None
+) -> DataFrame:
+    """Rank the six classifiers without the two scores that define the label among their features.
+
+    Everything is stored under `leak_free`, beside the results of `baseline_models`.
+    """
+    results = Results(spark, f"{Results(spark, results_dir).folder}/leak_free")
+    features = [name for name in labels.MODEL_FEATURES if name not in labels.LABEL_SCORES]
+    results.report("features", features=features)
+    return train_baselines(load_examples(spark, data, features), results)
+
+
 def decision_tree_grid_search(
     spark: SparkSession, data: Locations, results_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,25 @@
 """The classifiers: held-out accuracy, optimality, and storing and loading."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from larder.ml import neighbours
 from larder.ml.bayes import NaiveBayes
+from larder.ml.descent import Schedule
 from larder.ml.knn import NearestNeighbours
 from larder.ml.logistic import LogisticRegression
+from larder.ml.networks import NetworkModel
 from larder.ml.svm import SupportVectorMachine
 from larder.ml.training import Examples, Learner, Search
 from larder.ml.trees import SPLIT_POINTS, DecisionTree, RandomForest
 from larder.operators.labels import held_out_places, model_features
 from larder.plans import classifiers
-from larder.runtime import small_table
+from larder.runtime import concurrently, small_table
 from tests.support import f1, roc_area
 
 
@@ -79,6 +84,39 @@ def test_a_forest_is_repeatable(noisy):
     assert first.equals(second)
 
 
+def test_fits_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def fitted_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 24_000, 1, cores).selectExpr(
+            "id AS recipe_id", *(f"double(pmod(hash(id, {n}), 8)) AS x{n}" for n in range(3))
+        )
+        target = "int(x0 + pmod(hash(recipe_id), 5) > 7) AS target"
+        large = Examples.of(rows.selectExpr("*", target))
+        forest = RandomForest(large).fit({"trees": 3})
+        network = NetworkModel.fit(large, "MLP", Schedule(max_epochs=2, steps_per_pass=20))
+        assert large.train_count > 15_000
+        return [list(predictions(model, large.test).probability) for model in (forest, network)]
+
+    assert fitted_on(2) == fitted_on(7)
+
+
+def test_tuned_classifiers_reach_their_floors_with_and_without_the_label_scores(
+    spark, medium_data, results
+):
+    jobs = {classifiers.baseline_models: 0.85, classifiers.leak_free_baseline_models: 0.75}
+    runs = [partial(job, spark, medium_data, results.folder) for job in jobs]
+    for ranking, least_f1 in zip(concurrently(spark, runs), jobs.values()):
+        scores = ranking.toPandas().set_index("model")
+        assert sorted(scores.f1_rank) == [1, 2, 3, 4, 5, 6]
+        assert scores.f1_score[["Decision Tree", "Random Forest"]].min() >= least_f1
+        assert scores.auc_roc.drop("k-NN").min() >= 0.8
+    full, reduced = (
+        set(results.read_json(f"{folder}models/svm")["filling"]["features"])
+        for folder in ("", "leak_free/")
+    )
+    assert full - reduced == {"nutrition_score", "affordability_score"}
+
+
 def test_a_tree_reports_the_same_shares_as_spark(noisy):
     vectors = VectorAssembler(inputCols=noisy.features, outputCol="features").transform(noisy.rows)
     plain = DecisionTreeClassifier(labelCol="target", maxDepth=5, maxBins=SPLIT_POINTS)

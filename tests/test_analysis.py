@@ -2,10 +2,11 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from larder.cli import jobs
-from larder.plans import baskets_sql, examples_sql, exploration_sql
+from larder.plans import baskets_sql, classifiers, examples_sql, exploration_sql, scoring
 from larder.plans.analysis import full_analysis_run
 from larder.plans.classifiers import result_name
 from larder.sources.results import Results
@@ -20,9 +21,11 @@ def stored(spark, tmp_path_factory) -> Results:
 
 @pytest.fixture(scope="module")
 def first_run(spark, small_data, stored):
-    """The overview and error report of a run that lacks one source."""
+    """The overview and error report of a run that lacks one source, and whose phase 3 fails."""
     paths = {table: f"{small_data}/{table}.parquet" for table in SCHEMAS if table != "products"}
-    overview = full_analysis_run(spark, paths, stored.folder).first()
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(classifiers, "tune", None)
+        overview = full_analysis_run(spark, paths, stored.folder).first()
     return overview, stored.read_text("reports/errors")
 
 
@@ -32,18 +35,20 @@ def overview(spark, small_data, stored, first_run):
     return full_analysis_run(spark, small_data, stored.folder).first()
 
 
-def test_a_missing_source_fails_its_phase_only(first_run):
+def test_a_failure_stops_its_phase_only(first_run):
     overview, errors = first_run
-    assert (overview.failed_phases, overview.total_recipes) == (1, None)
+    assert (overview.failed_phases, overview.total_recipes) == (2, None)
     assert None not in (overview.optimal_k, overview.rule_count, overview.best_model)
     assert "Phase 1, Loading: failed" in errors and "products.csv" in errors
+    assert "Phase 3, Baseline models: failed" in errors and overview.best_model in ("MLP", "CNN")
 
 
 def test_a_second_run_does_only_what_is_left(stored, overview):
     assert (overview.failed_phases, overview.total_recipes) == (0, 250)
     assert "failed" not in stored.read_text("reports/errors")
-    for name in ("product_prices", "recipe_dataset", "baseline_metrics", "ingredient_rules"):
-        assert len(list(stored.versions(name))) == 1
+    once = "product_prices recipe_dataset baseline_metrics network_metrics ingredient_rules"
+    assert {len(list(stored.versions(name))) for name in once.split()} == {1}
+    assert len(list(stored.versions("model_comparison"))) == 2
 
 
 def test_stored_tables_equal_those_of_the_single_jobs(small_data, stored, overview):
@@ -79,6 +84,33 @@ def test_the_comparison_follows_from_the_stored_predictions(stored, overview):
         assert f"{row.model}: {row.f1_score:.4f}" in stored.read_text("reports/analysis")
 
 
+def test_curves_come_from_the_stored_predictions_alone(spark, stored, overview):
+    curves = scoring.trained_model_evaluation(spark, {}, stored.folder).toPandas()
+    ranks = dict(stored.read("model_comparison").select("model", "f1_rank").collect())
+    assert dict(zip(curves.model, curves.f1_rank)) == ranks
+    for model, own in curves.sort_values("point").groupby("model"):
+        scored = stored.read(f"predictions/{result_name(model)}").toPandas()
+        thresholds = [np.inf, *np.unique(scored.probability)[::-1]]
+        chosen = scored.probability.to_numpy() >= np.c_[thresholds]
+        hits, misses = chosen @ scored.label, chosen @ (1 - scored.label)
+        assert list(own.point) == list(range(len(thresholds)))
+        assert list(own.threshold.fillna(np.inf)) == thresholds
+        assert np.array_equal(own[["true_positives", "false_positives"]].T, [hits, misses])
+        assert np.allclose(own.precision, [1, *(hits[1:] / (hits + misses)[1:])])
+        assert np.allclose(own.auc_roc, np.trapezoid(own.recall, own.false_positive_rate))
+        assert np.allclose(own.pr_auc, np.trapezoid(own.precision, hits / hits[-1]))
+    assert {ranks[row.model] for row in stored.read("charts/pr_curves").collect()} == {1, 2, 3}
+    assert stored.read("charts/confusion_matrices").count() == 8
+
+
+def test_any_stored_classifier_can_score_new_recipes(spark, small_data, stored, overview):
+    for name in scoring.CLASSIFIERS:
+        scored = scoring.new_recipe_scoring(spark, small_data, stored.folder, "2100-01-01", name)
+        tested = stored.read(f"predictions/{result_name(name)}").toPandas()
+        both = tested.merge(scored.toPandas(), on="recipe_id")
+        assert len(both) == len(tested) and np.allclose(both.probability_x, both.probability_y)
+
+
 @pytest.fixture(scope="module")
 def empty_data(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
@@ -107,6 +139,9 @@ def test_without_recipes_nothing_is_invented(spark, empty_data, results):
         ("user_profile_upsert", 0),
         ("stream_product_prices", 0),
         ("image_preprocessing", 0),
+        ("image_training_history", 0),
+        ("recipe_source_merge", 0),
+        ("stored_rule_suggestions", 0),
     ],
 )
 def test_jobs_accept_empty_sources(spark, empty_data, name, rows):

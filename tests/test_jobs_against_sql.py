@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,11 +24,38 @@ STATED = [name for name in JOBS if statement_for(name)]
 
 
 def test_most_jobs_are_stated_in_sql():
-    assert len(STATED) >= 73
+    assert len(STATED) >= 75
 
 
 @pytest.fixture(scope="module")
-def started(spark, awkward_data, request):
+def executed_operators(spark, tmp_path_factory):
+    """A function that lists the physical operators run so far in this module, from an event log."""
+    folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for option in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(option, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "jobs", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+
+    def names(node):
+        return {node["nodeName"]}.union(*map(names, node["children"]))
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        with next(folder.glob("jobs*")).open() as events:
+            plans = [json.loads(line) for line in events if "SQLExecutionStart" in line[:100]]
+        return set().union(*(names(plan["sparkPlanInfo"]) for plan in plans))
+
+    yield so_far
+    context.removeSparkListener(log)
+    log.stop()
+
+
+@pytest.fixture(scope="module")
+def started(spark, awkward_data, executed_operators, request):
     """The selected jobs, run a few at a time, since on small tables each one mostly waits."""
     selected = {item.name for item in request.session.items}
     with ThreadPoolExecutor(4) as pool:
@@ -39,11 +67,8 @@ def started(spark, awkward_data, request):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql(started, awkward_data, capsys, name):
-    result = started[name].result()
-    assert_matches_sql(result, statement_for(name), awkward_data)
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
+def test_job_matches_sql(started, awkward_data, name):
+    assert_matches_sql(started[name].result(), statement_for(name), awkward_data)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -52,3 +77,13 @@ def test_job_matches_sql(started, awkward_data, capsys, name):
 )
 def test_job_matches_sql_when_nothing_may_be_broadcast(spark, small_data, name):
     assert_matches_sql(JOBS[name](spark, small_data), statement_for(name), small_data)
+
+
+def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(spark, executed_operators):
+    def unwanted():
+        pattern = "Cartesian|NestedLoop|BatchEvalPython"
+        return [name for name in executed_operators() if re.search(pattern, name)]
+
+    assert not unwanted()
+    spark.range(2).crossJoin(spark.range(2)).count()
+    assert unwanted()

@@ -104,11 +104,14 @@ def jaccard_join(spark: SparkSession, data: str) -> DataFrame:
     return jaccard.near_duplicate_components(load_table(spark, data, "documents"))
 
 
-def url_filter(spark: SparkSession, data: str) -> DataFrame:
-    """Allow or block every page's URL by rules, or else by trees learned from the ruled URLs."""
+def url_filter(spark: SparkSession, data: str, labels_path: str | None = None) -> DataFrame:
+    """Allow or block every page's URL by rules, or else by trees on its spelling.
+
+    The trees learn from a Parquet table of `url` and `blocked`; without one, from weak labels.
+    """
     pages = load_table(spark, data, "pages")
-    model = urls.fit_url_model(urls.labels_from_rules(pages, URL_RULES))
-    return urls.filter_urls(pages, model, URL_RULES)
+    labelled = spark.read.parquet(labels_path) if labels_path else urls.labels_from_words(pages)
+    return urls.filter_urls(pages, urls.fit_url_model(labelled), URL_RULES)
 
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:

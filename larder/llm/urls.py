@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from larder.functions.sql import SEED, assign, named, number, ratio, text
+from larder.functions.sql import SEED, array, assign, named, number, ratio, text
 from larder.operators.joins import Lookup
 from larder.operators.sampling import uniform_sample
 from larder.runtime import fresh_folder, materialise, stage
@@ -24,6 +24,13 @@ DEPTH = 3
 STEP_SIZE = 0.3
 # How many URLs' worth of the overall block rate is mixed into that of each suffix.
 SUFFIX_SMOOTHING = 20
+# Words in host names that mark adult, gambling, pill, advertising and spam sites.
+UNWANTED_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("bets", "betting", "casino", "poker", "slots"),
+    *("pills", "viagra"),
+    *("ads", "adserver", "spam", "warez"),
+)
 
 _AFTER_SCHEME = text(r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?")
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -114,10 +121,13 @@ def apply_rules(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return assign(ruled, rule="fitting[0]", verdict="fitting[1]").drop("fitting")
 
 
-def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each `url` and whether it is `blocked`, null if no rule decides: a policy to learn from."""
-    ruled = apply_rules(parse_urls(pages, "url"), rules)
-    return stage(ruled.selectExpr("url", "verdict = 'block' AS blocked"))
+def labels_from_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Weak labels where no reviewed ones exist: a `url` is `blocked` if its host has such a word.
+
+    The trees never see the words, so they learn what else the spelling of such URLs has in common.
+    """
+    has_word = f"arrays_overlap(split(host, '[^a-z]+'), {array(map(text, words))})"
+    return parse_urls(pages, "url").selectExpr("url", f"{has_word} AS blocked")
 
 
 def fit_url_model(

@@ -35,7 +35,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    untrained = urls.fit_url_model(urls.labels_from_rules(pages(spark, []), jobs.URL_RULES))
+    untrained = urls.fit_url_model(urls.labels_from_words(pages(spark, [])))
     twice = pages(spark, expected).union(pages(spark, expected))
     judged = urls.filter_urls(twice, untrained, jobs.URL_RULES).collect()
     numbered = [(number, *row) for number, row in enumerate(expected.values())]
@@ -70,6 +70,12 @@ def test_trees_recognise_unseen_spam_by_its_spelling(spark):
     assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in judged]) >= 0.97
 
 
+def test_the_url_job_blocks_unwanted_hosts_that_no_rule_covers(spark, large_data):
+    judged = jobs.url_filter(spark, large_data).where("rule IS NULL").toPandas()
+    unwanted = judged.host.str.contains("|".join(urls.UNWANTED_WORDS))
+    assert unwanted.sum() > 10 and f1(unwanted, judged.verdict == "block") >= 0.95
+
+
 def counted(keys, occurrences):
     return Counts(np.array(keys), np.array(occurrences, float), np.array(occurrences, float))
 
@@ -88,7 +94,8 @@ def test_both_language_models_are_normalised_and_agree_on_rare_expressions():
 def test_a_token_that_follows_one_context_only_gets_little_backoff():
     tokens = counted(range(3), [[100, 50, 50], [100, 50, 50]])
     model = estimate(tokens, counted([1], [[50], [50]]), np.array([200.0, 200.0]))
-    assert model.continuation[0, 1] / model.continuation[0, 2] == pytest.approx((DISCOUNT + 1) / 101)
+    _, bound, versatile = model.continuation[0]
+    assert bound / versatile == pytest.approx((DISCOUNT + 1) / 101)
     assert model.direct[0, 0] == pytest.approx((100 - DISCOUNT) / 201)
 
 

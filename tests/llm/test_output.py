@@ -84,8 +84,8 @@ def tokenizer(vocabulary) -> Tokenizer:
 def test_chunked_encoding_equals_encoding_each_text_whole(vocabulary, tokenizer):
     entries = map(str.split, vocabulary.read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    pieces = ["a", "It", "'s", "'", " ", "  ", "\n", "\xa0", "é", "🍲", "12", ".", "<|", "|>", "\x00"]
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pieces = ["It", "'s", "'", " ", "  ", "\n", "\xa0", "é", "🍲", "12", ".", "<|", "|>", "\0"]
     draws = random.Random(0)
     texts = ["".join(draws.choices(pieces, k=draws.randrange(30))) for _ in range(2000)] + ["<| |>"]
     ids, bounds = tokenizer.encode(pa.array(texts))
@@ -140,4 +140,5 @@ def test_packed_sequences_give_back_every_text(spark, vocabulary, tokenizer):
 def test_the_packing_job_stores_its_sequences(spark, results, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     jobs.token_packing(spark, str(tmp_path), results.folder)
-    assert [row.cu_seqlens for row in results.read("packed_tokens").collect()] == [[0, 1]] * len(rows)
+    stored = results.read("packed_tokens").collect()
+    assert [row.cu_seqlens for row in stored] == [[0, 1]] * len(rows)

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents, sentence
 
 ITEM = sentence(7000, 30)
 CLEAN = [(n, sentence(n, 120), "web" if n % 3 else "books") for n in range(200)]
-TOXIC = [(n, f"{sentence(n, 60)} grumblewort {sentence(-n, 9)} grumblewort") for n in range(300, 350)]
+TOXIC = [(n, f"{sentence(n, 60)} grumbly {sentence(-n, 9)} grumbly") for n in range(300, 350)]
 COPIES = [(400, CLEAN[1][1]), (401, f"{CLEAN[1][1]} more"), (402, CLEAN[2][1].replace(" ", "\n"))]
 LEAKED = [(500, f"{sentence(500, 80)} {ITEM}")]
 

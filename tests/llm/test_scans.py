@@ -104,7 +104,8 @@ def test_edited_notices_are_found_across_diagonals(spark, no_broadcast):
     ]
     spans = license_spans(documents(spark, rows)).where("NOT nested")
     length = len(grant)
-    assert sorted(spans.select("doc.id", "label", "first_word", "last_word", "score").collect()) == [
+    found = spans.select("doc.id", "label", "first_word", "last_word", "score").collect()
+    assert sorted(found) == [
         (0, "mit", 25, 25 + length, (2 * (length - 1) - 3) / (2 * length)),
         (1, "mit", 25, 24 + length, 1),
         (1, "mit", 25 + length, 24 + 2 * length, 1),

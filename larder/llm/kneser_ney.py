@@ -73,7 +73,8 @@ def estimate(tokens: Counts, pairs: Counts, class_documents: np.ndarray) -> Bigr
     pooled = tokens.occurrences.sum(axis=0)
     overall = tokens.occurrences.sum(axis=1, keepdims=True) / pooled.sum()
     own_shares = (tokens.occurrences + overall) / (pooled + 1)
-    shares = np.where(tokens.telling(class_documents), own_shares, overall)
+    telling_tokens = tokens.telling(class_documents)
+    shares = np.where(telling_tokens, own_shares, overall)
 
     first, second = np.divmod(pairs.keys, size)
     together = pairs.occurrences.sum(axis=0)
@@ -89,6 +90,7 @@ def estimate(tokens: Counts, pairs: Counts, class_documents: np.ndarray) -> Bigr
         return np.array([np.bincount(token, row, size) for row in values]) + shares * unlisted
 
     contexts, continuations = by_token(first, counts), by_token(second, freed)
+    continuations = np.where(telling_tokens, continuations, overall * continuations.sum(axis=0))
     return Bigrams(
         pairs=pairs.keys,
         direct=np.pad((counts - freed) / contexts[:, first], [(0, 0), (0, 1)]),

@@ -20,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     roots = None
     while not edges.isEmpty():
         hooked = edges.groupBy("a").agg(*named(root="min(b)")).withColumnRenamed("a", "id")
-        parents = _compressed(hooked)
+        parents = _compressed(stage(hooked))
         if roots is None:
             roots = parents
         else:

@@ -215,8 +215,8 @@ def _prefix_join(sets: DataFrame, share: Fraction) -> DataFrame:
     groups = stage(prefixes.groupBy(*alike).agg(*named(group="min(id)", members="count(*)")))
     members = prefixes.join(groups, alike).select("id", "group")
     postings = groups.selectExpr(
-        "group", "members", "size", "shared", "posexplode(prefix) AS (position, bucket)"
-    ).selectExpr("bucket", "group", "members", "size", "shared - position AS rest")
+        "group", "members", "size", "shared", "posexplode(prefix) AS (turn, bucket)"
+    ).selectExpr("bucket", "group", "members", "turn", "size", "shared - turn AS rest")
     # Two sets overlap at most in what is left of either from their first common shingle on.
     can_overlap = f"{part + whole} * least(a.rest, b.rest) >= {part} * (a.size + b.size)"
     rows = stage(sets.join(members, "id"))

@@ -131,8 +131,7 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
 def hash_tree_shards(spark: SparkSession, data: str) -> DataFrame:
     """Give every document a slot in one of eight shards, and its shard once a ninth is added.
 
-    The eight fill two regions. The ninth opens a third, so documents move only into it. A null
-    text counts as no bytes, in its size and in its checksum.
+    A null text counts as no bytes, in its size and in its checksum.
     """
     sized = load_table(spark, data, "documents").selectExpr(
         "doc_id",

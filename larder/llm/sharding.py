@@ -4,21 +4,25 @@ At each level every child draws an exponential waiting time from a hash of the k
 name, divided by its weight, and the shortest wait wins. Children thus get keys in proportion to
 their weights. No draw depends on the other children, so when weights change, a key leaves its
 path only at a level where it moves into or out of a subtree whose weight changed.
+
+A shard can be closed: planned but not yet filled, or drained. It keeps its weight in the tree, and
+a key that would end there waits on until the next open shard of that subtree is due. So opening or
+closing a shard moves keys only into or out of that one shard, and all others stay in balance.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import SEED, array, assign, named, number, quoted, text
+from larder.functions.sql import INFINITY, SEED, array, assign, named, number, quoted, text
 from larder.llm.documents import spare_name
-from larder.runtime import materialise, shuffle_partitions, small_table
+from larder.runtime import materialise, shuffle_partitions
 
 LEVELS = ("region", "rack", "shard")
 STRIPES_PER_PARTITION = 8
@@ -26,88 +30,62 @@ STRIPES_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. A shard without weight is drained: it gets no keys."""
+    """A leaf of the tree."""
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    is_open: bool = True
+
+    @property
+    def path(self) -> tuple[str, str, str]:
+        return self.region, self.rack, str(self.number)
 
 
 @dataclass(frozen=True)
 class Topology:
-    """The tree. A region or rack weighs as much as its children together, unless it is `pinned`.
-
-    `pinned` maps `(region,)` or `(region, rack)` to a weight. A new shard takes keys only into
-    itself if it opens a new region, or if its rack is pinned. Otherwise its region and rack grow,
-    and the keys that they gain spread over all their shards.
-    """
+    """The tree. A region or rack weighs as much as all its shards, open or not."""
 
     shards: Sequence[Shard]
-    pinned: Mapping[tuple[str, ...], float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        weights = [shard.weight for shard in self.shards]
-        if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
-            raise ValueError("Shard weights must be finite, not negative and not all zero")
-        if not all(0 < weight < math.inf for weight in self.pinned.values()):
-            raise ValueError("Pinned weights must be finite and positive")
+        if not any(shard.is_open for shard in self.shards):
+            raise ValueError("At least one shard must be open")
+        if not all(0 < shard.weight < math.inf for shard in self.shards):
+            raise ValueError("Shard weights must be finite and positive")
         if len({shard.number for shard in self.shards}) < len(self.shards):
             raise ValueError("Every shard needs a number of its own")
 
     @classmethod
     def uniform(cls, shards: int, per_rack: int = 2, racks_per_region: int = 2) -> Topology:
-        """Equal shards that fill one rack after another, and one region after another."""
-        racks = [shard // per_rack for shard in range(shards)]
+        """Equal shards in whole regions; those beyond the wanted number are closed."""
+        per_region = per_rack * racks_per_region
         return cls(
             [
-                Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", shard)
-                for shard, rack in enumerate(racks)
+                Shard(f"region-{n // per_region}", f"rack-{n // per_rack}", n, is_open=n < shards)
+                for n in range(per_region * math.ceil(shards / per_region))
             ]
         )
 
-    def children(self, depth: int) -> dict[tuple, list[tuple]]:
-        """For the path of each node at a depth, 0 being the root: its children and weights."""
-        if depth == len(LEVELS) - 1:
-            weights = {(s.region, s.rack, s.number): s.weight for s in self.shards if s.weight}
-        else:
-            weights = {
-                path: self.pinned.get(path, sum(weight for _, weight in below))
-                for path, below in self.children(depth + 1).items()
-            }
-        families = defaultdict(list)
-        for path, weight in sorted(weights.items()):
-            families[path[:-1]].append((path[-1], float(weight)))
-        return families
-
 
 def place(rows: DataFrame, topology: Topology, key: str = "doc_id", seed: int = SEED) -> DataFrame:
     """Add `region`, `rack` and `shard`, which follow from the key and the tree alone.
 
     Nothing is shuffled. Equal keys share a shard, and so do null keys.
     """
-    drawn, path, options = (spare_name(rows, name) for name in ("drawn", "path", "options"))
-    bits = f"shiftrightunsigned(xxhash64({drawn}, {path}, child['name']), 12)"
-    uniform = f"({bits} + 0.5D) / {number(2**52)}"
-    wait = f"struct(-ln({uniform}) / child['weight'] AS wait, child['name'] AS name)"
-    winner = f"array_min(transform({options}, child -> {wait})).name"
-    regions = array(
-        f"struct({text(name)} AS name, {number(weight)} AS weight)"
-        for name, weight in topology.children(0)[()]
-    )
-    at_root = {
-        drawn: f"xxhash64(string({quoted(key)}), {seed})",
-        path: "CAST(array() AS ARRAY<STRING>)",
-        options: regions,
-    }
-    placed = assign(rows, **at_root)
-    for depth in range(len(LEVELS)):
-        if depth:
-            below = _children(rows.sparkSession, topology, depth).toDF(path, options)
-            placed = placed.join(F.broadcast(below), path, "left")
-        placed = assign(placed, **{path: f"array_append({path}, {winner})"}).drop(options)
-    found = assign(placed, region=f"{path}[0]", rack=f"{path}[1]", shard=f"int({path}[2])")
-    return found.drop(drawn, path)
+    drawn = spare_name(rows, "drawn")
+    picks = [spare_name(rows, f"{level}_pick") for level in LEVELS]
+    placed = assign(rows, **{drawn: f"xxhash64(string({quoted(key)}), {seed})"})
+    nodes, names = _nodes(sorted(topology.shards, key=lambda shard: shard.path)), []
+    for depth, (node, pick) in enumerate(zip(LEVELS, picks)):
+        due = f"struct({_wait(drawn, node)} + {_delay(drawn, depth)} AS due, place AS place)"
+        first = f"array_min(transform({nodes}, ({node}, place) -> {due})).place"
+        placed = assign(placed, **{pick: first})
+        names.append(f"{nodes}[{pick}].name")
+        nodes = f"{nodes}[{pick}].children"
+    region, rack, shard = names
+    return assign(placed, region=region, rack=rack, shard=f"int({shard})").drop(drawn, *picks)
 
 
 def shard_documents(
@@ -133,10 +111,40 @@ def shard_documents(
     return slotted.drop(order, stripe, start)
 
 
-def _children(spark: SparkSession, topology: Topology, depth: int) -> DataFrame:
-    families = [
-        (list(parent), [{"name": str(name), "weight": weight} for name, weight in children])
-        for parent, children in topology.children(depth).items()
-    ]
-    schema = "parent array<string>, children array<struct<name: string, weight: double>>"
-    return small_table(spark, families, schema)
+def _nodes(shards: Sequence[Shard], depth: int = 0) -> str:
+    """The subtrees at a depth as a nested literal, from their shards in the order of the paths."""
+    nodes = []
+    for path, group in groupby(shards, lambda shard: shard.path[: depth + 1]):
+        below = list(group)
+        fields = {
+            "name": text(path[-1]),
+            "salt": f"xxhash64({', '.join(map(text, path))})",
+            "weight": number(sum(shard.weight for shard in below)),
+            "all_open": str(all(shard.is_open for shard in below)),
+        }
+        if depth + 1 < len(LEVELS):
+            fields["children"] = _nodes(below, depth + 1)
+        nodes.append(f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})")
+    return array(nodes)
+
+
+def _wait(drawn: str, node: str) -> str:
+    bits = f"shiftrightunsigned(xxhash64({drawn}, {node}['salt']), 12)"
+    return f"-ln(({bits} + 0.5D) / {number(2**52)}) / {node}['weight']"
+
+
+def _delay(drawn: str, depth: int) -> str:
+    """How much later than a node's first shard its first open one is due.
+
+    Exponential waits have no memory, so the gaps between children are fresh waits themselves.
+    """
+    node, later = LEVELS[depth], INFINITY
+    if depth + 1 < len(LEVELS):
+        child = LEVELS[depth + 1]
+        wait = _wait(drawn, child)
+        first_open, first = (
+            f"array_min(transform({node}['children'], {child} -> {due}))"
+            for due in (f"{wait} + {_delay(drawn, depth + 1)}", wait)
+        )
+        later = f"{first_open} - {first}"
+    return f"IF({node}['all_open'], 0D, {later})"

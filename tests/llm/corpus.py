@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.runtime import small_table
 
 # Columns named like those that the operators use on the way.
-CLASHING = "doc id row size weight score gone parts path options stripe digest rate `a.b`".split()
+CLASHING = "doc id row size weight score gone parts place drawn stripe digest rate `a.b`".split()
 
 
 def prose(seed: int, count: int) -> list[str]:

@@ -115,8 +115,3 @@ def test_one_line_of_each_family_stays(spark):
 
 def test_the_default_bands_miss_under_one_percent_at_the_threshold():
     assert Banding().recall(0.8) > 0.99
-
-
-def test_no_documents_have_no_duplicates(spark):
-    assert dedup_lines(documents(spark, [])).isEmpty()
-    assert jaccard.near_duplicate_components(documents(spark, [])).isEmpty()

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +22,13 @@ from larder.llm.tokenizer import SPLIT_PATTERN, Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, same_rows, sentence
 
 SHARDS = [Shard("east", "a", 0), Shard("east", "a", 1, 2), Shard("east", "b", 2, 3)]
-SHARDS += [Shard("west", "a", 3, 2), Shard("west", "a", 4, 0), Shard("north", "c", 5, 2)]
+SHARDS += [Shard("west", "a", 3, 2), Shard("west", "a", 4, 5, False), Shard("north", "c", 5, 2)]
 quickly = settings(database=None, deadline=None, derandomize=True)
 
 
-def placed(spark, shards, pinned=()):
+def placed(spark, shards):
     keys = spark.range(30_000).toDF("doc_id")
-    return place(keys, Topology(shards, dict(pinned))).orderBy("doc_id").toPandas()
+    return place(keys, Topology(shards)).toArrow().sort_by("doc_id").to_pandas()
 
 
 def test_shards_fill_by_weight_and_keys_move_only_with_changed_subtrees(spark):
@@ -40,9 +41,15 @@ def test_shards_fill_by_weight_and_keys_move_only_with_changed_subtrees(spark):
     assert set(after.region[moved]) == {"west"}
     assert set(after.shard[moved & (before.region == "west")]) == {6}
 
-    within = placed(spark, [*SHARDS, Shard("east", "a", 6, 3)], {("east", "a"): 3})
-    moved = before.shard != within.shard
-    assert (set(before.shard[moved]), set(within.shard[moved])) == ({0, 1}, {6})
+    drained = placed(spark, [replace(SHARDS[0], is_open=False), *SHARDS[1:]])
+    assert (before.shard != drained.shard).equals(before.shard == 0)
+
+
+def test_at_every_count_one_more_shard_takes_an_equal_share_only_into_itself(spark):
+    layouts = [placed(spark, Topology.uniform(count).shards).shard for count in range(1, 12)]
+    for new, (before, after) in enumerate(zip(layouts, layouts[1:]), 1):
+        assert set(after[before != after]) == {new}
+        assert np.allclose(after.value_counts(normalize=True), 1 / (new + 1), atol=0.01)
 
 
 def test_slots_have_no_gaps_even_if_one_key_holds_most_rows(spark):

@@ -1,11 +1,13 @@
 """The pipeline's stages on planted cases. The insult is made up for the tests."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from larder.runtime import small_table, stage
+from larder.cli import jobs_of
+from larder.runtime import concurrently, small_table, stage
 from tests.llm.corpus import ODD_ROWS, documents, sentence
 
 ITEM = sentence(7000, 30)
@@ -17,13 +19,15 @@ LEAKED = [(500, f"{sentence(500, 80)} {ITEM}")]
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
-    """Labels and a benchmark, beside no documents at all."""
+    """Labels and a benchmark, beside no documents, pages or vectors at all."""
     path = tmp_path_factory.mktemp("corpus")
     marks = [(n, 0) for n in range(150)] + [(n, 1) for n in range(300, 340)]
     tables = {
         "labels": small_table(spark, marks, "doc_id bigint, toxic int"),
         "benchmark": small_table(spark, [(1, ITEM)], "item_id bigint, text string"),
         "documents": documents(spark, []),
+        "pages": small_table(spark, [], "page_id bigint, url string"),
+        "embeddings": small_table(spark, [], "vec_id bigint, embedding array<float>"),
     }
     for name, table in tables.items():
         table.write.parquet(str(path / f"{name}.parquet"))
@@ -47,5 +51,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, folder):
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
-def test_no_documents_give_no_shards(spark, folder):
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+def test_the_pipeline_and_every_job_turn_empty_tables_into_no_rows(spark, folder):
+    jobs = [corpus_pipeline.run, *jobs_of(["larder.llm.jobs"]).values()]
+    outputs = concurrently(spark, [partial(job, spark, folder) for job in jobs])
+    assert [output.collect() for output in outputs] == [[]] * 11

@@ -111,7 +111,3 @@ def test_edited_notices_are_found_across_diagonals(spark, no_broadcast):
         (1, "mit", 25 + length, 24 + 2 * length, 1),
         (4, "lgpl", 0, 24, 1),
     ]
-
-
-def test_no_documents_have_no_licenses(spark):
-    assert license_spans(documents(spark, [])).isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign
 from larder.llm.tokenizer import Tokenizer
-from larder.llm.words import offsets_of
+from larder.llm.words import offsets_of, text_slices
 from larder.sources.files import Files
 
 SEQUENCE_LENGTH = 2048
@@ -124,7 +124,9 @@ def as_matrix(rows: Sequence[bytes], length: int = SEQUENCE_LENGTH) -> np.ndarra
 def _sequences(
     pack: int, rows: pa.Table, tokenizer: Tokenizer, length: int
 ) -> Iterator[pa.RecordBatch]:
-    ids, bounds = tokenizer.encode(rows["text"].combine_chunks())
+    encoded = [tokenizer.encode(some["text"]) for some in text_slices(rows.to_batches())]
+    ids = np.concatenate([ids for ids, _ in encoded])
+    bounds = offsets_of(np.concatenate([np.diff(bounds) for _, bounds in encoded]))
     doc_ids = rows["doc_id"].combine_chunks()
     segments_per_doc = (np.diff(bounds) + length - 1) // length
     owners = np.repeat(np.arange(len(rows)), segments_per_doc)

@@ -213,7 +213,7 @@ def _prefix_join(sets: DataFrame, share: Fraction) -> DataFrame:
     prefixes = stage(_prefixes(sets, share))
     alike = ["size", "shared", "prefix"]
     groups = stage(prefixes.groupBy(*alike).agg(*named(group="min(id)", members="count(*)")))
-    members = prefixes.join(groups, alike).select("id", "group")
+    members = prefixes.join(groups, alike).selectExpr("id", "group", "members AS copies")
     postings = groups.selectExpr(
         "group", "members", "size", "shared", "posexplode(prefix) AS (turn, bucket)"
     ).selectExpr("bucket", "group", "members", "turn", "size", "shared - turn AS rest")

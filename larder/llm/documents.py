@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign
+from larder.llm.words import use_small_batches
 from larder.operators.joins import measured
 
 # The hash keeps rows apart whose id is null or repeated. Rows equal in both are one document.
@@ -13,7 +14,8 @@ DOC_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just `doc`, which identifies a document, and `text`."""
+    """Just `doc`, which identifies a document, and `text`, ready to be scanned in small batches."""
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr(f"{DOC} AS doc", "string(text) AS text")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import SEED, array, assign, named, number
 from larder.llm.documents import DOC
-from larder.llm.words import WHITE_SPACE, word_count
+from larder.llm.words import WHITE_SPACE, use_small_batches, word_count
 from larder.operators.joins import Lookup, lookup
 from larder.operators.ordering import row_numbers, running_totals
 from larder.runtime import stage
@@ -97,6 +97,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _sized(docs: DataFrame) -> DataFrame:
     """`origin` wraps the source, so that null is a key like any other."""
+    use_small_batches(docs.sparkSession)
     parts = named(row="struct(*)", doc=DOC, origin="struct(string(source) AS source)")
     return docs.select(*parts, word_count("text", WHITE_SPACE).alias("size"))
 

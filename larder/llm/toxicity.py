@@ -58,7 +58,7 @@ def fit_toxicity(
     there is no model.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
-    texts = docs.selectExpr("doc_id", "string(text) AS text").where("text != ''")
+    texts = keyed_texts(docs).selectExpr("doc.id AS doc_id", "text").where("text != ''")
     examples = _weighted(materialise(texts.join(measured(marks), "doc_id")))
     token_counts = materialise(_count(examples, lambda tokens: tokens.values))
     totals = token_counts.selectExpr("sum(ordinary)", "sum(toxic)").first()

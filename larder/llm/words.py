@@ -9,7 +9,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -19,6 +19,7 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,6 +105,16 @@ def folded(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of about two slices, unless the session says otherwise.
+
+    Spark's default batches would hold over 100 MB of an executor's memory outside its heap. This
+    stays set, since most results are computed only after their operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows in slices with about `SLICE_BYTES` of `text`. No text is ever cut."""
     for batch in batches:

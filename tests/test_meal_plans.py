@@ -178,3 +178,32 @@ def test_model_ranked_plans_follow_from_the_stored_scores(spark, medium_data, re
     shortlists = meals_sql.shortlists(meals_sql.SERVED, recipes, score="predicted_score")
     walked = meals_sql.walked(shortlists)
     assert_matches_sql(planned, f"SELECT {', '.join(planned.columns)} FROM ({walked})", medium_data)
+
+
+def test_shopping_lists_follow_the_stored_plans_and_skip_what_is_at_hand(spark, results, tmp_path):
+    texts = ["['Rice', 'salt', 'rice ']", "['rice', 'saffron']", "not a list", "['unplanned']"]
+    requests = [
+        {"request_id": 1, "base_ingredients": [" SALT", None, ""]},
+        {"request_id": 2, "base_ingredients": None},
+    ]
+    names = ["Rice", "Brown Rice", "Long Grain Rice", "Sea Salt"]
+    data = write_sources(
+        tmp_path / "data",
+        raw_recipes=[{"id": n, "ingredients": text} for n, text in enumerate(texts)],
+        plan_requests=2 * requests,
+        products=[{"product_id": n, "product_name": name} for n, name in enumerate(names)],
+        # Plain rice was never ordered, so it has no price.
+        order_products=[{"order_id": 1, "product_id": n} for n in (1, 2, 3)],
+    )
+    planned = [(1, 1, 7, 2), (1, 2, 7, 0), (1, 3, 7, 1), (2, 1, 8, 0)]
+    columns = "request_id bigint, meal_number int, user_id bigint, recipe_id bigint"
+    results.write("meal_plans", small_table(spark, planned, columns))
+
+    meals.meal_plan_shopping_lists(spark, data, results.folder)
+    lists = results.read("shopping_lists").drop("product_id", "department", "price_per_unit")
+    assert sorted(lists.collect()) == [
+        (1, 7, "rice", 2, 2, "Brown Rice"),
+        (1, 7, "saffron", 1, 3, None),
+        (2, 8, "rice", 1, 1, "Brown Rice"),
+        (2, 8, "salt", 1, 1, "Sea Salt"),
+    ]

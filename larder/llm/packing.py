@@ -12,11 +12,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import assign
+from larder.functions.sql import assign, named
 from larder.llm.tokenizer import Tokenizer
 from larder.llm.words import offsets_of, text_slices
+from larder.operators.joins import measured
+from larder.runtime import stage
 from larder.sources.files import Files
 
 SEQUENCE_LENGTH = 2048
@@ -24,6 +27,8 @@ PACK_BYTES = 16 * 2**20
 CELLS_PER_BATCH = 2**20
 # What a document costs a pack beyond its text, so that very many tiny ones cannot overfill it.
 ROW_BYTES = 64
+# Copies of one row that would fill more than this share of a pack are dealt over many packs.
+CROWDING_SHARE = 0.1
 
 SCHEMA = (
     "pack bigint, sequence bigint, n_tokens int, input_ids binary, position_ids binary, "
@@ -96,7 +101,8 @@ def pack_tokens(
     where in which document each segment begins.
 
     A null or empty text is the end-of-text id alone. Repeated rows and rows without id are packed
-    like any other. The result does not depend on how the input is partitioned.
+    like any other, and no number of copies overfills a pack. The result does not depend on how the
+    input is partitioned.
     """
     if length < 1:
         raise ValueError(f"A sequence must hold at least one token, not {length}")
@@ -104,15 +110,14 @@ def pack_tokens(
     content = Files(spark, vocabulary_path).read_text(vocabulary_path)
     vocabulary = spark.sparkContext.broadcast(content)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    [(total,)] = texts.selectExpr(f"coalesce(sum(octet_length(text) + {ROW_BYTES}L), 1)").collect()
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+        ordered = rows.take(np.repeat(order, rows["copies"].to_numpy()[order]))
         tokenizer = Tokenizer(vocabulary.value)
         return pa.Table.from_batches(_sequences(key[0].as_py(), ordered, tokenizer, length))
 
-    dealt = assign(texts, pack=f"pmod(xxhash64(doc_id, text), {math.ceil(total / pack_bytes)})")
-    return dealt.groupBy("pack").applyInArrow(pack, SCHEMA)
+    return _dealt(texts, pack_bytes).groupBy("pack").applyInArrow(pack, SCHEMA)
 
 
 def as_matrix(rows: Sequence[bytes], length: int = SEQUENCE_LENGTH) -> np.ndarray:
@@ -121,6 +126,34 @@ def as_matrix(rows: Sequence[bytes], length: int = SEQUENCE_LENGTH) -> np.ndarra
     return np.frombuffer(b"".join(rows), f"<u{width}").reshape(-1, length)
 
 
+def _dealt(texts: DataFrame, pack_bytes: int) -> DataFrame:
+    """Add the `pack`, and the number of `copies` that a row stands for in it.
+
+    Equal rows hash alike. Where they are many, they are counted before the shuffle and divided
+    evenly between the packs.
+    """
+    hashed = assign(texts, draw="xxhash64(doc_id, text)")
+    measures = named(copies="count(*)", bytes=f"sum(octet_length(text) + {ROW_BYTES}L)")
+    sizes = stage(hashed.groupBy("draw").agg(*measures))
+    [(total,)] = sizes.selectExpr("coalesce(sum(bytes), 1)").collect()
+    packs = math.ceil(total / pack_bytes)
+    placed = assign(hashed, pack=f"pmod(draw, {packs})", copies="1L")
+    crowding = sizes.where(f"copies > 1 AND bytes > {int(CROWDING_SHARE * pack_bytes)}")
+    if crowding.isEmpty():
+        return placed.drop("draw")
+
+    crowds = measured(crowding.select("draw"))
+    equal = placed.join(crowds, "draw", "left_semi").groupBy("doc_id", "text", "pack")
+    turns = assign(
+        equal.agg(*named(copies="count(*)")),
+        turn=f"explode(sequence(0L, least(copies, {packs}) - 1))",
+    )
+    divided = assign(
+        turns, pack=f"(pack + turn) % {packs}", copies=f"(copies - turn - 1) DIV {packs} + 1"
+    )
+    return placed.join(crowds, "draw", "left_anti").drop("draw").unionByName(divided.drop("turn"))
+
+
 def _sequences(
     pack: int, rows: pa.Table, tokenizer: Tokenizer, length: int
 ) -> Iterator[pa.RecordBatch]:

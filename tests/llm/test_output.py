@@ -4,7 +4,7 @@ import base64
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -143,6 +143,16 @@ def test_packed_sequences_give_back_every_text(spark, vocabulary, tokenizer):
     assert same_rows(restored, [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_copies_of_one_row_are_divided_between_the_packs(spark, vocabulary):
+    rows = [(n, sentence(n, 20)) for n in range(1000)]
+    rows += [(1, sentence(1, 20))] * 1001 + [(None, sentence(2, 20))] * 503
+    packed = packing.pack_tokens(documents(spark, rows), str(vocabulary), pack_bytes=60_000)
+    held = packed.selectExpr("pack", "explode(doc_ids) AS doc_id").collect()
+    assert Counter(row.doc_id for row in held) == Counter(doc_id for doc_id, _ in rows)
+    loads = Counter(row.pack for row in held)
+    assert len(loads) > 5 and max(loads.values()) < 1.25 * len(rows) / len(loads)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_the_packing_job_stores_its_sequences(spark, results, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

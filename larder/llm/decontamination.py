@@ -26,19 +26,22 @@ PAIRS_PER_BATCH = 2_000
 class Matching:
     """What seeds a comparison, and what counts as a copy.
 
-    An n-gram of `seed_words` words is rare if it stands in at most `rare_documents` documents or
-    `rare_share` of them all. It is also rare if it is at most `rare_factor` times as common as its
-    item's median n-gram, so an item that was copied everywhere keeps its seeds. A passage is
-    aligned with an item if two seeds lead there, or the item's only one.
+    An item's n-grams of `seed_words` words are its seeds, however many documents hold them. Only
+    the benchmark's boilerplate is left out: n-grams that stand in more than `rare_items` items, and
+    in over `rare_factor` times as many as the item's median n-gram. So every item keeps at least
+    half of them. A passage is aligned with an item if two seeds lead there, or the item's only one.
 
     A passage is a copy if it scores `similarity` of the item's own score, but no less than
     `fewest_words` equal words would; shorter items must match whole. Whatever the item's length,
     the score of `enough_words` equal words makes a copy.
+
+    Setting `rare_documents` excuses an excerpt below `similarity` as a stock phrase if more than so
+    many different texts hold it. That also excuses a widely quoted leak, so it is off by default.
     """
 
     seed_words: int = 3
-    rare_documents: int = 50
-    rare_share: float = 0.001
+    rare_documents: int | None = None
+    rare_items: int = 10
     rare_factor: float = 4.0
     similarity: float = 0.5
     fewest_words: int = 8
@@ -54,15 +57,16 @@ def find_copies(docs: DataFrame, items: DataFrame, matching: Matching = Matching
     """
     texts = keyed_texts(docs)
     patterns = stage(_patterns(items, matching.seed_words))
-    seeds = stage(_rare_seeds(texts, patterns, matching))
-    windows = _windows(_hits(texts, seeds, matching.seed_words), seeds)
-    pairs = lookup(_passages(texts, windows), patterns.drop("grams"), ["item"])
-    schema = f"doc {DOC_TYPE}, item_id bigint, " + ", ".join(
-        f"{name} bigint" for name in ("length", "score", "first_word", "last_word")
+    seeds = stage(_rare_seeds(patterns, matching))
+    passages = _passages(texts, _windows(_hits(texts, seeds, matching.seed_words), seeds))
+    places = passages.selectExpr("doc", "item", "start", "xxhash64(passage) AS wording")
+    copies = assign(
+        lookup(places, _verdicts(passages, patterns, matching), ["item", "wording"]),
+        first_word="start + first_word",
+        last_word="start + last_word",
     )
-    of_item = f"greatest({number(matching.similarity)} * length, {matching.fewest_words})"
-    needed = f"{MATCH} * least({of_item}, {matching.enough_words}, length)"
-    copies = pairs.mapInArrow(_align, schema).where(f"score >= {needed}")
+    if matching.rare_documents is not None:
+        copies = _without_stock_phrases(copies, matching)
     copy = f"struct(score, score / ({MATCH} * length) AS similarity, first_word, last_word)"
     best = copies.groupBy("doc", "item_id").agg(
         *named(copy=f"max_by({copy}, (score, -first_word, -last_word, -length))")
@@ -140,31 +144,20 @@ def _passing(grams: Hashes, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return owners, found - grams.offsets[owners], grams.values[found]
 
 
-def _rare_seeds(texts: DataFrame, patterns: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's rare n-grams, with their earliest and latest place in it."""
+def _rare_seeds(patterns: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's n-grams but for boilerplate, with their earliest and latest place in it."""
     places = patterns.selectExpr("item", "size(pattern) AS length", "grams").selectExpr(
         "item", "length", "posexplode(grams) AS (place, gram)"
     )
     grams = places.groupBy("item", "length", "gram").agg(
         *named(earliest="min(place)", latest="max(place)")
     )
-    bits = _bit_filter(places)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            owners, _, found = _passing(_words(batch).ngrams(matching.seed_words), bits.value)
-            per_text = np.unique(np.column_stack([found, owners]), axis=0)
-            hashes, counts = np.unique(per_text[:, 0], return_counts=True)
-            yield pa.record_batch({"gram": hashes, "documents": counts})
-
-    counts = texts.select("text").mapInArrow(count, "gram bigint, documents bigint")
-    frequencies = counts.groupBy("gram").agg(*named(documents="sum(documents)"))
-    counted = assign(grams.join(frequencies, "gram", "left"), documents="coalesce(documents, 0)")
-    typical = assign(counted, typical="median(documents) OVER (PARTITION BY item)")
-    few = max(matching.rare_documents, matching.rare_share * texts.count())
-    rare = f"documents <= greatest({number(few)}, {number(matching.rare_factor)} * typical)"
+    shared = grams.groupBy("gram").agg(*named(holders="count(*)")).where("holders > 1")
+    counted = assign(lookup(grams, shared, ["gram"], "left"), holders="coalesce(holders, 1)")
+    typical = assign(counted, typical="median(holders) OVER (PARTITION BY item)")
+    rare = f"holders <= greatest({matching.rare_items}, {number(matching.rare_factor)} * typical)"
     seeds = assign(typical.where(rare), seeds_needed="least(count(*) OVER (PARTITION BY item), 2)")
-    return seeds.drop("documents", "typical")
+    return seeds.drop("holders", "typical")
 
 
 def _hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -225,18 +218,41 @@ def _passages(texts: DataFrame, windows: DataFrame) -> DataFrame:
     return stage(texts.join(measured(windows), "doc").mapInArrow(cut, schema))
 
 
+def _verdicts(passages: DataFrame, patterns: DataFrame, matching: Matching) -> DataFrame:
+    """The wordings that are copies of their item. Each is aligned once, however often it occurs."""
+    pairs = lookup(passages.select("item", "passage").distinct(), patterns.drop("grams"), ["item"])
+    schema = "item bigint, item_id bigint, passage array<bigint>, " + ", ".join(
+        f"{name} bigint" for name in ("length", "score", "first_word", "last_word")
+    )
+    of_item = f"greatest({number(matching.similarity)} * length, {matching.fewest_words})"
+    needed = f"{MATCH} * least({of_item}, {matching.enough_words}, length)"
+    return assign(
+        pairs.mapInArrow(_align, schema).where(f"score >= {needed}"),
+        wording="xxhash64(passage)",
+        excerpt="xxhash64(slice(passage, int(first_word) + 1, int(last_word - first_word) + 1))",
+    ).drop("passage")
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in in_slices(batches, PAIRS_PER_BATCH):
         patterns = pairs["pattern"].to_numpy(zero_copy_only=False)
         scores, firsts, lasts = align(patterns, pairs["passage"].to_numpy(zero_copy_only=False)).T
-        starts = pairs["start"].to_numpy()
         yield pa.record_batch(
             {
-                "doc": pairs["doc"],
+                "item": pairs["item"],
                 "item_id": pairs["item_id"],
+                "passage": pairs["passage"],
                 "length": pairs["pattern"].value_lengths().cast(pa.int64()),
                 "score": scores,
-                "first_word": starts + firsts,
-                "last_word": starts + lasts,
+                "first_word": firsts,
+                "last_word": lasts,
             }
         )
+
+
+def _without_stock_phrases(copies: DataFrame, matching: Matching) -> DataFrame:
+    """The copies but for short excerpts that more than `rare_documents` different texts hold."""
+    short = copies.where(f"score < {MATCH} * {number(matching.similarity)} * length")
+    spread = short.groupBy("item", "excerpt").agg(*named(texts="count(DISTINCT doc.text_hash)"))
+    stock = spread.where(f"texts > {matching.rare_documents}").drop("texts")
+    return lookup(copies, stock, ["item", "excerpt"], "left_anti")

@@ -56,6 +56,28 @@ def test_copies_are_scored_and_located(judged):
     assert judged[5][2:] == (2, 2, 1.0, 20_000, 20_059)
 
 
+def test_edited_and_partial_leaks_are_found_in_thousands_of_documents(spark, items):
+    edited = ["other" if place % 5 == 4 else word for place, word in enumerate(ITEM)]
+    leaks = [(edited, 1, 57 / 80, 39), (OTHER_ITEM[20:36], 2, 32 / 120, 16)]
+    rows, expected = [], []
+    for leak, item_id, similarity, length in leaks:
+        # A thousand exact copies, then a thousand documents that share nothing but the leak.
+        for seed in [0] * 1000 + list(range(1000)):
+            first = 25 + seed % 90
+            expected.append((len(rows), True, 1, item_id, similarity, first, first + length - 1))
+            rows.append((len(rows), " ".join([f"a{seed}"] * first + leak + [f"b{seed}"] * 25)))
+    assert same_rows(contamination(documents(spark, rows), items).collect(), expected)
+
+
+def test_boilerplate_of_many_items_is_no_leak_but_a_family_of_items_is(spark, no_broadcast):
+    prefaced = [(n, f"{PREAMBLE} {sentence(300 + n, 40)}") for n in range(30)]
+    family = [(n, " ".join([*ITEM, str(n)])) for n in range(30, 60)]
+    items = small_table(spark, prefaced + family, "item_id bigint, text string")
+    rows = [(0, amid(0, PREAMBLE)), (1, amid(1, prefaced[7][1])), (2, amid(2, *ITEM))]
+    found = contamination(documents(spark, rows), items).select("doc_id", "n_items", "item_id")
+    assert same_rows(found.collect(), [(0, 0, None), (1, 1, 7), (2, 30, 30)])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark, items, no_broadcast):
     found = contamination(documents(spark, ODD_ROWS), items.where("false")).collect()
     assert [row.contaminated for row in found] == [False] * len(ODD_ROWS)

@@ -1,0 +1,102 @@
+"""The part of a bigram model that is too large to broadcast, and scoring against it by joins.
+
+A log-probability is log(backoff[v] * continuation[w]) plus the pair's gain, if the pair is listed.
+So a scan adds up what the broadcast head knows of a text, and joins supply the remaining terms.
+Tokens of the head go by their number, from 1, the unknown token by 0 and all others by their hash.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from larder.functions.sql import assign, named, number
+from larder.llm.kneser_ney import class_columns, per_class
+from larder.operators.joins import Lookup, lookup
+from larder.runtime import stage
+
+# Sizes of the filter in bits: far from powers of two, so that both halves of a key pick the slot.
+FILTER_SIZES = (3_000_017, 24_000_001, 190_000_003)
+FILTER_BITS_PER_PAIR = 64
+
+_PAIR_KEY = "shiftleft(first, 31) ^ shiftrightunsigned(first, 33) ^ second"
+# Terms are added as whole multiples of 1 / _UNIT, so that their order does not matter.
+_UNIT = 2**32
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """`_PAIR_KEY` for arrays: exact for two numbers, else a 64-bit hash."""
+    return first << 31 ^ (first.view(np.uint64) >> 33).view(np.int64) ^ second
+
+
+@dataclass(frozen=True)
+class Tail:
+    """The `gains` of the pairs that the head lacks, and all `tokens` unless it has them all.
+
+    Every such pair passes the filter `bits`, which keeps most unlisted pairs out of the join.
+    """
+
+    tokens: DataFrame | None
+    gains: Lookup
+    bits: Broadcast
+    slots: int
+
+    @classmethod
+    def of(cls, tokens: DataFrame | None, pairs: DataFrame) -> Tail:
+        """From tables as `estimate_tables` returns them."""
+        terms = per_class(gain=_whole("{c}_gain"))
+        gains = Lookup(pairs.select(*named(pair=_PAIR_KEY, **terms)), ["pair"])
+        wanted = FILTER_BITS_PER_PAIR * gains.table.count()
+        slots = next((size for size in FILTER_SIZES if size >= wanted), FILTER_SIZES[-1])
+        filled = (
+            gains.table.selectExpr(f"pmod(pair, {slots}) AS slot")
+            .groupBy(*named(word="slot >> 6"))
+            .agg(*named(bits="bit_or(1L << int(slot & 63))"))
+            .toArrow()
+        )
+        bits = np.zeros(slots // 64 + 1, "<i8")
+        bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        shared = pairs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+        return cls(tokens, gains, shared, slots)
+
+    def complete(self, scanned: DataFrame) -> DataFrame:
+        """Add to each text's mean likelihoods the terms that its scan left out.
+
+        `rare_pairs` lack only their gain. `open_pairs` hold a token outside the head and lack all.
+        """
+        texts = stage(assign(scanned, row="monotonically_increasing_id()"))
+        asked = texts.select("row", *named(pair="explode(rare_pairs)", **per_class(base="0L")))
+        if self.tokens is not None:
+            asked = asked.unionByName(self._resolved(texts.selectExpr("row", "inline(open_pairs)")))
+        sums = per_class(rest="sum({c}_base + coalesce({c}_gain, 0L))")
+        rests = self.gains.join(asked, "left", ["row"]).groupBy("row").agg(*named(**sums))
+        whole = per_class(likelihood=f"{{c}}_likelihood + nvl({{c}}_rest, 0L) / {_UNIT} / tokens")
+        joined = texts.drop("rare_pairs", "open_pairs").join(rests, "row", "left")
+        return assign(joined, **whole).drop("row", *sums)
+
+    def _resolved(self, pairs: DataFrame) -> DataFrame:
+        """Each pair's key, with 0 for unknown tokens, and its log-probability before the gain."""
+        unknown = self.tokens.where("token = 0").first()
+        for side, factor in (("first", "backoff"), ("second", "continuation")):
+            names = class_columns(factor)
+            known = self.tokens.selectExpr(f"token AS {side}", *names)
+            pairs = assign(
+                lookup(pairs, known, [side], "left"),
+                **{side: f"nvl2(toxic_{factor}, {side}, 0L)"},
+                **{name: f"coalesce({name}, {number(unknown[name])})" for name in names},
+            )
+        bases = per_class(base=_whole("ln({c}_backoff * {c}_continuation)"))
+        return pairs.select("row", *named(pair=_PAIR_KEY, **bases))
+
+
+def may_be_listed(keys: np.ndarray, bits: np.ndarray, slots: int) -> np.ndarray:
+    """Which pairs pass the filter of a `Tail`."""
+    slot = keys % slots
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _whole(term: str) -> str:
+    return f"bigint(rint({term} * {_UNIT}))"

@@ -5,7 +5,7 @@ few expressions that matter. So an expression keeps its own count in each class
 documents that hold it lean to one class beyond chance. Any other expression backs off to a shared
 count, divided between the classes as its parts suggest.
 
-Arrays have one row per class: ordinary, then toxic.
+Arrays have one row per class: ordinary, then toxic. Tables have a column per class instead.
 """
 
 from __future__ import annotations
@@ -15,7 +15,13 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 
+from larder.functions.sql import assign, named, number
+from larder.operators.joins import lookup
+from larder.runtime import stage
+
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # The G statistic that chance exceeds once in a thousand times.
 TELLING = 10.83
@@ -54,6 +60,10 @@ class Bigrams:
     def _index(self) -> pd.Index:
         return pd.Index(self.pairs)
 
+    def lists(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each pair has a `direct` part."""
+        return self._index.get_indexer(previous * self.backoff.shape[1] + tokens) >= 0
+
     def log_probabilities(self, previous: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
         """For each class, the logarithm of each token's probability after the previous one."""
         pair = self._index.get_indexer(previous * self.backoff.shape[1] + tokens)
@@ -97,3 +107,98 @@ def estimate(tokens: Counts, pairs: Counts, class_documents: np.ndarray) -> Bigr
         backoff=by_token(first, freed) / contexts,
         continuation=continuations / continuations.sum(axis=1, keepdims=True),
     )
+
+
+def per_class(**formulas: str) -> dict[str, str]:
+    """Each formula as `ordinary_<name>` and `toxic_<name>`, with the class in place of `{c}`."""
+    return {f"{c}_{name}": each.format(c=c) for name, each in formulas.items() for c in CLASSES}
+
+
+def class_columns(*names: str) -> list[str]:
+    """The columns that `per_class` makes for these names."""
+    return [f"{c}_{name}" for name in names for c in CLASSES]
+
+
+def estimate_tables(
+    tokens: DataFrame, pairs: DataFrame, class_documents: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
+    """`estimate` in Spark, for counts of any size, by `token` and by `first` and `second`.
+
+    Returns the tokens with `backoff` and `continuation` per class, and the pairs with their count
+    `together`, `direct` and `gain`: what `direct` adds to the logarithm of their probability.
+    """
+    totals = np.array(tokens.selectExpr(*(f"sum({c})" for c in CLASSES)).first())
+    constants = {
+        f"{c}_{name}": number(value / values.sum())
+        for name, values in (("overall", totals), ("expected", class_documents))
+        for c, value in zip(CLASSES, values)
+    }
+    share = "IF(telling, ({c} + {c}_overall) / (together + 1), {c}_overall)"
+    tokens = stage(assign(_tested(assign(tokens, **constants)), **per_class(share=share)))
+    pairs = _discounted(_tested(assign(pairs, **constants)), tokens.where("telling"))
+    tokens = _lower_order(tokens, pairs)
+
+    firsts = tokens.selectExpr("token AS first", *class_columns("context", "backoff"))
+    seconds = tokens.selectExpr("token AS second", *class_columns("continuation"))
+    pairs = assign(
+        lookup(lookup(pairs, firsts, ["first"]), seconds, ["second"]),
+        **per_class(direct="({c}_count - {c}_freed) / {c}_context"),
+    )
+    gains = per_class(gain="log1p({c}_direct / ({c}_backoff * {c}_continuation))")
+    return (
+        tokens.select("token", *class_columns("backoff", "continuation")),
+        pairs.select("first", "second", "together", *class_columns("direct"), *named(**gains)),
+    )
+
+
+def _tested(counts: DataFrame) -> DataFrame:
+    """Add the count of both classes `together`, and `telling` as in `Counts`."""
+    lift = "{c}_documents / ({c}_expected * (ordinary_documents + toxic_documents))"
+    terms = per_class(term="IF({c}_documents > 0, {c}_documents * ln(" + lift + "), 0D)")
+    telling = f"2 * ({' + '.join(terms.values())}) >= {number(TELLING)}"
+    return assign(counts, together="ordinary + toxic", telling=telling)
+
+
+def _discounted(pairs: DataFrame, telling_tokens: DataFrame) -> DataFrame:
+    """Each pair's own or shared `count` per class, and the part of it `freed` for the backoff."""
+    for side in ("first", "second"):
+        shares = named(**{side: "token"}, **per_class(**{side: "{c}_share"}))
+        pairs = lookup(pairs, telling_tokens.select(*shares), [side], "left")
+    lean = "coalesce({c}_first, {c}_overall) * coalesce({c}_second, {c}_overall) / {c}_overall"
+    for step in (
+        per_class(lean=lean),
+        per_class(suggested="{c}_lean / (ordinary_lean + toxic_lean)"),
+        per_class(count="IF(telling, {c}, {c}_suggested * together)"),
+        per_class(freed=f"least({{c}}_count, IF(telling, 1D, {{c}}_suggested) * {DISCOUNT}D)"),
+    ):
+        pairs = assign(pairs, **step)
+    return pairs.select("first", "second", "together", *class_columns("count", "freed"))
+
+
+def _lower_order(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each token's count as a `context`, its `backoff` and its `continuation`, per class."""
+    begun = per_class(count=_exact_sum("{c}_count"), freed=_exact_sum("{c}_freed"))
+    ended = per_class(received=_exact_sum("{c}_freed"))
+    for side, sums in (("first", begun), ("second", ended)):
+        listed = pairs.groupBy(*named(token=side)).agg(*named(listed="sum(together)", **sums))
+        joined = tokens.join(listed, "token", "left").fillna(0.0, ["listed", *sums])
+        unlisted = {f"unlisted_{side}": "greatest(together - listed, 0D) + 1"}
+        tokens = assign(joined, **unlisted).drop("listed")
+    counted = per_class(
+        context="{c}_count + {c}_share * unlisted_first",
+        received="{c}_received + {c}_share * unlisted_second",
+    )
+    kept = per_class(
+        context="{c}_context",
+        backoff="({c}_freed + {c}_share * unlisted_first) / {c}_context",
+        mass="IF(telling, {c}_received, {c}_overall * (ordinary_received + toxic_received))",
+    )
+    tokens = stage(assign(tokens, **counted).select("token", *named(**kept)))
+    totals = tokens.selectExpr(*(_exact_sum(f"{c}_mass") for c in CLASSES)).first()
+    shares = {f"{c}_continuation": f"{c}_mass / {number(t)}" for c, t in zip(CLASSES, totals)}
+    return assign(tokens, **shares)
+
+
+def _exact_sum(value: str) -> str:
+    """A sum in fixed point, which does not depend on the order of addition."""
+    return f"double(sum(CAST({value} AS DECIMAL(38, 15))))"

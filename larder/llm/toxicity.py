@@ -7,7 +7,7 @@ of words, so that inflected forms of an insult share their beginning.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,16 +15,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.sql import assign, named, number
+from larder.llm.bigram_tail import Tail, may_be_listed, pair_keys
 from larder.llm.documents import join_findings, keyed_texts
-from larder.llm.kneser_ney import Bigrams, Counts, estimate
+from larder.llm.kneser_ney import CLASSES, Bigrams, Counts, class_columns, estimate, estimate_tables
 from larder.llm.words import NON_ALPHANUMERIC, Hashes, folded, scramble, text_slices, word_pieces
-from larder.operators.joins import measured
-from larder.runtime import materialise
+from larder.operators.joins import lookup, measured
+from larder.runtime import materialise, stage
 
 PIECE_BYTES = 5
 MIN_COUNT = 2
+# Tokens, and pairs, that are broadcast. All others are joined; scores do not depend on it.
 MAX_ENTRIES = 500_000
 FAMILY_HASHES = 3
 FAMILY_SHINGLE = 8
@@ -39,10 +42,15 @@ _EVIDENCE = f"asinh((toxic_likelihood - ordinary_likelihood) / {number(EVIDENCE_
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The token hashes, the arrays of `Bigrams`, and a logistic curve from evidence to score."""
+    """The language models, and a logistic curve from evidence to score.
+
+    Their frequent head is broadcast, as token hashes and the arrays of `Bigrams`. Whatever does not
+    fit there is in the `tail`.
+    """
 
     vocabulary: Broadcast
     bigrams: Broadcast
+    tail: Tail | None = None
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -52,38 +60,48 @@ def fit_toxicity(
 ) -> ToxicityModel | None:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    All their text is counted. The model lists at most `max_entries` tokens and as many pairs, the
-    most frequent ones; the others count towards the backoff. A family of near copies weighs about
-    as much as one document. Conflicting labels count as toxic. Unless both classes have a text,
-    there is no model.
+    All their text is counted, and the model lists every token and pair that reaches `MIN_COUNT`.
+    At most `max_entries` of each are broadcast; the others stay in tables. A family of near copies
+    weighs about as much as one document. Conflicting labels count as toxic. Unless both classes
+    have a text, there is no model.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
     texts = keyed_texts(docs).selectExpr("doc.id AS doc_id", "text").where("text != ''")
     examples = _weighted(materialise(texts.join(measured(marks), "doc_id")))
-    token_counts = materialise(_count(examples, lambda tokens: tokens.values))
+    token_counts = stage(_count(examples, ["token"], lambda tokens: (tokens.values,) * 2))
     totals = token_counts.selectExpr("sum(ordinary)", "sum(toxic)").first()
     if not all(totals):
         return None
-    known = _most_frequent(token_counts, max_entries, always=f"key = {_BOUNDARY}")
+    boundary = f"token = {_BOUNDARY}"
+    class_documents = np.array(token_counts.where(boundary).select(*_COUNTS[2:]).first())
+    known = token_counts.where(f"ordinary + toxic >= {MIN_COUNT} OR {boundary}")
+    least_token = _head_count(known, max_entries)
+    head = known.where(f"ordinary + toxic >= {least_token} OR {boundary}").select("token").toArrow()
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(pd.Index(known.keys))
-
-    def pair_keys(tokens: Hashes) -> np.ndarray:
-        numbers = _numbered(tokens, vocabulary.value)
-        return np.roll(numbers, 1) * (len(vocabulary.value) + 1) + numbers
-
-    pair_counts = _count(examples, pair_keys).where(f"ordinary + toxic >= {MIN_COUNT}")
-    pairs = _most_frequent(materialise(pair_counts), max_entries)
-    # Unknown tokens are no evidence, or any text in an unfamiliar language could look toxic.
-    pairs.documents[:, np.minimum(*np.divmod(pairs.keys, len(known.keys) + 1)) == 0] = 0
-    unknown = np.array(totals) - known.occurrences.sum(axis=1)
-    tokens = Counts(
-        np.arange(len(known.keys) + 1),
-        np.column_stack([unknown, known.occurrences]),
-        np.column_stack([np.zeros(2), known.documents]),
-    )
-    bigrams = estimate(tokens, pairs, known.documents[:, known.keys == _BOUNDARY].ravel())
-    return _calibrated(ToxicityModel(vocabulary, context.broadcast(vars(bigrams))), examples)
+    vocabulary = context.broadcast(pd.Index(np.sort(head["token"].to_numpy())))
+    size, has_all = len(head) + 1, least_token == MIN_COUNT
+
+    def numbered_pairs(tokens: Hashes) -> tuple[np.ndarray, ...]:
+        numbers = _numbered(tokens.values, vocabulary.value, has_all)
+        previous = np.roll(numbers, 1)
+        return pair_keys(previous, numbers), previous, numbers
+
+    def numbered(hashes: pa.Array) -> pa.Array:
+        return pa.array(_numbered(hashes.to_numpy(), vocabulary.value, has_all))
+
+    rest = [f"{number(total)} - sum({name})" for name, total in zip(CLASSES, totals)]
+    tokens = known.withColumn("token", F.arrow_udf(numbered, "bigint")("token"))
+    tokens = stage(tokens.union(known.selectExpr("0L", *rest, "0D", "0D")))
+    pairs = _count(examples, ["first", "second"], numbered_pairs)
+    pairs = _listed(pairs if has_all else _pool_unknown(pairs, tokens))
+    least_pair = _head_count(pairs, max_entries)
+    if has_all and least_pair == MIN_COUNT:
+        pair_counts = _collected(pairs, f"first * {size} + second")
+        bigrams, tail = estimate(_collected(tokens, "token"), pair_counts, class_documents), None
+    else:
+        tables = estimate_tables(tokens, pairs, class_documents)
+        bigrams, tail = _split(*tables, size, least_pair, has_all)
+    return _calibrated(ToxicityModel(vocabulary, context.broadcast(vars(bigrams)), tail), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -119,9 +137,13 @@ def _tokens(batch: pa.RecordBatch) -> Hashes:
     return Hashes(closed, pieces.offsets + np.arange(len(pieces.offsets)))
 
 
-def _numbered(tokens: Hashes, vocabulary: pd.Index) -> np.ndarray:
-    """Tokens by their place in the vocabulary, from 1; all unknown ones are 0."""
-    return vocabulary.get_indexer(tokens.values) + 1
+def _numbered(hashes: np.ndarray, vocabulary: pd.Index, has_all: bool) -> np.ndarray:
+    """Tokens by their place in the vocabulary, from 1.
+
+    If it has all known tokens, the others are 0. If not, they keep their hash for a join to decide.
+    """
+    numbers = vocabulary.get_indexer(hashes) + 1
+    return numbers if has_all else np.where(numbers > 0, numbers, hashes)
 
 
 def _weighted(examples: DataFrame) -> DataFrame:
@@ -151,53 +173,128 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return assign(examples.join(measured(weights), "doc_id", "left"), weight="coalesce(weight, 1D)")
 
 
-def _count(examples: DataFrame, keys_of: Callable[[Hashes], np.ndarray]) -> DataFrame:
-    """The weighted `_COUNTS` of every `key`, summed within each batch before they are shuffled."""
+def _count(
+    examples: DataFrame, names: list[str], keys_of: Callable[[Hashes], tuple[np.ndarray, ...]]
+) -> DataFrame:
+    """The weighted `_COUNTS` of every expression, summed within each batch before the shuffle.
+
+    `keys_of` gives, for each occurrence, a key that tells expressions apart and then its `names`.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens = _tokens(batch)
-            numbers, keys = pd.factorize(keys_of(tokens))
+            occurring, *parts = keys_of(tokens)
+            numbers, keys = pd.factorize(occurring)
+            place = np.empty(len(keys), np.int64)
+            place[numbers] = np.arange(len(numbers))
             held, times = np.unique(numbers * len(batch) + tokens.owners, return_counts=True)
             key, text = np.divmod(held, len(batch))
             cells = batch["toxic"].to_numpy()[text] * len(keys) + key
             weights = batch["weight"].to_numpy()[text]
             sums = [np.bincount(cells, each, 2 * len(keys)) for each in (weights * times, weights)]
-            yield pa.record_batch([keys, *np.reshape(sums, (4, -1))], ["key", *_COUNTS])
+            columns = [*(part[place] for part in parts), *np.reshape(sums, (4, -1))]
+            yield pa.record_batch(columns, [*names, *_COUNTS])
 
-    schema = ", ".join(["key bigint", *(f"{name} double" for name in _COUNTS)])
+    schema = ", ".join([*(f"{key} bigint" for key in names), *(f"{c} double" for c in _COUNTS)])
     sums = named(**{name: f"sum({name})" for name in _COUNTS})
-    return examples.mapInArrow(count, schema).groupBy("key").agg(*sums)
+    return examples.mapInArrow(count, schema).groupBy(*names).agg(*sums)
+
+
+def _pool_unknown(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Count as 0 every token of a pair that is not among the `tokens`."""
+    for side in ("first", "second"):
+        known = tokens.selectExpr(f"token AS {side}", "token")
+        found = lookup(pairs, known, [side], "left")
+        pairs = assign(found, **{side: "coalesce(token, 0L)"}).drop("token")
+    return pairs.groupBy("first", "second").agg(*named(**{c: f"sum({c})" for c in _COUNTS}))
 
 
-def _most_frequent(counts: DataFrame, max_entries: int, always: str = "false") -> Counts:
-    """The keys whose count reaches the lowest power of two that at most `max_entries` reach."""
+def _listed(pairs: DataFrame) -> DataFrame:
+    """The pairs that reach `MIN_COUNT`, stored."""
+    # Unknown tokens are no evidence, or any text in an unfamiliar language could look toxic.
+    documents = {name: f"IF(first = 0 OR second = 0, 0D, {name})" for name in _COUNTS[2:]}
+    return stage(assign(pairs.where(f"ordinary + toxic >= {MIN_COUNT}"), **documents))
+
+
+def _head_count(counts: DataFrame, max_entries: int) -> int:
+    """The lowest power of two, from `MIN_COUNT`, that at most `max_entries` counts reach."""
     levels = counts.groupBy(*named(level="floor(log2(ordinary + toxic))")).count().collect()
     least = MIN_COUNT
     while sum(keys for level, keys in levels if 2.0**level >= least) > max_entries:
         least *= 2
-    kept = counts.where(f"ordinary + toxic >= {least} OR {always}").toArrow().sort_by("key")
-    columns = np.array([kept[name].to_numpy() for name in _COUNTS])
-    return Counts(kept["key"].to_numpy(), columns[:2], columns[2:])
+    return least
+
+
+def _arrays(table: DataFrame, key: str, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A small table's keys in order, and a row of values for each of the columns."""
+    rows = table.selectExpr(f"{key} AS key", *columns).toArrow().sort_by("key")
+    return rows["key"].to_numpy(), np.array([rows[name].to_numpy() for name in columns])
+
+
+def _collected(counts: DataFrame, key: str) -> Counts:
+    keys, columns = _arrays(counts, key, _COUNTS)
+    return Counts(keys, columns[:2], columns[2:])
+
+
+def _split(
+    tokens: DataFrame, pairs: DataFrame, size: int, least: int, has_all: bool
+) -> tuple[Bigrams, Tail]:
+    """The head, of the tokens numbered below `size` and their pairs from `least`, and the rest."""
+    numbered = f"BETWEEN 0 AND {size - 1}"
+    in_head = f"together >= {least} AND first {numbered} AND second {numbered}"
+    factors = class_columns("backoff", "continuation")
+    _, lower = _arrays(tokens.where(f"token {numbered}"), "token", factors)
+    keys, direct = _arrays(
+        pairs.where(in_head), f"first * {size} + second", class_columns("direct")
+    )
+    head = Bigrams(keys, np.pad(direct, [(0, 0), (0, 1)]), lower[:2], lower[2:])
+    if has_all:
+        return head, Tail.of(None, pairs.where(f"NOT ({in_head})"))
+    # Only the join finds out which tokens are unknown, so it needs all of their pairs.
+    return head, Tail.of(tokens, pairs.where(f"NOT ({in_head}) OR first = 0 OR second = 0"))
 
 
 def _likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace `text` by its number of `tokens` and its mean log-likelihood under each model."""
+    vocabulary, head, tail = model.vocabulary, model.bigrams, model.tail
+    has_all = tail is None or tail.tokens is None
+    bits, slots = (tail.bits, tail.slots) if tail else (None, 0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bigrams = Bigrams(**model.bigrams.value)
+        bigrams = Bigrams(**head.value)
         for batch in text_slices(batches):
             tokens = _tokens(batch)
-            numbers = _numbered(tokens, model.vocabulary.value)
+            second = _numbered(tokens.values, vocabulary.value, has_all)
+            in_head = (second >= 0) & (second <= len(vocabulary.value))
+            numbers, settled = second * in_head, in_head & np.roll(in_head, 1)
+            previous = np.roll(numbers, 1)
             scored = batch.drop_columns("text").append_column("tokens", pa.array(tokens.counts))
-            for name, each in zip(_COUNTS, bigrams.log_probabilities(np.roll(numbers, 1), numbers)):
-                means = np.add.reduceat(each, tokens.offsets[:-1]) / tokens.counts
+            for name, each in zip(CLASSES, bigrams.log_probabilities(previous, numbers)):
+                means = np.add.reduceat(each * settled, tokens.offsets[:-1]) / tokens.counts
                 scored = scored.append_column(f"{name}_likelihood", pa.array(means))
+            if slots:
+                first = np.roll(second, 1)
+                keys = pair_keys(first, second)
+                rare = settled & may_be_listed(keys, bits.value, slots)
+                rare[rare] = ~bigrams.lists(previous[rare], numbers[rare])
+                both = pa.StructArray.from_arrays([first, second], ["first", "second"])
+                scored = scored.append_column("rare_pairs", _per_text(pa.array(keys), rare, tokens))
+                scored = scored.append_column("open_pairs", _per_text(both, ~settled, tokens))
             yield scored
 
-    added = "tokens bigint, ordinary_likelihood double, toxic_likelihood double"
+    added = ["tokens bigint", "ordinary_likelihood double", "toxic_likelihood double"]
+    if tail:
+        added += ["rare_pairs array<bigint>", "open_pairs array<struct<first: long, second: long>>"]
     kept = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
-    return texts.mapInArrow(measure, ", ".join([*kept, added]))
+    scanned = texts.mapInArrow(measure, ", ".join([*kept, *added]))
+    return tail.complete(scanned) if tail else scanned
+
+
+def _per_text(values: pa.Array, keep: np.ndarray, tokens: Hashes) -> pa.ListArray:
+    """Of one value per token, those to keep, as a list for each text."""
+    kept = np.flatnonzero(keep)
+    return pa.ListArray.from_arrays(np.searchsorted(kept, tokens.offsets), values.take(kept))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -120,6 +120,38 @@ def test_insults_are_learned_despite_a_flood_of_toxic_near_copies(spark):
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")) is None
 
 
+@pytest.fixture(scope="module")
+def rarely_insulting(spark):
+    """Made-up texts: each toxic one has a rare spelling, or a rare phrase of harmless words."""
+
+    def text(number):
+        kind = number // 5 % 8
+        insult = f"gr{kind}mb" if kind < 4 else f"red{kind} cap{kind}"
+        middle = insult if number % 5 == 0 else f"cap{kind} ka red{kind}"
+        filler = random.Random(number).choices(["ka", "lo", "nu", "vi"], k=30)
+        return " ".join([*filler[:15], middle, *filler[15:], f"u{number}", sentence(number, 2)])
+
+    docs = documents(spark, [(n, text(n)) for n in range(600)] + ODD_ROWS)
+    marks = [(n, int(n % 5 == 0)) for n in range(480)]
+    labels = small_table(spark, marks, "doc_id bigint, toxic int")
+
+    def scores(max_entries):
+        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_entries))
+        return scored.orderBy("doc_id", "toxic_likelihood").toPandas()
+
+    return scores, scores(toxicity.MAX_ENTRIES)
+
+
+# With 300 entries all tokens are broadcast and only pairs are joined; with fewer, both are.
+@pytest.mark.parametrize("max_entries", [20, 170, 300])
+def test_rare_insults_count_however_little_of_the_model_is_broadcast(rarely_insulting, max_entries):
+    scores, whole = rarely_insulting
+    found = scores(max_entries)
+    held_out = found[found.doc_id.between(480, 599)]
+    assert list(held_out.doc_id[held_out.score >= 0.5]) == list(range(480, 600, 5))
+    pd.testing.assert_frame_equal(found, whole, rtol=0, atol=1e-7)
+
+
 def test_held_out_documents_are_judged_well_and_their_labels_unused(spark, large_data, tmp_path):
     labels = pd.read_parquet(f"{large_data}/labels.parquet")
     is_held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)

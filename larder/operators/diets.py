@@ -2,9 +2,9 @@
 
 Few combinations of diets occur, so recipes are searched separately for each. Lists of avoided
 ingredients are as many as users, so a search fetches spare candidates and the avoided ones are
-struck out afterwards. The few wishes that this leaves short go to the recipes instead: each task
-reads down its own ranked recipes and tests the ingredients as it goes. No recipe is ever copied
-for a user.
+struck out afterwards. The wishes that this leaves short are dealt into lanes and the recipes into
+cells: for each lane and cell, a task reads down the ranked recipes and tests the ingredients as it
+goes. Recipes are copied once per lane, never for a user.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.functions.lists import clean_set
@@ -32,10 +33,12 @@ from larder.operators.meal_plans import (
     tier_caps,
 )
 from larder.operators.sampling import hash_draw
-from larder.runtime import in_slices, materialise, stage, union_all
+from larder.runtime import in_slices, materialise, stage, task_count
 
 SPARE_CANDIDATES = 32
 QUERIES_PER_SCAN = 100_000
+FEWEST_QUERIES_PER_SCAN = 500
+RECIPES_PER_CELL = 80_000
 FIRST_WAVE_RECIPES = 80_000
 WAVE_GROWTH = 8
 
@@ -105,16 +108,14 @@ class DietPlanner(Planner):
             *_AXES, "recipe_id", "tag_set", "basket", f"struct({fields}) AS item"
         )
         state = stage(assign(queries, query="monotonically_increasing_id()"))
-        blocks = math.ceil(state.count() / QUERIES_PER_SCAN)
-        draw, low, high = hash_draw("recipe_id"), 0.0, FIRST_WAVE_RECIPES / items.count()
+        spark, recipes = state.sparkSession, items.count()
+        lanes = task_count(spark, state.count(), FEWEST_QUERIES_PER_SCAN, QUERIES_PER_SCAN)
+        draw, low, high = hash_draw("recipe_id"), 0.0, FIRST_WAVE_RECIPES / recipes
         while low < 1:
             wave = items.where(f"{draw} >= {number(low)} AND {draw} < {number(high)}")
-            wave = wave if low else wave.repartition(1)
-            offers = [
-                _offers(wave, state.where(f"pmod(xxhash64(query), {blocks}) = {block}"))
-                for block in range(blocks)
-            ]
-            lists = union_all([state.select("query", "best"), *offers]).groupBy("query")
+            cells = max(1, math.ceil(round((min(high, 1) - low) * recipes) / RECIPES_PER_CELL))
+            offers = _offers(wave, state, cells, lanes)
+            lists = state.select("query", "best").unionByName(offers).groupBy("query")
             merged = lists.agg(*named(best="sort_array(flatten(collect_list(best)))"))
             leading = "slice(best, 1, int(least(wanted, size(best))))"
             state = stage(assign(state.drop("best").join(merged, "query"), best=leading))
@@ -130,24 +131,38 @@ def _with_blanks(recipes: DataFrame) -> DataFrame:
     )
 
 
-def _offers(items: DataFrame, queries: DataFrame) -> DataFrame:
-    """What each task's items can add to the `best` of a bounded block of queries."""
+def _offers(items: DataFrame, queries: DataFrame, cells: int, lanes: int) -> DataFrame:
+    """What each cell of the items can add to the `best` of each lane of the queries."""
     to_beat = f"IF(size(best) = wanted, element_at(best, -1).rank_cost, {INFINITY})"
     asking = with_kind(assign(queries, rank_cap=to_beat), ["diets", "avoided"])
-    block = asking.select("query", KIND, "wanted", *_AXES.values()).toArrow().sort_by(KIND)
-    at_once = queries_at_once(max(block["wanted"].to_pylist(), default=1))
-    shared = items.sparkSession.sparkContext.broadcast(block)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    asking = asking.select("query", KIND, "wanted", *_AXES.values())
+    sizes = {"cell": cells, "lane": lanes}
+    returned = StructType([queries.schema["query"], queries.schema["best"]])
+    schema = to_arrow_schema(returned)
+
+    def tiled(rows: DataFrame, key: str, dealt: str, copied: str) -> GroupedData:
+        places = {
+            dealt: f"int(pmod(xxhash64({key}, '{dealt}'), {sizes[dealt]}))",
+            copied: f"explode(sequence(0, {sizes[copied] - 1}))",
+        }
+        # Tiles are small for the work they take, so Spark must not coalesce them by their size.
+        return assign(rows, **places).repartition(2 * cells * lanes, *sizes).groupBy(*sizes)
+
+    def scan(lane: pa.Table, cell: pa.Table) -> pa.Table:
+        at_once, offers = queries_at_once(max(lane["wanted"].to_pylist(), default=1)), []
+        batches = (batch for batch in cell.to_batches() if len(batch))
         for ranked in ranked_chunks(batches, ["rank_cost", "recipe_id"]):
             costs = np.array([ranked[axis].to_numpy() for axis in _AXES])
             stock = ranked["item"].combine_chunks(), costs, _allowed_rows(ranked)
-            for some in in_slices(shared.value.to_batches(), at_once):
-                best = first_admitted(some, list(_AXES.values()), *stock)
-                offers = pa.record_batch({"query": some["query"], "best": best})
-                yield offers.filter(best.value_lengths().to_numpy() > 0)
-
-    return items.mapInArrow(scan, StructType([queries.schema["query"], queries.schema["best"]]))
+            for some in in_slices(lane.sort_by(KIND).to_batches(), at_once):
+                found = first_admitted(some, list(_AXES.values()), *stock)
+                offered = pa.record_batch({"query": some["query"], "best": found}).cast(schema)
+                offers.append(offered.filter(found.value_lengths().to_numpy() > 0))
+        return pa.Table.from_batches(offers, schema)
+
+    held = tiled(items, "recipe_id", "cell", "lane")
+    tiles = tiled(asking, "query", "lane", "cell").cogroup(held)
+    return tiles.applyInArrow(scan, returned)
 
 
 def _allowed_rows(recipes: pa.Table) -> Callable[[str], np.ndarray]:

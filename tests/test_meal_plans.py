@@ -162,6 +162,36 @@ def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(
     assert planned.count() == 20
 
 
+def test_wishes_left_short_are_scanned_in_tiles_and_never_collected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(diets, "QUERIES_PER_SCAN", 4)
+    monkeypatch.setattr(diets, "RECIPES_PER_CELL", 100, raising=False)
+    frame = type(spark.range(0))
+
+    def guarded(rows, to_arrow=frame.toArrow):
+        assert "query" not in rows.columns
+        return to_arrow(rows)
+
+    monkeypatch.setattr(frame, "toArrow", guarded)
+    recipes = [
+        {
+            "id": number,
+            "minutes": 10,
+            "nutrition": f"[400, 1, 1, 1, {2000 if staple == 'eggs' else 1000}, 1, 1]",
+            "ingredients": repr([staple]),
+        }
+        for number, staple in enumerate(["eggs"] * 300 + ["rice"] * 30)
+    ]
+    saves = [
+        {"save_id": n, "user_id": n, "max_budget": 9.0 + n, "avoid_ingredients": ["eggs"]}
+        for n in range(6)
+    ]
+    requests = [{"request_id": user, "user_id": user, "plan_days": 2} for user in range(6)]
+    data = write_sources(tmp_path, raw_recipes=recipes, user_profiles=saves, plan_requests=requests)
+    planned = meals.meal_plans_with_exclusions(spark, data)
+    assert_matches_sql(planned, meals_sql.MEAL_PLANS_WITH_EXCLUSIONS, data)
+    assert planned.count() == 12
+
+
 def test_plans_are_stored_with_summaries_and_unserved_requests(spark, small_data, results):
     for _ in range(2):
         meals.meal_plans(spark, small_data, results.folder)

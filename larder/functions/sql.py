@@ -79,6 +79,18 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def exact_sum(value: str) -> str:
+    """A sum of doubles that does not depend on the order in which tasks add them.
+
+    Whole parts add up without rounding below 2^53. The rest is added as two whole numbers of 26
+    bits each, which keep 52 binary places and cannot overflow within 2^37 rows.
+    """
+    scale = number(2**26)
+    rest = f"nanvl({value} - rint({value}), 0D) * {scale}"
+    high, low = f"bigint(rint({rest}))", f"bigint(({rest} - rint({rest})) * {scale})"
+    return f"(sum(rint({value})) + (sum({high}) + sum({low}) / {scale}) / {scale})"
+
+
 def number_or_zero(value: str) -> str:
     """The value as a double, or 0 if it is missing or not a number."""
     return f"coalesce({nan_to_null(f'try_cast({value} AS DOUBLE)')}, 0D)"

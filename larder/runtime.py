@@ -6,12 +6,14 @@ import math
 import re
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,13 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.sources.files import Files
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
+# With long texts, Spark's default batches hold over 100 MB of an executor's memory outside its heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 SESSION_SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,7 +42,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_CHANGING_SETTINGS = RLock()
+_CHANGING_SETTINGS = Lock()
+_BLOCKS_USING: Counter[tuple[SparkSession, str]] = Counter()
+_STAGED_IN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -50,16 +59,23 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the time of a block, those of the settings that the session leaves open."""
+    """Apply, for the time of a block, those of the settings that the session leaves open.
+
+    Blocks may overlap in several threads; a setting is taken back when the last of them ends.
+    """
     with _CHANGING_SETTINGS:
-        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in open_keys:
+        ours = [k for k in settings if _BLOCKS_USING[spark, k] or spark.conf.get(k, None) is None]
+        for key in ours:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)
+            _BLOCKS_USING[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            for key in ours:
+                _BLOCKS_USING[spark, key] -= 1
+                if not _BLOCKS_USING[spark, key]:
+                    spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +111,16 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _STAGED_IN[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders that `stage` made for these tables. Any other table is left alone."""
+    for table in tables:
+        if folder := _STAGED_IN.pop(table, None):
+            Files(table.sparkSession, folder).delete(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -45,6 +45,9 @@ class Files:
         """Write a file whether or not it exists."""
         self._write(path, content, overwrite=True)
 
+    def delete(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def _write(self, path: str, content: str, overwrite: bool) -> None:
         stream = self._system.create(self._path(path), overwrite)
         try:

@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Documents are rows with a whole-number `doc_id` and a `text`. An operator reads only the columns
-that it names. One that returns documents passes their other columns through, except that its own
-output columns replace those of the same name. See README.md in this folder for an overview.
+that it names. One that returns documents passes their other columns through; a column named like
+one that it adds is kept as `input_<name>`. See README.md in this folder for an overview.
 """

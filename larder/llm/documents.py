@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign
-from larder.llm.words import use_small_batches
 from larder.operators.joins import measured
+from larder.runtime import SMALL_BATCHES, default_settings, stage
 
 # The hash keeps rows apart whose id is null or repeated. Rows equal in both are one document.
 DOC = "struct(bigint(doc_id) AS id, xxhash64(text) AS text_hash)"
@@ -14,11 +14,16 @@ DOC_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just `doc`, which identifies a document, and `text`, ready to be scanned in small batches."""
-    use_small_batches(docs.sparkSession)
+    """Just `doc`, which identifies a document, and `text`."""
     return docs.selectExpr(f"{DOC} AS doc", "string(text) AS text")
 
 
+def stage_scan(findings: DataFrame) -> DataFrame:
+    """`stage` the result of a scan of texts, which reach Python in small batches meanwhile."""
+    with default_settings(findings.sparkSession, SMALL_BATCHES):
+        return stage(findings)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name like `name` that no column of the rows has, in any letter case."""
     taken = {column.lower() for column in rows.columns}
@@ -27,6 +32,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def make_room(rows: DataFrame, *added: str) -> DataFrame:
+    """Put `input_` before the name of each column that is named like one about to be added."""
+    for column in rows.columns:
+        if column.lower() in added:
+            rows = rows.withColumnRenamed(column, spare_name(rows, f"input_{column.lower()}"))
+    return rows
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to one row per `doc`. While the findings are few, no text is shuffled."""
     key = spare_name(docs, "doc")

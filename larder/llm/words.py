@@ -9,7 +9,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -19,7 +19,6 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 SLICE_BYTES = 2 * 2**20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,13 +68,13 @@ class Hashes:
 
 def words(texts: pa.Array, separators: bytes) -> Hashes:
     """The words of each text, with A to Z in lower case. A null text has none."""
-    content, starts, ends, offsets = _spans(texts, separators)
+    content, starts, ends, offsets = spans(texts, separators)
     return Hashes(_hash_spans(content.lower(), starts, ends - starts), offsets)
 
 
 def word_pieces(texts: pa.Array, separators: bytes, size: int) -> Hashes:
     """Like `words`, but cut into pieces of `size` bytes. Word beginnings differ from the rest."""
-    content, starts, ends, offsets = _spans(texts, separators)
+    content, starts, ends, offsets = spans(texts, separators)
     counts = (ends - starts + size - 1) // size
     firsts = offsets_of(counts)
     within = size * (np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts))
@@ -89,7 +88,7 @@ def word_count(text: str, separators: bytes) -> Column:
     """The number of words in a text column; 0 for null."""
 
     def count(texts: pa.Array) -> pa.Array:
-        counts = [np.diff(_spans(texts[part], separators)[3]) for part in _parts(texts)]
+        counts = [np.diff(spans(texts[part], separators)[3]) for part in parts(texts)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return F.arrow_udf(count, LongType())(F.col(text).cast("string"))
@@ -105,20 +104,10 @@ def folded(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python in batches of about two slices, unless the session says otherwise.
-
-    Spark's default batches would hold over 100 MB of an executor's memory outside its heap. This
-    stays set, since most results are computed only after their operator has returned.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows in slices with about `SLICE_BYTES` of `text`. No text is ever cut."""
     for batch in batches:
-        for part in _parts(batch["text"]):
+        for part in parts(batch["text"]):
             yield batch[part]
 
 
@@ -142,13 +131,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _parts(texts: pa.Array) -> list[slice]:
+def parts(texts: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
     return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(texts)])]
 
 
-def _spans(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+def spans(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes, where each word starts and ends, and the first word of each text."""
     content, bounds = text_bytes(texts)
     in_word = bytes(code not in separators for code in range(256))

@@ -6,9 +6,12 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.sql import named
 from larder.llm import (
+    bin_packing,
+    centroids,
     decontamination,
     jaccard,
     licenses,
@@ -16,6 +19,7 @@ from larder.llm import (
     mixing,
     neighbours,
     packing,
+    periodicity,
     sharding,
     toxicity,
     urls,
@@ -37,10 +41,11 @@ URL_RULES = (
 # The fifth of the documents whose labels are kept for judging the toxicity model.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def load_table(spark: SparkSession, data: str, table: str) -> DataFrame:
-    """One of the Parquet tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
+    """One of a corpus folder's Parquet tables, such as `documents` or `labels`."""
     return spark.read.parquet(f"{data}/{table}.parquet")
 
 
@@ -158,7 +163,81 @@ def token_packing(
 
     The vocabulary defaults to a byte-level BPE file in the folder that TOKENIZER_DIR names.
     """
-    if vocabulary_path is None:
-        vocabulary_path = f"file://{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).resolve()}"
+    vocabulary_path = vocabulary_path or _installed(VOCABULARY_FILE)
     packed = packing.pack_tokens(load_table(spark, data, "documents"), vocabulary_path, length)
     return Results(spark, results_dir).write("packed_tokens", packed)
+
+
+def periodic_run_removal(spark: SparkSession, data: str) -> DataFrame:
+    """List every document's periodic runs of words, and cut each down to its first period."""
+    return periodicity.collapse_runs(load_table(spark, data, "documents"))
+
+
+def vector_bin_packing(
+    spark: SparkSession, data: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Plan sequences of 4,096 tokens: where each piece of each document lies, with its checksum.
+
+    The ids themselves are left behind before the packing, so only the plan is shuffled.
+    """
+    docs = load_table(spark, data, "documents")
+    pieces = bin_packing.document_pieces(docs, tokenizer_path or _installed(TOKENIZER_FILE))
+    checked = pieces.selectExpr("* EXCEPT (ids, loss_mask)", "crc32(ids) AS ids_crc32")
+    sequences = bin_packing.pack_pieces(checked, ["doc_id", "start"])
+    return sequences.selectExpr("sequence_id", "inline(segments)").selectExpr(
+        "piece.doc_id",
+        "piece.start",
+        "piece.tokens AS length",
+        "piece.ids_crc32",
+        "piece.example_tokens AS doc_tokens",
+        "sequence_id",
+        "offset",
+        "piece.loss_tokens",
+    )
+
+
+def conversation_packing(
+    spark: SparkSession,
+    data: str,
+    tokenizer_path: str | None = None,
+    tokens: int = 4096,
+    segments: int = 16,
+    loss_tokens: int = 3328,
+) -> DataFrame:
+    """Pack all conversations into sequences of ids in which only the assistant's turns bear loss.
+
+    The limit on loss-bearing tokens evens out the sequences' weight in a batch. Keep it a little
+    above the assistant's share of the tokens; below that it costs padding.
+    """
+    limits = bin_packing.Limits(tokens, segments, loss_tokens)
+    pieces = bin_packing.conversation_pieces(
+        load_table(spark, data, "conversations"),
+        tokenizer_path or _installed(TOKENIZER_FILE),
+        limits,
+    )
+    sequences = bin_packing.pack_pieces(pieces, ["conv_id", "start"], limits)
+    return bin_packing.training_rows(sequences, "conv_id", limits)
+
+
+def centroid_clustering(
+    spark: SparkSession, data: str, dimensions: int = 64, clusters: int = 16, rounds: int = 3
+) -> DataFrame:
+    """Cluster all embeddings, and give each its distance, the inertias and its centroid's hash."""
+    vectors = load_table(spark, data, "embeddings")
+    found = centroids.cluster_vectors(vectors, dimensions, clusters, rounds)
+    per_cluster = found.centroids.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "try_sum(inertia) OVER () AS inertia",
+        "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+    )
+    return found.members.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", *per_cluster.columns[1:], "measured"
+    )
+
+
+def _installed(file_name: str) -> str:
+    """The path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Pass the path of {file_name}, or name its folder in TOKENIZER_DIR.")
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], file_name).resolve()}"

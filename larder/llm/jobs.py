@@ -124,12 +124,7 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     docs, labels = load_table(spark, data, "documents"), load_table(spark, data, "labels")
     model = toxicity.fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))
     return toxicity.score_toxicity(docs, model).selectExpr(
-        "doc_id",
-        f"{HELD_OUT} AS held_out",
-        "score",
-        "int(score >= 0.5) AS predicted",
-        "toxic_likelihood",
-        "ordinary_likelihood",
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "log_ratio"
     )
 
 

@@ -1,204 +1,218 @@
 """A pair of interpolated Kneser-Ney bigram models that share the counts of rare expressions.
 
 Two models fitted apart differ on every rare expression by chance alone, and that noise drowns the
-few expressions that matter. So an expression keeps its own count in each class only if the
-documents that hold it lean to one class beyond chance. Any other expression backs off to a shared
-count, divided between the classes as its parts suggest.
+few expressions that matter. So an expression keeps its own count in each class only if it is
+*telling*: if the texts that hold it lean to one class beyond chance. All other counts are pooled
+in a third Kneser-Ney model, to which both classes back off:
 
-Arrays have one row per class: ordinary, then toxic. Tables have a column per class instead.
+    P_c(w | v) = direct_c(v, w) + backoff_c(v) * lift_c(w) * shared(v, w) / mass_c
+
+- `direct` is a telling pair's discounted count in the class, over that of its context.
+- `backoff` is what those pairs leave of the context's probability.
+- `shared` is the pooled model's probability, scaled to continuation counts: the numbers of
+  different tokens that precede a token. For a telling token it is just that count.
+- `lift` is a telling token's share in the class over the class's share of all tokens, else 1.
+- `mass` is the sum of the lifted continuation counts, with 1 for all unseen tokens.
+
+Unless a pair is telling, `shared` cancels from the ratio of the two probabilities. So the ratio
+takes far fewer terms than the models have counts, and is still exact.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
-from larder.functions.sql import assign, named, number
+from larder.functions.sql import assign, exact_sum, named, number
+from larder.llm.documents import stage_scan
+from larder.llm.term_sums import term_sums
+from larder.llm.words import Hashes, text_slices
 from larder.operators.joins import lookup
-from larder.runtime import stage
+from larder.runtime import release, stage
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # The G statistic that chance exceeds once in a thousand times.
 TELLING = 10.83
+# The token that ends every text, and so also precedes it.
+BOUNDARY = 0
 
+# Gives each text of a batch its tokens, the last of which is the boundary.
+Tokens = Callable[[pa.RecordBatch], Hashes]
 
-@dataclass(frozen=True)
-class Counts:
-    """How often each expression occurs in each class, and in how many of its documents."""
-
-    keys: np.ndarray
-    occurrences: np.ndarray
-    documents: np.ndarray
-
-    def telling(self, class_documents: np.ndarray) -> np.ndarray:
-        """Whether an expression's documents divide differently from all documents, by a G-test."""
-        shares = class_documents / class_documents.sum()
-        expected = shares[:, None] * self.documents.sum(axis=0)
-        seen = self.documents > 0
-        lift = np.divide(self.documents, expected, out=np.ones_like(expected), where=seen)
-        return 2 * (self.documents * np.log(lift)).sum(axis=0) >= TELLING
+# A token on its own is listed as the second of a pair with this first.
+_ANY = 1
+_IS_PAIR = f"first != {_ANY}"
+_TERM = "shiftleft(first, 31) ^ shiftrightunsigned(first, 33) ^ second"
+_COUNTS = (*CLASSES, *(f"{name}_held" for name in CLASSES))
 
 
 @dataclass(frozen=True)
-class Bigrams:
-    """P(w | v) = direct[v, w] + backoff[v] * continuation[w], for tokens numbered from 0.
+class LogRatio:
+    """log P_toxic(w | v) - log P_ordinary(w | v), as a constant and a table of `terms`."""
 
-    `pairs` holds v * tokens + w. `direct` has a last column of zeros for all other pairs.
-    """
+    per_token: float
+    terms: DataFrame
+
+    def of(self, texts: DataFrame, tokens_of: Tokens, max_entries: int) -> DataFrame:
+        """Replace `text` by its number of `tokens` and their mean `log_ratio`."""
 
-    pairs: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+        def terms_of(batch: pa.RecordBatch) -> Hashes:
+            tokens = tokens_of(batch)
+            both = np.column_stack([tokens.values ^ _ANY << 31, pair_terms(tokens)])
+            return Hashes(both.ravel(), 2 * tokens.offsets)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.pairs)
+        summed = assign(term_sums(texts, terms_of, self.terms, max_entries), tokens="terms DIV 2")
+        mean = f"{number(self.per_token)} + total / tokens"
+        return assign(summed, log_ratio=mean).drop("terms", "total")
 
-    def lists(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Whether each pair has a `direct` part."""
-        return self._index.get_indexer(previous * self.backoff.shape[1] + tokens) >= 0
 
-    def log_probabilities(self, previous: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each class, the logarithm of each token's probability after the previous one."""
-        pair = self._index.get_indexer(previous * self.backoff.shape[1] + tokens)
-        return [
-            np.log(direct[pair] + backoff[previous] * continuation[tokens])
-            for direct, backoff, continuation in zip(self.direct, self.backoff, self.continuation)
-        ]
+def pair_terms(tokens: Hashes) -> np.ndarray:
+    """A hash of each token with the one before it, as `_TERM` computes it."""
+    first = np.roll(tokens.values, 1).view(np.uint64)
+    return (first << 31 ^ first >> 33).view(np.int64) ^ tokens.values
 
 
-def estimate(tokens: Counts, pairs: Counts, class_documents: np.ndarray) -> Bigrams:
-    """Fit both models. Each occurrence of a token begins one pair and ends another.
+def count_pairs(examples: DataFrame, tokens_of: Tokens) -> DataFrame:
+    """Store how many texts of each class hold each pair and token, and how many of them are `held`.
 
-    `pairs` may leave out rare ones. Their whole count then goes to the lower order, as the
-    discount of the others does, so every distribution still sums to 1.
+    A text counts an expression once, so it gains no weight by repeating itself. Counts are summed
+    within each batch and task before the shuffle.
     """
-    size = len(tokens.keys)
-    pooled = tokens.occurrences.sum(axis=0)
-    overall = tokens.occurrences.sum(axis=1, keepdims=True) / pooled.sum()
-    own_shares = (tokens.occurrences + overall) / (pooled + 1)
-    telling_tokens = tokens.telling(class_documents)
-    shares = np.where(telling_tokens, own_shares, overall)
-
-    first, second = np.divmod(pairs.keys, size)
-    together = pairs.occurrences.sum(axis=0)
-    suggested = shares[:, first] * shares[:, second] / overall
-    suggested /= suggested.sum(axis=0)
-    telling = pairs.telling(class_documents)
-    counts = np.where(telling, pairs.occurrences, suggested * together)
-    freed = np.minimum(counts, np.where(telling, DISCOUNT, suggested * DISCOUNT))
-
-    def by_token(token: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Sums over the listed pairs, plus the shared count of the others and of one unseen."""
-        unlisted = np.maximum(pooled - np.bincount(token, together, size), 0) + 1
-        return np.array([np.bincount(token, row, size) for row in values]) + shares * unlisted
-
-    contexts, continuations = by_token(first, counts), by_token(second, freed)
-    continuations = np.where(telling_tokens, continuations, overall * continuations.sum(axis=0))
-    return Bigrams(
-        pairs=pairs.keys,
-        direct=np.pad((counts - freed) / contexts[:, first], [(0, 0), (0, 1)]),
-        backoff=by_token(first, freed) / contexts,
-        continuation=continuations / continuations.sum(axis=1, keepdims=True),
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            tokens = tokens_of(batch)
+            second, vocabulary = pd.factorize(tokens.values)
+            vocabulary, size = np.append(vocabulary, _ANY), len(vocabulary)
+            expressions = np.append(np.roll(second, 1) * size + second, size * size + second)
+            places = np.sort(expressions * len(batch) + np.tile(tokens.owners, 2))
+            expressions, texts = np.divmod(places[np.diff(places, prepend=-1) > 0], len(batch))
+            is_new = np.diff(expressions, prepend=-1) > 0
+            cells = (np.cumsum(is_new) - 1) * 4 + batch["cell"].to_numpy()[texts]
+            counts = np.bincount(cells, minlength=4 * is_new.sum()).reshape(-1, 4).T.copy()
+            counts[:2] += counts[2:]
+            pairs = vocabulary[np.array(np.divmod(expressions[is_new], size))]
+            yield pa.record_batch([*pairs, *counts], ["first", "second", *_COUNTS])
+
+    texts = examples.selectExpr("toxic + 2 * int(held) AS cell", "text")
+    schema = ", ".join(f"{name} bigint" for name in ("first", "second", *_COUNTS))
+    sums = named(**{name: f"sum({name})" for name in _COUNTS})
+    return stage_scan(texts.mapInArrow(count, schema).groupBy("first", "second").agg(*sums))
+
+
+def unheld(counts: DataFrame) -> DataFrame:
+    """The counts of the texts that are not `held`."""
+    return assign(counts, **{c: f"{c} - {c}_held" for c in CLASSES}).where("ordinary + toxic > 0")
+
+
+def estimate(counts: DataFrame) -> LogRatio | None:
+    """Fit both models to all of the counts. Unless both classes have a text, there are none."""
+    is_text = f"NOT {_IS_PAIR} AND second = {BOUNDARY}"
+    sums = _per_class(texts=f"sum(IF({is_text}, {{c}}, 0))", pairs=f"sum(IF({_IS_PAIR}, {{c}}, 0))")
+    totals = counts.select(*named(**sums)).first()
+    if not all(totals):
+        return None
+    counts = assign(counts, together="ordinary + toxic")
+    counts = assign(counts, telling=_is_telling(totals))
+    tokens = stage(_tokens(counts, totals))
+    lifted = _per_class(mass=exact_sum("(continuation * {c}_lift)") + " + 1")
+    masses = tokens.select(*named(**lifted)).first()
+
+    pairs = counts.where(_IS_PAIR)
+    contexts = stage(_contexts(pairs, tokens.where("leans").select("second", "leans")))
+    telling = lookup(pairs.where("telling"), contexts, ["first"]).join(tokens, "second")
+    ratio = "ln(toxic_{0} / ordinary_{0})".format
+    terms = (
+        _gains(telling, masses)
+        .union(contexts.selectExpr(f"{_ANY}L", "first", ratio("backoff"), "begun"))
+        .union(tokens.where("leans").selectExpr(f"{_ANY}L", "second", ratio("lift"), "ended"))
+        # Each token of a text begins one pair and ends another, so its two terms add up.
+        .groupBy(*named(term=_TERM))
+        .agg(*named(weight="sum(weight)", frequency="max(together)"))
     )
+    model = LogRatio(math.log(masses.ordinary_mass / masses.toxic_mass), stage(terms))
+    release(tokens, contexts)
+    return model
 
 
-def per_class(**formulas: str) -> dict[str, str]:
+def _per_class(**formulas: str) -> dict[str, str]:
     """Each formula as `ordinary_<name>` and `toxic_<name>`, with the class in place of `{c}`."""
     return {f"{c}_{name}": each.format(c=c) for name, each in formulas.items() for c in CLASSES}
 
 
-def class_columns(*names: str) -> list[str]:
-    """The columns that `per_class` makes for these names."""
-    return [f"{c}_{name}" for name in names for c in CLASSES]
+def _share(totals: Row, of_class: str, measure: str) -> float:
+    return totals[f"{of_class}_{measure}"] / sum(totals[f"{c}_{measure}"] for c in CLASSES)
 
 
-def estimate_tables(
-    tokens: DataFrame, pairs: DataFrame, class_documents: np.ndarray
-) -> tuple[DataFrame, DataFrame]:
-    """`estimate` in Spark, for counts of any size, by `token` and by `first` and `second`.
+def _is_telling(totals: Row) -> str:
+    """A G-test of the toxic share among the texts that hold an expression.
 
-    Returns the tokens with `backoff` and `continuation` per class, and the pairs with their count
-    `together`, `direct` and `gain`: what `direct` adds to the logarithm of their probability.
+    By chance, that is the class's share of all tokens for a rare expression, and its share of all
+    texts for one that stands everywhere. Nothing between the two is telling.
     """
-    totals = np.array(tokens.selectExpr(*(f"sum({c})" for c in CLASSES)).first())
-    constants = {
-        f"{c}_{name}": number(value / values.sum())
-        for name, values in (("overall", totals), ("expected", class_documents))
-        for c, value in zip(CLASSES, values)
-    }
-    share = "IF(telling, ({c} + {c}_overall) / (together + 1), {c}_overall)"
-    tokens = stage(assign(_tested(assign(tokens, **constants)), **per_class(share=share)))
-    pairs = _discounted(_tested(assign(pairs, **constants)), tokens.where("telling"))
-    tokens = _lower_order(tokens, pairs)
-
-    firsts = tokens.selectExpr("token AS first", *class_columns("context", "backoff"))
-    seconds = tokens.selectExpr("token AS second", *class_columns("continuation"))
-    pairs = assign(
-        lookup(lookup(pairs, firsts, ["first"]), seconds, ["second"]),
-        **per_class(direct="({c}_count - {c}_freed) / {c}_context"),
+    low, high = map(number, sorted(_share(totals, "toxic", each) for each in ("texts", "pairs")))
+    share = f"least(greatest(toxic / together, {low}), {high})"
+    terms = [
+        f"IF({name} > 0, {name} * ln({name} / (together * {expected})), 0D)"
+        for name, expected in zip(CLASSES, (f"(1 - {share})", share))
+    ]
+    return f"2 * ({' + '.join(terms)}) >= {number(TELLING)}"
+
+
+def _tokens(counts: DataFrame, totals: Row) -> DataFrame:
+    """Per `second` token: its `continuation` count, whether it `leans`, and its lifts."""
+    tokens = counts.groupBy("second").agg(
+        *named(
+            continuation=f"count_if({_IS_PAIR})",
+            leans=f"any(NOT {_IS_PAIR} AND telling)",
+            **_per_class(ended=f"sum(IF({_IS_PAIR}, {{c}}, 0))"),
+        )
     )
-    gains = per_class(gain="log1p({c}_direct / ({c}_backoff * {c}_continuation))")
-    return (
-        tokens.select("token", *class_columns("backoff", "continuation")),
-        pairs.select("first", "second", "together", *class_columns("direct"), *named(**gains)),
+    lifts = {
+        f"{c}_lift": f"IF(leans, ({c}_ended / {_share(totals, c, 'pairs')!r}D + 1) / (ended + 1), 1)"
+        for c in CLASSES
+    }
+    tokens = assign(tokens, ended="ordinary_ended + toxic_ended")
+    return tokens.select("second", "continuation", "leans", "ended", *named(**lifts))
+
+
+def _contexts(pairs: DataFrame, leaning_tokens: DataFrame) -> DataFrame:
+    """Per `first` token of a telling pair: its count and backoff per class, and in the pool."""
+    is_pooled = "NOT telling AND leans IS NULL"
+    contexts = (
+        lookup(pairs, leaning_tokens, ["second"], "left")
+        .groupBy("first")
+        .agg(
+            *named(
+                tells="any(telling)",
+                shared_backoff=f"""({DISCOUNT}D * count_if({is_pooled}) + 1)
+                                   / (sum(IF({is_pooled}, together, 0)) + 1)""",
+                **_per_class(
+                    context="sum({c}) + 1",
+                    kept=f"sum(IF(telling, greatest({{c}} - {DISCOUNT}D, 0D), 0D))",
+                ),
+            )
+        )
     )
+    backoffs = _per_class(backoff="1 - {c}_kept / {c}_context")
+    return assign(contexts.where("tells"), begun="ordinary_context + toxic_context", **backoffs)
 
 
-def _tested(counts: DataFrame) -> DataFrame:
-    """Add the count of both classes `together`, and `telling` as in `Counts`."""
-    lift = "{c}_documents / ({c}_expected * (ordinary_documents + toxic_documents))"
-    terms = per_class(term="IF({c}_documents > 0, {c}_documents * ln(" + lift + "), 0D)")
-    telling = f"2 * ({' + '.join(terms.values())}) >= {number(TELLING)}"
-    return assign(counts, together="ordinary + toxic", telling=telling)
-
-
-def _discounted(pairs: DataFrame, telling_tokens: DataFrame) -> DataFrame:
-    """Each pair's own or shared `count` per class, and the part of it `freed` for the backoff."""
-    for side in ("first", "second"):
-        shares = named(**{side: "token"}, **per_class(**{side: "{c}_share"}))
-        pairs = lookup(pairs, telling_tokens.select(*shares), [side], "left")
-    lean = "coalesce({c}_first, {c}_overall) * coalesce({c}_second, {c}_overall) / {c}_overall"
-    for step in (
-        per_class(lean=lean),
-        per_class(suggested="{c}_lean / (ordinary_lean + toxic_lean)"),
-        per_class(count="IF(telling, {c}, {c}_suggested * together)"),
-        per_class(freed=f"least({{c}}_count, IF(telling, 1D, {{c}}_suggested) * {DISCOUNT}D)"),
-    ):
-        pairs = assign(pairs, **step)
-    return pairs.select("first", "second", "together", *class_columns("count", "freed"))
-
-
-def _lower_order(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each token's count as a `context`, its `backoff` and its `continuation`, per class."""
-    begun = per_class(count=_exact_sum("{c}_count"), freed=_exact_sum("{c}_freed"))
-    ended = per_class(received=_exact_sum("{c}_freed"))
-    for side, sums in (("first", begun), ("second", ended)):
-        listed = pairs.groupBy(*named(token=side)).agg(*named(listed="sum(together)", **sums))
-        joined = tokens.join(listed, "token", "left").fillna(0.0, ["listed", *sums])
-        unlisted = {f"unlisted_{side}": "greatest(together - listed, 0D) + 1"}
-        tokens = assign(joined, **unlisted).drop("listed")
-    counted = per_class(
-        context="{c}_count + {c}_share * unlisted_first",
-        received="{c}_received + {c}_share * unlisted_second",
+def _gains(pairs: DataFrame, masses: Row) -> DataFrame:
+    """What each telling pair's own counts add to the logarithm of the ratio."""
+    constants = {name: number(mass) for name, mass in masses.asDict().items()}
+    pairs = assign(pairs, shared="continuation * IF(leans, 1D, shared_backoff)", **constants)
+    parts = _per_class(
+        direct=f"greatest({{c}} - {DISCOUNT}D, 0D) / {{c}}_context",
+        backed_off="{c}_backoff * {c}_lift * shared / {c}_mass",
     )
-    kept = per_class(
-        context="{c}_context",
-        backoff="({c}_freed + {c}_share * unlisted_first) / {c}_context",
-        mass="IF(telling, {c}_received, {c}_overall * (ordinary_received + toxic_received))",
-    )
-    tokens = stage(assign(tokens, **counted).select("token", *named(**kept)))
-    totals = tokens.selectExpr(*(_exact_sum(f"{c}_mass") for c in CLASSES)).first()
-    shares = {f"{c}_continuation": f"{c}_mass / {number(t)}" for c, t in zip(CLASSES, totals)}
-    return assign(tokens, **shares)
-
-
-def _exact_sum(value: str) -> str:
-    """A sum in fixed point, which does not depend on the order of addition."""
-    return f"double(sum(CAST({value} AS DECIMAL(38, 15))))"
+    ordinary, toxic = _per_class(gain="log1p({c}_direct / {c}_backed_off)").values()
+    weight = f"{toxic} - {ordinary} AS weight"
+    return assign(pairs, **parts).selectExpr("first", "second", weight, "together")

@@ -7,116 +7,89 @@ of words, so that inflected forms of an insult share their beginning.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.functions.sql import assign, named, number
-from larder.llm.bigram_tail import Tail, may_be_listed, pair_keys
-from larder.llm.documents import join_findings, keyed_texts
-from larder.llm.kneser_ney import CLASSES, Bigrams, Counts, class_columns, estimate, estimate_tables
+from larder.llm.documents import join_findings, keyed_texts, stage_scan
+from larder.llm.kneser_ney import BOUNDARY, LogRatio, count_pairs, estimate, pair_terms, unheld
 from larder.llm.words import NON_ALPHANUMERIC, Hashes, folded, scramble, text_slices, word_pieces
-from larder.operators.joins import lookup, measured
-from larder.runtime import materialise, stage
+from larder.operators.joins import measured
+from larder.runtime import concurrently, release, stage
 
 PIECE_BYTES = 5
-MIN_COUNT = 2
-# Tokens, and pairs, that are broadcast. All others are joined; scores do not depend on it.
+# Terms that are broadcast. All others are joined; scores do not depend on it.
 MAX_ENTRIES = 500_000
-FAMILY_HASHES = 3
-FAMILY_SHINGLE = 8
+CALIBRATION_FOLDS = 5
+CALIBRATION_STEPS = 5_000
 # Evidence per token is compressed beyond this size, as very short texts give extreme values.
 EVIDENCE_SCALE = 0.02
-CALIBRATION_STEPS = 5_000
+# The slope and intercept from which calibration starts, and near which few examples leave it.
+PRIOR_CURVE = (1.5, -2.0)
+# Two examples are copies if this share of their MinHash values is equal.
+COPY_AGREEMENT = 0.7
+COPY_BANDS, COPY_BAND_ROWS = 16, 4
 
-_BOUNDARY = 0
-_COUNTS = ("ordinary", "toxic", "ordinary_documents", "toxic_documents")
-_EVIDENCE = f"asinh((toxic_likelihood - ordinary_likelihood) / {number(EVIDENCE_SCALE)})"
+_EVIDENCE = f"asinh(log_ratio / {number(EVIDENCE_SCALE)})"
+_EMPTY = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language models, and a logistic curve from evidence to score.
-
-    Their frequent head is broadcast, as token hashes and the arrays of `Bigrams`. Whatever does not
-    fit there is in the `tail`.
-    """
+    """The ratio of the two language models, and a logistic curve from evidence to score."""
 
-    vocabulary: Broadcast
-    bigrams: Broadcast
-    tail: Tail | None = None
-    slope: float = 1.0
-    intercept: float = 0.0
+    log_ratio: LogRatio
+    slope: float
+    intercept: float
+    max_entries: int = MAX_ENTRIES
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_entries: int = MAX_ENTRIES
 ) -> ToxicityModel | None:
-    """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
+    """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
+
+    No count is cut off. Near copies that agree in their label count as one document. The curve is
+    fitted to the evidence that a fifth of the texts get from models of the others, and the final
+    models learn from all.
 
-    All their text is counted, and the model lists every token and pair that reaches `MIN_COUNT`.
-    At most `max_entries` of each are broadcast; the others stay in tables. A family of near copies
-    weighs about as much as one document. Conflicting labels count as toxic. Unless both classes
-    have a text, there is no model.
+    Conflicting labels count as toxic. Null and empty texts and rows without id teach nothing, and
+    rows equal in id and text each count. Unless both classes have a text, as with an empty table,
+    there is no model. Other columns are ignored.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
-    texts = keyed_texts(docs).selectExpr("doc.id AS doc_id", "text").where("text != ''")
-    examples = _weighted(materialise(texts.join(measured(marks), "doc_id")))
-    token_counts = stage(_count(examples, ["token"], lambda tokens: (tokens.values,) * 2))
-    totals = token_counts.selectExpr("sum(ordinary)", "sum(toxic)").first()
-    if not all(totals):
-        return None
-    boundary = f"token = {_BOUNDARY}"
-    class_documents = np.array(token_counts.where(boundary).select(*_COUNTS[2:]).first())
-    known = token_counts.where(f"ordinary + toxic >= {MIN_COUNT} OR {boundary}")
-    least_token = _head_count(known, max_entries)
-    head = known.where(f"ordinary + toxic >= {least_token} OR {boundary}").select("token").toArrow()
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(pd.Index(np.sort(head["token"].to_numpy())))
-    size, has_all = len(head) + 1, least_token == MIN_COUNT
-
-    def numbered_pairs(tokens: Hashes) -> tuple[np.ndarray, ...]:
-        numbers = _numbered(tokens.values, vocabulary.value, has_all)
-        previous = np.roll(numbers, 1)
-        return pair_keys(previous, numbers), previous, numbers
-
-    def numbered(hashes: pa.Array) -> pa.Array:
-        return pa.array(_numbered(hashes.to_numpy(), vocabulary.value, has_all))
-
-    rest = [f"{number(total)} - sum({name})" for name, total in zip(CLASSES, totals)]
-    tokens = known.withColumn("token", F.arrow_udf(numbered, "bigint")("token"))
-    tokens = stage(tokens.union(known.selectExpr("0L", *rest, "0D", "0D")))
-    pairs = _count(examples, ["first", "second"], numbered_pairs)
-    pairs = _listed(pairs if has_all else _pool_unknown(pairs, tokens))
-    least_pair = _head_count(pairs, max_entries)
-    if has_all and least_pair == MIN_COUNT:
-        pair_counts = _collected(pairs, f"first * {size} + second")
-        bigrams, tail = estimate(_collected(tokens, "token"), pair_counts, class_documents), None
-    else:
-        tables = estimate_tables(tokens, pairs, class_documents)
-        bigrams, tail = _split(*tables, size, least_pair, has_all)
-    return _calibrated(ToxicityModel(vocabulary, context.broadcast(vars(bigrams)), tail), examples)
+    texts = keyed_texts(docs).selectExpr(
+        "doc.id AS doc_id",
+        "xxhash64(doc) AS example",
+        f"pmod(doc.text_hash, {CALIBRATION_FOLDS}) = 0 AS held",
+        "text",
+    )
+    labelled = texts.where("text != ''").join(measured(marks), "doc_id")
+    examples = labelled.join(_agreeing_copies(labelled), "example", "left_anti")
+    counts = count_pairs(examples, _tokens)
+    log_ratio, curve = concurrently(
+        docs.sparkSession, [lambda: estimate(counts), lambda: _curve(examples, counts)]
+    )
+    release(counts)
+    return log_ratio and ToxicityModel(log_ratio, *curve, max_entries)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Per row: `doc_id`, a `score` from 0 to 1, and both models' mean log-likelihood per token.
+    """Per row: `doc_id`, a `score` from 0 to 1, and the models' mean `log_ratio` per token.
 
-    The score depends on the text alone. It is 0 for null texts, texts without words, and for all
-    texts if there is no model. Repeated rows and rows without id are scored like any other.
+    The score depends on the whole text, however long, and on nothing else. It is 0 for null texts,
+    texts without words, and for all texts if there is no model. Repeated rows and rows without id
+    are scored like any other, and no rows give no rows. Other columns are ignored.
     """
-    return _scored(docs, model).selectExpr(
-        "doc.id AS doc_id", "score", "toxic_likelihood", "ordinary_likelihood"
-    )
+    return _scored(docs, model).selectExpr("doc.id AS doc_id", "score", "log_ratio")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5) -> DataFrame:
-    """The rows whose `score_toxicity` is below the threshold."""
+    """The rows, with all their columns, whose `score_toxicity` is below the threshold."""
     rejected = _scored(docs, model).where(f"score >= {number(threshold)}")
     return join_findings(docs, rejected.select("doc").distinct(), "left_anti")
 
@@ -124,194 +97,73 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
 def _scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     texts = keyed_texts(docs)
     if model is None:
-        unknown = number(None)
-        return assign(texts, score="0D", toxic_likelihood=unknown, ordinary_likelihood=unknown)
+        return assign(texts, score="0D", log_ratio=number(None))
     odds = f"{number(model.slope)} * {_EVIDENCE} + {number(model.intercept)}"
-    return assign(_likelihoods(texts, model), score=f"IF(tokens > 1, 1 / (1 + exp(-({odds}))), 0D)")
+    compared = model.log_ratio.of(texts, _tokens, model.max_entries)
+    return assign(compared, score=f"IF(tokens > 1, 1 / (1 + exp(-({odds}))), 0D)")
 
 
 def _tokens(batch: pa.RecordBatch) -> Hashes:
-    """Each text's word pieces and a closing boundary, which also precedes the next text."""
+    """Each text's word pieces and a closing boundary."""
     pieces = word_pieces(folded(batch["text"]), NON_ALPHANUMERIC, PIECE_BYTES)
-    closed = np.insert(pieces.values, pieces.offsets[1:], _BOUNDARY)
+    closed = np.insert(pieces.values, pieces.offsets[1:], BOUNDARY)
     return Hashes(closed, pieces.offsets + np.arange(len(pieces.offsets)))
 
 
-def _numbered(hashes: np.ndarray, vocabulary: pd.Index, has_all: bool) -> np.ndarray:
-    """Tokens by their place in the vocabulary, from 1.
+def _agreeing_copies(labelled: DataFrame) -> DataFrame:
+    """Each `example` that only repeats another, whose harmless words would else look telling.
 
-    If it has all known tokens, the others are 0. If not, they keep their hash for a join to decide.
+    A band of MinHash values proposes an original, and the whole signatures must confirm it. Where
+    the copies of one original differ in their labels, all stay: their differences are the evidence.
     """
-    numbers = vocabulary.get_indexer(hashes) + 1
-    return numbers if has_all else np.where(numbers > 0, numbers, hashes)
-
-
-def _weighted(examples: DataFrame) -> DataFrame:
-    """Add a `weight` that shrinks with the number of examples which share a MinHash value.
-
-    Weights are powers of two, so that their sums do not depend on the order of addition.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            shingles = _tokens(batch).ngrams(FAMILY_SHINGLE)
-            values, long_enough = shingles.values.view(np.uint64), shingles.counts > 0
-            for _ in range(FAMILY_HASHES):
-                values = scramble(values)
-                minima = np.minimum.reduceat(values, shingles.offsets[:-1][long_enough])
-                kept = batch.select(["doc_id", "toxic"]).filter(long_enough)
-                yield kept.append_column("family", pa.array(minima.view(np.int64)))
-
-    whole = examples.selectExpr("doc_id", "toxic", "xxhash64(text) AS family")
-    sketches = materialise(examples.mapInArrow(sketch, whole.schema).union(whole))
-    families = sketches.groupBy("family", "toxic").agg(*named(size="count(*)")).where("size > 1")
-    weights = (
-        sketches.join(materialise(families), ["family", "toxic"])
-        .groupBy("doc_id")
-        .agg(*named(weight="pow(0.5D, round(log2(max(size))))"))
-    )
-    return assign(examples.join(measured(weights), "doc_id", "left"), weight="coalesce(weight, 1D)")
-
-
-def _count(
-    examples: DataFrame, names: list[str], keys_of: Callable[[Hashes], tuple[np.ndarray, ...]]
-) -> DataFrame:
-    """The weighted `_COUNTS` of every expression, summed within each batch before the shuffle.
-
-    `keys_of` gives, for each occurrence, a key that tells expressions apart and then its `names`.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens = _tokens(batch)
-            occurring, *parts = keys_of(tokens)
-            numbers, keys = pd.factorize(occurring)
-            place = np.empty(len(keys), np.int64)
-            place[numbers] = np.arange(len(numbers))
-            held, times = np.unique(numbers * len(batch) + tokens.owners, return_counts=True)
-            key, text = np.divmod(held, len(batch))
-            cells = batch["toxic"].to_numpy()[text] * len(keys) + key
-            weights = batch["weight"].to_numpy()[text]
-            sums = [np.bincount(cells, each, 2 * len(keys)) for each in (weights * times, weights)]
-            columns = [*(part[place] for part in parts), *np.reshape(sums, (4, -1))]
-            yield pa.record_batch(columns, [*names, *_COUNTS])
-
-    schema = ", ".join([*(f"{key} bigint" for key in names), *(f"{c} double" for c in _COUNTS)])
-    sums = named(**{name: f"sum({name})" for name in _COUNTS})
-    return examples.mapInArrow(count, schema).groupBy(*names).agg(*sums)
-
-
-def _pool_unknown(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Count as 0 every token of a pair that is not among the `tokens`."""
-    for side in ("first", "second"):
-        known = tokens.selectExpr(f"token AS {side}", "token")
-        found = lookup(pairs, known, [side], "left")
-        pairs = assign(found, **{side: "coalesce(token, 0L)"}).drop("token")
-    return pairs.groupBy("first", "second").agg(*named(**{c: f"sum({c})" for c in _COUNTS}))
-
-
-def _listed(pairs: DataFrame) -> DataFrame:
-    """The pairs that reach `MIN_COUNT`, stored."""
-    # Unknown tokens are no evidence, or any text in an unfamiliar language could look toxic.
-    documents = {name: f"IF(first = 0 OR second = 0, 0D, {name})" for name in _COUNTS[2:]}
-    return stage(assign(pairs.where(f"ordinary + toxic >= {MIN_COUNT}"), **documents))
-
-
-def _head_count(counts: DataFrame, max_entries: int) -> int:
-    """The lowest power of two, from `MIN_COUNT`, that at most `max_entries` counts reach."""
-    levels = counts.groupBy(*named(level="floor(log2(ordinary + toxic))")).count().collect()
-    least = MIN_COUNT
-    while sum(keys for level, keys in levels if 2.0**level >= least) > max_entries:
-        least *= 2
-    return least
-
-
-def _arrays(table: DataFrame, key: str, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A small table's keys in order, and a row of values for each of the columns."""
-    rows = table.selectExpr(f"{key} AS key", *columns).toArrow().sort_by("key")
-    return rows["key"].to_numpy(), np.array([rows[name].to_numpy() for name in columns])
-
-
-def _collected(counts: DataFrame, key: str) -> Counts:
-    keys, columns = _arrays(counts, key, _COUNTS)
-    return Counts(keys, columns[:2], columns[2:])
-
-
-def _split(
-    tokens: DataFrame, pairs: DataFrame, size: int, least: int, has_all: bool
-) -> tuple[Bigrams, Tail]:
-    """The head, of the tokens numbered below `size` and their pairs from `least`, and the rest."""
-    numbered = f"BETWEEN 0 AND {size - 1}"
-    in_head = f"together >= {least} AND first {numbered} AND second {numbered}"
-    factors = class_columns("backoff", "continuation")
-    _, lower = _arrays(tokens.where(f"token {numbered}"), "token", factors)
-    keys, direct = _arrays(
-        pairs.where(in_head), f"first * {size} + second", class_columns("direct")
-    )
-    head = Bigrams(keys, np.pad(direct, [(0, 0), (0, 1)]), lower[:2], lower[2:])
-    if has_all:
-        return head, Tail.of(None, pairs.where(f"NOT ({in_head})"))
-    # Only the join finds out which tokens are unknown, so it needs all of their pairs.
-    return head, Tail.of(tokens, pairs.where(f"NOT ({in_head}) OR first = 0 OR second = 0"))
-
-
-def _likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace `text` by its number of `tokens` and its mean log-likelihood under each model."""
-    vocabulary, head, tail = model.vocabulary, model.bigrams, model.tail
-    has_all = tail is None or tail.tokens is None
-    bits, slots = (tail.bits, tail.slots) if tail else (None, 0)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bigrams = Bigrams(**head.value)
-        for batch in text_slices(batches):
-            tokens = _tokens(batch)
-            second = _numbered(tokens.values, vocabulary.value, has_all)
-            in_head = (second >= 0) & (second <= len(vocabulary.value))
-            numbers, settled = second * in_head, in_head & np.roll(in_head, 1)
-            previous = np.roll(numbers, 1)
-            scored = batch.drop_columns("text").append_column("tokens", pa.array(tokens.counts))
-            for name, each in zip(CLASSES, bigrams.log_probabilities(previous, numbers)):
-                means = np.add.reduceat(each * settled, tokens.offsets[:-1]) / tokens.counts
-                scored = scored.append_column(f"{name}_likelihood", pa.array(means))
-            if slots:
-                first = np.roll(second, 1)
-                keys = pair_keys(first, second)
-                rare = settled & may_be_listed(keys, bits.value, slots)
-                rare[rare] = ~bigrams.lists(previous[rare], numbers[rare])
-                both = pa.StructArray.from_arrays([first, second], ["first", "second"])
-                scored = scored.append_column("rare_pairs", _per_text(pa.array(keys), rare, tokens))
-                scored = scored.append_column("open_pairs", _per_text(both, ~settled, tokens))
-            yield scored
-
-    added = ["tokens bigint", "ordinary_likelihood double", "toxic_likelihood double"]
-    if tail:
-        added += ["rare_pairs array<bigint>", "open_pairs array<struct<first: long, second: long>>"]
-    kept = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
-    scanned = texts.mapInArrow(measure, ", ".join([*kept, *added]))
-    return tail.complete(scanned) if tail else scanned
-
-
-def _per_text(values: pa.Array, keep: np.ndarray, tokens: Hashes) -> pa.ListArray:
-    """Of one value per token, those to keep, as a list for each text."""
-    kept = np.flatnonzero(keep)
-    return pa.ListArray.from_arrays(np.searchsorted(kept, tokens.offsets), values.take(kept))
-
-
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Platt scaling, on a histogram of the evidence of all examples."""
-    bins = (
-        _likelihoods(examples.drop("doc_id"), model)
-        .groupBy("toxic", *named(evidence=f"round({_EVIDENCE}, 2)"))
-        .agg(*named(weight="sum(weight)"))
-    )
-    toxic, evidence, weights = np.array(sorted(bins.collect()), float).T
+    schema = "example bigint, toxic int, signature array<int>"
+    signed = stage_scan(labelled.select("example", "toxic", "text").mapInArrow(_signed, schema))
+    band = f"xxhash64(band, slice(signature, {COPY_BAND_ROWS} * band + 1, {COPY_BAND_ROWS}))"
+    bands = f"explode(transform(sequence(0, {COPY_BANDS - 1}), band -> {band})) AS bucket"
+    postings = signed.selectExpr("example", bands)
+    firsts = postings.groupBy("bucket").agg(*named(original="min(example)", last="max(example)"))
+    proposed = postings.join(stage(firsts.where("original != last")), "bucket")
+    pairs = proposed.where("example != original").select("example", "original").distinct()
+
+    both = pairs.join(signed.toDF("original", "its_toxic", "its_signature"), "original")
+    agree = f"zip_with(signature, its_signature, (a, b) -> IF(least(a, b) < {_EMPTY}, a = b, NULL))"
+    compared = assign(both.join(signed, "example"), agree=f"array_compact({agree})")
+    confirmed = compared.where(f"size(array_remove(agree, false)) >= {COPY_AGREEMENT} * size(agree)")
+    choice = named(original="min(original)", differs="min_by(toxic != its_toxic, original)")
+    copies = stage(confirmed.groupBy("example").agg(*choice))
+    disputed = copies.where("differs").select("original").distinct()
+    agreeing = measured(copies.join(disputed, "original", "left_anti").select("example"))
+    release(signed, copies)
+    return agreeing
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by the least hash among the token pairs dealt to each place of a signature."""
+    size = COPY_BANDS * COPY_BAND_ROWS
+    for batch in text_slices(batches):
+        tokens = _tokens(batch)
+        hashes = scramble(pair_terms(tokens).view(np.uint64))
+        least = np.full(len(batch) * size, _EMPTY, np.int32)
+        places = tokens.owners * size + (hashes % size).view(np.int64)
+        np.minimum.at(least, places, (hashes >> 33).astype(np.int32))
+        signatures = Hashes(least, size * np.arange(len(batch) + 1))
+        yield batch.drop_columns("text").append_column("signature", signatures.to_arrow())
+
+
+def _curve(examples: DataFrame, counts: DataFrame) -> tuple[float, float]:
+    """Platt scaling, on a histogram of the held examples' evidence under models of the others."""
+    trial = estimate(unheld(counts))
+    if trial is None:
+        return PRIOR_CURVE
+    judged = trial.of(examples.where("held").select("toxic", "text"), _tokens, MAX_ENTRIES)
+    bins = judged.groupBy("toxic", *named(evidence=f"round({_EVIDENCE}, 2)")).count().collect()
+    toxic, evidence, weights = np.array(sorted(bins), float).reshape(-1, 3).T
     positive, negative = weights @ toxic, weights @ (1 - toxic)
     targets = np.where(toxic == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
     design = np.column_stack([evidence, np.ones_like(evidence)])
-    # Steps under a fixed bound on the curvature never overshoot. The slope is drawn towards 1.
-    pull, curve = np.diag([1.0, 0.0]), np.array([1.0, 0.0])
-    step = np.linalg.inv(design.T * weights @ design / 4 + pull)
+    # Steps under a fixed bound on the curvature never overshoot.
+    step, curve = np.linalg.inv(design.T * weights @ design / 4 + np.eye(2)), np.array(PRIOR_CURVE)
     for _ in range(CALIBRATION_STEPS):
         scores = (1 + np.tanh(design @ curve / 2)) / 2
-        curve -= step @ (design.T @ (weights * (scores - targets)) + pull @ (curve - 1))
-    return replace(model, slope=max(float(curve[0]), 0.0), intercept=float(curve[1]))
+        curve -= step @ (design.T @ (weights * (scores - targets)) + curve - PRIOR_CURVE)
+    return max(float(curve[0]), 0.0), float(curve[1])

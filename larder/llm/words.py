@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -48,8 +48,11 @@ class Hashes:
         return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.counts)
 
     def where(self, keep: np.ndarray) -> Hashes:
-        kept = np.flatnonzero(keep)
-        return Hashes(self.values[kept], np.searchsorted(kept, self.offsets))
+        return self.at(np.flatnonzero(keep))
+
+    def at(self, places: np.ndarray) -> Hashes:
+        """The values at some ascending places."""
+        return Hashes(self.values[places], np.searchsorted(places, self.offsets))
 
     def ngrams(self, size: int) -> Hashes:
         """A rolling hash of every `size` consecutive values within a text."""
@@ -62,6 +65,28 @@ class Hashes:
         counts = np.maximum(self.counts - size + 1, 0)
         return Hashes(rolled[whole].view(np.int64), offsets_of(counts))
 
+    def spaced(self, steps: Sequence[int]) -> np.ndarray:
+        """For every value, a hash of those so many steps on, even beyond the end of its text."""
+        values = self.values.view(np.uint64)
+        rolled = np.full(len(values), sum(2**step for step in steps), np.uint64)
+        for step in steps:
+            rolled *= _ODD_MULTIPLIER
+            rolled[: max(len(values) - step, 0)] += values[step:]
+        return rolled.view(np.int64)
+
+    def around(self, texts: np.ndarray, positions: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+        """For some places, a hash of the values so many steps away in the same text."""
+        first, end = self.offsets[texts], self.offsets[texts + 1]
+        rolled = np.zeros(len(texts), np.int64)
+        for places in (first + positions + step for step in steps):
+            rolled *= _ODD_MULTIPLIER.view(np.int64)
+            rolled += self.values.take(places, mode="clip") * ((first <= places) & (places < end))
+        return rolled
+
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> Hashes:
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 

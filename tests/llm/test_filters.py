@@ -1,15 +1,18 @@
 """The URL and toxicity models on held-out rows. All URLs and insults are made up for the tests."""
 
+import functools
 import math
 import random
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from larder.llm import jobs, toxicity, urls
-from larder.llm.kneser_ney import DISCOUNT, Counts, estimate
+from larder.llm.kneser_ney import DISCOUNT, TELLING
 from larder.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, same_rows, sentence
 from tests.support import f1, roc_area
@@ -76,27 +79,83 @@ def test_the_url_job_blocks_unwanted_hosts_that_no_rule_covers(spark, large_data
     assert unwanted.any() and f1(unwanted, judged.verdict == "block") >= 0.95
 
 
-def counted(keys, occurrences):
-    return Counts(np.array(keys), np.array(occurrences, float), np.array(occurrences, float))
-
-
-def test_both_language_models_are_normalised_and_agree_on_rare_expressions():
-    tokens = counted(range(4), [[400, 300, 0, 3], [400, 260, 40, 0]])
-    pairs = counted([0, 1, 2, 7], [[200, 100, 0, 2], [200, 90, 30, 0]])
-    model = estimate(tokens, pairs, np.array([700.0, 700.0]))
-    previous, following = np.divmod(np.arange(16), 4)
-    ordinary, toxic = np.exp(model.log_probabilities(previous, following)).reshape(2, 4, 4)
-    assert np.allclose([ordinary.sum(axis=1), toxic.sum(axis=1)], 1)
-    assert (toxic[:, 2] > 30 * ordinary[:, 2]).all()
-    assert toxic[1, 3] == pytest.approx(ordinary[1, 3], rel=0.05)
-
+def plain_models(examples):
+    """P_c(w | v) from dictionaries of all counts, the pooled model included."""
+    pairs, tokens, texts = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2)), [0, 0]
+    for words, toxic in examples:
+        texts[toxic] += 1
+        for pair in set(zip(["$", *words], [*words, "$"])):
+            pairs[pair][toxic] += 1
+        for word in {*words, "$"}:
+            tokens[word][toxic] += 1
+    overall = sum(pairs.values()) / sum(pairs.values()).sum()
+
+    def telling(counts):
+        share = np.clip(counts[1] / counts.sum(), *sorted([texts[1] / sum(texts), overall[1]]))
+        expected = counts.sum() * np.array([1 - share, share])
+        return 2 * sum(n * math.log(n / e) for n, e in zip(counts, expected) if n) >= TELLING
+
+    own = {pair: counts for pair, counts in pairs.items() if telling(counts)}
+    lifts = {}
+    for word in filter(lambda word: telling(tokens[word]), tokens):
+        ended = sum(counts for pair, counts in pairs.items() if pair[1] == word)
+        lifts[word] = (ended / overall + 1) / (ended.sum() + 1)
+    continuations = Counter(second for _, second in pairs) + Counter(["?"])
+    mass = sum(count * lifts.get(word, np.ones(2)) for word, count in continuations.items())
+    pooled_mass = sum(count for word, count in continuations.items() if word not in lifts)
+
+    @functools.cache
+    def after(v):
+        following = {w: counts for (first, w), counts in pairs.items() if first == v}
+        context = sum(following.values()) + 1
+        direct = {w: (n - DISCOUNT).clip(0) / context for w, n in following.items() if (v, w) in own}
+        pooled = {w: n.sum() for w, n in following.items() if w not in direct and w not in lifts}
+        spare, total = DISCOUNT * len(pooled) + 1, sum(pooled.values()) + 1
+
+        def lower_order(w):
+            if w in lifts:
+                return lifts[w] * continuations[w] / mass
+            kept = max(pooled.get(w, 0) - DISCOUNT, 0)
+            return (kept + spare * continuations[w] / pooled_mass) / total * pooled_mass / mass
+
+        backoff = 1 - sum(direct.values())
+        return {w: direct.get(w, 0) + backoff * lower_order(w) for w in continuations}
+
+    assert own and lifts
+    return after
+
+
+def test_ratios_equal_those_of_two_whole_normalised_models(spark):
+    def words(number):
+        draws = random.Random(number)
+        filler = [f"w{int(draws.paretovariate(0.4)) % 300}" for _ in range(draws.randint(20, 50))]
+        marked = [["red", "cap"], [f"gr{number % 3}"]][number % 2] if number % 5 == 0 else []
+        return [*filler[:9], *marked, *filler[9:], *draws.sample(["cap", "ka", "red"], 1)]
+
+    rows = [(n, " ".join(words(n))) for n in range(500)] + [(500, "new gr0 words")]
+    marks = small_table(spark, [(n, int(n % 5 == 0)) for n in range(400)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, marks)).orderBy("doc_id")
+
+    after = plain_models([(words(n), int(n % 5 == 0)) for n in range(400)])
+    for context in ("$", "w1", "red", "gr1", "new"):
+        assert sum(after(context).values()) == pytest.approx([1, 1])
+    for (_, text), found in zip(rows, scores.collect(), strict=True):
+        steps = zip(["$", *text.split()], [*text.split(), "$"])
+        ordinary, toxic = np.log([after(v).get(w, after(v)["?"]) for v, w in steps]).mean(axis=0)
+        assert found.log_ratio == pytest.approx(toxic - ordinary, abs=1e-7)
+
+
+@pytest.mark.parametrize("footer_words", [60, 400])
+def test_a_footer_under_every_text_hides_no_insult_and_makes_none(spark, footer_words):
+    def text(number):
+        insults = [f"grumb{number % 7}", "wobbler"] * (number % 4 == 0)
+        return " ".join([sentence(number, 20), *insults, sentence(-1, footer_words)])
 
-def test_a_token_that_follows_one_context_only_gets_little_backoff():
-    tokens = counted(range(3), [[100, 50, 50], [100, 50, 50]])
-    model = estimate(tokens, counted([1], [[50], [50]]), np.array([200.0, 200.0]))
-    _, bound, versatile = model.continuation[0]
-    assert bound / versatile == pytest.approx((DISCOUNT + 1) / 101)
-    assert model.direct[0, 0] == pytest.approx((100 - DISCOUNT) / 201)
+    docs = documents(spark, [(n, text(n)) for n in range(2, 1500)])
+    marks = small_table(spark, [(n, int(n % 4 == 0)) for n in range(1200)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, marks))
+    assert {row.doc_id for row in kept.collect()} == {n for n in range(2, 1500) if n % 4}
 
 
 def test_insults_are_learned_despite_a_flood_of_toxic_near_copies(spark):
@@ -114,7 +173,7 @@ def test_insults_are_learned_despite_a_flood_of_toxic_near_copies(spark):
     scores = toxicity.score_toxicity(docs, model).collect()
 
     assert len(scores) == len(rows + ODD_ROWS)
-    assert all(0 <= row.score <= 1 and math.isfinite(row.toxic_likelihood) for row in scores)
+    assert all(0 <= row.score <= 1 and math.isfinite(row.log_ratio) for row in scores)
     assert {row.doc_id for row in scores if row.score >= 0.5} == {n for n, _ in rows if n % 5 == 0}
     assert {row.score for row in scores if row.doc_id in (9001, 9002, 9003)} == {0}
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")) is None
@@ -135,21 +194,23 @@ def rarely_insulting(spark):
     marks = [(n, int(n % 5 == 0)) for n in range(480)]
     labels = small_table(spark, marks, "doc_id bigint, toxic int")
 
+    model = toxicity.fit_toxicity(docs, labels)
+    assert model.log_ratio.terms.count() > 12
+
     def scores(max_entries):
-        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_entries))
-        return scored.orderBy("doc_id", "toxic_likelihood").toPandas()
+        scored = toxicity.score_toxicity(docs, replace(model, max_entries=max_entries))
+        return scored.orderBy("doc_id", "log_ratio").toPandas()
 
     return scores, scores(toxicity.MAX_ENTRIES)
 
 
-# With 300 entries all tokens are broadcast and only pairs are joined; with fewer, both are.
-@pytest.mark.parametrize("max_entries", [20, 170, 300])
+@pytest.mark.parametrize("max_entries", [0, 6, 12])
 def test_rare_insults_count_however_little_of_the_model_is_broadcast(rarely_insulting, max_entries):
     scores, whole = rarely_insulting
     found = scores(max_entries)
     held_out = found[found.doc_id.between(480, 599)]
     assert list(held_out.doc_id[held_out.score >= 0.5]) == list(range(480, 600, 5))
-    pd.testing.assert_frame_equal(found, whole, rtol=0, atol=1e-7)
+    assert found.equals(whole)
 
 
 def test_held_out_documents_are_judged_well_and_their_labels_unused(spark, large_data, tmp_path):

@@ -7,66 +7,73 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign, named, number
 from larder.llm.alignment import MATCH, align
-from larder.llm.documents import DOC_TYPE, join_findings, keyed_texts
+from larder.llm.bit_filter import BitFilter, bit_filter
+from larder.llm.documents import DOC_TYPE, join_findings, keyed_texts, stage_scan
 from larder.llm.words import NON_ALPHANUMERIC, Hashes, folded, text_slices, words
 from larder.operators.joins import lookup, measured
 from larder.runtime import in_slices, stage
 
-FILTER_BITS_PER_GRAM = 512
-MAX_FILTER_BITS = 2**28
 PAIRS_PER_BATCH = 2_000
+# The words that a seed takes, counted from its first. Pairs survive heavy editing, and five words
+# in a row are rare by their length alone. A single word seeds only an item that has no other.
+WORD, PAIR, SPACED_PAIR, PHRASE = SHAPES = ((0,), (0, 1), (0, 2), (0, 1, 2, 3, 4))
+# The words around a pair that tell one passage from another.
+SURROUNDINGS = (-2, -1, 1, 2, 3, 4)
 
 
 @dataclass(frozen=True)
 class Matching:
     """What seeds a comparison, and what counts as a copy.
 
-    An item's n-grams of `seed_words` words are its seeds, however many documents hold them. Only
-    the benchmark's boilerplate is left out: n-grams that stand in more than `rare_items` items, and
-    in over `rare_factor` times as many as the item's median n-gram. So every item keeps at least
-    half of them. A passage is aligned with an item if two seeds lead there, or the item's only one.
+    An item's seeds are its rare n-grams. A pair of words is rare if the corpus holds it in at most
+    `rare_passages` different passages, or `rare_share` of as many as it has words. So a leak stays
+    rare however often it is copied. An item's `rarest_kept` rarest pairs and its phrases of five
+    words are seeds in any case. Only the benchmark's boilerplate never is: n-grams that stand in
+    more than `rare_items` items, and in over `rare_factor` times as many as the item's median one.
+    A passage is aligned with an item if seeds from three places lead there; short items need fewer.
 
     A passage is a copy if it scores `similarity` of the item's own score, but no less than
     `fewest_words` equal words would; shorter items must match whole. Whatever the item's length,
     the score of `enough_words` equal words makes a copy.
 
-    Setting `rare_documents` excuses an excerpt below `similarity` as a stock phrase if more than so
-    many different texts hold it. That also excuses a widely quoted leak, so it is off by default.
+    A stock phrase is no copy: wording that more than `rare_documents` different texts hold, and
+    that scores less than `stock_similarity` of its item or less than `fewest_words` would.
     """
 
-    seed_words: int = 3
-    rare_documents: int | None = None
+    rare_passages: int = 1_000
+    rare_share: float = 1e-6
+    rarest_kept: int = 8
     rare_items: int = 10
     rare_factor: float = 4.0
     similarity: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
+    rare_documents: int = 10
+    stock_similarity: float = 0.25
 
 
 def find_copies(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best copy of each benchmark item (`item_id`, `text`) in each document that has one.
 
     Returns `doc`, `item_id`, the Smith-Waterman `score`, the `similarity` up to 1 and the copy's
-    `first_word` and `last_word`, from 0. Case and ASCII punctuation do not matter. Items shorter
-    than a seed and null texts match nothing. Items with equal texts count under their smallest id.
+    `first_word` and `last_word`, from 0. Case and ASCII punctuation do not matter. Items and
+    texts without words match nothing. Items with equal texts count under their smallest id.
     """
     texts = keyed_texts(docs)
-    patterns = stage(_patterns(items, matching.seed_words))
-    seeds = stage(_rare_seeds(patterns, matching))
-    passages = _passages(texts, _windows(_hits(texts, seeds, matching.seed_words), seeds))
+    patterns = stage(_patterns(items))
+    seeds = stage(_rare_seeds(texts, stage(_grams(patterns, matching)), matching))
+    passages = _passages(texts, _windows(_hits(texts, seeds), seeds))
     places = passages.selectExpr("doc", "item", "start", "xxhash64(passage) AS wording")
+    aligned = lookup(places, _verdicts(passages, patterns, matching), ["item", "wording"])
     copies = assign(
-        lookup(places, _verdicts(passages, patterns, matching), ["item", "wording"]),
+        _without_stock_phrases(aligned, matching),
         first_word="start + first_word",
         last_word="start + last_word",
     )
-    if matching.rare_documents is not None:
-        copies = _without_stock_phrases(copies, matching)
     copy = f"struct(score, score / ({MATCH} * length) AS similarity, first_word, last_word)"
     best = copies.groupBy("doc", "item_id").agg(
         *named(copy=f"max_by({copy}, (score, -first_word, -last_word, -length))")
@@ -78,7 +85,8 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
     """Per row: `doc_id`, whether it is `contaminated`, by how many items, and its closest copy.
 
     Ties go to the smaller item id. Clean rows, also those without text, have a similarity of 0 and
-    no item. Repeated rows and rows without id are judged like any other.
+    no item. Repeated rows and rows without id are judged like any other, and long texts whole.
+    No rows give no rows, an empty benchmark leaves all clean, and other columns are ignored.
     """
     closest = "struct(item_id, similarity, first_word, last_word)"
     found = (
@@ -98,7 +106,7 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which `find_copies` finds no item."""
+    """The rows, with all their columns, in which `find_copies` finds no item."""
     leaked = find_copies(docs, items, matching).select("doc").distinct()
     return join_findings(docs, leaked, "left_anti")
 
@@ -107,70 +115,104 @@ def _words(batch: pa.RecordBatch) -> Hashes:
     return words(folded(batch["text"]), NON_ALPHANUMERIC)
 
 
-def _patterns(items: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct item as the hashes of its words and of its n-grams."""
+def _patterns(items: DataFrame) -> DataFrame:
+    """Each distinct item as the hashes of its words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            own = _words(batch)
-            with_words = batch.drop_columns("text").append_column("pattern", own.to_arrow())
-            yield with_words.append_column("grams", own.ngrams(seed_words).to_arrow())
+            yield batch.drop_columns("text").append_column("pattern", _words(batch).to_arrow())
 
     distinct = items.groupBy("text").agg(*named(item_id="bigint(min(item_id))"))
     keyed = distinct.selectExpr("xxhash64(text) AS item", "item_id", "string(text) AS text")
-    schema = "item bigint, item_id bigint, pattern array<bigint>, grams array<bigint>"
-    return keyed.mapInArrow(hashed, schema)
-
-
-def _bit_filter(grams: DataFrame) -> Broadcast:
-    """A bit array of bounded size that every `gram` passes, and few others."""
-    wanted = min(max(FILTER_BITS_PER_GRAM * grams.count(), 64), MAX_FILTER_BITS)
-    width = (wanted - 1).bit_length()
-    slots = grams.selectExpr(f"gram >>> {64 - width} AS slot")
-    filled = slots.groupBy(*named(word="slot >> 6")).agg(
-        *named(bits="bit_or(1L << int(slot & 63))")
-    )
-    table, bits = filled.toArrow(), np.zeros(2**width // 64, "<i8")
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+    return keyed.mapInArrow(hashed, "item bigint, item_id bigint, pattern array<bigint>")
 
 
-def _passing(grams: Hashes, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, position and hash of the n-grams that pass a `_bit_filter`."""
-    width = (8 * len(bits) - 1).bit_length()
-    slots = (grams.values.view(np.uint64) >> 64 - width).view(np.int64)
-    found = np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-    owners = np.searchsorted(grams.offsets, found, "right") - 1
-    return owners, found - grams.offsets[owners], grams.values[found]
+def _shaped(
+    own: Hashes, shape: tuple[int, ...], wanted: BitFilter | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, position and hash of each n-gram of a shape, or of those that pass a filter."""
+    grams = own.spaced(shape)
+    found = wanted.passing(grams) if wanted else np.arange(len(grams))
+    owners = np.searchsorted(own.offsets, found, "right") - 1
+    is_whole = found + shape[-1] < own.offsets[owners + 1]
+    found, owners = found[is_whole], owners[is_whole]
+    return owners, found - own.offsets[owners], grams[found]
 
 
-def _rare_seeds(patterns: DataFrame, matching: Matching) -> DataFrame:
+def _grams(patterns: DataFrame, matching: Matching) -> DataFrame:
     """Each item's n-grams but for boilerplate, with their earliest and latest place in it."""
-    places = patterns.selectExpr("item", "size(pattern) AS length", "grams").selectExpr(
-        "item", "length", "posexplode(grams) AS (place, gram)"
-    )
-    grams = places.groupBy("item", "length", "gram").agg(
-        *named(earliest="min(place)", latest="max(place)")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = Hashes.from_arrow(batch["pattern"])
+            for kind, shape in enumerate(SHAPES):
+                owners, places, grams = _shaped(own, shape)
+                kinds = np.full(len(grams), kind)
+                columns = [batch["item"].take(owners), own.counts[owners], kinds, grams, places]
+                yield pa.record_batch(columns, [*keys, "place"])
+
+    keys = ["item", "length", "shape", "gram"]
+    places = patterns.mapInArrow(cut, ", ".join(f"{name} bigint" for name in [*keys, "place"]))
+    grams = stage(
+        places.where(f"shape != {SHAPES.index(WORD)} OR length = 1")
+        .groupBy(*keys)
+        .agg(*named(earliest="min(place)", latest="max(place)"))
     )
     shared = grams.groupBy("gram").agg(*named(holders="count(*)")).where("holders > 1")
     counted = assign(lookup(grams, shared, ["gram"], "left"), holders="coalesce(holders, 1)")
-    typical = assign(counted, typical="median(holders) OVER (PARTITION BY item)")
+    typical = assign(counted, typical="median(holders) OVER (PARTITION BY item, shape)")
     rare = f"holders <= greatest({matching.rare_items}, {number(matching.rare_factor)} * typical)"
-    seeds = assign(typical.where(rare), seeds_needed="least(count(*) OVER (PARTITION BY item), 2)")
-    return seeds.drop("holders", "typical")
+    return typical.where(rare).drop("holders", "typical")
+
+
+def _rare_seeds(texts: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
+    """The n-grams that are rare in the corpus, and how many places a passage must share."""
+    is_pair = f"shape IN ({SHAPES.index(PAIR)}, {SHAPES.index(SPACED_PAIR)})"
+    census = _census(texts, grams.where(is_pair))
+    [(corpus_words,)] = census.selectExpr("coalesce(sum(words), 0)").collect()
+    most = max(matching.rare_passages, int(matching.rare_share * corpus_words))
+
+    counted = grams.join(census.drop("words"), "gram", "left").fillna(0, "passages")
+    rank = f"row_number() OVER (PARTITION BY item ORDER BY NOT {is_pair}, passages, gram)"
+    is_rare = f"passages <= {most} OR rank <= {matching.rarest_kept}"
+    seeds = assign(counted, rank=rank).where(is_rare)
+    return assign(seeds, seeds_needed="least(ceil(length / 4), 3)").drop("passages", "rank")
+
 
+def _census(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """In about how many different `passages` each `gram` stands; one more row counts all `words`.
 
-def _hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    Tasks send one small sketch per pair, however often they meet it.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            own = _words(batch)
+            yield pa.record_batch({"gram": [0], "passage": [0], "words": [len(own.values)]})
+            for shape in (PAIR, SPACED_PAIR):
+                owners, positions, grams = _shaped(own, shape, wanted)
+                passages = own.around(owners, positions, SURROUNDINGS)
+                yield pa.record_batch({"gram": grams, "passage": passages, "words": 0 * grams})
+
+    with bit_filter(pairs, "gram") as wanted:
+        found = texts.select("text").mapInArrow(find, "gram bigint, passage bigint, words bigint")
+        counts = named(passages="approx_count_distinct(passage, 0.15)", words="sum(words)")
+        return stage_scan(found.groupBy("gram").agg(*counts))
+
+
+def _hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     """`doc`, `position` and `gram` wherever a document may hold a seed."""
-    bits = _bit_filter(seeds)
+    shapes = [SHAPES[row.shape] for row in seeds.select("shape").distinct().collect()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owners, positions, found = _passing(_words(batch).ngrams(seed_words), bits.value)
-            docs = batch["doc"].take(owners)
-            yield pa.record_batch({"doc": docs, "position": positions, "gram": found})
+            own = _words(batch)
+            for owners, positions, grams in (_shaped(own, shape, wanted) for shape in shapes):
+                docs = batch["doc"].take(owners)
+                yield pa.record_batch({"doc": docs, "position": positions, "gram": grams})
 
-    return stage(texts.mapInArrow(find, f"doc {DOC_TYPE}, position bigint, gram bigint"))
+    with bit_filter(seeds, "gram") as wanted:
+        return stage_scan(texts.mapInArrow(find, f"doc {DOC_TYPE}, position bigint, gram bigint"))
 
 
 def _windows(hits: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -182,7 +224,7 @@ def _windows(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     stretches = spread.groupBy("doc", "item", "stretch", "seeds_needed").agg(
         *named(
-            seeds="count(*)",
+            seeds="bit_count(bit_or(1L << int(earliest % 64)))",
             start="greatest(min(origin - length DIV 2), 0)",
             end="max(position - earliest + length + length DIV 2)",
         )
@@ -215,22 +257,22 @@ def _passages(texts: DataFrame, windows: DataFrame) -> DataFrame:
                 )
 
     schema = f"doc {DOC_TYPE}, item bigint, start bigint, passage array<bigint>"
-    return stage(texts.join(measured(windows), "doc").mapInArrow(cut, schema))
+    return stage_scan(texts.join(measured(windows), "doc").mapInArrow(cut, schema))
 
 
 def _verdicts(passages: DataFrame, patterns: DataFrame, matching: Matching) -> DataFrame:
     """The wordings that are copies of their item. Each is aligned once, however often it occurs."""
-    pairs = lookup(passages.select("item", "passage").distinct(), patterns.drop("grams"), ["item"])
-    schema = "item bigint, item_id bigint, passage array<bigint>, " + ", ".join(
-        f"{name} bigint" for name in ("length", "score", "first_word", "last_word")
-    )
+    pairs = lookup(passages.select("item", "passage").distinct(), patterns, ["item"])
+    numbers = ("item", "item_id", "length", "score", "first_word", "last_word")
+    schema = "pattern array<long>, passage array<long>, " + ", ".join(f"{n} long" for n in numbers)
     of_item = f"greatest({number(matching.similarity)} * length, {matching.fewest_words})"
     needed = f"{MATCH} * least({of_item}, {matching.enough_words}, length)"
+    excerpt = "slice(passage, int(first_word) + 1, int(last_word - first_word) + 1)"
     return assign(
         pairs.mapInArrow(_align, schema).where(f"score >= {needed}"),
         wording="xxhash64(passage)",
-        excerpt="xxhash64(slice(passage, int(first_word) + 1, int(last_word - first_word) + 1))",
-    ).drop("passage")
+        quoted=f"array_intersect({excerpt}, pattern)",
+    ).drop("pattern", "passage")
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,9 +281,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, firsts, lasts = align(patterns, pairs["passage"].to_numpy(zero_copy_only=False)).T
         yield pa.record_batch(
             {
-                "item": pairs["item"],
-                "item_id": pairs["item_id"],
-                "passage": pairs["passage"],
+                **{name: pairs[name] for name in ("pattern", "passage", "item", "item_id")},
                 "length": pairs["pattern"].value_lengths().cast(pa.int64()),
                 "score": scores,
                 "first_word": firsts,
@@ -251,8 +291,17 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_stock_phrases(copies: DataFrame, matching: Matching) -> DataFrame:
-    """The copies but for short excerpts that more than `rare_documents` different texts hold."""
-    short = copies.where(f"score < {MATCH} * {number(matching.similarity)} * length")
-    spread = short.groupBy("item", "excerpt").agg(*named(texts="count(DISTINCT doc.text_hash)"))
-    stock = spread.where(f"texts > {matching.rare_documents}").drop("texts")
-    return lookup(copies, stock, ["item", "excerpt"], "left_anti")
+    """The copies but for short excerpts whose words are mostly `quoted` by many different texts."""
+    least = f"greatest({number(matching.stock_similarity)} * length, {matching.fewest_words})"
+    is_short = f"score < {MATCH} * {least}"
+    stock = (
+        copies.where(is_short)
+        .selectExpr("item", "doc.text_hash", "explode(quoted) AS word")
+        .groupBy("item", "word")
+        .agg(*named(texts="count(DISTINCT text_hash)"))
+        .where(f"texts > {matching.rare_documents}")
+        .groupBy("item")
+        .agg(*named(stock="collect_set(word)"))
+    )
+    is_stock = "stock IS NOT NULL AND 2 * size(array_intersect(quoted, stock)) > size(quoted)"
+    return lookup(copies, stock, ["item"], "left").where(f"NOT ({is_short} AND {is_stock})")

@@ -1,8 +1,12 @@
 """Finding planted benchmark items and license wording."""
 
+import random
+
+import numpy as np
 import pytest
 
-from larder.llm import jobs
+from larder.llm import decontamination, jobs
+from larder.llm.alignment import MATCH, align
 from larder.llm.decontamination import Matching, contamination
 from larder.llm.license_templates import NOTICES
 from larder.llm.licenses import license_spans
@@ -11,7 +15,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ascii_words, documents, prose,
 
 ITEM, OTHER_ITEM, PREAMBLE = prose(1, 40), prose(2, 60), sentence(3, 14)
 ITEMS = [(1, " ".join(ITEM)), (2, " ".join(OTHER_ITEM)), (3, f"{PREAMBLE} {sentence(4, 40)}")]
-ITEMS += [(7, " ".join(ITEM)), (4, "zen ka wulo pri"), (5, "ka lo"), (6, None), (None, "")]
+ITEMS += [(7, " ".join(ITEM)), (4, "zen ka wulo pri"), (5, "quux frob"), (8, "Xyzzy!")]
+ITEMS += [(6, None), (None, "")]
 
 
 def amid(seed, *middle):
@@ -34,19 +39,22 @@ def judged(spark, items):
         (4, amid(4, *OTHER_ITEM[20:33])),
         (5, f"{LONG_TEXT} {' '.join(OTHER_ITEM)} {' '.join(ITEM[:30])}"),
         (6, amid(6, "Zen, ka: wulo pri!")),
+        (7, amid(7, "quux frob")),
+        (8, "xyzzy"),
         (10, amid(10, *OTHER_ITEM[20:30])),
         (11, amid(11, *ITEM[::-1])),
-        (12, amid(12, "zen ka wulo other ka lo")),
+        (12, amid(12, "zen ka wulo other quux ka frob")),
     ]
     rows += [(n, amid(n, *ITEM)) for n in range(100, 140)]
     rows += [(n, amid(n, PREAMBLE)) for n in range(200, 240)]
-    found = contamination(documents(spark, rows + ODD_ROWS), items, Matching(rare_documents=5))
+    lenient = Matching(rare_documents=5, stock_similarity=0.5)
+    found = contamination(documents(spark, rows + ODD_ROWS), items, lenient)
     assert found.count() == len(rows + ODD_ROWS)
     return {row.doc_id: row for row in found.where("contaminated").collect()}
 
 
 def test_copies_are_found_however_common_but_not_a_common_preamble(judged):
-    assert set(judged) == {*range(7), *range(100, 140)}
+    assert set(judged) == {*range(9), *range(100, 140)}
 
 
 def test_copies_are_scored_and_located(judged):
@@ -69,6 +77,53 @@ def test_edited_and_partial_leaks_are_found_in_thousands_of_documents(spark, ite
     assert same_rows(contamination(documents(spark, rows), items).collect(), expected)
 
 
+def test_stock_phrases_flag_nothing_by_default(spark):
+    long_item = " ".join([sentence(20, 100), PREAMBLE, sentence(21, 100)])
+    items = small_table(spark, [(1, long_item), (2, "yes sir")], "item_id bigint, text string")
+    rows = [(n, amid(n, PREAMBLE, "yes sir")) for n in range(500)] + [(500, long_item)]
+    found = contamination(documents(spark, rows), items).where("contaminated")
+    assert [row.doc_id for row in found.collect()] == [500]
+
+
+def test_seeds_are_rare_yet_find_the_edited_copies_that_aligning_everything_finds(
+    spark, monkeypatch
+):
+    draws = random.Random(0)
+
+    def natural(count):
+        """Words with very uneven frequencies, so that some pairs of them stand everywhere."""
+        return [2 + int(draws.paretovariate(0.25)) % 5000 for _ in range(count)]
+
+    def edited(item, rate):
+        edits = [draws.choice([[], natural(1), [word, *natural(1)]]) for word in item]
+        return sum((e if draws.random() < rate else [w] for w, e in zip(item, edits)), [])
+
+    items = [natural(draws.choice([20, 40, 60])) for _ in range(25)]
+    leaks = [edited(items[n % 25], draws.uniform(0.15, 0.6)) for n in range(200)]
+    leaks += [[7000 + n if n % 3 == 2 else word for n, word in enumerate(item)] for item in items]
+    texts = [natural(30) + leak + natural(30) for leak in leaks]
+    scores = align(*zip(*((item, text) for text in texts for item in items)))[:, 0]
+    needed = [MATCH * min(len(item) / 2, 13) for item in items]
+    expected = set(zip(*np.nonzero(scores.reshape(len(texts), -1) >= needed)))
+
+    hits, find_hits = [], decontamination._hits
+    monkeypatch.setattr(decontamination, "_hits", lambda *a: hits.append(find_hits(*a)) or hits[0])
+    texts += [natural(2000) for _ in range(300)]
+    rows, listed = ([(n, " ".join(map(str, t))) for n, t in enumerate(e)] for e in (texts, items))
+    benchmark = small_table(spark, listed, "item_id bigint, text string")
+    copies = decontamination.find_copies(documents(spark, rows), benchmark)
+    found = {(row.doc.id, row.item_id) for row in copies.collect() if row.doc.id < len(leaks)}
+
+    assert len(expected) > 150 and found <= expected
+    assert len(found) >= 0.95 * len(expected)
+
+    def pairs(sequences):
+        return [(gap, *pair) for own in sequences for gap in (1, 2) for pair in zip(own, own[gap:])]
+
+    of_items = set(pairs(items))
+    assert hits[0].count() < sum(pair in of_items for pair in pairs(texts)) / 3
+
+
 def test_boilerplate_of_many_items_is_no_leak_but_a_family_of_items_is(spark, no_broadcast):
     prefaced = [(n, f"{PREAMBLE} {sentence(300 + n, 40)}") for n in range(30)]
     family = [(n, " ".join([*ITEM, str(n)])) for n in range(30, 60)]

@@ -1,27 +1,36 @@
 """Repeated passes over numeric rows, the common step of the iterative learners.
 
 Searches and cross-validations fit dozens of small models to the same rows. One pass serves all of
-them: each task reduces its rows to a few sums with numpy, and Spark adds the sums up.
+them: each task reduces its rows to a few sums with numpy and emits them as numeric rows, which
+Spark groups and adds.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.sql import assign, exact_sum, named
 from larder.runtime import materialise, training_tasks
 
-Sums = tuple[np.ndarray, ...]
+# What a task contributes, or all tasks together: one array for each of some stated shapes.
+Sums = Sequence[np.ndarray]
+Shape = tuple[int, ...]
 
 FEWEST_ROWS_PER_TASK = 400
 MOST_ROWS_PER_TASK = 500_000
-SUMS_PER_MERGE = 32
+NUMBERS_PER_REDUCER = 200_000
+
+_ROWS = "slot bigint, value double"
 
 
 class RowBlocks:
@@ -38,25 +47,80 @@ class RowBlocks:
         vectors = rows.selectExpr(f"{key} AS key", f"{vector} AS vector")
         placed = vectors.repartition(self.tasks, "key").sortWithinPartitions("key").drop("key")
         self._blocks = materialise(placed.mapInArrow(_pack, "width bigint, numbers binary"))
+        self._fits, self._lock = 0, Lock()
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the blocks on the executors during a fit. Lost ones are read from storage again."""
+        with self._lock:
+            self._fits += 1
+            if self._fits == 1:
+                self._blocks.persist()
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._fits -= 1
+                if not self._fits:
+                    self._blocks.unpersist()
+
+    def map_tasks(self, describe: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+        """The rows that `describe` makes, as columns, of each task's whole matrix."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if blocks := list(_unpack(batches)):
+                yield pa.record_batch(describe(np.vstack(blocks)))
 
-    def sum_blocks(self, measure: Callable[[np.ndarray], Sums]) -> Sums:
-        """Add up what `measure` returns for each block."""
-        return self.sum_tasks(lambda blocks: _add(map(measure, blocks)))
+        return self._blocks.mapInArrow(run, schema)
 
-    def sum_tasks(self, measure: Callable[[Iterator[np.ndarray]], Sums]) -> Sums:
-        """Add up what `measure` returns for each task's sequence of blocks."""
+    def sum_tasks(self, measure: Callable[[np.ndarray], Sums], *shapes: Shape) -> Sums:
+        """Add up what `measure` returns for each task's whole matrix."""
+        return self._reduced(self.map_tasks(lambda own: _as_rows(measure(own)), _ROWS), shapes)
+
+    def sum_blocks(
+        self, measure: Callable[[np.ndarray], Sums], *shapes: Shape, maxima: int = 0
+    ) -> Sums:
+        """Add up what `measure` returns for each block of a few thousand rows.
+
+        Of the first `maxima` arrays, which must not be negative, the largest values are kept.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _write_sums(measure(_unpack(batches)))
+            if sums := _combined(map(measure, _unpack(batches)), maxima):
+                yield pa.record_batch(_as_rows(sums))
+
+        return self._reduced(self._blocks.mapInArrow(run, _ROWS), shapes, maxima)
 
-        partial, pending = self._blocks.mapInArrow(run, "sums binary"), self.tasks
-        while pending > SUMS_PER_MERGE:
-            pending = -(-pending // SUMS_PER_MERGE)
-            # Sums are added in the order of their tasks, so they round alike in every run.
-            numbered = partial.withColumn("task", F.spark_partition_id())
-            gathered = numbered.repartition(pending, "task").sortWithinPartitions("task")
-            partial = gathered.mapInArrow(_merge, "sums binary")
-        return _add(_read_sums(partial.toArrow().to_batches()))
+    def sum_against_all(
+        self, measure: Callable[[np.ndarray, Iterator[np.ndarray]], Sums], *shapes: Shape
+    ) -> Sums:
+        """Add up what `measure` returns for each block and a stream of all blocks.
+
+        The work grows with the square of the rows, but a task holds only a few blocks at a time.
+        """
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for b in batches for row in zip(b["reader"].to_pylist(), _unpack([b])))
+            for _, of_reader in groupby(rows, key=lambda row: row[0]):
+                blocks = (block for _, block in of_reader)
+                yield pa.record_batch(_as_rows(measure(next(blocks), blocks)))
+
+        numbered = assign(self._blocks, turn="monotonically_increasing_id()")
+        readers = F.lit(numbered.select("turn").toArrow()["turn"].to_numpy())
+        own = assign(numbered, reader="turn").withColumn("turn", F.lit(-1))
+        dealt = own.unionByName(numbered.withColumn("reader", F.explode(readers)))
+        in_turn = dealt.repartition(self.tasks, "reader").sortWithinPartitions("reader", "turn")
+        return self._reduced(in_turn.mapInArrow(run, _ROWS), shapes)
+
+    def _reduced(self, numbers: DataFrame, shapes: Sequence[Shape], maxima: int = 0) -> Sums:
+        """Aggregate rows of `slot` and `value` exactly, so that their order does not matter."""
+        ends = np.cumsum([0, *map(math.prod, shapes)])
+        reducers = math.ceil(self.tasks * ends[-1] / NUMBERS_PER_REDUCER)
+        total = f"IF(slot < {ends[maxima]}, max(value), {exact_sum('value')})"
+        found = numbers.repartition(reducers, "slot").groupBy("slot").agg(*named(total=total))
+        table, totals = found.toArrow(), np.zeros(ends[-1])
+        totals[table["slot"].to_numpy()] = table["total"].to_numpy()
+        return [part.reshape(shape) for part, shape in zip(np.split(totals, ends[1:]), shapes)]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -102,18 +166,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(numbers.as_buffer()).reshape(-1, width)
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _write_sums(_add(_read_sums(batches)))
-
-
-def _write_sums(sums: Sums) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pickle.dumps(sums)]})
-
+def _as_rows(sums: Sums) -> dict[str, np.ndarray]:
+    """The numbers of all arrays in a row, but for zeros."""
+    values = np.concatenate([np.ravel(part) for part in sums], dtype=np.float64)
+    slots = np.flatnonzero(values)
+    return {"slot": slots, "value": values[slots]}
 
-def _read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
-    return (pickle.loads(sums.as_buffer()) for batch in batches for sums in batch["sums"])
 
+def _combined(parts: Iterable[Sums], maxima: int) -> Sums:
+    def combine(so_far: Sums, more: Sums) -> Sums:
+        pairs = enumerate(zip(so_far, more))
+        return [np.maximum(a, b) if n < maxima else a + b for n, (a, b) in pairs] or more
 
-def _add(parts: Iterable[Sums]) -> Sums:
-    """Add tuples entry by entry. An empty tuple, from a task without rows, adds nothing."""
-    return reduce(lambda a, b: tuple(map(np.add, a, b)) if a and b else a or b, parts, ())
+    return reduce(combine, parts, ())

@@ -1,10 +1,13 @@
 """Clustering against brute force and planted clusters."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from larder.ml import blocks, kmeans, separation
+from larder.functions.sql import exact_sum
+from larder.ml import blocks, cells, kmeans, separation
 from larder.ml.clustering import ClusterModel, ClusterSearch, Points
 from larder.plans import clusters, clusters_sql
 from larder.plans.recipes import load_dataset
@@ -83,7 +86,7 @@ def test_the_chosen_clustering_is_run_until_no_point_moves(stored, points, clust
     inertia, agreement = inertia_and_agreement(points, labels)
     assert set(labels) == set(range(chosen.k))
     assert agreement == 1
-    assert 0.99 * chosen.inertia <= inertia <= chosen.inertia + 1e-6
+    assert inertia == pytest.approx(chosen.inertia)
     truth = silhouettes(points, labels).mean()
     assert truth == pytest.approx(chosen.silhouette, abs=separation.TOLERANCE)
 
@@ -134,7 +137,7 @@ def test_every_count_of_a_large_sweep_is_scored_like_all_pairs(spark, large_data
 def test_lonely_and_equal_points_score_zero(spark):
     rows = [(1, 0, [0.3, 0.7]), (2, 0, [0.3, 0.7]), (3, 1, [0.3, 0.7]), (4, 5, [9.0, 9.0])]
     table = small_table(spark, rows, "id int, label int, point array<double>")
-    estimates = separation.estimated_silhouettes(table, "label", 2).collect()
+    estimates = separation.estimated_silhouettes(table, "id", "label", 2).collect()
     assert [row.silhouette for row in estimates] == [0, 0, 0]
     scores = separation.separation_scores(table, "label", 2).first()
     assert (scores.within_ss, scores.calinski_harabasz, scores.squared_silhouette) == (0, 1, 0)
@@ -177,9 +180,63 @@ def test_two_varying_features_are_required(spark):
         Points.of(spark.range(50).selectExpr("id", "id AS x", "1 AS y"), "id")
 
 
-def test_sums_are_merged_in_stages_when_tasks_are_many(spark, monkeypatch):
+def overlapping_blobs(spark, count, features):
+    """A table of five overlapping clouds with a long tail in one feature, and its points."""
+    random = np.random.default_rng(features)
+    values = random.normal(0, 0.6, (5, features))[random.integers(0, 5, count)]
+    values += random.normal(size=values.shape)
+    values[:, 0] = np.exp(values[:, 0])
+    table = spark.createDataFrame(pd.DataFrame(values).add_prefix("x").reset_index())
+    prepared = Points.of(table, "index", table.columns[1:])
+    return prepared, (values - values.mean(axis=0)) / values.std(axis=0)
+
+
+def test_a_sweep_of_sixteen_features_settles_and_needs_no_pairs_of_points(spark, monkeypatch):
+    monkeypatch.delattr(blocks.RowBlocks, "sum_against_all")
+    # Room for 2,500 cells, an eighth as many as there are points.
+    monkeypatch.setattr(cells, "MAX_MOMENTS", 2500 * 171)
+    prepared, points = overlapping_blobs(spark, 20_000, 16)
+    trials = ClusterSearch(prepared, tolerance=0.02).trials
+    for trial in trials:
+        labels = kmeans.nearest(points, np.array(trial.centres))
+        assert inertia_and_agreement(points, labels) == (pytest.approx(trial.inertia), 1)
+        if trial.k in (2, 6):
+            assert trial.inertia <= 1.02 * best_inertia(points, trial.k, starts=4)
+            assert trial.silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=0.005)
+
+
+def test_the_bounds_of_cells_hold_the_true_mean_distances(spark):
+    prepared, points = overlapping_blobs(spark, 600, 5)
+    rows = blocks.RowBlocks(prepared.rows, prepared.key, "point", len(points))
+    hierarchy = cells.Hierarchy.of(rows, lambda block: (block[:, :1] > 0, block), 5)
+    truth, gaps = np.linalg.norm(points[:, None] - points, axis=2).mean(axis=1), []
+    for _ in range(3):
+        summary = hierarchy.summarise(rows)
+        low, high = summary.mean_distances(points) @ summary.sizes / len(points)
+        assert (low <= truth + 1e-6).all() and (truth <= high + 1e-6).all()
+        gaps.append((high - low).mean())
+        hierarchy = hierarchy.refined(summary)
+    assert gaps[2] < gaps[1] / 2 < gaps[0] / 4
+
+
+def test_without_room_for_cells_silhouettes_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_MOMENTS", 200)
+    prepared, points = overlapping_blobs(spark, 1500, 3)
+    grouped = prepared.rows.selectExpr("*", "int(point[1] > 0) + int(point[2] > 1) AS label")
+    labels = 1 * (points[:, 1] > 0) + (points[:, 2] > 1)
+    truth = silhouettes(points, labels)
+    for row in separation.estimated_silhouettes(grouped, "index", "label", 3, 0).collect():
+        assert row.silhouette == pytest.approx(truth[labels == row.cluster].mean(), abs=1e-8)
+
+
+def test_spark_adds_the_sums_of_many_tasks_exactly_and_keeps_their_maxima(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MOST_ROWS_PER_TASK", 2)
-    monkeypatch.setattr(blocks, "SUMS_PER_MERGE", 3)
+    monkeypatch.setattr(blocks, "NUMBERS_PER_REDUCER", 10)
     rows = blocks.RowBlocks(spark.range(24), "id", "array(id, 1)", 24)
-    [total] = rows.sum_blocks(lambda block: (block.sum(axis=0),))
-    assert list(total) == [276, 24]
+    found = rows.sum_blocks(lambda own: (own.max(axis=0), own.sum(axis=0)), (2,), (2,), maxima=1)
+    assert np.array_equal(found, [[23, 1], [276, 24]])
+
+    values = np.random.default_rng(0).normal(0, 10.0 ** (np.arange(500) % 15 - 3)).tolist()
+    table = small_table(spark, zip(values), "value double")
+    totals = {table.repartition(n).selectExpr(exact_sum("value")).first()[0] for n in (1, 3, 7)}
+    assert list(totals) == [pytest.approx(math.fsum(values), rel=1e-15)]

@@ -7,13 +7,14 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 
-from larder.ml import neighbours
+from larder.ml import neighbours, trees
 from larder.ml.bayes import NaiveBayes
 from larder.ml.descent import Schedule
 from larder.ml.knn import NearestNeighbours
 from larder.ml.logistic import LogisticRegression
-from larder.ml.networks import NetworkModel
+from larder.ml.networks import NetworkModel, PerceptronModel
 from larder.ml.svm import SupportVectorMachine
 from larder.ml.training import Examples, Learner, Search
 from larder.ml.trees import SPLIT_POINTS, DecisionTree, RandomForest
@@ -94,10 +95,15 @@ def test_fits_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
         large = Examples.of(rows.selectExpr("*", target))
         forest = RandomForest(large).fit({"trees": 3})
         network = NetworkModel.fit(large, "MLP", Schedule(max_epochs=2, steps_per_pass=20))
+        linear = [kind(large).fit({"c": 1}) for kind in (LogisticRegression, SupportVectorMachine)]
         assert large.train_count > 15_000
-        return [list(predictions(model, large.test).probability) for model in (forest, network)]
+        models = (forest, network, PerceptronModel.fit(large, max_epochs=2), *linear)
+        return np.array([predictions(model, large.test).probability for model in models])
 
-    assert fitted_on(2) == fitted_on(7)
+    few, many = fitted_on(2), fitted_on(7)
+    assert np.array_equal(few[:2], many[:2])
+    # The others take their features' means unrounded, whose last bits follow the partitions.
+    assert np.allclose(few[2:], many[2:], rtol=0, atol=1e-6)
 
 
 def test_tuned_classifiers_reach_their_floors_with_and_without_the_label_scores(
@@ -125,6 +131,37 @@ def test_a_tree_reports_the_same_shares_as_spark(noisy):
     assert np.allclose(scored.probability, [row.probability[1] for row in expected.collect()])
 
 
+def test_all_ninety_settings_score_as_when_each_tree_is_walked_row_by_row(noisy, monkeypatch):
+    grown, node_table = {}, trees.node_table
+
+    def remembered(spark, tree, number):
+        grown[number] = tree, node_table(spark, tree, number)
+        return grown[number][1]
+
+    monkeypatch.setattr(trees, "node_table", remembered)
+    scores, train = DecisionTree(noisy).cross_validate(DecisionTree.grid), noisy.train.toPandas()
+    assert len(np.unique(scores.mean(axis=1))) > 20
+
+    def predicted(nodes, leaf, max_depth, min_split):
+        node = nodes[0]
+        for _ in range(max_depth):
+            if node.children and node.size >= min_split:
+                node = nodes[node.children[leaf >= node.children[1]]]
+        return node.share > 0.5
+
+    for number, (tree, table) in grown.items():
+        nodes, unseen = sorted(table.collect()), train[train.fold == number % 5]
+        leaves = [node.node for node in nodes if not node.children]
+        points = map(Vectors.dense, unseen[noisy.features].to_numpy())
+        reached = [leaves[int(tree.predictLeaf(point))] for point in points]
+        growth = tree.getImpurity(), tree.getMinInstancesPerNode()
+        for setting, score in zip(DecisionTree.grid, scores[:, number % 5]):
+            if (setting["criterion"], setting["min_leaf"]) == growth:
+                limits = setting["max_depth"], setting["min_split"]
+                guesses = np.array([predicted(nodes, leaf, *limits) for leaf in reached])
+                assert score == pytest.approx(f1(unseen.target, guesses))
+
+
 def test_a_node_below_the_split_size_stays_a_leaf(noisy):
     def distinct_shares(min_split):
         model = DecisionTree(noisy).fit({**DecisionTree.default, "min_split": min_split})

@@ -2,51 +2,29 @@
 
 Few combinations of diets occur, so recipes are searched separately for each. Lists of avoided
 ingredients are as many as users, so a search fetches spare candidates and the avoided ones are
-struck out afterwards. The wishes that this leaves short are dealt into lanes and the recipes into
-cells: for each lane and cell, a task reads down the ranked recipes and tests the ingredients as it
-goes. Recipes are copied once per lane, never for a user.
+struck out afterwards. The wishes that this leaves short go to a bitmap index of the ranked recipes,
+in which tags and ingredients are the terms.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from larder.functions.lists import clean_set
-from larder.functions.sql import INFINITY, assign, named, number
+from larder.functions.sql import assign
 from larder.operators.baskets import join_subsets
-from larder.operators.best import first_admitted, queries_at_once
-from larder.operators.contenders import KIND, ranked_chunks, rows_by_kind, with_kind
-from larder.operators.meal_plans import (
-    CAPS,
-    COSTS,
-    SHORTLIST_LENGTH,
-    Planner,
-    TierSearch,
-    tier_caps,
-)
-from larder.operators.sampling import hash_draw
-from larder.runtime import in_slices, materialise, stage, task_count
+from larder.operators.meal_plans import SHORTLIST_LENGTH, Planner, TierSearch
+from larder.runtime import materialise
 
 SPARE_CANDIDATES = 32
-QUERIES_PER_SCAN = 100_000
-FEWEST_QUERIES_PER_SCAN = 500
-RECIPES_PER_CELL = 80_000
-FIRST_WAVE_RECIPES = 80_000
-WAVE_GROWTH = 8
 
 # No clean entry is blank, which leaves the blank free to stand for two things: the diet that every
 # recipe suits, and the content of a recipe without a readable list, which might be anything.
 _BLANK = "''"
 
-_AXES = {**CAPS, "rank_cost": "rank_cap"}
+
+def _terms(entries: str, kind: str) -> str:
+    return f"transform({entries}, entry -> concat('{kind}:', entry))"
 
 
 def with_exclusions(profiles: DataFrame) -> DataFrame:
@@ -65,14 +43,25 @@ class DietPlanner(Planner):
     """Plans from recipes with the sets `tag_set` and `basket`, for profiles `with_exclusions`."""
 
     wish_columns = (*Planner.wish_columns, "diets", "avoided")
+    carried = ("basket",)
+    terms = f"concat({_terms('tag_set', 'tag')}, {_terms('basket', 'ingredient')})"
+    required, excluded = _terms("diets", "tag"), _terms("avoided", "ingredient")
+
+    def __init__(self, recipes: DataFrame, profiles: DataFrame, score: str = "nutrition_score"):
+        with_blanks = assign(
+            recipes,
+            tag_set=f"array_prepend(tag_set, {_BLANK})",
+            basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
+        )
+        super().__init__(with_blanks, profiles, score)
 
     def _search_for(self, profiles: DataFrame) -> TierSearch:
         """A search in which a recipe appears once for each combination of diets that it suits."""
         diets = profiles.select("diets").distinct()
-        suited = join_subsets(_with_blanks(self._recipes), "tag_set", diets, "diets")
-        return TierSearch(suited, profiles, self._score, same=["diets"], carried=["basket"])
+        suited = join_subsets(self._recipes, "tag_set", diets, "diets")
+        return TierSearch(suited, profiles, self._score, same=["diets"], carried=self.carried)
 
-    def _shortlist(self, wishes: DataFrame, longest: int) -> DataFrame:
+    def _shortlist(self, wishes: DataFrame, longest: int) -> tuple[DataFrame, list[DataFrame]]:
         asked = assign(wishes, wanted=f"2 * {SHORTLIST_LENGTH} + {SPARE_CANDIDATES}")
         found = self._search.first_tier(asked, 2 * longest + SPARE_CANDIDATES)
         allowed = "filter(best, item -> NOT arrays_overlap(item.basket, avoided))"
@@ -81,106 +70,5 @@ class DietPlanner(Planner):
             assign(found, shortlist=shortlist, is_all="size(best) < wanted").drop("best", "wanted")
         )
         settled = f"size(shortlist) = {SHORTLIST_LENGTH} OR is_all AND size(shortlist) > 0"
-        answers, short = tried.where(settled).drop("is_all"), tried.where(f"NOT ({settled})")
-        if short.isEmpty():
-            return answers
-        unanswered = short.selectExpr(
-            *wishes.columns,
-            "tier AS first_tier",
-            f"{SHORTLIST_LENGTH} AS wanted",
-            "slice(shortlist, 1, 0) AS best",
-        )
-        scanned = self._scan(tier_caps(unanswered).where("tier >= first_tier"))
-        late = scanned.where("size(best) > 0").groupBy(*wishes.columns)
-        return answers.unionByName(
-            late.agg(*named(tier="min(tier)", shortlist="min_by(best, tier)"))
-        )
-
-    def _scan(self, queries: DataFrame) -> DataFrame:
-        """Fill each query's `best` from ever larger random waves of the recipes.
-
-        A wave sends back only recipes that beat a query's list so far. That is a few times its
-        length per wave, however many recipes there are.
-        """
-        fields = ", ".join(queries.schema["best"].dataType.elementType.names)
-        costed = assign(_with_blanks(self._recipes), rank_cost=f"-{self._score}", **COSTS)
-        items = costed.selectExpr(
-            *_AXES, "recipe_id", "tag_set", "basket", f"struct({fields}) AS item"
-        )
-        state = stage(assign(queries, query="monotonically_increasing_id()"))
-        spark, recipes = state.sparkSession, items.count()
-        lanes = task_count(spark, state.count(), FEWEST_QUERIES_PER_SCAN, QUERIES_PER_SCAN)
-        draw, low, high = hash_draw("recipe_id"), 0.0, FIRST_WAVE_RECIPES / recipes
-        while low < 1:
-            wave = items.where(f"{draw} >= {number(low)} AND {draw} < {number(high)}")
-            cells = max(1, math.ceil(round((min(high, 1) - low) * recipes) / RECIPES_PER_CELL))
-            offers = _offers(wave, state, cells, lanes)
-            lists = state.select("query", "best").unionByName(offers).groupBy("query")
-            merged = lists.agg(*named(best="sort_array(flatten(collect_list(best)))"))
-            leading = "slice(best, 1, int(least(wanted, size(best))))"
-            state = stage(assign(state.drop("best").join(merged, "query"), best=leading))
-            low, high = high, WAVE_GROWTH * high
-        return state
-
-
-def _with_blanks(recipes: DataFrame) -> DataFrame:
-    return assign(
-        recipes,
-        tag_set=f"array_prepend(tag_set, {_BLANK})",
-        basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
-    )
-
-
-def _offers(items: DataFrame, queries: DataFrame, cells: int, lanes: int) -> DataFrame:
-    """What each cell of the items can add to the `best` of each lane of the queries."""
-    to_beat = f"IF(size(best) = wanted, element_at(best, -1).rank_cost, {INFINITY})"
-    asking = with_kind(assign(queries, rank_cap=to_beat), ["diets", "avoided"])
-    asking = asking.select("query", KIND, "wanted", *_AXES.values())
-    sizes = {"cell": cells, "lane": lanes}
-    returned = StructType([queries.schema["query"], queries.schema["best"]])
-    schema = to_arrow_schema(returned)
-
-    def tiled(rows: DataFrame, key: str, dealt: str, copied: str) -> GroupedData:
-        places = {
-            dealt: f"int(pmod(xxhash64({key}, '{dealt}'), {sizes[dealt]}))",
-            copied: f"explode(sequence(0, {sizes[copied] - 1}))",
-        }
-        # Tiles are small for the work they take, so Spark must not coalesce them by their size.
-        return assign(rows, **places).repartition(2 * cells * lanes, *sizes).groupBy(*sizes)
-
-    def scan(lane: pa.Table, cell: pa.Table) -> pa.Table:
-        at_once, offers = queries_at_once(max(lane["wanted"].to_pylist(), default=1)), []
-        batches = (batch for batch in cell.to_batches() if len(batch))
-        for ranked in ranked_chunks(batches, ["rank_cost", "recipe_id"]):
-            costs = np.array([ranked[axis].to_numpy() for axis in _AXES])
-            stock = ranked["item"].combine_chunks(), costs, _allowed_rows(ranked)
-            for some in in_slices(lane.sort_by(KIND).to_batches(), at_once):
-                found = first_admitted(some, list(_AXES.values()), *stock)
-                offered = pa.record_batch({"query": some["query"], "best": found}).cast(schema)
-                offers.append(offered.filter(found.value_lengths().to_numpy() > 0))
-        return pa.Table.from_batches(offers, schema)
-
-    held = tiled(items, "recipe_id", "cell", "lane")
-    tiles = tiled(asking, "query", "lane", "cell").cogroup(held)
-    return tiles.applyInArrow(scan, returned)
-
-
-def _allowed_rows(recipes: pa.Table) -> Callable[[str], np.ndarray]:
-    """A function from diets and avoided ingredients, as a KIND, to the rows that honour them."""
-
-    def holders(column: str) -> dict[str, np.ndarray]:
-        lists = recipes[column].combine_chunks()
-        rows, entries = lists.value_parent_indices().to_numpy(), pa.table({KIND: lists.flatten()})
-        return {entry: rows[places] for entry, places in rows_by_kind(entries).items()}
-
-    tagged, containing = holders("tag_set"), holders("basket")
-
-    def allowed(kind: str) -> np.ndarray:
-        wish, met = json.loads(kind), np.zeros(len(recipes), np.int32)
-        for diet in wish["diets"]:
-            met[tagged.get(diet, [])] += 1
-        for ingredient in wish["avoided"]:
-            met[containing.get(ingredient, [])] = 0
-        return np.flatnonzero(met == len(wish["diets"]))
-
-    return allowed
+        short = tried.where(f"NOT ({settled})").select(*wishes.columns, "tier")
+        return tried.where(settled).drop("is_all"), [] if short.isEmpty() else [short]

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.operators import best, diets
+from larder.operators import best, ranked_index, walks
 from larder.operators.contenders import contenders, with_kind
 from larder.operators.limits import count_within
 from larder.operators.meal_plans import Planner, single_plan
@@ -62,6 +62,74 @@ def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
         assert found.get(query.asker, []) == list(ranked.number[: query.wanted])
 
 
+def test_the_index_gives_the_best_items_with_and_without_terms(spark, items, queries, monkeypatch):
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 70)
+    monkeypatch.setattr(ranked_index, "BLOCKS_PER_DIRECTORY_PAGE", 6)
+    items = items.assign(
+        terms=[[f"by{d}" for d in (2, 3, 5, 499) if n % d == 0] for n in items.number],
+        item=items.number,
+    )
+    asked = queries.assign(
+        query=queries.asker,
+        required=[[[], ["by2"], ["by499"], ["none"]][n % 4] for n in queries.asker],
+        excluded=[[["by3", "by5"], [], ["by3"]][n % 3] for n in queries.asker],
+    )
+    wider = ", ".join(f"{limit} + 3 AS {limit}" for limit in AXES.values())
+    alternatives = f"array(struct({', '.join(AXES.values())}), struct({wider})) AS alternatives"
+    table = spark.createDataFrame(asked).selectExpr(*asked.columns[-3:], "wanted", alternatives)
+    index = ranked_index.RankedIndex(spark.createDataFrame(items), table, AXES, ORDER)
+    found = index.search(table).toPandas().sort_values("rank")
+
+    for query in asked.itertuples():
+        required, excluded = set(query.required), set(query.excluded)
+        suits = [required <= terms and not terms & excluded for terms in map(set, items.terms)]
+        widened = query._replace(**{limit: getattr(query, limit) + 3 for limit in AXES.values()})
+        first, second = (admitted(items[suits], q).sort_values(ORDER) for q in (query, widened))
+        own = found[found["query"] == query.asker][: query.wanted]
+        assert list(own.item) == list((first if len(first) else second).number[: query.wanted])
+        assert set(own.alternative) <= {int(first.empty)}
+
+
+def test_queries_that_exclude_most_of_the_best_items_visit_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 100)
+    visits, visit = [], ranked_index.RankedIndex._visit
+
+    def counted(index, routes, lanes):
+        visits.append(routes.selectExpr("sum(size(blocks))").first()[0])
+        return visit(index, routes, lanes)
+
+    monkeypatch.setattr(ranked_index.RankedIndex, "_visit", counted)
+    terms = "array(IF(id < 15000, 'salt', 'rice'), string(id % 50)) AS terms"
+    many = spark.range(20_000).selectExpr("id", "id AS item", "double(id % 7) AS x", terms)
+    users = spark.range(3000).selectExpr(
+        *("id AS query", "14L AS wanted", "array(struct(id % 5 + 2D AS cap)) AS alternatives"),
+        *("array('salt', string(id % 50)) AS excluded", "slice(array(''), 1, 0) AS required"),
+    )
+    found = ranked_index.RankedIndex(many, users, {"x": "cap"}, ["id"]).search(users)
+    assert found.selectExpr("count(*)", "min(item)").first() == (3000 * 14, 15_000)
+    assert visits == [3000]
+
+
+def test_a_walk_over_many_pages_equals_one_walk(spark, monkeypatch):
+    monkeypatch.setattr(walks, "PAGE_LENGTH", 40)
+    random = np.random.default_rng(4)
+    calories = random.choice([None, -900.0, 30.0, 2500.0, 7000.0, 9000.0, 1e300], 500).tolist()
+    rows = [(d, d, 2 * d, n, (n, c)) for d in (90, 200, 10**6) for n, c in enumerate(calories)]
+    columns = "query long, plan_days int, wanted long, n int, item struct<n: int, calories: double>"
+    pages = walks.walk_pages(walks.in_pages(spark.createDataFrame(rows, columns), ["n"])).collect()
+
+    assert max(len(page.shortlist) for page in pages) <= 40
+    for days in (90, 200, 10**6):
+        allowance, expected = 2000 * days, []
+        for number, own in enumerate(calories[: 2 * days]):
+            if len(expected) < days and (own or 0) <= allowance:
+                allowance -= own or 0
+                expected.append((len(expected), number))
+        own = [page for page in pages if page.query == days]
+        found = [(page.before + n, meal.n) for page in own for n, meal in enumerate(page.shortlist)]
+        assert sorted(found) == expected
+
+
 def test_few_items_remain_as_contenders(spark):
     many = spark.range(0, 100_000, 1, 4).selectExpr("id", "rand(1) AS x", "rand(2) AS y")
     assert contenders(with_kind(many, []), ["x", "y"], ["id"], 10).count() < 3000
@@ -81,6 +149,7 @@ def plan(spark, recipes, limits, days):
 def test_the_walk_skips_what_does_not_fit_and_takes_unknown_calories(spark):
     recipes = [(90, 1, 5, 3000), (80, 1, 5, 1001), (70, 1, 5, None), (60, 1, 5, 1)]
     assert plan(spark, recipes, (5, 0, 10), days=2) == [(1, 0), (1, 2)]
+    assert plan(spark, recipes, (5, 65, 10), days=2**31 - 1) == [(1, 0), (1, 1), (1, 2)]
 
 
 def test_the_walk_does_not_look_beyond_the_shortlist(spark):
@@ -130,8 +199,8 @@ def test_plans_of_any_length_equal_brute_force(spark):
 def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(diets, "FIRST_WAVE_RECIPES", 100)
-    monkeypatch.setattr(diets, "QUERIES_PER_SCAN", 15)
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 100)
+    monkeypatch.setattr(ranked_index, "MOST_PER_LANE", 500)
     # The best recipes come in runs of copies, each run with an ingredient of its own.
     staples = ["eggs"] * 600 + ["milk"] * 200 + ["nuts"] * 200 + ["soy"] * 200 + ["rice"] * 5
     recipes = [
@@ -163,8 +232,8 @@ def test_users_who_avoid_the_most_copied_recipes_still_get_the_best_others(
 
 
 def test_wishes_left_short_are_scanned_in_tiles_and_never_collected(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(diets, "QUERIES_PER_SCAN", 4)
-    monkeypatch.setattr(diets, "RECIPES_PER_CELL", 100, raising=False)
+    monkeypatch.setattr(ranked_index, "MOST_PER_LANE", 400)
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 100)
     frame = type(spark.range(0))
 
     def guarded(rows, to_arrow=frame.toArrow):

@@ -11,7 +11,7 @@ from larder.functions.lists import clean_set
 from larder.functions.sql import assign
 from larder.operators import baskets, itemsets, labels, rules, statistics
 from larder.plans.recipes import load_scored
-from larder.runtime import materialise, use_all_cores
+from larder.runtime import materialise, stage_by, use_all_cores
 from larder.sources.results import Results
 from larder.sources.tables import Locations, read_table
 
@@ -148,8 +148,12 @@ def product_rules(
 
 
 def order_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
-    """Suggest products to add to every grocery order, from the five best rules that apply."""
-    lines = _product_lines(spark, data)
+    """Suggest products to add to every grocery order, from the five best rules that apply.
+
+    The source is read once. Its distinct lines are stored bucketed by order, from where counting,
+    mining and suggesting each gather the baskets without a shuffle.
+    """
+    lines = stage_by(_product_lines(spark, data).distinct(), "basket_id")
     suggested = rules.suggest(lines, _ranked_rules(itemsets.frequent_itemsets(lines)))
     return suggested.withColumnRenamed("basket_id", "order_id")
 

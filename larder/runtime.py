@@ -29,7 +29,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
-# With long texts, Spark's default batches hold over 100 MB of an executor's memory outside its heap.
+# With long texts, Spark's default batches take over 100 MB outside an executor's heap.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 SESSION_SETTINGS = {
     **SMALL_BATCHES,
@@ -116,6 +116,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stage_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like `stage`, but bucketed, so that grouping or joining by the key needs no shuffle."""
+    spark, name = rows.sparkSession, f"larder_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", fresh_folder(spark)).saveAsTable(name)
+    stored = spark.table(name)
+    # The files stay, and the DataFrame remembers their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the folders that `stage` made for these tables. Any other table is left alone."""
     for table in tables:

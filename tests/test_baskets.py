@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 
 from larder.operators import itemsets, rules
-from larder.runtime import small_table
+from larder.plans import baskets as basket_jobs
+from larder.runtime import small_table, stage_by
 
 
 def lines_of(spark, *segments):
@@ -83,3 +84,24 @@ def test_a_sample_holds_whole_baskets(spark):
     sizes = drawn.groupBy("basket_id").count().toPandas()
     assert set(sizes["count"]) == {3}
     assert len(sizes) == pytest.approx(2000, rel=0.2)
+
+
+def test_suggestions_read_the_order_lines_once(spark, small_data, monkeypatch):
+    read, lines = spark.sparkContext.accumulator(0), basket_jobs._product_lines(spark, small_data)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = lines.mapInArrow(counted, lines.schema)
+    monkeypatch.setattr(basket_jobs, "_product_lines", lambda *_: watched)
+    assert basket_jobs.order_suggestions(spark, small_data).count() > 0
+    assert read.value == lines.count()
+
+
+def test_bucketed_lines_are_gathered_without_a_shuffle(spark, capsys):
+    gathered = stage_by(lines_of(spark, [[1, 2], [3]]), "basket_id").groupBy("basket_id").count()
+    gathered.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(gathered.collect()) == [(0, 2), (1000, 1)]

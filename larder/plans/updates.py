@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.sql import named
 from larder.operators import profiles, recipes, reviews
 from larder.runtime import materialise
-from larder.sources.deliveries import UpsertTable
+from larder.sources.changes import UpsertTable
 from larder.sources.results import Results
 from larder.sources.tables import Locations, read_table, read_tables
 
@@ -60,9 +60,9 @@ class ProfileStore:
     def __init__(self, results: Results, name: str = "user_profiles"):
         self._table = UpsertTable(results, name, ["user_id"], profiles.SAVE_ORDER)
 
-    def apply(self, delivery: str, saves: DataFrame) -> bool:
-        """Merge a delivery unless it is already in, and tell whether it was new."""
-        return self._table.apply(delivery, profiles.latest_profiles(saves))
+    def apply(self, delivery: int, saves: DataFrame) -> None:
+        """Merge a numbered delivery. Neither their order nor a repeat changes the outcome."""
+        self._table.upsert(profiles.latest_profiles(saves), delivery)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*profiles.PROFILE_COLUMNS)
@@ -108,5 +108,5 @@ def user_profile_upsert(
     step = (last - first) // deliveries + 1
     for start in range(first, last + 1, step):
         end = min(start + step - 1, last)
-        store.apply(f"saves{start}-{end}", saves.where(f"save_id BETWEEN {start} AND {end}"))
+        store.apply(start, saves.where(f"save_id BETWEEN {start} AND {end}"))
     return store.read()

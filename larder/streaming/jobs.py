@@ -17,9 +17,9 @@ from larder.operators.meal_plans import Planner
 from larder.operators.products import priced_products, purchase_counts
 from larder.operators.reviews import review_totals
 from larder.runtime import materialise
-from larder.sources.deliveries import AppendTable, UpsertTable
+from larder.sources.changes import UpsertTable
 from larder.sources.results import Results
-from larder.streaming.sinks import TableStream
+from larder.streaming.sinks import AppendStream, TableStream, UpsertStream
 
 
 def recipe_ratings(reviews: DataFrame, results: Results) -> TableStream:
@@ -28,8 +28,7 @@ def recipe_ratings(reviews: DataFrame, results: Results) -> TableStream:
     changes = recipes.with_popularity(totals).select(
         "recipe_id", "avg_rating", "review_count", "popularity_score", "last_review_date"
     )
-    name = "live_recipe_ratings"
-    return TableStream(changes, results, name, UpsertTable(results, name, ["recipe_id"]))
+    return UpsertStream(changes, results, "live_recipe_ratings", ["recipe_id"])
 
 
 def product_prices(order_lines: DataFrame, products: DataFrame, results: Results) -> TableStream:
@@ -38,13 +37,12 @@ def product_prices(order_lines: DataFrame, products: DataFrame, results: Results
     Lines are counted before they meet the products, so a bestseller joins once per batch.
     """
 
-    def price(counts: DataFrame, _: str) -> DataFrame:
+    def price(counts: DataFrame, _: int) -> DataFrame:
         # Stored first: a join may skip its input, and then the counts' state would not be saved.
         return priced_products(products, materialise(counts)).drop("product_name")
 
-    name = "live_product_prices"
-    table = UpsertTable(results, name, ["product_id"])
-    return TableStream(purchase_counts(order_lines), results, name, table, price)
+    counts = purchase_counts(order_lines)
+    return UpsertStream(counts, results, "live_product_prices", ["product_id"], price)
 
 
 def recipe_scores(
@@ -58,15 +56,13 @@ def recipe_scores(
         "difficulty_encoded",
         f"{scale.exceeded()} AS beyond_maxima",
     )
-    name = "live_recipe_scores"
-    return TableStream(scored, results, name, AppendTable(results, name))
+    return AppendStream(scored, results, "live_recipe_scores")
 
 
 def user_profiles(saves: DataFrame, results: Results) -> TableStream:
     """Keep each user's newest profile current, with the number of their distinct saves."""
     changes = profiles.latest_profiles(first_arrivals(saves, ["save_id"]), save_count="count(*)")
-    name = "live_user_profiles"
-    return TableStream(changes, results, name, UpsertTable(results, name, ["user_id"]))
+    return UpsertStream(changes, results, "live_user_profiles", ["user_id"])
 
 
 def meal_plans(
@@ -75,11 +71,11 @@ def meal_plans(
     """Plan each request once, and set aside those without a profile."""
     known = Lookup(stored_profiles.select("user_id", "save_id", *profiles.LIMITS), ["user_id"])
     planner = Planner(scored_recipes, known.table)
-    set_aside = AppendTable(results, "live_unserved_requests")
+    set_aside = UpsertTable(results, "live_unserved_requests", ["request_id"])
 
-    def plan(batch: DataFrame, delivery: str) -> DataFrame:
+    def plan(batch: DataFrame, number: int) -> DataFrame:
         matched = known.join(materialise(profiles.distinct_requests(batch)), "left")
-        set_aside.apply(delivery, profiles.unserved(matched))
+        set_aside.upsert(profiles.unserved(matched), number)
         return planner.plans(profiles.served(matched)).select(
             "request_id",
             "meal_number",
@@ -90,9 +86,9 @@ def meal_plans(
             "calories",
         )
 
-    name = "live_meal_plans"
     new_requests = first_arrivals(requests.drop("base_ingredients"), ["request_id"])
-    return TableStream(new_requests, results, name, AppendTable(results, name), plan)
+    keys = ["request_id", "meal_number"]
+    return UpsertStream(new_requests, results, "live_meal_plans", keys, plan)
 
 
 def daily_model_metrics(log: DataFrame, results: Results) -> TableStream:
@@ -101,9 +97,9 @@ def daily_model_metrics(log: DataFrame, results: Results) -> TableStream:
     dated = assign(labelled, score_date="date(scored_at)").select(
         "model", "sample_id", "score_date", "label", "prediction"
     )
-    name, keys = "live_daily_model_metrics", ["model", "score_date"]
+    keys = ["model", "score_date"]
     changes = metrics.outcome_counts(first_arrivals(dated, ["model", "sample_id"]), keys)
-    return TableStream(changes, results, name, UpsertTable(results, name, keys))
+    return UpsertStream(changes, results, "live_daily_model_metrics", keys)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.runtime import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
-from larder.sources.deliveries import AppendTable
+from larder.sources.changes import UpsertTable
 from larder.sources.results import Results
 
 # Rows count however late they come, so state has no watermark. It belongs on disk, not the heap.
@@ -22,25 +23,25 @@ STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class TableStream:
-    """A stream whose batches become deliveries to `table`, optionally passed through `finish`.
+class TableStream(ABC):
+    """A stream of `rows` into the stored table `name`, with its checkpoint beside it."""
 
-    Spark's checkpoint gives a repeated batch the same number and rows, and the table ignores a
-    delivery that it already holds. Together, no row is lost or doubled.
-    """
-
-    changes: DataFrame
+    rows: DataFrame
     results: Results
     name: str
-    table: AppendTable
-    finish: Callable[[DataFrame, str], DataFrame] | None = None
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter: ...
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute'; without one, until all present input is done."""
         writer = (
-            self.changes.writeStream.outputMode("update")
+            self._writer()
             .option("checkpointLocation", f"{self.results.folder}/progress/{self.name}")
-            .foreachBatch(self._deliver)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         spark = self.results.spark
@@ -52,12 +53,43 @@ class TableStream:
     def catch_up(self) -> DataFrame:
         """Process all input that is present, and return the stored table."""
         self.start().awaitTermination()
-        return self.table.read()
-
-    def _deliver(self, batch: DataFrame, number: int) -> None:
-        delivery = f"batch{number}"
-        if self.table.holds(delivery):
-            # The batch must still be computed, or Spark would not commit its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.apply(delivery, self.finish(batch, delivery) if self.finish else batch)
+        return self.read()
+
+
+class AppendStream(TableStream):
+    """Rows that never change, written by Spark's Parquet file sink."""
+
+    def read(self) -> DataFrame:
+        return self.results.spark.read.schema(self.rows.schema).parquet(self._folder)
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.format("parquet").option("path", self._folder)
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.results.folder}/{self.name}"
+
+
+@dataclass(frozen=True)
+class UpsertStream(TableStream):
+    """Rows that replace those with the same `keys`, each batch first passed through `finish`.
+
+    Spark's checkpoint gives a repeated batch the same number and rows, and writing those again
+    changes nothing. Together, no row is lost or doubled.
+    """
+
+    keys: Sequence[str]
+    finish: Callable[[DataFrame, int], DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _writer(self) -> DataStreamWriter:
+        def write(batch: DataFrame, number: int) -> None:
+            self._table.upsert(self.finish(batch, number) if self.finish else batch, number)
+
+        return self.rows.writeStream.outputMode("update").foreachBatch(write)
+
+    @property
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.results, self.name, self.keys)

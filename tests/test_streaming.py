@@ -1,13 +1,14 @@
 """Streams across stops, repeats and late rows."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from larder.plans import streams, streams_sql
 from larder.runtime import small_table
-from larder.sources.deliveries import AppendTable
+from larder.sources.changes import UpsertTable
 from larder.sources.schemas import SCHEMAS
 from larder.sources.tables import read_table
 from larder.streaming import jobs
@@ -20,7 +21,6 @@ from tests.support import assert_matches_sql
     [
         ("stream_recipe_ratings", True),
         ("stream_product_prices", False),
-        ("stream_recipe_scoring", True),
         ("stream_user_profiles", False),
         ("stream_meal_plans", True),
         ("stream_daily_model_metrics", True),
@@ -29,21 +29,32 @@ from tests.support import assert_matches_sql
 def test_a_restart_loses_and_doubles_nothing(
     spark, small_data, results, monkeypatch, name, stop_after_writing
 ):
-    job, apply = getattr(streams, name), AppendTable.apply
+    job, upsert = getattr(streams, name), UpsertTable.upsert
 
-    def stop_in_second_batch(table, delivery, rows):
-        if delivery != "batch1" or stop_after_writing:
-            apply(table, delivery, rows)
-        if delivery == "batch1":
+    def stop_in_second_batch(table, rows, batch):
+        if batch != 1 or stop_after_writing:
+            upsert(table, rows, batch)
+        if batch == 1 and table.name != "live_unserved_requests":
             raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(AppendTable, "apply", stop_in_second_batch)
+        patched.setattr(UpsertTable, "upsert", stop_in_second_batch)
         job(spark, small_data, results.folder)
     finished = job(spark, small_data, results.folder)
     assert_matches_sql(finished, getattr(streams_sql, name.upper()), small_data)
 
 
+def test_appended_scores_survive_a_stop_between_writing_and_committing(spark, small_data, results):
+    streams.stream_recipe_scoring(spark, small_data, results.folder)
+    commits = Path(results.folder, "progress", "live_recipe_scores", "commits")
+    last = max(commits.glob("[0-9]*"))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    finished = streams.stream_recipe_scoring(spark, small_data, results.folder)
+    assert last.exists()
+    assert_matches_sql(finished, streams_sql.STREAM_RECIPE_SCORING, small_data)
+
+
 def test_late_and_repeated_saves_in_later_runs(spark, results, tmp_path):
     inbox = str(tmp_path / "inbox")
 
@@ -66,7 +77,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, small_data, results,
     read_table(spark, small_data, "raw_interactions").repartition(6).write.parquet(folder)
     ratings = streams.stream_recipe_ratings(spark, {"raw_interactions": folder}, results.folder)
     assert not results.has("replay/raw_interactions")
-    assert len(list(results.versions("live_recipe_ratings"))) == 3
+    assert len(list(Path(results.folder, "live_recipe_ratings").glob("batch_id=*"))) == 3
     assert_matches_sql(ratings, streams_sql.STREAM_RECIPE_RATINGS, small_data)
 
 
@@ -74,5 +85,5 @@ def test_the_frozen_scale_is_kept_across_restarts(spark, small_data, results):
     streams.stream_recipe_scoring(spark, small_data, results.folder)
     again = streams.stream_recipe_scoring(spark, small_data, results.folder, frozen_on="2000-01-01")
     assert len(list(results.versions(streams.FROZEN_SCALE))) == 1
-    assert len(list(results.versions("live_recipe_scores"))) > 1
+    assert len(again.inputFiles()) > 1
     assert_matches_sql(again, streams_sql.STREAM_RECIPE_SCORING, small_data)

@@ -25,6 +25,7 @@ SCHEMAS = {
         sample_id bigint, model string, fold int, label int, probability double,
         scored_at timestamp_ntz""",
     "food_images": "file_path string, recipe_id bigint, content binary",
+    "recipe_photos": "photo_id bigint, recipe_id bigint, file_name string, content binary",
 }
 
 # Other file names under which public exports of these tables circulate, in lower case.

@@ -172,4 +172,5 @@ AWKWARD_ROWS = {
     "plan_requests": REQUESTS * 2,
     "model_predictions": PREDICTIONS * 2,
     "food_images": [{"file_path": path, "content": b""} for path in PHOTO_PATHS],
+    "recipe_photos": [{"photo_id": FIRST_ID, "content": b"\xff\xd8\xff"}],
 }

@@ -13,8 +13,17 @@ from pyspark.sql import DataFrame
 from larder.functions.lists import clean_set
 from larder.functions.sql import assign
 from larder.operators.baskets import join_subsets
-from larder.operators.meal_plans import SHORTLIST_LENGTH, Planner, TierSearch
-from larder.runtime import materialise
+from larder.operators.joins import lookup
+from larder.operators.meal_plans import (
+    MEAL_COLUMNS,
+    SHORTLIST_LENGTH,
+    TIER_LIMITS,
+    Planner,
+    TierSearch,
+    recipe_index,
+)
+from larder.operators.profiles import LIMITS
+from larder.runtime import materialise, stage
 
 SPARE_CANDIDATES = 32
 
@@ -48,12 +57,7 @@ class DietPlanner(Planner):
     required, excluded = _terms("diets", "tag"), _terms("avoided", "ingredient")
 
     def __init__(self, recipes: DataFrame, profiles: DataFrame, score: str = "nutrition_score"):
-        with_blanks = assign(
-            recipes,
-            tag_set=f"array_prepend(tag_set, {_BLANK})",
-            basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
-        )
-        super().__init__(with_blanks, profiles, score)
+        super().__init__(_with_blanks(recipes), profiles, score)
 
     def _search_for(self, profiles: DataFrame) -> TierSearch:
         """A search in which a recipe appears once for each combination of diets that it suits."""
@@ -72,3 +76,35 @@ class DietPlanner(Planner):
         settled = f"size(shortlist) = {SHORTLIST_LENGTH} OR is_all AND size(shortlist) > 0"
         short = tried.where(f"NOT ({settled})").select(*wishes.columns, "tier")
         return tried.where(settled).drop("is_all"), [] if short.isEmpty() else [short]
+
+
+def best_with_preferred(recipes: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
+    """For each user and preferred `ingredient`, the most nutritious recipes that hold it.
+
+    They meet the user's limits as stated, suit their diets and hold nothing avoided, so there may
+    be fewer than `count` or none. Users with equal wishes are answered once.
+    """
+    keys = [*LIMITS, "diets", "avoided", "ingredient"]
+    wishes = assign(profiles, ingredient="explode(preferred)").select("user_id", *keys)
+    asked = stage(assign(wishes.select(*keys).distinct(), query="monotonically_increasing_id()"))
+    queries = asked.selectExpr(
+        "query",
+        f"{max(count, 1)}L AS wanted",
+        f"slice({TIER_LIMITS}, 1, 1) AS alternatives",
+        f"concat({DietPlanner.required}, {_terms('array(ingredient)', 'ingredient')}) AS required",
+        f"{DietPlanner.excluded} AS excluded",
+    )
+    index = recipe_index(_with_blanks(recipes), queries, "nutrition_score", DietPlanner.terms)
+    found = index.search(queries).selectExpr(
+        "query", "row_number() OVER (PARTITION BY query ORDER BY rank) AS position", "item.*"
+    )
+    answers = asked.join(found.where(f"position <= {count}"), "query")
+    return lookup(wishes, answers, keys).select("user_id", "ingredient", "position", *MEAL_COLUMNS)
+
+
+def _with_blanks(recipes: DataFrame) -> DataFrame:
+    return assign(
+        recipes,
+        tag_set=f"array_prepend(tag_set, {_BLANK})",
+        basket=f"IF(size(basket) > 0, basket, array({_BLANK}))",
+    )

@@ -1,7 +1,8 @@
 """A stored bitmap index of ranked items, for queries that require and exclude terms.
 
 Items are ranked once and cut into blocks. A block has its items' costs and a bitmap per term. A
-directory tells each block's least costs, and which terms some or all of its items have.
+directory has each block's least costs, and for each term two bitmaps of blocks: those in which some
+items have it, and those in which all do. A page of the directory covers 64 blocks.
 
 A query reads down the directory, passes over the blocks that it rules out, and visits the others
 in growing numbers until it has enough. So items are shuffled to build the index and never for a
@@ -23,14 +24,16 @@ from larder.operators.best import first_admitted, queries_at_once
 from larder.operators.contenders import KIND, with_kind
 from larder.operators.joins import Lookup, lookup
 from larder.operators.ordering import row_numbers
-from larder.runtime import in_slices, stage, task_count, union_all
+from larder.runtime import in_slices, shuffle_partitions, stage, task_count, union_all
 
 BLOCK_ITEMS = 2**14
-BLOCKS_PER_DIRECTORY_PAGE = 512
-VISIT_GROWTH = 8
+# In a pass, a query reads a `span` of directory pages and visits a `reach` of their open blocks.
+FIRST_SPAN, GROWTH, MOST_PER_PASS = 16, 8, 4096
 # The work of a task, counted in items that its queries may be given. A query costs some of its own.
 FEWEST_PER_LANE, MOST_PER_LANE, QUERY_COST = 50_000, 4_000_000, 100
 
+_TERM = "explode_outer(concat(required, excluded))"
+
 
 class RankedIndex:
     """Indexes rows with an `item`, an array of `terms`, and costs as `limits` explains them.
@@ -49,21 +52,20 @@ class RankedIndex:
         costs = self._items.groupBy("block").agg(
             *named(
                 costs=f"sort_array(collect_list(struct(rank, {', '.join(axes)})))",
+                items="count(*)",
                 **{axis: f"min({axis})" for axis in axes},
             )
         )
         blocks = costs.join(self._bitmaps(queries), "block", "left")
         self._blocks = stage(assign(blocks, bitmaps="coalesce(bitmaps, array())"))
 
-        entries = assign(
-            self._blocks,
-            page=f"block DIV {BLOCKS_PER_DIRECTORY_PAGE}",
-            some="filter(bitmaps, bitmap -> bitmap.is_required).term",
-            every="filter(bitmaps, bitmap -> bitmap.holders = size(costs)).term",
-        )
-        entry = f"struct(block, some, every, {', '.join(axes)})"
-        pages = entries.groupBy("page").agg(*named(entries=f"sort_array(collect_list({entry}))"))
-        self._directory, self._block_count = Lookup(pages, ["page"]), self._blocks.count()
+        pages = assign(self._blocks, page="block >> 6", bit="1L << int(block & 63)")
+        entries = named(entries=f"sort_array(collect_list(struct(block, {', '.join(axes)})))")
+        holders = named(some="bit_or(bit)", every="bit_or(IF(holders = items, bit, 0L))")
+        terms = pages.selectExpr("page", "bit", "items", "inline(bitmaps)")
+        self._least_costs = Lookup(pages.groupBy("page").agg(*entries), ["page"])
+        self._holders = Lookup(terms.groupBy("page", "term").agg(*holders), ["page", "term"])
+        self._block_count = self._blocks.count()
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The `rank` and `item` of at least the first `wanted` items that each `query` admits.
@@ -71,57 +73,58 @@ class RankedIndex:
         A query has an array of `alternatives`, each a struct of limits. The first that admits any
         item counts, and the result numbers that `alternative` from 0.
         """
-        state = assign(queries, alternative="0", cursor="0L", reach="1L", found="0L")
-        state, answers = stage(state), []
-        work_left = f"sum(least(wanted, {BLOCK_ITEMS}) + {QUERY_COST})"
-        while work := state.selectExpr(work_left).first()[0]:
+        start = {"cursor": "0L", "span": f"{FIRST_SPAN}", "reach": "1"}
+        state, answers = stage(assign(queries, alternative="0", found="0L", **start)), []
+        work_left = f"coalesce(sum(least(wanted, {BLOCK_ITEMS}) + {QUERY_COST}), 0)"
+        while (work := state.selectExpr(work_left).first()[0]) or not answers:
             routes = stage(self._routes(state))
             lanes = task_count(state.sparkSession, work, FEWEST_PER_LANE, MOST_PER_LANE)
             answers.append(stage(self._visit(routes, lanes)))
-            state = stage(self._advanced(state, routes, answers[-1]))
+            state = stage(self._advanced(routes, answers[-1]).select(*state.columns))
         ranks = union_all(answers).selectExpr("query", "alternative", "explode(ranks) AS rank")
         given = self._items.join(ranks.select("rank").distinct(), "rank").select("rank", "item")
         return lookup(ranks, given, ["rank"])
 
     def _bitmaps(self, queries: DataFrame) -> DataFrame:
         """Per block: for each term, the words of its bitmap that are not empty."""
-        asked = queries.selectExpr("explode(concat(required, excluded)) AS term", "required")
-        terms = asked.groupBy("term").agg(*named(is_required="any(array_contains(required, term))"))
+        asked = queries.selectExpr(f"{_TERM} AS term").distinct()
         places = assign(self._items, place=f"rank % {BLOCK_ITEMS}", term="explode(terms)")
-        keys = ["block", "term", "is_required"]
         return (
-            lookup(places, terms, ["term"])
-            .groupBy(*keys, *named(word="place >> 6"))
+            lookup(places.select("block", "place", "term"), asked, ["term"], "left_semi")
+            .groupBy("block", "term", *named(word="place >> 6"))
             .agg(*named(bits="bit_or(1L << int(place & 63))"))
-            .groupBy(*keys)
+            .groupBy("block", "term")
             .agg(*named(holders="sum(bit_count(bits))", words="collect_list(struct(word, bits))"))
             .groupBy("block")
-            .agg(*named(bitmaps="collect_list(struct(term, is_required, holders, words))"))
+            .agg(*named(bitmaps="collect_list(struct(term, holders, words))"))
         )
 
     def _routes(self, state: DataFrame) -> DataFrame:
-        """For each query and directory page in its reach: the `blocks` to visit, and the `end`."""
-        size = BLOCKS_PER_DIRECTORY_PAGE
-        first = f"cursor DIV {size}"
-        pages = f"explode(sequence({first}, {first} + reach DIV {size})) AS page"
-        reading = self._directory.join(state.selectExpr("*", pages), spread_by=["query"])
-        is_open = " AND ".join(
-            [
-                *(f"entry.{axis} <= limits.{limit}" for axis, limit in self._axes.items()),
-                "entry.block >= cursor AND NOT arrays_overlap(entry.every, excluded)",
-                "size(array_except(required, entry.some)) = 0",
-            ]
+        """Add each query's current limits, the `blocks` to visit now, and where to go on after."""
+        limits = {limit: f"alternatives[alternative].{limit}" for limit in self._axes.values()}
+        state = assign(state, last_page="(cursor >> 6) + span - 1", **limits)
+        pages = f"explode(sequence(cursor >> 6, least(last_page, {self._block_count >> 6})))"
+        dealt = state.repartition(shuffle_partitions(state.sparkSession), "query")
+        asked = assign(assign(dealt, page=pages), term=_TERM)
+        suiting = """IF(array_contains(required, term), coalesce(some, 0L), -1L)
+                     & IF(array_contains(excluded, term), ~coalesce(every, 0L), -1L)"""
+        suited = (
+            self._holders.join(asked, "left", ["query"])
+            .groupBy("query", "page", "cursor", "reach", *limits)
+            .agg(*named(suiting=f"bit_and({suiting})"))
+        )
+        cheap = " AND ".join(f"entry.{axis} <= {limit}" for axis, limit in self._axes.items())
+        is_open = "entry.block >= cursor AND getbit(suiting, int(entry.block & 63)) = 1"
+        leading = f"slice(filter(entries, entry -> {is_open} AND {cheap}).block, 1, reach + 1)"
+        found = (
+            self._least_costs.join(suited, spread_by=["query"])
+            .groupBy("query")
+            .agg(*named(blocks=f"sort_array(flatten(collect_list({leading})))"))
         )
-        for step in (
-            {"limits": "alternatives[alternative]", "wanted": "wanted - found"},
-            {"blocks": f"filter(entries, entry -> {is_open}).block"},
-            {"most": f"least(reach, {size})"},
-        ):
-            reading = assign(reading, **step)
-        return with_kind(reading, ["required", "excluded"]).selectExpr(
-            *("query", "alternative", "wanted", "limits.*", KIND),
-            "slice(blocks, 1, int(most)) AS blocks",
-            f"coalesce(get(blocks, int(most)), (page + 1) * {size}) AS end",
+        return assign(
+            state.join(found, "query"),
+            blocks="slice(blocks, 1, reach)",
+            cursor="coalesce(get(blocks, reach), last_page + 1 << 6)",
         )
 
     def _visit(self, routes: DataFrame, lanes: int) -> DataFrame:
@@ -139,35 +142,32 @@ class RankedIndex:
             return pa.Table.from_batches(answers)
 
         tile = ["block", "lane"]
-        visits = assign(routes, block="explode(blocks)", lane=f"pmod(xxhash64(query), {lanes})")
+        visits = with_kind(routes, ["required", "excluded"]).selectExpr(
+            *("query", "alternative", "wanted - found AS wanted", *limit_columns, KIND),
+            *("explode(blocks) AS block", f"pmod(xxhash64(query), {lanes}) AS lane"),
+        )
         copies = self._blocks.select("block", "costs", "bitmaps").join(
             stage(visits.select(*tile).distinct()), "block"
         )
         # Tiles are small for the work they take, so Spark must not coalesce them by their size.
         tasks = task_count(routes.sparkSession, copies.count(), 1, 4)
-        asking, held = (rows.repartition(tasks, *tile) for rows in (visits.drop("blocks"), copies))
+        asking, held = (rows.repartition(tasks, *tile) for rows in (visits, copies))
         tiles = asking.groupBy(*tile).cogroup(held.groupBy(*tile))
         return tiles.applyInArrow(scan, "query bigint, alternative int, ranks array<bigint>")
 
-    def _advanced(self, state: DataFrame, routes: DataFrame, answers: DataFrame) -> DataFrame:
+    def _advanced(self, routes: DataFrame, answers: DataFrame) -> DataFrame:
         """The queries that need more: further down, or from the top with their next alternative."""
-        progress = (
-            routes.selectExpr("query", "end", "0 AS given")
-            .union(answers.selectExpr("query", "0L", "size(ranks)"))
-            .groupBy("query")
-            .agg(*named(end="max(end)", given="sum(given)"))
-        )
-        is_through = f"end >= {self._block_count}"
+        given = answers.groupBy("query").agg(*named(given="sum(size(ranks))"))
         moved = assign(
-            state.join(progress, "query"),
-            found="found + given",
-            alternative=f"alternative + int({is_through})",
-            cursor=f"IF({is_through}, 0L, end)",
-            reach=f"IF({is_through}, 1L, {VISIT_GROWTH} * reach)",
+            assign(routes.join(given, "query", "left"), through=f"cursor >= {self._block_count}"),
+            found="found + coalesce(given, 0)",
+            alternative="alternative + int(through)",
+            cursor="IF(through, 0L, cursor)",
+            span=f"least({GROWTH} * span, {MOST_PER_PASS})",
+            reach=f"IF(through, 1, least(greatest({GROWTH} * size(blocks), 1), {MOST_PER_PASS}))",
         )
         tries_another = "found = 0 AND alternative < size(alternatives)"
-        goes_on = f"IF({is_through}, {tries_another}, found < wanted)"
-        return moved.where(goes_on).drop("end", "given")
+        return moved.where(f"IF(through, {tries_another}, found < wanted)")
 
 
 def _allowed(bitmaps: pa.StructArray, size: int) -> Callable[[str], np.ndarray]:

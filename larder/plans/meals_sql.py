@@ -105,10 +105,12 @@ PLAN_UNKNOWN_USERS = f"""
     SELECT request_id, user_id, IF(user_id IS NULL, 'no_user', 'no_profile') AS reason
     FROM ({REQUESTS}) ANTI JOIN user_profiles USING (user_id)"""
 
-SERVED_WITH_SETS = f"""
+PROFILES_WITH_SETS = f"""
     SELECT *, {cleaned("dietary_restrictions")} AS diets, {cleaned("avoid_ingredients")} AS avoided,
            {cleaned("preferred_ingredients")} AS preferred
-    FROM ({SERVED})"""
+    FROM ({USER_PROFILE_UPSERT})"""
+
+SERVED_WITH_SETS = f"SELECT * FROM ({REQUESTS}) JOIN ({PROFILES_WITH_SETS}) USING (user_id)"
 
 RECIPES_WITH_SETS = f"""
     SELECT scored.*, {listed("ingredients")} AS basket, {listed("tags")} AS tag_set
@@ -122,6 +124,17 @@ MEAL_PLANS_WITH_EXCLUSIONS = f"""
            len(list_intersect(basket, preferred))::INT AS preferred_count
     FROM ({walked(shortlists(SERVED_WITH_SETS, RECIPES_WITH_SETS, ALLOWED))})"""
 
+PREFERRED_RECIPE_SEARCH = f"""
+    SELECT user_id, ingredient,
+           (row_number() OVER (
+               PARTITION BY user_id, ingredient ORDER BY nutrition_score DESC, recipe_id))::INT
+               AS position,
+           recipe_id, nutrition_score, price_per_serving, calories
+    FROM (SELECT *, unnest(preferred) AS ingredient FROM ({PROFILES_WITH_SETS}))
+    JOIN (SELECT *, unnest(basket) AS ingredient FROM ({RECIPES_WITH_SETS})) USING (ingredient)
+    WHERE {STRICT} AND {ALLOWED}
+    QUALIFY position <= 5"""
+
 SERVED_AT_THE_TIME = f"""
     SELECT * FROM ({REQUESTS}) JOIN ({SAVES}) USING (user_id) WHERE saved_at <= requested_at
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY saved_at DESC, save_id DESC) = 1"""

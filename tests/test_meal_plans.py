@@ -63,8 +63,8 @@ def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
 
 
 def test_the_index_gives_the_best_items_with_and_without_terms(spark, items, queries, monkeypatch):
-    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 70)
-    monkeypatch.setattr(ranked_index, "BLOCKS_PER_DIRECTORY_PAGE", 6)
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 20)
+    monkeypatch.setattr(ranked_index, "FIRST_SPAN", 1)
     items = items.assign(
         terms=[[f"by{d}" for d in (2, 3, 5, 499) if n % d == 0] for n in items.number],
         item=items.number,

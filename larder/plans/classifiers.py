@@ -10,13 +10,13 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sql import assign, text
+from larder.functions.sql import assign, named, text
 from larder.ml.bayes import NaiveBayes
 from larder.ml.knn import NearestNeighbours
 from larder.ml.logistic import LogisticRegression
 from larder.ml.svm import SupportVectorMachine
 from larder.ml.training import Examples, Learner, Model, Search, tune
-from larder.ml.trees import DecisionTree, RandomForest
+from larder.ml.trees import DecisionTree, RandomForest, TreeModel
 from larder.operators import labels, metrics
 from larder.plans.examples import class_balance, load_examples
 from larder.runtime import concurrently, small_table, union_all
@@ -155,6 +155,23 @@ def decision_tree_classifier(
     return _classify(DecisionTree, spark, data, results_dir)
 
 
+def decision_tree_rules(
+    spark: SparkSession, data: Locations, results_dir: str | None = None
+) -> DataFrame:
+    """Spell out the stored decision tree as one rule per leaf, and try each on the test recipes.
+
+    Only if no tree is stored, one of depth 5 is grown first.
+    """
+    examples, results = load_examples(spark, data), Results(spark, results_dir)
+    name = f"models/{result_name(DecisionTree.name)}"
+    if not results.has(name):
+        DecisionTree(examples).fit(DecisionTree.default).save(results, name)
+    model = TreeModel.load(results, name)
+    counts = named(test_rows="count(*)", test_positives="sum(target)")
+    tried = model.place(examples.test).groupBy("leaf").agg(*counts)
+    return results.write("tree_rules", model.rules().join(tried, "leaf", "left").fillna(0))
+
+
 def naive_bayes_classifier(
     spark: SparkSession, data: Locations, results_dir: str | None = None
 ) -> DataFrame:
@@ -169,6 +186,20 @@ def logistic_regression_classifier(
     return _classify(LogisticRegression, spark, data, results_dir)
 
 
+def logistic_regression_effects(spark: SparkSession, data: Locations, c: float = 1.0) -> DataFrame:
+    """Tell how strongly and how surely each feature moves the log odds of high quality."""
+    learner = LogisticRegression(load_examples(spark, data))
+    weights, errors = learner.fit({"c": c}).weights, learner.standard_errors({"c": c})
+    effects = small_table(
+        spark,
+        zip(weights, weights.values(), errors, learner.examples.scaling.deviations),
+        "feature string, weight double, standard_error double, deviation double",
+    )
+    return assign(
+        effects, z_score="try_divide(weight, standard_error)", per_deviation="weight * deviation"
+    )
+
+
 def random_forest_classifier(
     spark: SparkSession, data: Locations, results_dir: str | None = None
 ) -> DataFrame:

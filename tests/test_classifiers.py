@@ -72,6 +72,28 @@ def test_logistic_regression_reaches_the_minimum(examples, c):
     assert gradient @ np.linalg.solve(curvature, gradient) < 1e-4 * c
 
 
+def test_effects_have_the_standard_errors_of_the_whole_hessian(spark, medium_data, examples):
+    effects = classifiers.logistic_regression_effects(spark, medium_data).toPandas()
+    model = LogisticRegression(examples).fit(LogisticRegression.default)
+    train = predictions(model, examples.train)
+    inputs = np.column_stack([train[examples.features], np.ones(len(train))])
+    bending = (train.probability * (1 - train.probability)).to_numpy()
+    hessian = inputs.T * bending @ inputs + np.diag([1] * len(examples.features) + [0])
+    assert dict(zip(effects.feature, effects.weight)) == pytest.approx(model.weights)
+    assert np.allclose(effects.standard_error**2, np.diag(np.linalg.inv(hessian))[:-1], rtol=0.02)
+
+
+def test_the_rules_of_a_tree_divide_the_recipes_as_it_does(spark, medium_data, examples, results):
+    rules = classifiers.decision_tree_rules(spark, medium_data, results.folder).collect()
+    model = trees.TreeModel.load(results, "models/decision_tree")
+    recipes = predictions(model, examples.rows)
+    assert len(rules) > 2 and sum(rule.training_rows for rule in rules) == examples.train_count
+    for rule in rules:
+        own = recipes.query(rule.rule.replace(" AND ", " and "))
+        unseen = own.target[own.subset == "test"]
+        assert rule[2:] == (len(own) - len(unseen), *set(own.probability), len(unseen), sum(unseen))
+
+
 def test_svm_probabilities_rise_with_the_margin_and_are_calibrated(examples):
     model = SupportVectorMachine(examples).fit(SupportVectorMachine.default)
     scored = predictions(model, examples.test).sort_values("margin")

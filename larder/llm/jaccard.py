@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign, named
-from larder.llm.documents import join_findings, keyed_texts
-from larder.llm.linking import Sets, crowded, exact_share, similar_components
+from larder.llm.documents import join_findings, keyed_texts, stage_scan
+from larder.llm.linking import Sets, exact_share, similar_components
 from larder.llm.words import WHITE_SPACE, Hashes, offsets_of, text_slices, words
 from larder.operators.joins import measured
-from larder.runtime import shuffle_partitions, stage
+from larder.runtime import release, shuffle_partitions, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -42,7 +42,8 @@ def near_duplicate_components(
     Words are split at white space, with A to Z in lower case. Two documents link if the Jaccard
     similarity of their sets of shingles, as 64-bit hashes, reaches `similarity`. A text with fewer
     words than a shingle is one shingle. A null text or one without words links with nothing.
-    Repeated rows each get a row. A row without id takes part, but never names a component.
+    A long text is compared whole. Repeated rows each get a row, and no rows give no rows. A row
+    without id takes part, but never names a component. Other columns are ignored.
     """
     found = _components(docs, exact_share(similarity), shingle_words)
     return found.selectExpr("doc.id AS doc_id", "n_shingles", "keeper.id AS component_id")
@@ -53,7 +54,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id, null last, of each `near_duplicate_components`.
 
-    Documents without words all stay. Of rows equal in id and text, at most one stays.
+    Documents without words all stay. Of rows equal in id and text, at most one stays. All columns
+    pass through, whatever their names.
     """
     found = _components(docs, exact_share(similarity), shingle_words)
     fates = found.groupBy("doc").agg(*named(stays="every(doc = keeper)", copies="count(*)"))
@@ -96,7 +98,7 @@ def _components(docs: DataFrame, share: Fraction, shingle_words: int) -> DataFra
     screened = _screened(distinct_texts, text_bytes, share, shingle_words)
     screened = screened.join(originals.selectExpr("digest", "original AS doc"), "digest")
     # Stored at once, so the generated ids are fixed whatever is recomputed later.
-    screened = stage(assign(screened, id="monotonically_increasing_id()"))
+    screened = stage_scan(assign(screened, id="monotonically_increasing_id()"))
     suspects = screened.where("suspect")
     suspect_texts = texts.join(measured(suspects.select("doc", "id")), "doc")
     roots = _prefix_join(_sets(suspect_texts, shingle_words), share)
@@ -204,30 +206,29 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch({"id": batch["id"], "content": content})
 
     once = texts.select("id", "text").dropDuplicates(["id"])
-    return stage(once.mapInArrow(shingle, "id bigint, content array<bigint>"))
+    return stage_scan(once.mapInArrow(shingle, "id bigint, content array<bigint>"))
 
 
 def _prefix_join(sets: DataFrame, share: Fraction) -> DataFrame:
     """`id` and `root` of the linked sets."""
     part, whole = share.numerator, share.denominator
     prefixes = stage(_prefixes(sets, share))
-    alike = ["size", "shared", "prefix"]
-    groups = stage(prefixes.groupBy(*alike).agg(*named(group="min(id)", members="count(*)")))
-    members = prefixes.join(groups, alike).selectExpr("id", "group", "members AS copies")
-    postings = groups.selectExpr(
-        "group", "members", "size", "shared", "posexplode(prefix) AS (turn, bucket)"
-    ).selectExpr("bucket", "group", "members", "turn", "size", "shared - turn AS rest")
+    alike = ["size", "shared", "buckets"]
+    summary = named(group="min(id)", members="count(*)", centrality="(max(holders), count(*))")
+    groups = stage(prefixes.groupBy(*alike).agg(*summary))
+    members = stage(sets.join(prefixes.join(groups, alike).select("id", "group"), "id"))
+    release(sets, prefixes)
     # Two sets overlap at most in what is left of either from their first common shingle on.
-    can_overlap = f"{part + whole} * least(a.rest, b.rest) >= {part} * (a.size + b.size)"
-    rows = stage(sets.join(members, "id"))
-    return similar_components(crowded(postings), Sets(rows), share, can_overlap)
+    left = "least(a.shared - a.turn, b.shared - b.turn)"
+    can_overlap = f"{part + whole} * {left} >= {part} * (a.size + b.size)"
+    return similar_components(groups, Sets(members), share, can_overlap)
 
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Per set: its `size`, how many shingles it has `shared`, and its `prefix`, rarest first.
+    """Per set: its `size`, how many shingles it has `shared`, and its prefix as `buckets`.
 
-    Shingles of one set alone use up places in the prefix but are not listed. So sets that differ
-    only in those have equal prefixes, and a set with too many of them has none.
+    The rarest come first. Shingles of one set alone use up places but are not listed. So sets that
+    differ only in those have equal prefixes, and a set with too many of them has none.
     """
     held = sets.selectExpr("id", "bigint(size(content)) AS size", "content").selectExpr(
         "id", "size", "explode(content) AS shingle"
@@ -241,6 +242,7 @@ def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     return leading.groupBy("id", "size").agg(
         *named(
             shared="max(rest)",
-            prefix="sort_array(collect_list(struct(rest, shingle)), false).shingle",
+            holders="sum(holders)",
+            buckets="sort_array(collect_list(struct(rest, shingle)), false).shingle",
         )
     )

@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from larder.functions.sql import named
 from larder.llm import jaccard, jobs, jobs_sql, linking
 from larder.llm.lines import Banding, dedup_lines
 from tests.llm.corpus import (
@@ -107,11 +109,62 @@ def test_one_line_of_each_family_stays(spark):
         expected.append((row[0], row[1] and "\n".join(kept), *counts))
 
     docs = documents(spark, rows)
-    cleaned = dedup_lines(docs)
-    assert cleaned.columns == [*docs.columns, "n_lines", "n_removed"]
+    cleaned = dedup_lines(docs.selectExpr("*", "0 AS n_lines"))
+    assert cleaned.columns == [*docs.columns, "input_n_lines", "n_lines", "n_removed"]
     assert 100 < len(gone) < 150
     assert same_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed").collect(), expected)
 
 
 def test_the_default_bands_miss_under_one_percent_at_the_threshold():
     assert Banding().recall(0.8) > 0.99
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each run, how many pairs of postings meet in the join across components."""
+    counts, across = [], linking._pairs_across
+
+    def counted(postings, sketches, may_link):
+        kinds = postings.groupBy("bucket").agg(
+            *named(leading="count_if(leads)", others="count_if(NOT leads)")
+        )
+        counts.append(kinds.selectExpr("sum(leading * ((leading - 1) / 2 + others))").first()[0])
+        return across(postings, sketches, may_link)
+
+    monkeypatch.setattr(linking, "_pairs_across", counted)
+    return counts
+
+
+def test_texts_of_one_template_cause_comparisons_in_proportion_to_their_number(spark, comparisons):
+    template = prose(1, 170)
+    for count in (200, 1000):
+        # Two filled-in texts differ too much to link, but each links with the bare template.
+        filled = [(n, " ".join(template + [f"{n}-{k}" for k in range(30)])) for n in range(count)]
+        apart = [(-2, " ".join(template[:150] + prose(2, 20)))]
+        rows = [(-1, " ".join(template)), *filled, *apart]
+        found = jaccard.near_duplicate_components(documents(spark, rows)).collect()
+        assert {row.doc_id for row in found if row.component_id != -1} == {-2}
+    assert comparisons[1] <= 6 * comparisons[0]
+
+
+def test_templated_lines_cause_few_comparisons_and_their_near_copies_are_found(spark, comparisons):
+    draws = random.Random(4)
+
+    def letters(count):
+        return "".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    def similarity(*lines):
+        x, y = ({line[i : i + 10] for i in range(len(line) - 9)} for line in lines)
+        return len(x & y) / len(x | y)
+
+    template = "Thank you for your order. Please keep this number for any questions you may have: "
+    for count in (1000, 4000):
+        lines = [template + letters(22) for _ in range(count)] + [letters(104) for _ in range(200)]
+        originals = lines[:200] + lines[-200:]
+        copies = [line[:-9] + letters(9).upper() for line in originals]
+        assert all(0.8 <= similarity(*pair) <= 0.85 for pair in zip(originals, copies))
+        cleaned = dedup_lines(documents(spark, enumerate(lines + copies))).where("n_removed > 0")
+        removed = np.array([row.doc_id for row in cleaned.collect()]) - len(lines)
+        assert removed.min() >= 0
+        assert sum(removed < 200) >= 0.9 * 200 and sum(removed >= 200) >= 0.98 * 200
+    assert comparisons[1] <= 6 * comparisons[0]

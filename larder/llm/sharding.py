@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql import INFINITY, SEED, array, assign, named, number, quoted, text
-from larder.llm.documents import spare_name
+from larder.llm.documents import make_room, spare_name
 from larder.runtime import materialise, shuffle_partitions
 
 LEVELS = ("region", "rack", "shard")
@@ -72,11 +72,13 @@ class Topology:
 def place(rows: DataFrame, topology: Topology, key: str = "doc_id", seed: int = SEED) -> DataFrame:
     """Add `region`, `rack` and `shard`, which follow from the key and the tree alone.
 
-    Nothing is shuffled. Equal keys share a shard, and so do null keys.
+    Nothing is shuffled. Equal keys share a shard, and so do null keys. All columns pass through,
+    and one that is named like an added column becomes `input_<name>`.
     """
     drawn = spare_name(rows, "drawn")
     picks = [spare_name(rows, f"{level}_pick") for level in LEVELS]
     placed = assign(rows, **{drawn: f"xxhash64(string({quoted(key)}), {seed})"})
+    placed = make_room(placed, *LEVELS)
     nodes, names = _nodes(sorted(topology.shards, key=lambda shard: shard.path)), []
     for depth, (node, pick) in enumerate(zip(LEVELS, picks)):
         due = f"struct({_wait(drawn, node)} + {_delay(drawn, depth)} AS due, place AS place)"
@@ -93,14 +95,17 @@ def shard_documents(
 ) -> DataFrame:
     """`place` every row, and add its `slot` in the shard, from 0 without gaps.
 
-    Slots follow a hash of `doc_id`, which shuffles each shard repeatably. Rows with the same id,
-    or without one, take neighbouring slots. A shard is numbered in many stripes side by side, each
-    starting where the counts of the earlier ones end, so no task holds a whole shard.
+    Slots follow a hash of `doc_id` and of `text`, if there is one, which shuffles each shard
+    repeatably. Rows equal in both, or null in both, take neighbouring slots. A shard is numbered
+    in many stripes side by side, each starting where the counts of the earlier ones end, so no
+    task holds a whole shard. Texts of any length pass through, and no rows give no rows.
     """
     order, stripe, start = (spare_name(docs, name) for name in ("mixed", "stripe", "first_slot"))
     tasks = STRIPES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     bits = math.ceil(tasks / len(topology.shards)).bit_length()
-    placed = assign(place(docs, topology, key, seed), **{order: f"xxhash64({seed}, doc_id)"})
+    identity = "doc_id, text" if "text" in docs.columns else "doc_id"
+    placed = make_room(place(docs, topology, key, seed), "slot")
+    placed = assign(placed, **{order: f"xxhash64({seed}, {identity})"})
     striped = assign(placed, **{stripe: f"struct(shard, shiftright({order}, {64 - bits}) AS part)"})
     counts = striped.groupBy(stripe).agg(*named(size="count(*)"))
     before = f"sum(size) OVER (PARTITION BY {stripe}.shard ORDER BY {stripe}.part) - size"

@@ -27,6 +27,7 @@ def folder(spark, tmp_path_factory) -> str:
         "benchmark": small_table(spark, [(1, ITEM)], "item_id bigint, text string"),
         "documents": documents(spark, []),
         "pages": small_table(spark, [], "page_id bigint, url string"),
+        "conversations": small_table(spark, [], "conv_id long, turn int, role string, text string"),
         "embeddings": small_table(spark, [], "vec_id bigint, embedding array<float>"),
     }
     for name, table in tables.items():
@@ -36,6 +37,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_each_stage_removes_its_cases_and_nothing_else(spark, folder):
     docs = documents(spark, CLEAN + TOXIC + COPIES + LEAKED + ODD_ROWS)
+    docs = docs.selectExpr("*", "'EU' AS region")
     columns, ids = docs.columns, [Counter(row.doc_id for row in docs.collect())]
     for _, apply in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -48,10 +50,11 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, folder):
     assert distinct - clean == Counter([500])
     assert set(mixed) < set(clean) and max(mixed[n] for n in (*range(200), 9006)) == 3
     assert sharded == mixed
+    assert docs.select("input_region").distinct().collect() == [("EU",)]
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
 def test_the_pipeline_and_every_job_turn_empty_tables_into_no_rows(spark, folder):
     jobs = [corpus_pipeline.run, *jobs_of(["larder.llm.jobs"]).values()]
     outputs = concurrently(spark, [partial(job, spark, folder) for job in jobs])
-    assert [output.collect() for output in outputs] == [[]] * 11
+    assert [output.collect() for output in outputs] == [[]] * 15

@@ -102,7 +102,7 @@ def pack_tokens(
 
     A null or empty text is the end-of-text id alone. Repeated rows and rows without id are packed
     like any other, and no number of copies overfills a pack. The result does not depend on how the
-    input is partitioned.
+    input is partitioned. No rows give no sequences, and other columns are ignored.
     """
     if length < 1:
         raise ValueError(f"A sequence must hold at least one token, not {length}")

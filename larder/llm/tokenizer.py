@@ -6,13 +6,15 @@ import base64
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 
 from larder.llm.words import offsets_of, text_bytes
 
 # How byte-level BPE vocabularies cut a text into words before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's engine runs out of stack on some chunks of a million bytes.
+LONGEST_CHUNK = 2**14
+
 # It has a space after a visible character, so no chunk can contain it.
 _BETWEEN_CHUNKS = "<| |>"
 
@@ -21,6 +23,8 @@ class Tokenizer:
     """Lossless for any UTF-8 text. `end_of_text` is the first id beyond the vocabulary's."""
 
     def __init__(self, vocabulary: str):
+        import tiktoken
+
         entries = (line.split() for line in vocabulary.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.end_of_text = max(ranks.values()) + 1
@@ -36,14 +40,15 @@ class Tokenizer:
         """The ids of all texts in a row, each closed by `end_of_text`, and each text's bounds.
 
         No token reaches from a visible character into a following space. So texts are cut into
-        chunks there, and each distinct chunk is encoded only once.
+        chunks there, and each distinct chunk is encoded only once. A chunk of more than
+        `LONGEST_CHUNK` bytes is cut further, between characters, which may cost a token per cut.
         """
         content, bounds = text_bytes(texts)
         codes = np.frombuffer(content, np.uint8)
         is_cut = np.zeros(len(codes) + 1, bool)
         is_cut[1:-1] = (codes[1:] == ord(" ")) & (codes[:-1] > ord(" ")) & (codes[:-1] <= ord("~"))
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _shortened(np.flatnonzero(is_cut), codes)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         coded = chunks.dictionary_encode()
@@ -62,3 +67,14 @@ class Tokenizer:
         closes = ids == self.end_of_text
         lengths = np.diff(np.flatnonzero(closes), prepend=-1) - 1
         return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[~closes].astype(self.id_type))
+
+
+def _shortened(cuts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The cuts, and more of them within each overlong chunk."""
+    overlong = np.flatnonzero(np.diff(cuts) > LONGEST_CHUNK)
+    if not len(overlong):
+        return cuts
+    more = np.concatenate([np.arange(*cuts[n : n + 2], LONGEST_CHUNK)[1:] for n in overlong])
+    for _ in range(3):
+        more -= codes[more] >> 6 == 0b10
+    return np.union1d(cuts, more)

@@ -1,6 +1,7 @@
 """Sharding by its laws, and packing by an exact round trip."""
 
 import base64
+import math
 import os
 import random
 import zlib
@@ -13,9 +14,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from larder.functions.sql import SEED
 from larder.llm import jobs, packing
 from larder.llm.sharding import Shard, Topology, place, shard_documents
 from larder.llm.tokenizer import SPLIT_PATTERN, Tokenizer
@@ -45,6 +48,32 @@ def test_shards_fill_by_weight_and_keys_move_only_with_changed_subtrees(spark):
     assert (before.shard != drained.shard).equals(before.shard == 0)
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of some values' bytes, as bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state.to_bytes(8, "little")
+
+
+def test_shards_equal_a_plain_descent_of_the_tree(spark):
+    def wait(key, path, weight):
+        drawn = spark_hash(str(key).encode(), SEED.to_bytes(4, "little"))
+        bits = int.from_bytes(spark_hash(drawn, spark_hash(*map(str.encode, path))), "little")
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / weight
+
+    def descend(key, shards):
+        for depth in (1, 2, 3):
+            below = defaultdict(list)
+            for shard in shards:
+                below[shard.path[:depth]].append(shard)
+            shards = below[min(below, key=lambda p: wait(key, p, sum(s.weight for s in below[p])))]
+        return shards[0].number
+
+    shards = [replace(shard, is_open=True) for shard in SHARDS]
+    assert list(placed(spark, shards).shard[:2000]) == [descend(n, shards) for n in range(2000)]
+
+
 def test_at_every_count_one_more_shard_takes_an_equal_share_only_into_itself(spark):
     layouts = [placed(spark, Topology.uniform(count).shards).shard for count in range(1, 12)]
     for new, (before, after) in enumerate(zip(layouts, layouts[1:]), 1):
@@ -54,9 +83,12 @@ def test_at_every_count_one_more_shard_takes_an_equal_share_only_into_itself(spa
 
 def test_slots_have_no_gaps_even_if_one_key_holds_most_rows(spark):
     docs = documents(spark, [(n, "text") for n in range(300)] + ODD_ROWS)
-    sharded = shard_documents(docs.selectExpr("*", "'x' AS shard"), Topology(SHARDS), key="source")
-    assert sharded.columns == [*docs.columns, "shard", "region", "rack", "slot"]
+    clashing = docs.selectExpr("*", "'EU' AS region", "7 AS Slot")
+    sharded = shard_documents(clashing, Topology(SHARDS), key="source")
+    added = ["input_region", "input_slot", "region", "rack", "shard", "slot"]
+    assert sharded.columns == [*docs.columns, *added]
     rows = sharded.toPandas()
+    assert set(zip(rows.input_region, rows.input_slot)) == {("EU", 7)}
     assert len(rows) == docs.count()
     assert set(rows.groupby("source", dropna=False).shard.nunique()) == {1}
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in rows.groupby("shard"))
@@ -159,3 +191,9 @@ def test_the_packing_job_stores_its_sequences(spark, results, tmp_path, rows):
     jobs.token_packing(spark, str(tmp_path), results.folder)
     stored = results.read("packed_tokens").collect()
     assert [row.cu_seqlens for row in stored] == [[0, 1]] * len(rows)
+
+
+@pytest.mark.parametrize("filler", [" ", "\n", "é", "🍲"])
+def test_very_long_stretches_without_a_word_break_make_a_round_trip(tokenizer, filler):
+    text = f"a{filler * (2_000_000 // len(filler.encode()))}b"
+    assert tokenizer.decode(tokenizer.encode(pa.array([text]))[0]) == text

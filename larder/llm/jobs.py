@@ -109,14 +109,18 @@ def jaccard_join(spark: SparkSession, data: str) -> DataFrame:
     return jaccard.near_duplicate_components(load_table(spark, data, "documents"))
 
 
-def url_filter(spark: SparkSession, data: str, labels_path: str | None = None) -> DataFrame:
+def url_filter(
+    spark: SparkSession, data: str, labels_path: str | None = None, rules_path: str | None = None
+) -> DataFrame:
     """Allow or block every page's URL by rules, or else by trees on its spelling.
 
     The trees learn from a Parquet table of `url` and `blocked`; without one, from weak labels.
+    The rules are a Parquet table of `verdict`, `host` and `path`; without one, URL_RULES.
     """
     pages = load_table(spark, data, "pages")
     labelled = spark.read.parquet(labels_path) if labels_path else urls.labels_from_words(pages)
-    return urls.filter_urls(pages, urls.fit_url_model(labelled), URL_RULES)
+    rules = spark.read.parquet(rules_path) if rules_path else urls.rule_table(spark, URL_RULES)
+    return urls.filter_urls(pages, urls.fit_url_model(labelled), rules)
 
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Filtering URLs by rules and by gradient-boosted trees on their spelling.
 
-Parsing, rules, features and the fitted trees are all SQL expressions. The trees are fitted by Spark
-ML on a bounded sample; the statistics of host suffixes cover all labelled URLs.
+Parsing, features and the fitted trees are SQL expressions, and the rules are a joined table. Spark
+ML fits the trees on a bounded sample; the statistics of host suffixes cover all labelled URLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from larder.functions.sql import SEED, array, assign, named, number, ratio, text
 from larder.operators.joins import Lookup
 from larder.operators.sampling import uniform_sample
-from larder.runtime import fresh_folder, materialise, stage
+from larder.runtime import fresh_folder, materialise, small_table, stage
 
 MAX_EXAMPLES = 100_000
 TREES = 20
@@ -107,18 +107,30 @@ def parse_urls(rows: DataFrame, *keep: str) -> DataFrame:
     return assign(parts, suffix="substring_index(substring_index(host, '.', -1), ':', 1)")
 
 
-def apply_rules(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the longest fitting `rule` and its `verdict`, or nulls. Of equal lengths, block wins."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow"))
-    branches = [
-        f"WHEN endswith('.' || host, {text('.' + rule.host)}) "
-        f"AND startswith(path, {text(rule.path)}) "
-        f"THEN array({text(rule.host + rule.path)}, '{rule.verdict}')"
-        for rule in ranked
-    ]
-    fitting = f"CASE {' '.join(branches)} END" if rules else "CAST(NULL AS ARRAY<STRING>)"
-    ruled = assign(parsed, fitting=fitting)
-    return assign(ruled, rule="fitting[0]", verdict="fitting[1]").drop("fitting")
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """A few rules as a table for `filter_urls`."""
+    return small_table(spark, map(astuple, rules), "verdict string, host string, path string")
+
+
+def apply_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the longest fitting `rule` and its `verdict`, or nulls. Of equal lengths, block wins.
+
+    A URL looks up its host's ending once for each number of labels that some rule's host has, and
+    meets only the rules of those hosts.
+    """
+    rule = "struct(length(host || path) AS length, verdict, host || path AS name, path)"
+    usable = rules.where("verdict IN ('allow', 'block') AND host || path IS NOT NULL")
+    by_host = usable.groupBy(*named(ending="host")).agg(*named(rules=f"collect_set({rule})"))
+    endings = Lookup(by_host, ["ending"])
+    depths = endings.table.selectExpr(f"1 + {_occurrences('ending', '.')}").distinct().collect()
+
+    kind = by_host.schema["rules"].dataType.elementType.simpleString()
+    ruled = assign(parsed, best=f"CAST(NULL AS {kind})")
+    best = "greatest(best, array_max(filter(rules, rule -> startswith(path, rule.path))))"
+    for (depth,) in sorted(depths):
+        ending = assign(ruled, ending=f"substring_index(host, '.', -{depth})")
+        ruled = assign(endings.join(ending, "left"), best=best).drop("ending", "rules")
+    return assign(ruled, rule="best.name", verdict="best.verdict").drop("best")
 
 
 def labels_from_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -159,12 +171,15 @@ def fit_url_model(
     return UrlModel(constant.suffixes, rate, _as_sql(labelled.sparkSession, fitted))
 
 
-def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
+def filter_urls(pages: DataFrame, model: UrlModel, rules: DataFrame | None = None) -> DataFrame:
     """Per row: `page_id`, `host`, `path`, `rule`, `verdict` and the model's `block_score`.
 
-    A fitting rule decides. Otherwise the verdict is block if the score is above 0.5. A null or
-    malformed URL fits no rule and is scored by its spelling. Repeated rows each get a row.
+    `rules` has the columns of a `Rule` and any number of rows; incomplete ones are ignored. A
+    fitting rule decides. Otherwise the verdict is block if the score is above 0.5. A null, empty
+    or malformed URL fits no rule and is scored by its spelling, and a long one is read whole.
+    Repeated rows each get a row, no rows give no rows, and other columns are ignored.
     """
+    rules = rule_table(pages.sparkSession, []) if rules is None else rules
     ruled = apply_rules(parse_urls(pages, "page_id"), rules)
     scored = assign(model.features(ruled), block_score=model.probability)
     return scored.selectExpr(

@@ -10,6 +10,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from larder.llm import jobs, toxicity, urls
 from larder.llm.kneser_ney import DISCOUNT, TELLING
@@ -28,6 +29,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "https://Shop.COM/a?b#c": ("shop.com", "/a", "com/", "allow"),
         "http://m.example.com/en/1": ("m.example.com", "/en/1", "example.com/en/", "block"),
         "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://77.b.example.com/": ("77.b.example.com", "/", "77.b.example.com/", "block"),
         "http://anexample.com/en/": ("anexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://net/fr/\n?to=http://a.com/": ("net", "/fr/\n", "net/fr/", "block"),
@@ -40,7 +42,9 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     untrained = urls.fit_url_model(urls.labels_from_words(pages(spark, [])))
     twice = pages(spark, expected).union(pages(spark, expected))
-    judged = urls.filter_urls(twice, untrained, jobs.URL_RULES).collect()
+    blocklist = spark.range(100_000).selectExpr("'block'", "concat(id, '.b.example.com')", "'/'")
+    rules = urls.rule_table(spark, jobs.URL_RULES).union(blocklist)
+    judged = urls.filter_urls(twice, untrained, rules).collect()
     numbered = [(number, *row) for number, row in enumerate(expected.values())]
     assert same_rows([row[:5] for row in judged], 2 * numbered)
     assert urls.filter_urls(pages(spark, []), untrained).isEmpty()
@@ -51,8 +55,9 @@ def test_the_longest_fitting_rule_decides(spark):
     assert (full.path_depth, full.parameters, full.digit_ratio, full.suffix) == (2, 2, 0.1, "c")
 
 
-def test_trees_recognise_unseen_spam_by_its_spelling(spark):
-    draws = random.Random(0)
+def test_trees_in_sql_equal_sparks_and_recognise_spam_on_unseen_hosts(spark, monkeypatch):
+    draws, fitted, as_sql = random.Random(0), [], urls._as_sql
+    monkeypatch.setattr(urls, "_as_sql", lambda *given: fitted.append(given[1]) or as_sql(*given))
 
     def address(spam):
         host, path = "".join(draws.choices("abcdefgh", k=8)), "news/today"
@@ -69,8 +74,14 @@ def test_trees_recognise_unseen_spam_by_its_spelling(spark):
     labelled = [(address(n % 4 == 0), n % 4 == 0) for n in range(800)] + [("x", None), (None, True)]
     table = small_table(spark, labelled, "url string, blocked boolean")
     model = urls.fit_url_model(table, trees=5, max_examples=500)
-    judged = urls.filter_urls(pages(spark, [address(n % 2) for n in range(200)]), model).collect()
-    assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in judged]) >= 0.97
+    unseen = pages(spark, [address(n % 2) for n in range(200)])
+    judged = urls.filter_urls(unseen, model).toPandas().sort_values("page_id")
+    assert not set(judged.host) & {url.split("/")[2] for url, _ in labelled[:800]}
+    assert f1(judged.page_id % 2, judged.verdict == "block") >= 0.97
+
+    features = model.features(urls.parse_urls(unseen, "page_id")).orderBy("page_id")
+    points = map(Vectors.dense, features.select(*urls.FEATURES).collect())
+    assert np.allclose(judged.block_score, [fitted[0].predictProbability(p)[1] for p in points])
 
 
 def test_the_url_job_blocks_unwanted_hosts_that_no_rule_covers(spark, large_data):
@@ -81,7 +92,8 @@ def test_the_url_job_blocks_unwanted_hosts_that_no_rule_covers(spark, large_data
 
 def plain_models(examples):
     """P_c(w | v) from dictionaries of all counts, the pooled model included."""
-    pairs, tokens, texts = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2)), [0, 0]
+    pairs, tokens = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2))
+    texts = [0, 0]
     for words, toxic in examples:
         texts[toxic] += 1
         for pair in set(zip(["$", *words], [*words, "$"])):
@@ -108,7 +120,7 @@ def plain_models(examples):
     def after(v):
         following = {w: counts for (first, w), counts in pairs.items() if first == v}
         context = sum(following.values()) + 1
-        direct = {w: (n - DISCOUNT).clip(0) / context for w, n in following.items() if (v, w) in own}
+        direct = {w: (own[v, w] - DISCOUNT).clip(0) / context for w in following if (v, w) in own}
         pooled = {w: n.sum() for w, n in following.items() if w not in direct and w not in lifts}
         spare, total = DISCOUNT * len(pooled) + 1, sum(pooled.values()) + 1
 
@@ -153,7 +165,7 @@ def test_a_footer_under_every_text_hides_no_insult_and_makes_none(spark, footer_
         return " ".join([sentence(number, 20), *insults, sentence(-1, footer_words)])
 
     docs = documents(spark, [(n, text(n)) for n in range(2, 1500)])
-    marks = small_table(spark, [(n, int(n % 4 == 0)) for n in range(1200)], "doc_id long, toxic int")
+    marks = spark.range(1200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
     kept = toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, marks))
     assert {row.doc_id for row in kept.collect()} == {n for n in range(2, 1500) if n % 4}
 

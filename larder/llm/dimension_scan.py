@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_DIMENSIONS = 16
 # The width of the hypothesis test; at 2.1 it rejects about one true neighbour in a thousand.
@@ -49,10 +50,11 @@ class Space:
     def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Vectors as rows of doubles. Components that only one side has add nothing."""
         lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        lists = pc.list_slice(lists, 0, self.dimensions)
         lengths = lists.value_lengths().to_numpy()
-        rows = np.zeros((len(lists), lengths.max(initial=self.dimensions)))
+        rows = np.zeros((len(lists), self.dimensions))
         rows[np.arange(rows.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-        return rows[:, : self.dimensions]
+        return rows
 
     def stored(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.radius

@@ -51,12 +51,17 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame, max_sample_values: int = MAX_SAMPLE_VALUES, seed: int = SEED
 ) -> VectorIndex:
-    """Index all vectors. Centres are fitted on a sample of at most `max_sample_values` numbers."""
+    """Index all vectors. Centres are fitted on a sample of at most `max_sample_values` numbers.
+
+    A stray vector of more than twice the median length counts with only as many components as the
+    others have, which leaves its products with them exact.
+    """
     usable = stage(_usable(vectors))
-    squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
-    total, dimensions, radius = usable.selectExpr(
-        "count(*)", "coalesce(max(size(embedding)), 1)", f"coalesce(sqrt(max({squares})), 1D)"
-    ).first()
+    total, median = usable.selectExpr("count(*)", "coalesce(median(size(embedding)), 1)").first()
+    lengths = usable.selectExpr("size(embedding) AS length").where(f"length <= {2 * median}")
+    [(dimensions,)] = lengths.selectExpr("coalesce(max(length), 1)").collect()
+    squares = f"aggregate(slice(embedding, 1, {dimensions}), 0D, (sum, x) -> sum + double(x) * x)"
+    [(radius,)] = usable.selectExpr(f"coalesce(nullif(sqrt(max({squares})), 0D), 1D)").collect()
     space = Space.random(dimensions, radius, seed)
     sample = uniform_sample(usable, "vec_id", max(1, max_sample_values // dimensions), total)
     points = space.stored(space.matrix(sample.toArrow()["embedding"]))
@@ -88,6 +93,7 @@ def search(
     holds the share `recall` of the true neighbours of `TEST_QUERIES` of the queries.
 
     The nearest lists are scanned first. What they yield sets the radius for all the others.
+    Without queries or vectors there are no rows. Other columns are ignored, whatever their names.
     """
     usable = stage(_usable(queries))
     routes = stage(_routes(index, usable, _probes_needed(index, usable, k, recall), k))

@@ -46,6 +46,11 @@ def test_few_candidates_are_all_returned_and_unusable_vectors_ignored(spark):
     assert searched(spark, rows).values.tolist() == [[0, 1, 2, 2], [0, 2, 3, 2], [0, 3, 1, -3]]
 
 
+def test_one_very_long_vector_does_not_set_the_dimensions_but_is_found(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0] * 50_000)]
+    assert searched(spark, rows).values.tolist() == [[0, 1, 3, 3], [0, 2, 2, 2], [0, 3, 1, 1]]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     assert searched(spark, rows).empty

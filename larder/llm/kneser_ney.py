@@ -175,9 +175,9 @@ def _tokens(counts: DataFrame, totals: Row) -> DataFrame:
             **_per_class(ended=f"sum(IF({_IS_PAIR}, {{c}}, 0))"),
         )
     )
+    shares = {c: number(_share(totals, c, "pairs")) for c in CLASSES}
     lifts = {
-        f"{c}_lift": f"IF(leans, ({c}_ended / {_share(totals, c, 'pairs')!r}D + 1) / (ended + 1), 1)"
-        for c in CLASSES
+        f"{c}_lift": f"IF(leans, ({c}_ended / {shares[c]} + 1) / (ended + 1), 1D)" for c in CLASSES
     }
     tokens = assign(tokens, ended="ordinary_ended + toxic_ended")
     return tokens.select("second", "continuation", "leans", "ended", *named(**lifts))

@@ -42,7 +42,8 @@ def license_spans(
     a longer or better one covers it, as a notice covers the license's name in it.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
-    Null and empty texts have no spans. Rows equal in id and text are one document.
+    Null and empty texts have no spans. Rows equal in id and text are one document. Long texts are
+    scanned whole, no rows give no spans, and other columns are ignored, whatever their names.
     """
     patterns = words(pa.array([template.text for template in templates]), NON_ALPHANUMERIC)
     if not patterns.counts.all():

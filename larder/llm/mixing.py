@@ -64,7 +64,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     by at most half a document. Results depend on the rows and the seed alone.
 
     A null source is a source of its own. Sources without a positive weight and documents without
-    words get no copies. Rows equal in id, text and source each count, and are rounded alike.
+    words get no copies, and a long text counts whole. Rows equal in id, text and source each count
+    but are rounded together, so for that bound they are one document. No rows give no rows, and
+    other columns are ignored.
     """
     sized = stage(_sized(docs).drop("row"))
     return _with_copies(sized, _solve(sized, weights, mix), mix).selectExpr(
@@ -80,7 +82,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` decides."""
+    """The rows of `docs` with all their columns, each as often as `plan_mix` decides."""
     sources = _solve(stage(_sized(docs).drop("row")), weights, mix)
     planned = _with_copies(_sized(docs), sources, mix)
     return planned.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")

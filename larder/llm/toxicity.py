@@ -128,7 +128,8 @@ def _agreeing_copies(labelled: DataFrame) -> DataFrame:
     both = pairs.join(signed.toDF("original", "its_toxic", "its_signature"), "original")
     agree = f"zip_with(signature, its_signature, (a, b) -> IF(least(a, b) < {_EMPTY}, a = b, NULL))"
     compared = assign(both.join(signed, "example"), agree=f"array_compact({agree})")
-    confirmed = compared.where(f"size(array_remove(agree, false)) >= {COPY_AGREEMENT} * size(agree)")
+    agreeing_values = "size(array_remove(agree, false))"
+    confirmed = compared.where(f"{agreeing_values} >= {COPY_AGREEMENT} * size(agree)")
     choice = named(original="min(original)", differs="min_by(toxic != its_toxic, original)")
     copies = stage(confirmed.groupBy("example").agg(*choice))
     disputed = copies.where("differs").select("original").distinct()

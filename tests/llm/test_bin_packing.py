@@ -46,7 +46,8 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     def check(texts):
         ids, bounds = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
         for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
-            assert list(ids[start:end]) == tokenizer.encode(text or "", add_special_tokens=False).ids
+            whole = tokenizer.encode(text or "", add_special_tokens=False)
+            assert list(ids[start:end]) == whole.ids
 
     check()
 

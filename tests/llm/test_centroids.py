@@ -61,7 +61,7 @@ def test_centroids_that_move_to_and_fro_cause_no_scan_though_their_drifts_add_up
 @pytest.mark.parametrize(("clusters", "rounds"), [(20, 4), (3, 0)])
 def test_clusters_equal_plain_rounds_on_odd_rows(spark, clusters, rounds):
     random = np.random.default_rng(0)
-    blobs = random.normal(0, 1, (6, 3))[random.integers(0, 6, 400)] + random.normal(0, 0.05, (400, 3))
+    blobs = random.normal(random.normal(size=(6, 3))[random.integers(0, 6, 400)], 0.05)
     rows = [*enumerate(blobs.tolist()), *((n, [0.5, -0.5, 0.0]) for n in range(400, 600))]
     rows += [rows[0], (1, [9.0, 9.0, -9.0]), (None, [0.0, -0.001, 0.0]), (-5, [1e4, 0.0, 0.0])]
     unusable = [None, [], [1.0, 2.0], [1.0] * 4, [1.0, None, 1.0], [math.nan] * 3, [0, 0, math.inf]]

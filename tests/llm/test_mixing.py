@@ -54,6 +54,17 @@ def test_rates_are_tilted_exponentially_and_copies_come_near_the_target(plan):
         assert abs(taken.sum() - own[0].target) <= sizes[free].max(initial=0) / 2 + 1e-6
 
 
+def test_rates_equal_those_that_bisection_finds(plan):
+    for source in ("web", "books", "Zines", None):
+        own = [row for row in plan if row.source == source and row.size]
+        sizes, low, high = np.array([row.size for row in own]), -10.0, 10.0
+        for _ in range(80):
+            tilt = (low + high) / 2
+            rates = np.exp(np.minimum(tilt * sizes, np.log(3)))
+            low, high = (tilt, high) if sizes @ rates < own[0].target else (low, tilt)
+        assert [row.rate for row in own] == pytest.approx(rates, abs=1e-4)
+
+
 def test_the_mixed_rows_follow_the_plan_however_they_are_laid_out(spark, plan, no_broadcast):
     docs = documents(spark, ROWS[::-1]).repartition(5)
     mixed = mix_documents(docs, cyclic_weights(docs, (1, 2, 3)))

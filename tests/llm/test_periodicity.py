@@ -37,7 +37,8 @@ def nested_loops(draws, depth):
     """Loops within loops, each cut off anywhere, so that blocks repeat with short steps."""
     if not depth:
         return [draws.randrange(3)]
-    unit = sum((nested_loops(draws, draws.randrange(depth)) for _ in range(draws.randint(1, 3))), [])
+    inner = [nested_loops(draws, draws.randrange(depth)) for _ in range(draws.randint(1, 3))]
+    unit = sum(inner, [])
     looped = unit * draws.choice([1, 3, 4, 5, 12])
     return looped[draws.randrange(len(unit)) : len(looped) - draws.randrange(len(unit))] or unit
 
@@ -51,7 +52,8 @@ def test_suffix_order_and_range_successors(symbols, data):
     first, end = sorted(data.draw(st.integers(0, size)) for _ in range(2))
     least = np.arange(size + 3)
     found = WaveletTree(order, size).successor(least * 0 + first, least * 0 + end, least)
-    assert list(found) == [min((v for v in order[first:end] if v >= x), default=size) for x in least]
+    values = order[first:end]
+    assert list(found) == [values[values >= bound].min(initial=size) for bound in least]
 
 
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(1), RunRule(7), RunRule(13, 4)])
@@ -95,7 +97,7 @@ def test_documents_lose_the_later_periods_and_nothing_else(spark):
         return len(words), tuple(runs), tuple(kept_words(words, runs))
 
     assert same_rows(
-        [(r.doc_id, r.n_words, tuple(r.runs), tuple((r.text or "").encode().split())) for r in found],
+        [(r.doc_id, r.n_words, (*r.runs,), (*(r.text or "").encode().split(),)) for r in found],
         [(doc_id, *expected(text)) for doc_id, text in rows],
     )
     assert [row.text for row in found if row.doc_id == 1] == [f" é {loop}\tend\n"]

@@ -1,6 +1,8 @@
 """Finding planted benchmark items and license wording."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -117,11 +119,10 @@ def test_seeds_are_rare_yet_find_the_edited_copies_that_aligning_everything_find
     assert len(expected) > 150 and found <= expected
     assert len(found) >= 0.95 * len(expected)
 
-    def pairs(sequences):
-        return [(gap, *pair) for own in sequences for gap in (1, 2) for pair in zip(own, own[gap:])]
-
-    of_items = set(pairs(items))
-    assert hits[0].count() < sum(pair in of_items for pair in pairs(texts)) / 3
+    frequencies = Counter(pair for text in texts for pair in pairwise(text))
+    most_common = max(frequencies[pair] for item in items for pair in pairwise(item))
+    [(most_hits,)] = hits[0].groupBy("gram").count().selectExpr("max(count)").collect()
+    assert most_hits < 2 * Matching().rare_passages < most_common / 5
 
 
 def test_boilerplate_of_many_items_is_no_leak_but_a_family_of_items_is(spark, no_broadcast):

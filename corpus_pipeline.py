@@ -1,7 +1,8 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix, shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All pass the documents' columns through, whatever they are, and turn no rows into no rows.
+All pass the documents' columns through, whatever they are, and turn no rows into no rows. Texts
+are read whole, and repeated rows and rows without id are judged like any other.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `region`, `rack`, `shard` and `slot`. Each copy of a document has a slot of its own."""
+    """Add `region`, `rack`, `shard` and `slot`. Each copy of a document has a slot of its own.
+
+    A column of the documents that has one of these names is kept as `input_<name>`.
+    """
     return sharding.shard_documents(docs, sharding.Topology.uniform(SHARDS))
 
 

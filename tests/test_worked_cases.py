@@ -6,7 +6,7 @@ import pytest
 
 from larder.operators import metrics, statistics
 from larder.operators.names import shortest_names
-from larder.plans import meals
+from larder.plans import loads, meals
 from larder.runtime import small_table
 from tests.support import write_sources
 
@@ -56,6 +56,29 @@ def test_a_phrase_links_to_the_shortest_name_with_all_its_words(spark):
     assert links == {"oil olive": 1, "virgin": 0, "crÈme": 3}
 
 
+def test_ingredients_take_their_foods_nutrients_and_their_products_price(spark, tmp_path):
+    amounts = [(1, 1, 2.0), (1, 1, 4.0), (1, 2, 130.0), (2, 1, 9.0), (3, 2, 0.0)]
+    data = write_sources(
+        tmp_path,
+        raw_recipes=[{"id": 7, "ingredients": "['Rice', 'salt', 'ice', 'rice']"}],
+        food=[
+            {"fdc_id": number, "description": name}
+            for number, name in enumerate(["Rice, white", "Rice cake, plain", "SALT"], 1)
+        ],
+        nutrient=[{"id": 1, "name": "Protein"}, {"id": 2, "name": "Energy", "unit_name": "KCAL"}],
+        food_nutrient=[dict(zip(("fdc_id", "nutrient_id", "amount"), row)) for row in amounts],
+        products=[{"product_id": 5, "product_name": "Brown Rice"}],
+        order_products=[{"order_id": 1, "product_id": 5}],
+    )
+    price = loads.product_price_load(spark, data).first().price_per_unit
+    columns = ["ingredient", "fdc_id", "protein", "calories", "product_id", "price_per_unit"]
+    assert sorted(loads.recipe_source_merge(spark, data).select(*columns).collect()) == [
+        ("ice", None, None, None, None, None),
+        ("rice", 1, 3.0, 130.0, 5, price),
+        ("salt", 3, None, 0.0, None, None),
+    ]
+
+
 def test_a_replayed_request_gets_the_profile_saved_last_before_it(spark, tmp_path):
     recipes = [
         {"id": 1, "minutes": 10, "nutrition": "[400, 1, 1, 1, 10, 1, 1]"},

@@ -52,3 +52,27 @@ CLUSTER_SEPARATION_SCORES = f"""
            (SELECT avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) FROM sides)
                AS squared_silhouette
     FROM points JOIN centres ON centre = difficulty_encoded"""
+
+CONTRIBUTOR_SEPARATION_SCORES = f"""
+    WITH points AS (
+        SELECT recipe_id, contributor_id, list_transform([{SCORES}], lambda z: coalesce(z, 0)) AS p
+        FROM ({GRADED_FEATURES}) JOIN raw_recipes ON id = recipe_id
+        WHERE contributor_id IS NOT NULL),
+    centres AS (
+        SELECT contributor_id, [avg(p[1]), avg(p[2]), avg(p[3]), avg(p[4])] AS c
+        FROM points GROUP BY contributor_id),
+    overall AS (SELECT [avg(p[1]), avg(p[2]), avg(p[3]), avg(p[4])] AS middle FROM points),
+    reach AS (
+        SELECT x.recipe_id, y.contributor_id, x.contributor_id = y.contributor_id AS own,
+               avg(list_distance(x.p, y.p) ** 2) AS d
+        FROM points x JOIN points y ON x.recipe_id != y.recipe_id GROUP BY ALL),
+    sides AS (
+        SELECT min(d) FILTER (own) AS a, min(d) FILTER (NOT own) AS b FROM reach GROUP BY recipe_id)
+    SELECT count(*) AS recipe_count, count(DISTINCT contributor_id)::INT AS cluster_count,
+           sum(list_distance(p, c) ** 2) AS within_ss,
+           sum(list_distance(c, middle) ** 2) AS between_ss,
+           (between_ss / (cluster_count - 1)) / (within_ss / (recipe_count - cluster_count))
+               AS calinski_harabasz,
+           (SELECT avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) FROM sides)
+               AS squared_silhouette
+    FROM points JOIN centres USING (contributor_id), overall"""

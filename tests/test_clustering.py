@@ -9,6 +9,7 @@ import pytest
 from larder.functions.sql import exact_sum
 from larder.ml import blocks, cells, kmeans, separation
 from larder.ml.clustering import ClusterModel, ClusterSearch, Points
+from larder.ml.group_means import GroupMeans
 from larder.plans import clusters, clusters_sql
 from larder.plans.recipes import load_dataset
 from larder.runtime import small_table
@@ -143,6 +144,34 @@ def test_lonely_and_equal_points_score_zero(spark):
     assert (scores.within_ss, scores.calinski_harabasz, scores.squared_silhouette) == (0, 1, 0)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_hundreds_of_groups_are_scored_and_assigned_like_all_pairs(spark):
+    random = np.random.default_rng(0)
+    points, labels = random.normal(size=(1500, 3)), random.integers(0, 400, 1500) + 2**40
+    labels[:500], labels[500:600], points[500:600] = 2**40, np.arange(100), points[500]
+    rows = [*zip(range(1500), labels.tolist(), points.tolist()), (1500, None, points[500].tolist())]
+    table = small_table(spark, rows, "id int, label bigint, point array<double>")
+
+    names, squares = np.unique(labels), np.square(points[:, None] - points).sum(axis=2)
+    home = labels[:, None] == names
+    sums, sizes = squares @ home, home.sum(axis=0)
+    a = sums[home] / np.maximum(home @ sizes - 1, 1)
+    b = np.where(home, np.inf, sums / sizes).min(axis=1)
+    scored = home @ sizes > 1
+    means = home.T @ points / sizes[:, None]
+    scores = separation.separation_scores(table, "label", 3).first()
+    assert (scores.point_count, scores.cluster_count) == (1500, len(names))
+    assert scores.within_ss == pytest.approx(np.square(points - home @ means).sum())
+    assert scores.within_ss + scores.between_ss == pytest.approx(1500 * points.var(axis=0).sum())
+    silhouette = ((b - a)[scored] / np.maximum(a, b)[scored]).sum() / 1500
+    assert scores.squared_silhouette == pytest.approx(silhouette)
+
+    placed = GroupMeans(table, "label", 3).with_nearest(table).toPandas().sort_values("id")
+    distances = np.linalg.norm(np.vstack([points, points[500]])[:, None] - means, axis=2)
+    assert list(placed.centre) == list(names[distances.argmin(axis=1)])
+    assert np.allclose(placed.distance, distances.min(axis=1))
+
+
 def test_foods_are_clustered_by_their_first_four_nutrients(spark, medium_data):
     foods = clusters.food_clustering(spark, medium_data).toPandas()
     points, labels = foods.filter(like="_z").to_numpy(), foods.cluster.to_numpy()

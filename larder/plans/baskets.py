@@ -11,12 +11,14 @@ from larder.functions.lists import clean_set
 from larder.functions.sql import assign
 from larder.operators import baskets, itemsets, labels, rules, statistics
 from larder.plans.recipes import load_scored
-from larder.runtime import materialise, stage_by, use_all_cores
+from larder.runtime import materialise, stage, stage_by, use_all_cores
 from larder.sources.results import Results
 from larder.sources.tables import Locations, read_table
 
 TOP_RULES = 10
 RULE_BINS = 20
+# Within a tag or a contributor, a set of ingredients in fewer recipes than this is no pattern.
+FEWEST_RECIPES = 3
 EXAMPLE_INGREDIENTS = ("chicken", "rice", "broccoli")
 
 _SIDES = ("antecedents", "consequents")
@@ -82,6 +84,25 @@ def ingredient_rules_by_quality(spark: SparkSession, data: Locations) -> DataFra
     return mined.select("target", *_SIDES, "basket_count", *_STRENGTH)
 
 
+def ingredient_rules_by_tag(
+    spark: SparkSession, data: Locations, min_recipes: int = FEWEST_RECIPES
+) -> DataFrame:
+    """Mine ingredient rules separately for the recipes of each tag, such as a course or a diet."""
+    lines = _segmented_lines(spark, data, f"explode({baskets.TAG_SET})", "tag")
+    frequent = itemsets.frequent_itemsets(lines, "tag", min_baskets=min_recipes)
+    mined = rules.association_rules(frequent, ["tag"])
+    return mined.select("tag", *_SIDES, "basket_count", *_STRENGTH)
+
+
+def contributor_itemsets(
+    spark: SparkSession, data: Locations, min_recipes: int = FEWEST_RECIPES
+) -> DataFrame:
+    """Find the sets of up to three ingredients that each contributor keeps cooking with."""
+    lines = _segmented_lines(spark, data, "contributor_id", "contributor_id")
+    frequent = itemsets.frequent_itemsets(lines, "contributor_id", min_baskets=min_recipes)
+    return itemsets.with_support(frequent, "contributor_id")
+
+
 def ingredient_suggestions(spark: SparkSession, data: Locations) -> DataFrame:
     """Suggest ingredients to add to what each requester has at hand, from the five best rules."""
     at_hand = read_table(spark, data, "plan_requests").selectExpr(
@@ -163,6 +184,13 @@ def _ingredient_lines(spark: SparkSession, data: Locations) -> DataFrame:
     return baskets.ingredient_lines(materialise(baskets.ingredient_baskets(raw_recipes)))
 
 
+def _segmented_lines(spark: SparkSession, data: Locations, segments: str, name: str) -> DataFrame:
+    raw_recipes = use_all_cores(read_table(spark, data, "raw_recipes"), "id")
+    parsed = assign(raw_recipes, recipe_id="id", basket=baskets.INGREDIENT_SET)
+    stored = stage(parsed.selectExpr("recipe_id", "basket", f"{segments} AS {name}"))
+    return baskets.ingredient_lines(stored, name)
+
+
 def _product_lines(spark: SparkSession, data: Locations) -> DataFrame:
     return baskets.product_lines(read_table(spark, data, "order_products"))
 

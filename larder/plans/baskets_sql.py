@@ -18,36 +18,36 @@ def listed(column: str) -> str:
     return cleaned(f"IF(regexp_full_match({column}, {LIST_PATTERN}), {entries}, NULL)")
 
 
-def itemsets(lines: str) -> str:
+def itemsets(lines: str, fewest: int = 1) -> str:
     """The frequent sets per `target` among distinct rows of `target`, `id` and `item`."""
     return f"""
     WITH lines AS ({lines}),
     sizes AS (SELECT target, count(DISTINCT id) AS n FROM lines GROUP BY target),
     common AS (
         SELECT target, id, item FROM lines JOIN sizes USING (target)
-        QUALIFY 100 * count(*) OVER (PARTITION BY target, item) >= n),
+        QUALIFY 100 * count(*) OVER (PARTITION BY target, item) >= greatest(n, 100 * {fewest})),
     occurrences AS (
         SELECT target, [item] AS itemset FROM common
         UNION ALL
         SELECT a.target, [a.item, b.item]
-        FROM common a JOIN common b USING (id) WHERE a.item < b.item
+        FROM common a JOIN common b USING (target, id) WHERE a.item < b.item
         UNION ALL
         SELECT a.target, [a.item, b.item, c.item]
-        FROM common a JOIN common b USING (id) JOIN common c USING (id)
+        FROM common a JOIN common b USING (target, id) JOIN common c USING (target, id)
         WHERE a.item < b.item AND b.item < c.item),
     counted AS (
         SELECT target, itemset, n, count(*) AS c, 50 * c >= n AND (10 * c >= n OR c >= 10) AS usual
-        FROM occurrences JOIN sizes USING (target) GROUP BY target, itemset, n)
+        FROM occurrences JOIN sizes USING (target) GROUP BY target, itemset, n HAVING c >= {fewest})
     SELECT target, itemset, len(itemset)::INT AS item_count, c AS basket_count, c / n AS support, n
     FROM counted
     QUALIFY IF(bool_or(usual) OVER (PARTITION BY target),
                usual, item_count <= 2 AND 100 * c >= n)"""
 
 
-def rules(lines: str) -> str:
+def rules(lines: str, fewest: int = 1) -> str:
     """The strong rules per `target`, ranked."""
     return f"""
-    WITH sets AS ({itemsets(lines)}),
+    WITH sets AS ({itemsets(lines, fewest)}),
     halves AS MATERIALIZED (
         SELECT *, [item] AS one, list_filter(itemset, lambda other: other != item) AS rest
         FROM (SELECT *, unnest(itemset) AS item FROM sets WHERE item_count > 1)),
@@ -127,6 +127,21 @@ INGREDIENT_RULES_BY_QUALITY = f"""
     SELECT target, antecedents, consequents, basket_count, support, confidence, lift
     FROM ({rules(LABELLED_LINES)})"""
 
+TAGGED_LINES = f"""
+    SELECT target, id, unnest({listed("ingredients")}) AS item
+    FROM (SELECT *, unnest({listed("tags")}) AS target FROM raw_recipes)"""
+
+INGREDIENT_RULES_BY_TAG = f"""
+    SELECT target AS tag, antecedents, consequents, basket_count, support, confidence, lift
+    FROM ({rules(TAGGED_LINES, 3)})"""
+
+CONTRIBUTED_LINES = f"""
+    SELECT contributor_id AS target, id, unnest({listed("ingredients")}) AS item FROM raw_recipes"""
+
+CONTRIBUTOR_ITEMSETS = f"""
+    SELECT target AS contributor_id, * EXCLUDE (target, n)
+    FROM ({itemsets(CONTRIBUTED_LINES, 3)})"""
+
 INGREDIENT_SUGGESTIONS = suggestions(
     f"SELECT DISTINCT request_id, {cleaned('base_ingredients')} AS basket FROM plan_requests",
     "request_id",

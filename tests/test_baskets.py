@@ -1,5 +1,6 @@
 """Itemsets and rules on baskets that are built to sit on the thresholds."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -48,6 +49,22 @@ def test_each_segment_has_its_own_threshold_and_fallback(spark):
     assert as_counts(found.where("shop = 1")) == counted(dense, max_size=3, min_count=1)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_thousand_segments_are_each_mined_as_if_alone(spark):
+    draws = random.Random(0)
+    shops = [[draws.sample(range(6), 4) for _ in range(1 + shop % 5)] for shop in range(998)]
+    hot = [draws.sample(range(9), 3) for _ in range(1500)]
+    sparse = [[1, 2, 3]] * 3 + [[100 + number] for number in range(297)]
+    lines = lines_of(spark, *shops, hot, sparse)
+    shopless = lines.selectExpr("int(NULL)", "basket_id", "item")
+    found = itemsets.frequent_itemsets(lines.union(shopless), "shop", min_baskets=2)
+
+    expected = [*(counted(b, 3, 2) for b in shops), counted(hot, 3, 30), counted(sparse, 2, 3)]
+    assert {(row.shop, tuple(row.itemset)): row.basket_count for row in found.collect()} == {
+        (shop, itemset): n for shop, sets in enumerate(expected) for itemset, n in sets.items()
+    }
+
+
 def rules_of(spark, counts, baskets):
     sets = [(list(itemset), count, baskets) for itemset, count in counts.items()]
     table = small_table(spark, sets, "itemset array<string>, basket_count bigint, baskets bigint")

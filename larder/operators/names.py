@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import named, text
 from larder.operators.joins import lookup
-from larder.runtime import materialise
+from larder.runtime import materialise, stage
 
 _WORD = text(r"[\p{L}\p{M}\p{N}]+")
 
@@ -23,22 +23,45 @@ def shortest_names(phrases: DataFrame, table: DataFrame, key: str, name: str) ->
     without a match has no row. Names that agree in all words which phrases use compete as one, and
     a phrase meets only those that hold its rarest word.
     """
-    asked = phrases.selectExpr("phrase", f"{word_set('phrase')} AS needed").selectExpr(
-        "*", "explode(needed) AS word"
-    )
+    asked = _words_of(phrases)
+    rivals = _reduced(table, key, name, asked).groupBy("words").agg(*named(entry="min(entry)"))
+    return _matches(asked, rivals).groupBy("phrase").agg(*named(**{key: f"min(entry).{key}"}))
+
+
+def longest_phrases(phrases: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """For each row's `key`, the one of the distinct phrases that its `name` spells out most fully.
+
+    Of those with all their words in the name, the `phrase` with the most wins, and then the first
+    in sorted order. A name that holds none has no row.
+    """
+    asked = _words_of(phrases)
+    reduced = stage(_reduced(table, key, name, asked))
+    matches = _matches(asked, reduced.select("words").distinct()).groupBy("words")
+    longest = matches.agg(*named(phrase="min(struct(-size(needed), phrase)).phrase"))
+    return lookup(reduced, longest, ["words"]).select(f"entry.{key}", "phrase")
+
+
+def _words_of(phrases: DataFrame) -> DataFrame:
+    spelled = phrases.selectExpr("phrase", f"{word_set('phrase')} AS needed")
+    return spelled.selectExpr("*", "explode(needed) AS word")
+
+
+def _reduced(table: DataFrame, key: str, name: str, asked: DataFrame) -> DataFrame:
+    """Each name's length and key as its `entry`, and those of its `words` that some phrase has."""
     spelled = table.selectExpr(key, f"{word_set(name)} AS words")
     ranked = spelled.selectExpr(f"struct(size(words) AS length, {key}) AS entry", "words")
     listed = ranked.selectExpr("entry", "explode(words) AS word")
     useful = lookup(listed, asked.select("word").distinct(), ["word"], "left_semi")
-    reduced = useful.groupBy("entry").agg(*named(words="sort_array(collect_set(word))"))
-    rivals = reduced.groupBy("words").agg(*named(entry="min(entry)"))
-    postings = materialise(rivals.selectExpr("*", "explode(words) AS word"))
+    return useful.groupBy("entry").agg(*named(words="sort_array(collect_set(word))"))
+
 
+def _matches(asked: DataFrame, names: DataFrame) -> DataFrame:
+    """Every phrase with every row of `words` that holds all of its own."""
+    postings = materialise(names.selectExpr("*", "explode(words) AS word"))
     counts = postings.groupBy("word").agg(*named(names="count(*)"))
     anchored = (
         lookup(asked, counts, ["word"], "left")
         .groupBy("phrase", "needed")
         .agg(*named(word="min_by(word, struct(coalesce(names, 0), word))"))
     )
-    matches = lookup(postings, anchored, ["word"]).where("size(array_except(needed, words)) = 0")
-    return matches.groupBy("phrase").agg(*named(**{key: f"min(entry).{key}"}))
+    return lookup(postings, anchored, ["word"]).where("size(array_except(needed, words)) = 0")

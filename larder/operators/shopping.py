@@ -1,13 +1,16 @@
-"""What to buy for planned meals."""
+"""What to buy for recipes and planned meals, and what to cook from what was bought."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from larder.functions.lists import clean_set
-from larder.functions.sql import named
+from larder.functions.sql import array, assign, named, text
+from larder.operators.coverage import best_covered
 from larder.operators.joins import lookup
-from larder.operators.names import shortest_names
+from larder.operators.names import longest_phrases, shortest_names
 from larder.runtime import stage
 
 
@@ -38,3 +41,49 @@ def with_products(needed: DataFrame, priced: DataFrame) -> DataFrame:
     phrases = stage(needed.selectExpr("ingredient AS phrase").distinct())
     chosen = shortest_names(phrases, shelf, "product_id", "product_name").join(shelf, "product_id")
     return lookup(needed, chosen.withColumnRenamed("phrase", "ingredient"), ["ingredient"], "left")
+
+
+def recipe_costs(baskets: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per recipe: the `market_cost` of one unit of each product, and the `unavailable` ingredients.
+
+    A product that stands for two of a recipe's ingredients is bought once.
+    """
+    used = baskets.selectExpr("recipe_id", "explode(basket) AS ingredient")
+    per_recipe = with_products(used, priced).groupBy("recipe_id")
+    carts = per_recipe.agg(
+        *named(
+            ingredient_count="int(count(*))",
+            cart="collect_set(nvl2(product_id, struct(product_id, price_per_unit), NULL))",
+            unavailable="sort_array(collect_list(nvl2(product_id, NULL, ingredient)))",
+        )
+    )
+    total = "aggregate(cart.price_per_unit, 0D, (sum, price) -> sum + price)"
+    return assign(carts, product_count="size(cart)", market_cost=f"round({total}, 2)").select(
+        "recipe_id", "ingredient_count", "product_count", "market_cost", "unavailable"
+    )
+
+
+def bought_ingredients(products: DataFrame, lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Order lines as `basket_id` and `item`, the recipes' ingredient that a product is named for.
+
+    Lines of unknown products, and of those that name no ingredient, give no row.
+    """
+    phrases = stage(recipes.selectExpr("explode(basket) AS phrase").distinct())
+    meanings = longest_phrases(phrases, products, "product_id", "product_name")
+    bought = lookup(lines.select("order_id", "product_id").distinct(), meanings, ["product_id"])
+    return bought.selectExpr("order_id AS basket_id", "phrase AS item")
+
+
+def cookable_recipes(
+    stocks: DataFrame, recipes: DataFrame, count: int, most_missing: int, staples: Sequence[str]
+) -> DataFrame:
+    """For each `basket_id` of `stocks`, the recipes that lack least, the most nutritious first.
+
+    A recipe uses at least one `item` of the stock and lists those that are `missing`. The `staples`
+    count as neither.
+    """
+    always_there = clean_set(array(map(text, ["", *staples])))
+    needs = assign(recipes, items=f"array_except(basket, {always_there})", rank="-nutrition_score")
+    found = best_covered(stocks, needs, ["rank", "recipe_id"], count, most_missing)
+    scored = assign(found, nutrition_score="-rank")
+    return scored.select("basket_id", "position", "recipe_id", "nutrition_score", "missing")

@@ -26,7 +26,10 @@ RECIPE_REVIEW_LOAD = f"""
     FROM ({RECIPE_NUTRITION_PARSE}) LEFT JOIN ({RATINGS}) USING (recipe_id)
     JOIN raw_recipes ON id = recipe_id"""
 
-PRODUCT_PRICE_LOAD = """
+
+def product_prices(products: str, order_lines: str) -> str:
+    """The purchase count and unit price of a shop's ordered products."""
+    return f"""
     WITH ranges(department, lowest, highest) AS (
         VALUES ('dairy eggs', 2e0, 8e0), ('beverages', 1.5, 6), ('canned goods', 1, 4),
                ('meat seafood', 3, 15), ('bakery', 2, 7), ('frozen', 2, 10), ('pantry', 1, 6)),
@@ -34,13 +37,16 @@ PRODUCT_PRICE_LOAD = """
         SELECT product_id, product_name, department, count(*) AS purchase_frequency,
                coalesce(lowest, 1) AS low, coalesce(highest, 5) AS high,
                ('0x' || substr(md5(product_id || '-42'), 1, 8))::BIGINT / 4294967296e0 AS u
-        FROM products JOIN order_products USING (product_id) LEFT JOIN ranges USING (department)
+        FROM {products} JOIN {order_lines} USING (product_id) LEFT JOIN ranges USING (department)
         GROUP BY ALL)
     SELECT product_id, product_name, department, purchase_frequency,
            round((low + u * (high - low)) * greatest(0.5e0, 1 - purchase_frequency / 1000), 2)
                AS price_per_unit
     FROM sold"""
 
+
+PRODUCT_PRICE_LOAD = product_prices("products", "order_products")
+
 NUTRIENT_AMOUNT_REPAIR = """
     WITH finite AS (
         SELECT nutrient_id, avg(amount) AS mean, max(amount) AS high, min(amount) AS low
@@ -97,13 +103,14 @@ SOURCE_JOIN_LOSSES = " UNION ALL ".join(
     for child, child_key, parent, parent_key in LINKS
 )
 
+WORDS = r"list_distinct(regexp_extract_all(lower({}), '[\pL\pM\pN]+'))"
+
 
 def shortest_name(table: str, key: str, name: str) -> str:
     """For each ingredient of `used`, the row with the shortest name that has all its words."""
-    words = r"list_distinct(regexp_extract_all(lower({}), '[\pL\pM\pN]+'))"
     return f"""
-        FROM (SELECT DISTINCT ingredient, {words.format("ingredient")} AS needed FROM used)
-        JOIN (SELECT *, {words.format(name)} AS words FROM ({table}))
+        FROM (SELECT DISTINCT ingredient, {WORDS.format("ingredient")} AS needed FROM used)
+        JOIN (SELECT *, {WORDS.format(name)} AS words FROM ({table}))
           ON len(needed) > 0 AND list_has_all(words, needed)
         QUALIFY row_number() OVER (PARTITION BY ingredient ORDER BY len(words), {key}) = 1"""
 

@@ -88,19 +88,25 @@ MEAL_PLAN_SUMMARIES = f"""
     FROM ({SERVED}) LEFT JOIN ({MEAL_PLANS}) USING (request_id, user_id)
     GROUP BY request_id, user_id, plan_days"""
 
-MEAL_PLAN_SHOPPING_LISTS = f"""
+
+def shopping_lists(priced: str) -> str:
+    """What each plan needs and its requester lacks, among some priced products."""
+    return f"""
     WITH used AS MATERIALIZED (
         SELECT request_id, user_id, meal_number, unnest(basket) AS ingredient
         FROM ({MEAL_PLANS}) JOIN ({RECIPE_BASKETS}) USING (recipe_id)),
     at_hand AS (
         SELECT request_id, unnest({cleaned("base_ingredients")}) AS ingredient FROM plan_requests),
-    to_product AS ({shortest_name(PRODUCT_PRICE_LOAD, "product_id", "product_name")})
+    to_product AS ({shortest_name(priced, "product_id", "product_name")})
     SELECT request_id, user_id, ingredient, count(*)::INT AS meal_count,
            min(meal_number) AS first_meal, product_id, product_name, department, price_per_unit
     FROM used ANTI JOIN at_hand USING (request_id, ingredient)
     LEFT JOIN to_product USING (ingredient)
     GROUP BY ALL"""
 
+
+MEAL_PLAN_SHOPPING_LISTS = shopping_lists(PRODUCT_PRICE_LOAD)
+
 PLAN_UNKNOWN_USERS = f"""
     SELECT request_id, user_id, IF(user_id IS NULL, 'no_user', 'no_profile') AS reason
     FROM ({REQUESTS}) ANTI JOIN user_profiles USING (user_id)"""

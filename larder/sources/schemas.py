@@ -27,6 +27,8 @@ SCHEMAS = {
     "food_images": "file_path string, recipe_id bigint, content binary",
     "recipe_photos": "photo_id bigint, recipe_id bigint, file_name string, content binary",
 }
+# A second shop, which sells cooking ingredients and numbers its own products and orders.
+SCHEMAS |= {f"market_{table}": SCHEMAS[table] for table in ("products", "order_products")}
 
 # Other file names under which public exports of these tables circulate, in lower case.
 OTHER_NAMES = {"order_products": ("order_products__prior",)}

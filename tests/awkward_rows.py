@@ -168,6 +168,11 @@ AWKWARD_ROWS = {
     ],
     "products": [{"product_id": FIRST_ID, "department": "Bakery "}],
     "order_products": [ORDER_LINE] * 1200,
+    "market_products": [
+        {"product_id": FIRST_ID + number, "product_name": name}
+        for number, name in enumerate(["FLOUR-eggs", "Yeast, baker's", "味噌", "", None])
+    ],
+    "market_order_products": [{**ORDER_LINE, "product_id": FIRST_ID + n % 6} for n in range(1200)],
     "user_profiles": PROFILES * 2,
     "plan_requests": REQUESTS * 2,
     "model_predictions": PREDICTIONS * 2,

@@ -27,8 +27,12 @@ from larder.runtime import in_slices, release, small_table, stage
 # A vector keeps one lower bound per group of centroids, so its state does not grow with them.
 MAX_GROUPS = 16
 DISTANCES_AT_ONCE = 2**22
+LARGEST_COMPONENT = 2**52
 
+# Stands for every squared distance that does not fit 64 bits.
 _FAR = 2**63 - 1
+# Components are summed as two digits of this many bits, which leaves room for 2^36 vectors.
+_DIGIT = 26
 # Covers the rounding of square roots, so that a bound never decides what might be a tie.
 _SAFETY = 1 + 1e-12
 
@@ -78,7 +82,7 @@ class Bounds:
     def tighten(self, points: np.ndarray, history: np.ndarray, chosen: np.ndarray) -> None:
         """Measure the chosen points' distances to their own centroids anew."""
         stale = chosen & (self.upper_round < len(history) - 1)
-        self.upper[stale] = np.square(points[stale] - history[-1, self.cluster[stale]]).sum(axis=1)
+        self.upper[stale] = _squared_norms(points[stale] - history[-1, self.cluster[stale]])
         self.upper_round[stale] = len(history) - 1
         self.measured += stale
 
@@ -125,8 +129,8 @@ def cluster_vectors(
     A vector takes no part if it is null, has another length than `dimensions`, or holds a null or
     a number that is not finite. Repeated rows each count. Rows without id come last as starts.
     Fewer vectors than `clusters` give fewer centroids, and none give no rows. Components are held
-    to a size at which distances fit 64 bits (2^27 at 64 dimensions), and an inertia that does not
-    fit is null. Other columns are ignored, whatever their names.
+    to 2^52. Distances that do not fit 64 bits all count as equal and are reported as null, as is
+    an inertia that does not fit. Other columns are ignored, whatever their names.
     """
     if min(dimensions, clusters, scale) < 1 or rounds < 0:
         raise ValueError("Dimensions, clusters and scale must be positive, and rounds not negative")
@@ -135,18 +139,18 @@ def cluster_vectors(
     starts = state.orderBy(draw.asc_nulls_last(), "point").limit(clusters).collect()
     history = [np.array([start.point for start in starts], np.int64).reshape(-1, dimensions)]
 
-    # Per centroid, the sum of its members and then their number.
-    totals = np.zeros((len(starts), dimensions + 1), np.int64)
+    # Per digit and centroid, the sum of its members and then their number.
+    totals = np.zeros((2, len(starts), dimensions + 1), np.int64)
     for _ in range(rounds):
         state = _assigned(state, np.array(history), is_last=False)
         totals += _changes(state, totals.shape)
-        sums, sizes = totals[:, :-1], totals[:, -1:]
-        history.append(np.where(sizes > 0, sums // np.maximum(sizes, 1), history[-1]))
+        history.append(_floored_means(totals, history[-1]))
         if np.array_equal(*history[-2:]):
             break
     members = _assigned(state, np.array(history), is_last=True)
 
-    per_cluster = members.groupBy("cluster").agg(*named(size="count(*)", sum="try_sum(distance)"))
+    inertia = "IF(count(distance) = count(*), try_sum(distance), NULL)"
+    per_cluster = members.groupBy("cluster").agg(*named(size="count(*)", inertia=inertia))
     found = {cluster: measures for cluster, *measures in per_cluster.collect()}
     return Clustering(
         members,
@@ -159,9 +163,8 @@ def cluster_vectors(
 
 
 def _quantised(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
-    largest = math.isqrt(2**60 // dimensions)
     is_number = f"coalesce(abs(double(x)) < {INFINITY}, false)"
-    whole = f"floor({clip(f'{number(scale)} * double(x)', -largest, largest)})"
+    whole = f"floor({clip(f'{number(scale)} * double(x)', -LARGEST_COMPONENT, LARGEST_COMPONENT)})"
     return (
         vectors.select("vec_id", "embedding")
         .where(f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_number})")
@@ -192,7 +195,8 @@ def _assigned(state: DataFrame, history: np.ndarray, is_last: bool) -> DataFrame
 
     assigned = state.mapInArrow(reassign, ", ".join(map(" ".join, kinds.items())))
     if is_last:
-        assigned = assigned.selectExpr("vec_id", "int(cluster)", "upper AS distance", "measured")
+        distance = f"nullif(upper, {_FAR}) AS distance"
+        assigned = assigned.selectExpr("vec_id", "int(cluster)", distance, "measured")
     stored = stage(assigned)
     release(state)
     return stored
@@ -204,13 +208,33 @@ def _changes(state: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
         "point", "stack(2, cluster, 1L, previous, -1L) AS (cluster, sign)"
     )
     cells = moves.where("cluster >= 0").selectExpr("*", "posexplode(point) AS (axis, value)")
-    sums = cells.groupBy("cluster", "axis").agg(*named(change="sum(sign * value)")).toArrow()
+    high, low = f"sum(sign * (value >> {_DIGIT}))", f"sum(sign * (value & {2**_DIGIT - 1}))"
+    sums = cells.groupBy("cluster", "axis").agg(*named(high=high, low=low)).toArrow()
+    clusters, axes, *digits = (column.to_numpy() for column in sums.columns)
     changes = np.zeros(shape, np.int64)
-    changes[sums["cluster"].to_numpy(), sums["axis"].to_numpy()] = sums["change"].to_numpy()
+    changes[:, clusters, axes] = digits
     return changes
 
 
+def _floored_means(totals: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Divide the sums by the sizes digit by digit. A centroid without members stays."""
+    (high, low), sizes = totals[:, :, :-1], totals[1, :, -1:]
+    whole, rest = np.divmod(high, np.maximum(sizes, 1))
+    means = (whole << _DIGIT) + ((rest << _DIGIT) + low) // np.maximum(sizes, 1)
+    return np.where(sizes > 0, means, centroids)
+
+
+def _squared_norms(differences: np.ndarray) -> np.ndarray:
+    """Whole numbers wrap around: just past 2^63 they turn negative, and further on doubles tell."""
+    exact = np.square(differences).sum(axis=1)
+    rough = np.square(differences, dtype=float).sum(axis=1)
+    return np.where((exact < 0) | (rough > 1.5 * _FAR), _FAR, exact)
+
+
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    largest = max(abs(points).max(initial=0), abs(centroids).max())
+    if largest > math.isqrt(2**60 // points.shape[1]):
+        return np.column_stack([_squared_norms(points - centroid) for centroid in centroids])
     norms = np.square(points).sum(axis=1, keepdims=True) + np.square(centroids).sum(axis=1)
     return norms - 2 * (points @ centroids.T)
 

@@ -227,7 +227,7 @@ def centroid_clustering(
     per_cluster = found.centroids.selectExpr(
         "cluster",
         "inertia AS cluster_inertia",
-        "try_sum(inertia) OVER () AS inertia",
+        "IF(every(inertia IS NOT NULL) OVER (), try_sum(inertia) OVER (), NULL) AS inertia",
         "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
     )
     return found.members.join(F.broadcast(per_cluster), "cluster").select(

@@ -19,7 +19,7 @@ def squares(points, centroids):
 
 def lloyd(rows, clusters, rounds):
     """Each row's id, cluster and distance, and the centroids, from all distances in every round."""
-    points = np.array([[math.floor(64 * float(x)) for x in vector] for _, vector in rows])
+    points = np.array([[math.floor(64 * float(x)) for x in vector] for _, vector in rows], object)
     draws = [(key is None, sha256(f"1:{key}".encode()).hexdigest()) for key, _ in rows]
     centroids = points[sorted(range(len(rows)), key=lambda n: (draws[n], *points[n]))[:clusters]]
     for _ in range(rounds):
@@ -77,9 +77,30 @@ def test_clusters_equal_plain_rounds_on_odd_rows(spark, clusters, rounds):
     assert measured <= clusters * (1 + 0.4 * rounds)
 
 
+def test_large_components_are_exact_while_the_nearest_distance_fits(spark):
+    random = np.random.default_rng(1)
+    islands = np.repeat([[0, 0, 0], [6e13, -6e13, 1], [-6e13, 3e9, 6e13]], 3000, axis=0)
+    rows = [*enumerate(random.normal(islands, 1e6).tolist()), (-1, [3e7, 0.0, 0.0])]
+    members, centroids = lloyd(rows, 20, 2)
+    assert 2**61 < max(distance for *_, distance in members) < 2**63
+    found = cluster_vectors(vectors(spark, rows), 3, 20, 2)
+    assert same_rows(found.members.drop("measured").collect(), members)
+    assert [row.centroid for row in sorted(found.centroids.collect())] == centroids.tolist()
+
+
+def test_a_distance_beyond_64_bits_is_null_like_the_inertias_that_hold_it(spark, tmp_path):
+    table = vectors(spark, [(1, [1e12]), (2, [0.0]), (3, [-1e12])])
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.centroid_clustering(spark, str(tmp_path), dimensions=1, clusters=1, rounds=1)
+    assert same_rows(
+        found.select("vec_id", "distance", "cluster_inertia", "inertia").collect(),
+        [(1, None, None, None), (2, 0, None, None), (3, None, None, None)],
+    )
+
+
 def test_few_huge_or_no_vectors(spark):
     found = cluster_vectors(vectors(spark, [(1, [1e300]), (2, [-1e300])]), 1, 5, 2)
-    assert sorted(row.centroid for row in found.centroids.collect()) == [[-(2**30)], [2**30]]
+    assert sorted(row.centroid for row in found.centroids.collect()) == [[-(2**52)], [2**52]]
     nothing = cluster_vectors(vectors(spark, []), 1, 5, 2)
     assert nothing.members.collect() == nothing.centroids.collect() == []
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +145,7 @@ def pack_pieces(
     def pack(pool: tuple, rows: pa.Table) -> pa.Table:
         own = rows.sort_by([("draw", "ascending"), ("row", "ascending")])["piece"].combine_chunks()
         tokens, loss = (own.field(n).fill_null(0).to_numpy() for n in ("tokens", "loss_tokens"))
-        bins = dot_product_bins(tokens, loss, limits)
+        bins = balanced_bins(tokens, loss, limits)
         placed, firsts = np.concatenate(bins), offsets_of(list(map(len, bins)))
         before = offsets_of(tokens[placed])
         offsets = before[:-1] - np.repeat(before[firsts[:-1]], np.diff(firsts))
@@ -182,8 +183,28 @@ def training_rows(sequences: DataFrame, key: str, limits: Limits = Limits()) ->
     )
 
 
-def dot_product_bins(tokens: np.ndarray, loss: np.ndarray, limits: Limits) -> list[list[int]]:
-    """The items of each bin, in the order in which they were placed.
+def balanced_bins(tokens: np.ndarray, loss: np.ndarray, limits: Limits) -> list[list[int]]:
+    """The fewer bins of two runs of `dot_product_bins`.
+
+    The heuristic leaves the smallest items to the last, where they use up the segments of bins
+    that are nearly empty. So the second run starts with those items dealt over the other bins, in
+    proportion to the segments that each had to spare. A bin that one item fills takes none.
+    """
+    bins = dot_product_bins(tokens, loss, limits)
+    is_small = np.maximum(tokens / limits.tokens, loss / limits.loss_tokens) < 1 / limits.segments
+    crowded = [item for items in bins if len(items) == limits.segments for item in items]
+    spare = offsets_of([limits.segments - len(items) for items in bins[:-1] if len(items) > 1])
+    moved = [item for item in reversed(crowded) if is_small[item]][: spare[-1]]
+    if not moved:
+        return bins
+    shares = (moved[first:end] for first, end in pairwise(spare * len(moved) // spare[-1]))
+    return min(bins, dot_product_bins(tokens, loss, limits, [*filter(None, shares)]), key=len)
+
+
+def dot_product_bins(
+    tokens: np.ndarray, loss: np.ndarray, limits: Limits, started: Sequence[list[int]] = ()
+) -> list[list[int]]:
+    """The items of each bin in the order in which they were placed, after any it `started` with.
 
     Demand and room count as shares of the limits. Every item takes one segment, so that share adds
     the same to all dot products and only ends a bin. Of equally good items the shortest goes
@@ -192,20 +213,23 @@ def dot_product_bins(tokens: np.ndarray, loss: np.ndarray, limits: Limits) -> li
     if (tokens > limits.tokens).any() or (loss > limits.loss_tokens).any():
         raise ValueError(f"A piece does not fit a sequence with {limits}")
     shapes, shape_of = np.unique([tokens, loss], axis=1, return_inverse=True)
-    left = np.bincount(shape_of)
-    queue, ends = np.argsort(shape_of, kind="stable"), np.cumsum(left)
+    waiting = np.setdiff1d(np.arange(len(tokens)), [*chain(*started)])
+    left = np.bincount(shape_of[waiting], minlength=shapes.shape[1])
+    queue, ends = waiting[np.argsort(shape_of[waiting], kind="stable")], np.cumsum(left)
     weights = shapes / np.square([[limits.tokens], [limits.loss_tokens]])
 
     bins: list[list[int]] = []
-    while len(fitting := np.flatnonzero(left)):
-        room, items = np.array([limits.tokens, limits.loss_tokens]), []
-        while len(fitting) and len(items) < limits.segments:
+    while len(fitting := np.flatnonzero(left)) or len(bins) < len(started):
+        items = [*started[len(bins)]] if len(bins) < len(started) else []
+        room = [limits.tokens, limits.loss_tokens] - shapes[:, shape_of[items]].sum(axis=1)
+        while len(items) < limits.segments:
+            fits = shapes.take(fitting, axis=1) <= room[:, None]
+            if not len(fitting := fitting[fits[0] & fits[1] & (left[fitting] > 0)]):
+                break
             best = fitting[(room @ weights.take(fitting, axis=1)).argmax()]
             items.append(int(queue[ends[best] - left[best]]))
             left[best] -= 1
             room -= shapes[:, best]
-            fits = shapes.take(fitting, axis=1) <= room[:, None]
-            fitting = fitting[fits[0] & fits[1] & (left[fitting] > 0)]
         bins.append(items)
     return bins
 

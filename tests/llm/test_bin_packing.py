@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from larder.llm import bin_packing, jobs, token_chunks
-from larder.llm.bin_packing import END_ID, Limits, dot_product_bins
+from larder.llm.bin_packing import END_ID, Limits, balanced_bins, dot_product_bins
 from larder.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents, same_rows, sentence
 
@@ -79,6 +79,25 @@ def test_examples_rich_in_loss_are_paired_with_poor_ones():
         dot_product_bins(tokens, loss, Limits(100, 8, 44))
 
 
+@quickly
+@given(st.lists(st.sampled_from([0, 1, 2, 5, 9, 15, 16, 29, 32]), min_size=1), st.integers(1, 6))
+def test_a_second_run_keeps_every_item_and_limit_and_needs_no_more_bins(sizes, segments):
+    tokens, limits = np.array(sizes * 3), Limits(32, segments, 16)
+    loss = tokens // 2 * (np.arange(len(tokens)) % 2)
+    bins = balanced_bins(tokens, loss, limits)
+    assert sorted(sum(bins, [])) == list(range(len(tokens)))
+    assert all(0 < len(b) <= segments and sum(tokens[b]) <= 32 and sum(loss[b]) <= 16 for b in bins)
+    assert len(bins) <= len(dot_product_bins(tokens, loss, limits))
+
+
+@pytest.mark.parametrize("tiny", [1, 12])
+def test_a_flood_of_tiny_examples_costs_no_padding(tiny):
+    ordinary = np.random.default_rng(0).lognormal(6, 1, 2700).clip(1, 4096).astype(int)
+    tokens = np.append(ordinary, np.full(1400, tiny))
+    assert tokens.sum() < 0.98 * 4096 * len(dot_product_bins(tokens, tokens, Limits()))
+    assert tokens.sum() > 0.995 * 4096 * len(balanced_bins(tokens, tokens, Limits()))
+
+
 def segments_of(rows, limits):
     """Each segment's example, offset, ids and mask, after checking its sequence."""
     assert len({row.sequence_id for row in rows}) == len(rows)

@@ -142,6 +142,9 @@ def test_without_recipes_nothing_is_invented(spark, empty_data, results):
         ("image_training_history", 0),
         ("recipe_source_merge", 0),
         ("stored_rule_suggestions", 0),
+        ("ingredient_rules_by_tag", 0),
+        ("recipe_market_costs", 0),
+        ("market_order_recipes", 0),
     ],
 )
 def test_jobs_accept_empty_sources(spark, empty_data, name, rows):

@@ -135,6 +135,18 @@ def test_every_count_of_a_large_sweep_is_scored_like_all_pairs(spark, large_data
         assert trial.silhouette == pytest.approx(truth, abs=separation.TOLERANCE)
 
 
+def test_silhouettes_of_two_thousand_groups_are_like_all_pairs(spark):
+    random = np.random.default_rng(0)
+    labels = np.append(np.zeros(2000, int), random.integers(0, 2500, 4000))
+    points = random.normal(size=(2500, 3))[labels] + random.normal(0, 0.2, (6000, 3))
+    rows = zip(range(6000), labels.tolist(), points.tolist())
+    table = small_table(spark, rows, "id int, label int, point array<double>")
+    found = separation.estimated_silhouettes(table, "id", "label", 3).toPandas()
+    truth = pd.Series(silhouettes(points, labels)).groupby(labels).mean()
+    assert sorted(found.cluster) == list(truth.index)
+    assert np.allclose(found.silhouette, truth[found.cluster], rtol=0, atol=separation.TOLERANCE)
+
+
 def test_lonely_and_equal_points_score_zero(spark):
     rows = [(1, 0, [0.3, 0.7]), (2, 0, [0.3, 0.7]), (3, 1, [0.3, 0.7]), (4, 5, [9.0, 9.0])]
     table = small_table(spark, rows, "id int, label int, point array<double>")

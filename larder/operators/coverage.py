@@ -7,19 +7,30 @@ it may still lack. So the items that a set shares with a basket spell a path tha
 Where few sets take a path, the baskets that arrive check them all and stop. Where many do, only the
 best few can matter to a basket that shares nothing more with them; those are checked, and both
 sides go on. A basket thus checks a bounded number of sets per path, however many sets there are.
+
+Items travel as numbers, and only for the first step: Spark deals both sides into cells by a path's
+first item, and each task goes down the rest of its cells' paths. No deeper step is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from larder.functions.sql import assign, named
 from larder.operators.joins import Lookup, lookup
-from larder.runtime import stage, union_all
+from larder.operators.ordering import row_numbers
+from larder.operators.path_search import PathSearch
+from larder.runtime import stage, task_count
 
 SETS_PER_PATH = 16
+# An item with more sets or baskets than this has several cells.
+ROWS_PER_CELL = 100_000
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 20_000, 150_000
 
 
 def best_covered(
@@ -34,68 +45,83 @@ def best_covered(
     """
     if count < 1 or most_missing < 0:
         raise ValueError("The count must be positive, and most_missing not negative.")
-    entries = sets.selectExpr(f"struct({', '.join(order)}) AS entry", "sort_array(items) AS items")
-    leading = stage(_leading(entries, "items", "entry", count))
-    members = leading.selectExpr("entry", "explode(items) AS item")
-    uses = Lookup(members.groupBy("item").agg(*named(uses="count(*)")), ["item"])
+    members = sets.selectExpr(f"struct({', '.join(order)}) AS entry", "explode(items) AS item")
+    uses = stage(members.groupBy("item").agg(*named(uses="count(*)")))
+    numbered = row_numbers(uses, [], ["uses", "item"])
+    codes = Lookup(numbered.selectExpr("item", "int(position) AS code"), ["item"])
 
     def rarest_first(rows: DataFrame, key: str) -> DataFrame:
-        items = named(items="sort_array(collect_set(struct(uses, item))).item")
-        return uses.join(rows).groupBy(key).agg(*items)
+        return codes.join(rows).groupBy(key).agg(*named(items="sort_array(collect_set(code))"))
 
+    leading = stage(_leading(rarest_first(members, "entry"), "items", "entry", count))
     baskets = stage(rarest_first(lines.select("basket_id", "item").distinct(), "basket_id"))
-    found = descend(
-        baskets.select("items").distinct(), rarest_first(members, "entry"), count, most_missing
-    )
-    suiting = found.selectExpr("items", "inline(suiting)").distinct()
-    best = _leading(suiting, "items", "lacking, entry", count)
-    return lookup(baskets, best, ["items"]).select("basket_id", "position", "missing", "entry.*")
+    found = descend(stage(baskets.select("items").distinct()), leading, count, most_missing)
+    merged = named(best=f"slice(sort_array(flatten(collect_list(suiting))), 1, {count})")
+    best = Lookup(found.where("size(suiting) > 0").groupBy("items").agg(*merged), ["items"])
+
+    gaps = best.table.selectExpr("explode(best.missing) AS gaps").distinct()
+    lacked = lookup(assign(gaps, code="explode_outer(gaps)"), codes.table, ["code"], "left")
+    spelled = lacked.groupBy("gaps").agg(*named(missing="sort_array(collect_list(item))"))
+    given = best.join(baskets).selectExpr("basket_id", "posexplode(best) AS (place, set)")
+    placed = assign(given, position="place + 1", gaps="set.missing", entry="set.entry")
+    return lookup(placed, spelled, ["gaps"]).select("basket_id", "position", "missing", "entry.*")
 
 
 def descend(baskets: DataFrame, sets: DataFrame, count: int, most_missing: int) -> DataFrame:
-    """A row per basket and path that it took: how many sets it `checked`, and the best `suiting`.
+    """A row per basket and cell that it met: how many sets it `checked`, and the best `suiting`.
 
-    Both sides have their `items` in one order, and sets an `entry` by which they rank. A path's
-    sets are ranked shortest first, which is their rank for a basket that holds just the path.
+    Both sides have their `items` as ascending numbers from 0 up, and sets an `entry` by which they
+    rank. A path's sets are ranked shortest first, which is their rank for a basket that holds just
+    the path. No set is reported twice for one basket.
     """
     room = max(SETS_PER_PATH, count)
-    start = {"path": "slice(items, 1, 0)", "passed": "0"}
-    visits, offers, found = assign(baskets, **start), assign(sets, **start), []
-    while not found or not visits.isEmpty():
-        offers = stage(_step(offers, f"{most_missing + 1} - (passed - size(path))"))
-        listed = "sort_array(collect_list(struct(size(items) AS length, entry, items)))"
-        paths = (
-            _leading(offers, "path", "size(items), entry", room + 1)
-            .groupBy("path")
-            .agg(*named(is_crowded=f"count(*) > {room}", listed=listed))
-        )
-        paths = assign(paths, listed=f"slice(listed, 1, IF(is_crowded, {count}, {room}))")
-        arrived = lookup(_step(visits, "size(items)"), paths, ["path"])
-        checked = assign(arrived, checked="size(listed)", suiting=_suiting(count, most_missing))
-        found.append(stage(checked.drop("listed")))
-
-        visits = found[-1].where("is_crowded AND passed < size(items)").select("items", *start)
-        offers = lookup(offers, visits.select("path").distinct(), ["path"], "left_semi")
-    return union_all(found)
-
-
-def _step(rows: DataFrame, choices: str) -> DataFrame:
-    """Lengthen each row's path by one of its next few items, in turn."""
-    upcoming = f"slice(items, passed + 1, {choices})"
-    chosen = rows.selectExpr("*", f"posexplode({upcoming}) AS (skip, item)")
-    moved = assign(chosen, path="concat(path, array(item))", passed="passed + skip + 1")
-    return moved.drop("skip", "item")
-
-
-def _suiting(count: int, most_missing: int) -> str:
-    """The best of the `listed` sets for a basket of `items`, each with what is `missing`."""
-    compared = "transform(listed, set -> struct(set.entry, array_except(set.items, items) AS rest))"
-    close = f"filter({compared}, set -> size(set.rest) <= {most_missing})"
-    verdict = "struct(size(set.rest) AS lacking, set.entry, sort_array(set.rest) AS missing)"
-    return f"slice(sort_array(transform({close}, set -> {verdict})), 1, {count})"
+    verdict = f"lacking: int, entry: {sets.schema['entry'].dataType.simpleString()}"
+    columns = StructType.fromDDL(
+        f"items array<int>, checked bigint, suiting array<struct<{verdict}, missing: array<int>>>"
+    )
+    schema = to_arrow_schema(columns)
+
+    def search(visitors: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(offered):
+            return schema.empty_table()
+        found = PathSearch(visitors, offered.sort_by("rank"), count, most_missing, room)
+        return pa.table([visitors["items"], found.checked, found.suiting()], schema=schema)
+
+    visits = baskets.selectExpr("items", "posexplode(items) AS (place, item)")
+    firsts = f"slice(items, 1, {most_missing + 1})"
+    offers = sets.selectExpr("entry", "items", f"posexplode({firsts}) AS (place, item)")
+    visits, offers = _in_tiles(visits, offers)
+    ranked = assign(offers, rank="row_number() OVER (PARTITION BY tile ORDER BY entry)")
+    return visits.groupBy("tile").cogroup(ranked.groupBy("tile")).applyInArrow(search, columns)
+
+
+def _in_tiles(visits: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their `cell`, dealt to its `tile`, which is one task.
+
+    An item's visits are split into lanes and its offers into parts; a cell is one of each.
+    """
+    asked = visits.groupBy("item").agg(*named(visits="count(*)"))
+    sizes = asked.join(offers.groupBy("item").agg(*named(offers="count(*)")), "item")
+    splits = {"lanes": f"ceil(visits / {ROWS_PER_CELL})", "parts": f"ceil(offers / {ROWS_PER_CELL})"}
+    layout = Lookup(assign(sizes, **splits), ["item"])
+    [(total,)] = layout.table.selectExpr("sum(visits * parts + offers * lanes)").collect()
+    tiles = task_count(visits.sparkSession, total or 0, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+
+    def dealt(rows: DataFrame, key: str, split: str, copied: str) -> DataFrame:
+        shares = {
+            split: f"pmod(xxhash64({key}), {split}s)",
+            copied: f"explode(sequence(0, {copied}s - 1))",
+        }
+        cell = "shiftleft(bigint(item), 32) + part * lanes + lane"
+        placed = assign(assign(layout.join(rows), **shares), cell=cell)
+        tile = f"int(pmod(xxhash64(cell), {tiles})) AS tile"
+        tiled = placed.selectExpr(*rows.drop("item").columns, "cell", tile)
+        return tiled.repartitionById(tiles, "tile")
+
+    return dealt(visits, "items", "lane", "part"), dealt(offers, "entry", "part", "lane")
 
 
 def _leading(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
-    """Each group's first rows with their `position`. Spark cuts the rest before it shuffles."""
+    """Each group's first rows. Spark cuts the rest before it shuffles."""
     position = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
-    return assign(rows, position=position).where(f"position <= {count}")
+    return assign(rows, position=position).where(f"position <= {count}").drop("position")

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from larder.operators import coverage
+from larder.operators import coverage, path_search
 from larder.plans import market
 from larder.runtime import small_table
 from tests.support import write_sources
@@ -51,6 +52,53 @@ def test_a_basket_checks_a_bounded_number_of_sets_however_many_share_its_items(s
     assert 0 < checked <= 50 * 2**3 * coverage.SETS_PER_PATH
 
 
+def test_the_rows_stored_do_not_grow_with_the_paths_taken(spark, monkeypatch):
+    stored, stage = [], coverage.stage
+
+    def remembered(rows):
+        stored.append(stage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(coverage, "stage", remembered)
+    sets, baskets = drawn(5, 1500, 16, range(4, 9)), drawn(6, 60, 16, range(2, 13))
+    assert covered(spark, baskets, sets, 5, 2) == by_trying_all(baskets, sets, 5, 2)
+    assert sum(table.count() for table in stored) <= 2 * (len(sets) + len(baskets))
+
+
+def test_items_split_over_many_cells_give_the_same_sets(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "ROWS_PER_CELL", 15)
+    monkeypatch.setattr(coverage, "MOST_ROWS_PER_TASK", 1000)
+    sets, baskets = drawn(7, 300, 12, range(1, 7)), drawn(8, 90, 12, range(7))
+    assert covered(spark, baskets, sets, 3, 2) == by_trying_all(baskets, sets, 3, 2)
+
+
+@pytest.mark.parametrize("most_offers", [0, 6000, 10**6])
+def test_a_task_finds_the_same_sets_however_little_it_holds_at_once(monkeypatch, most_offers):
+    monkeypatch.setattr(path_search, "MOST_OFFERS", most_offers)
+    monkeypatch.setattr(path_search, "PAIRS_AT_ONCE", 200)
+
+    def in_cells(lists, firsts):
+        return pa.Table.from_pylist(
+            [
+                {"entry": number, "items": items, "place": place, "cell": item}
+                for number, items in enumerate(map(sorted, lists))
+                for place, item in enumerate(items[:firsts])
+            ]
+        )
+
+    sets, baskets = drawn(9, 500, 14, range(1, 8)), drawn(10, 80, 15, range(1, 12))
+    visits = in_cells(baskets, None)
+    suiting = path_search.PathSearch(visits, in_cells(sets, 3), 4, 2, 4).suiting().to_pylist()
+    found = [[] for _ in baskets]
+    for number, best in zip(visits["entry"].to_pylist(), suiting):
+        found[number] += [tuple(verdict.values()) for verdict in best]
+    assert by_trying_all(baskets, sets, 4, 2) == [
+        (number, place, missing, entry)
+        for number, best in enumerate(found)
+        for place, (_, entry, missing) in enumerate(sorted(best)[:4], 1)
+    ]
+
+
 def test_without_sets_or_baskets_nothing_is_found(spark):
     assert covered(spark, [[1]], [], 5, 1) == covered(spark, [], [[1]], 5, 1) == []
 

@@ -19,6 +19,7 @@ from larder.ml.svm import SupportVectorMachine
 from larder.ml.training import Examples, Learner, Search
 from larder.ml.trees import SPLIT_POINTS, DecisionTree, RandomForest
 from larder.operators.labels import held_out_places, model_features
+from larder.operators.scaling import Scaling
 from larder.plans import classifiers
 from larder.runtime import concurrently, small_table
 from tests.support import f1, roc_area
@@ -145,6 +146,17 @@ def test_tuned_classifiers_reach_their_floors_with_and_without_the_label_scores(
     assert full - reduced == {"nutrition_score", "affordability_score"}
 
 
+def test_tasks_that_each_shuffle_all_nodes_stay_few_as_the_rows_grow(spark):
+    def tasks(rows):
+        table = spark.range(rows).selectExpr("id AS recipe_id", "0 AS target", "0D AS x")
+        training = table.selectExpr("*", "0 AS fold", "'train' AS subset")
+        examples = Examples(training, Scaling.fit(table, ["x"]), {0: rows, 1: 0}, {})
+        assert (vectors := RandomForest(examples)._vectors).count() == rows
+        return vectors.rdd.getNumPartitions()
+
+    assert tasks(40_000) == tasks(160_000)
+
+
 def test_a_tree_reports_the_same_shares_as_spark(noisy):
     vectors = VectorAssembler(inputCols=noisy.features, outputCol="features").transform(noisy.rows)
     plain = DecisionTreeClassifier(labelCol="target", maxDepth=5, maxBins=SPLIT_POINTS)

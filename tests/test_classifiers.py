@@ -1,5 +1,6 @@
 """The classifiers: held-out accuracy, optimality, and storing and loading."""
 
+import time
 from functools import partial
 
 import numpy as np
@@ -157,6 +158,23 @@ def test_tasks_that_each_shuffle_all_nodes_stay_few_as_the_rows_grow(spark):
     assert tasks(40_000) == tasks(160_000)
 
 
+def test_forests_of_many_rows_take_turns(noisy, monkeypatch):
+    growing, seen = [], []
+
+    def fit(forest, rows):
+        growing.append(forest)
+        time.sleep(0.5)
+        seen.append(len(growing))
+        growing.pop()
+
+    monkeypatch.setattr(trees.RandomForestClassifier, "fit", fit)
+    monkeypatch.setattr(RandomForest, "_vectors", noisy.train)
+    learner = RandomForest(Examples(noisy.rows, noisy.filling, {0: 10**7, 1: 10**6}, {}))
+    fits = [partial(learner.fit, learner.default, fold) for fold in range(3)]
+    concurrently(noisy.rows.sparkSession, fits)
+    assert seen == [1, 1, 1]
+
+
 def test_a_tree_reports_the_same_shares_as_spark(noisy):
     vectors = VectorAssembler(inputCols=noisy.features, outputCol="features").transform(noisy.rows)
     plain = DecisionTreeClassifier(labelCol="target", maxDepth=5, maxBins=SPLIT_POINTS)

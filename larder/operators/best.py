@@ -8,13 +8,14 @@ from itertools import count, takewhile
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from larder.functions.sql import assign, named
 from larder.operators.contenders import KIND, contenders, rows_by_kind, with_kind
-from larder.operators.joins import Lookup, fits_broadcast
+from larder.operators.joins import Lookup, fits_broadcast, measured
 from larder.operators.limits import Spans, spread
-from larder.runtime import in_slices, union_all
+from larder.runtime import in_slices, materialise, stage, task_count, union_all
 
 # Queries that want up to USUAL_DEPTH items share a group; each further group reaches DEPTH_STEP
 # times as deep.
@@ -24,6 +25,7 @@ DEPTH_STEP = 16
 _QUERIES_AT_ONCE = 1000
 _ANSWERS_AT_ONCE = 500_000
 _ITEMS_AT_ONCE = 256
+_QUERIES_PER_LANE = 25_000
 
 # Adds `best` to queries: an array of the first `wanted` items that each admits.
 _Finder = Callable[[DataFrame], DataFrame]
@@ -32,7 +34,8 @@ _Finder = Callable[[DataFrame], DataFrame]
 class BestWithin:
     """Answers any queries whose limits occur in `limits`, from one preparation of the items.
 
-    The best item sorts first by the `order` columns, which tell all items apart.
+    The best item sorts first by the `order` columns, which tell all items apart. Bulky columns of
+    the items come as `details`, by the last of those columns, and are fetched for contenders only.
     """
 
     def __init__(
@@ -42,11 +45,13 @@ class BestWithin:
         axes: Mapping[str, str],
         order: Sequence[str],
         same: Sequence[str] = (),
+        details: DataFrame | None = None,
     ):
         carried = [column for column in items.columns if column not in (*order, *same, *axes)]
         item = f"struct({', '.join([*order, *carried])}) AS item"
         self._items = items.selectExpr(*axes, *order, *same, item)
         self._limits, self._axes, self._order, self._same = limits, axes, order, same
+        self._details = details
         self._contenders: dict[int, DataFrame] = {}
         self._finders: dict[int, _Finder] = {}
 
@@ -75,12 +80,28 @@ class BestWithin:
         for depth in reversed(depths):
             if depth not in self._finders:
                 found = contenders(items, list(self._axes), self._order, depth)
-                few = fits_broadcast(found)
-                self._finders[depth] = (self._by_scan if few else self._by_spans)(found, depth)
+                self._finders[depth] = self._finder(self._detailed(found), depth)
                 self._contenders[depth] = found
             items = self._contenders[depth]
         return depths
 
+    def _detailed(self, items: DataFrame) -> DataFrame:
+        if self._details is None:
+            return items
+        key = self._order[-1]
+        needed = self._details.join(measured(items.select(key).distinct()), key, "left_semi")
+        fields = ", ".join(needed.drop(key).columns)
+        joined = assign(items.join(needed, key), item=f"struct(item.*, {fields})")
+        return materialise(joined.select(*items.columns))
+
+    def _finder(self, items: DataFrame, depth: int) -> _Finder:
+        if fits_broadcast(items):
+            return self._by_scan(items, depth)
+        largest = items.groupBy(KIND).count().orderBy(F.desc("count"), KIND).limit(1)
+        if fits_broadcast(items.join(F.broadcast(largest), KIND, "left_semi")):
+            return self._by_kind(items, depth)
+        return self._by_spans(items, depth)
+
     def _by_scan(self, items: DataFrame, depth: int) -> _Finder:
         """For few contenders: every task gets them all, and reads down them until it has enough."""
         ranked = items.toArrow().sort_by([(name, "ascending") for name in self._order])
@@ -102,6 +123,47 @@ class BestWithin:
 
         return find
 
+    def _by_kind(self, items: DataFrame, depth: int) -> _Finder:
+        """For few contenders of each kind: they go, as one row, ahead of that kind's queries."""
+        axes, limit_columns = list(self._axes), list(self._axes.values())
+        listed = named(_stock=f"sort_array(collect_list(struct(item, {', '.join(axes)})))")
+        stocks = materialise(items.groupBy(KIND).agg(*listed))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                heads = np.flatnonzero(batch["_stock"].is_valid()).tolist()
+                for head, end in zip([-1, *heads], [*heads, len(batch)]):
+                    if head >= 0:
+                        held = batch["_stock"][head].values
+                        costs = np.array([held.field(axis) for axis in axes])
+                        kinds = {batch[KIND][head].as_py(): np.arange(len(held))}
+                        stock = held.field("item"), costs, kinds.get
+                    asking = batch.drop_columns("_stock")[head + 1 : end]
+                    for some in in_slices([asking], queries_at_once(depth)):
+                        best = first_admitted(some, limit_columns, *stock)
+                        yield some.append_column("best", best)
+
+        def find(queries: DataFrame) -> DataFrame:
+            kinded = stage(with_kind(spread(queries).drop("_query"), self._same))
+            counts = kinded.groupBy(KIND).count().join(stocks.select(KIND), KIND, "left_semi")
+            shares = counts.select(KIND, *named(_lanes=f"ceil(count / {_QUERIES_PER_LANE})"))
+            lanes = Lookup(shares, [KIND])
+            draw = f"xxhash64({', '.join(kinded.columns)})"
+            asking = assign(lanes.join(kinded), _lane=f"pmod({draw}, _lanes)")
+            copies = assign(lanes.join(stocks), _lane="explode(sequence(0L, _lanes - 1))")
+            spark = queries.sparkSession
+            tasks = task_count(spark, kinded.count(), _QUERIES_AT_ONCE, _QUERIES_PER_LANE)
+            in_turn = (
+                asking.unionByName(copies, allowMissingColumns=True)
+                .repartition(tasks, KIND, "_lane")
+                .sortWithinPartitions(KIND, "_lane", F.isnull("_stock"))
+                .select(*kinded.columns, "_stock")
+            )
+            best = StructField("best", ArrayType(items.schema["item"].dataType))
+            return in_turn.mapInArrow(scan, StructType([*kinded.schema, best])).drop(KIND)
+
+        return find
+
     def _by_spans(self, items: DataFrame, depth: int) -> _Finder:
         """For many contenders: each span lists its best, and a query merges its spans' lists."""
         spans = Spans(items, self._limits, self._axes, self._same)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import assign
+from larder.functions.sql import assign, named
 from larder.runtime import materialise
 
 KIND = "_kind"
@@ -47,7 +47,8 @@ def contenders(
     """A stored part of the items that holds every contender within its KIND.
 
     Each task prunes its own rows. The survivors then meet in lanes of bounded size and are pruned
-    again, for as long as they are many and that makes them much fewer.
+    again, for as long as they are many and that makes them much fewer. Only items of one kind
+    can defeat each other, so each kind is kept together in as few chunks and lanes as it needs.
     """
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,11 +58,15 @@ def contenders(
             kept = [rows[_unbeaten(costs[:, rows], depth)] for rows in kinds]
             yield from ranked.take(np.concatenate(kept)).to_batches()
 
-    survivors, before = materialise(items.mapInArrow(prune, items.schema)), math.inf
+    def pruned(rows: DataFrame) -> DataFrame:
+        return materialise(rows.sortWithinPartitions(KIND).mapInArrow(prune, items.schema))
+
+    survivors, before = pruned(items), math.inf
+    lane = F.expr(f"pmod(xxhash64({', '.join(order)}), coalesce(_lanes, 1))")
     while _FEW_SURVIVORS < (count := survivors.count()) < before / _WORTHWHILE_SHRINKING:
-        lane = F.expr(f"pmod(xxhash64({', '.join(order)}), {math.ceil(count / _ROWS_PER_LANE)})")
-        survivors = materialise(survivors.repartition(KIND, lane).mapInArrow(prune, items.schema))
-        before = count
+        lanes = survivors.groupBy(KIND).agg(*named(_lanes=f"ceil(count(*) / {_ROWS_PER_LANE})"))
+        dealt = survivors.join(F.broadcast(lanes.where("_lanes > 1")), KIND, "left")
+        survivors, before = pruned(dealt.repartition(KIND, lane).select(*items.columns)), count
     return survivors
 
 

@@ -15,6 +15,7 @@ from larder.functions.sql import assign
 from larder.operators.baskets import join_subsets
 from larder.operators.joins import lookup
 from larder.operators.meal_plans import (
+    ITEM_FIELDS,
     MEAL_COLUMNS,
     SHORTLIST_LENGTH,
     TIER_LIMITS,
@@ -63,13 +64,16 @@ class DietPlanner(Planner):
         """A search in which a recipe appears once for each combination of diets that it suits."""
         diets = profiles.select("diets").distinct()
         suited = join_subsets(self._recipes, "tag_set", diets, "diets")
-        return TierSearch(suited, profiles, self._score, same=["diets"], carried=self.carried)
+        baskets = self._recipes.select("recipe_id", "basket")
+        return TierSearch(suited, profiles, self._score, same=["diets"], details=baskets)
 
     def _shortlist(self, wishes: DataFrame, longest: int) -> tuple[DataFrame, list[DataFrame]]:
         asked = assign(wishes, wanted=f"2 * {SHORTLIST_LENGTH} + {SPARE_CANDIDATES}")
         found = self._search.first_tier(asked, 2 * longest + SPARE_CANDIDATES)
         allowed = "filter(best, item -> NOT arrays_overlap(item.basket, avoided))"
-        shortlist = f"slice({allowed}, 1, int(least({SHORTLIST_LENGTH}, size(best))))"
+        leading = f"slice({allowed}, 1, int(least({SHORTLIST_LENGTH}, size(best))))"
+        fields = ", ".join(f"item.{field} AS {field}" for field in ITEM_FIELDS)
+        shortlist = f"transform({leading}, item -> struct({fields}))"
         tried = materialise(
             assign(found, shortlist=shortlist, is_all="size(best) < wanted").drop("best", "wanted")
         )

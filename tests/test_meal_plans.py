@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.operators import best, ranked_index, walks
-from larder.operators.contenders import contenders, with_kind
+from larder.operators import best, diets, ranked_index, walks
+from larder.operators.contenders import KIND, contenders, with_kind
 from larder.operators.limits import count_within
 from larder.operators.meal_plans import Planner, single_plan
 from larder.plans import meals, meals_sql
@@ -62,6 +62,22 @@ def test_best_items_within_limits(spark, items, queries, way, monkeypatch):
         assert found.get(query.asker, []) == list(ranked.number[: query.wanted])
 
 
+def test_plans_for_many_diets_store_no_ingredient_lists_per_wish(spark, small_data, monkeypatch):
+    stored, materialise = [], diets.materialise
+
+    def remembered(rows):
+        stored.append(rows.schema.simpleString())
+        return materialise(rows)
+
+    monkeypatch.setattr(diets, "materialise", remembered)
+    monkeypatch.setattr(best, "fits_broadcast", lambda t: t.select(KIND).distinct().count() < 2)
+    monkeypatch.setattr(best, "_QUERIES_PER_LANE", 20)
+    monkeypatch.delattr(best.BestWithin, "_by_spans")
+    planned = meals.meal_plans_with_exclusions(spark, small_data)
+    assert_matches_sql(planned, meals_sql.MEAL_PLANS_WITH_EXCLUSIONS, small_data)
+    assert stored and not any("basket" in schema for schema in stored)
+
+
 def test_the_index_gives_the_best_items_with_and_without_terms(spark, items, queries, monkeypatch):
     monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 20)
     monkeypatch.setattr(ranked_index, "FIRST_SPAN", 1)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import assign, named
 from larder.llm.documents import join_findings, keyed_texts, stage_scan
-from larder.llm.linking import Sets, exact_share, similar_components
+from larder.llm.linking import Sets, can_overlap, exact_share, rarest_prefixes, similar_components
 from larder.llm.words import WHITE_SPACE, Hashes, offsets_of, text_slices, words
 from larder.operators.joins import measured
 from larder.runtime import release, shuffle_partitions, stage
@@ -212,37 +212,10 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _prefix_join(sets: DataFrame, share: Fraction) -> DataFrame:
     """`id` and `root` of the linked sets."""
     part, whole = share.numerator, share.denominator
-    prefixes = stage(_prefixes(sets, share))
+    prefixes = stage(rarest_prefixes(sets, share))
     alike = ["size", "shared", "buckets"]
     summary = named(group="min(id)", members="count(*)", centrality="(max(holders), count(*))")
     groups = stage(prefixes.groupBy(*alike).agg(*summary))
     members = stage(sets.join(prefixes.join(groups, alike).select("id", "group"), "id"))
     release(sets, prefixes)
-    # Two sets overlap at most in what is left of either from their first common shingle on.
-    left = "least(a.shared - a.turn, b.shared - b.turn)"
-    can_overlap = f"{part + whole} * {left} >= {part} * (a.size + b.size)"
-    return similar_components(groups, Sets(members), share, can_overlap)
-
-
-def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Per set: its `size`, how many shingles it has `shared`, and its prefix as `buckets`.
-
-    The rarest come first. Shingles of one set alone use up places but are not listed. So sets that
-    differ only in those have equal prefixes, and a set with too many of them has none.
-    """
-    held = sets.selectExpr("id", "bigint(size(content)) AS size", "content").selectExpr(
-        "id", "size", "explode(content) AS shingle"
-    )
-    frequencies = held.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1")
-    ranked = assign(
-        held.join(stage(frequencies), "shingle"),
-        rest="bigint(row_number() OVER (PARTITION BY id ORDER BY holders DESC, shingle DESC))",
-    )
-    leading = ranked.where(f"{share.denominator} * rest >= {share.numerator} * size")
-    return leading.groupBy("id", "size").agg(
-        *named(
-            shared="max(rest)",
-            holders="sum(holders)",
-            buckets="sort_array(collect_list(struct(rest, shingle)), false).shingle",
-        )
-    )
+    return similar_components(groups, Sets(members), share, can_overlap(share))

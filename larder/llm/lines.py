@@ -28,15 +28,15 @@ class Banding:
     As a shingle feeds one band only, the cost per character does not grow with the bands. The
     defaults find 99.7% of the pairs at similarity 0.8, and 99.95% at 0.85.
 
-    Lines of one template crowd a band's bucket without being similar enough. A crowded bucket is
-    split by further MinHash values into blocks of `block` lines, so that the comparisons per line
-    stay bounded.
+    Lines of one template crowd a band's bucket without being similar enough. If more than `crowd`
+    lie outside its largest family, the bucket's lines meet by their rarest shingles instead. No
+    link is lost either way; beyond that number, ordering shingles costs less than trying all pairs.
     """
 
     characters: int = 10
     bands: int = 8
     rows: int = 3
-    block: int = 32
+    crowd: int = 512
 
     def recall(self, similarity: float) -> float:
         """The chance that two long lines agree in some band; it is higher for short ones."""
@@ -59,9 +59,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep one line of each family of similar lines in the corpus, and remove the others.
 
-    Two lines are linked if they share a bucket and the exact Jaccard similarity of their character
-    shingles reaches `similarity`. Of each connected family the first line stays, by `doc_id` (null
-    last) and then by position. Lines end at line feeds and are told apart by a 64-bit hash.
+    Two lines are linked if they share a bucket, or both lie in crowded ones, and the exact Jaccard
+    similarity of their character shingles reaches `similarity`. Of each connected family the first
+    line stays, by `doc_id` (null last) and then by position. Lines end at line feeds and are told
+    apart by a 64-bit hash.
 
     Every row is returned, with its new `text`, `n_lines` as it had them, and `n_removed`. Blank
     lines always stay. A null text stays null and has no lines; a text that loses all its lines
@@ -100,7 +101,7 @@ def line_families(lines: DataFrame, similarity: float, banding: Banding) -> Data
     # Of lines that meet equally many others, the most copied one is the likeliest original.
     groups = rows.selectExpr("group", "1L AS members", "(company, copies) AS centrality", "buckets")
     sets = Sets(rows.selectExpr("id", "group", "line AS content"), banding.shingle_set)
-    return similar_components(groups, sets, exact_share(similarity), block=banding.block)
+    return similar_components(groups, sets, exact_share(similarity), crowd=banding.crowd)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

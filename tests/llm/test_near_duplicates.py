@@ -9,6 +9,7 @@ import pytest
 from larder.functions.sql import named
 from larder.llm import jaccard, jobs, jobs_sql, linking
 from larder.llm.lines import Banding, dedup_lines
+from larder.runtime import small_table
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -168,3 +169,25 @@ def test_templated_lines_cause_few_comparisons_and_their_near_copies_are_found(s
         assert removed.min() >= 0
         assert sum(removed < 200) >= 0.9 * 200 and sum(removed >= 200) >= 0.98 * 200
     assert comparisons[1] <= 6 * comparisons[0]
+
+
+def test_no_link_is_lost_in_a_crowded_bucket(spark, comparisons):
+    draws = random.Random(5)
+
+    def elements(count):
+        return [draws.getrandbits(63) for _ in range(count)]
+
+    # Partners share 80 of 100 elements, and any other two of the template 79 of 101.
+    template, rows = elements(79), []
+    for pair in range(300):
+        common = template + elements(1)
+        rows += [(2 * pair + n, common + elements(10), [0]) for n in range(2)]
+    # A small bucket whose most central set is like neither of the others.
+    common = elements(80)
+    rows += [(600 + n, common + elements(10), [1]) for n in range(2)] + [(602, elements(90), [1])]
+    table = small_table(spark, rows, "id bigint, content array<bigint>, buckets array<bigint>")
+    groups = table.selectExpr("id AS group", "1L AS members", "id AS centrality", "buckets")
+    sets = linking.Sets(table.selectExpr("id", "id AS group", "content"))
+    roots = linking.similar_components(groups, sets, linking.exact_share(0.8), "true", 32)
+    assert sorted(roots.collect()) == [(n + 1, n) for n in range(0, 602, 2)]
+    assert comparisons[0] <= len(rows)

@@ -11,20 +11,18 @@ query, and a query travels to a few blocks however many of the best items it exc
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import assign, named
-from larder.operators.best import first_admitted, queries_at_once
-from larder.operators.contenders import KIND, with_kind
+from larder.functions.sql import INFINITY, assign, named
+from larder.operators.best import queries_at_once
+from larder.operators.bitmap_scan import first_ranks
 from larder.operators.joins import Lookup, lookup
 from larder.operators.ordering import row_numbers
-from larder.runtime import in_slices, shuffle_partitions, stage, task_count, union_all
+from larder.runtime import in_slices, release, shuffle_partitions, stage, task_count, union_all
 
 BLOCK_ITEMS = 2**14
 # In a pass, a query reads a `span` of directory pages and visits a `reach` of their open blocks.
@@ -73,17 +71,41 @@ class RankedIndex:
         A query has an array of `alternatives`, each a struct of limits. The first that admits any
         item counts, and the result numbers that `alternative` from 0.
         """
+        ranks = self._ranks(queries.where("NOT arrays_overlap(required, excluded)"), scouting=True)
+        given = self._items.join(ranks.select("rank").distinct(), "rank").select("rank", "item")
+        return lookup(ranks, given, ["rank"])
+
+    def _ranks(self, queries: DataFrame, scouting: bool) -> DataFrame:
         start = {"cursor": "0L", "span": f"{FIRST_SPAN}", "reach": "1"}
         state, answers = stage(assign(queries, alternative="0", found="0L", **start)), []
-        work_left = f"coalesce(sum(least(wanted, {BLOCK_ITEMS}) + {QUERY_COST}), 0)"
-        while (work := state.selectExpr(work_left).first()[0]) or not answers:
+        while (work := _total_work(state)) or not answers:
             routes = stage(self._routes(state))
             lanes = task_count(state.sparkSession, work, FEWEST_PER_LANE, MOST_PER_LANE)
             answers.append(stage(self._visit(routes, lanes)))
-            state = stage(self._advanced(routes, answers[-1]).select(*state.columns))
-        ranks = union_all(answers).selectExpr("query", "alternative", "explode(ranks) AS rank")
-        given = self._items.join(ranks.select("rank").distinct(), "rank").select("rank", "item")
-        return lookup(ranks, given, ["rank"])
+            spent, state = state, stage(self._advanced(routes, answers[-1]).select(*state.columns))
+            release(spent, routes)
+            if scouting and len(answers) == 1 and self._block_count > 1 + GROWTH:
+                state = self._without_hopeless(state)
+        return union_all(answers).selectExpr("query", "alternative", "explode(ranks) AS rank")
+
+    def _without_hopeless(self, state: DataFrame) -> DataFrame:
+        """Drop the queries whose required terms no item holds together.
+
+        The directory cannot tell, so each would visit every block. One scout without limits goes
+        for all that require the same.
+        """
+        doubted = state.where("found = 0 AND size(required) > 1").select("required")
+        if doubted.isEmpty():
+            return state
+        endless = ", ".join(f"{INFINITY} AS {limit}" for limit in self._axes.values())
+        scouts = assign(
+            stage(assign(doubted.distinct(), query="monotonically_increasing_id()")),
+            wanted="1L",
+            excluded="slice(required, 1, 0)",
+            alternatives=f"array(struct({endless}))",
+        )
+        hopeless = scouts.join(self._ranks(scouts, scouting=False), "query", "left_anti")
+        return stage(lookup(state, hopeless.select("required"), ["required"], "left_anti"))
 
     def _bitmaps(self, queries: DataFrame) -> DataFrame:
         """Per block: for each term, the words of its bitmap that are not empty."""
@@ -128,26 +150,31 @@ class RankedIndex:
         )
 
     def _visit(self, routes: DataFrame, lanes: int) -> DataFrame:
-        """The `ranks` that each query gets in each block. A block is copied once per lane."""
-        limit_columns, axes = list(self._axes.values()), list(self._axes)
+        """The `ranks` that each query gets in each block, if any.
+
+        A block is copied once per lane, and has as large a share of the `lanes` as of the queries.
+        """
+        axes = dict(self._axes)
 
         def scan(visitors: pa.Table, block: pa.Table) -> pa.Table:
-            items, answers = block["costs"][0].values, []
-            costs = np.array([items.field(axis).to_numpy() for axis in axes])
-            stock = items.field("rank"), costs, _allowed(block["bitmaps"][0].values, len(items))
-            at_once = queries_at_once(min(max(visitors["wanted"].to_pylist()), len(items)))
-            for some in in_slices(visitors.sort_by(KIND).to_batches(), at_once):
-                ranks = first_admitted(some, limit_columns, *stock)
-                answers.append(some.select(["query", "alternative"]).append_column("ranks", ranks))
+            items, bitmaps, answers = block["costs"][0].values, block["bitmaps"][0].values, []
+            at_once = queries_at_once(min(pc.max(visitors["wanted"]).as_py(), len(items)))
+            alike = visitors.sort_by([(limit, "ascending") for limit in axes.values()])
+            for some in in_slices(alike.to_batches(), at_once):
+                ranks = first_ranks(some, items, bitmaps, axes)
+                answer = some.select(["query", "alternative"]).append_column("ranks", ranks)
+                answers.append(answer.filter(pc.greater(ranks.value_lengths(), 0)))
             return pa.Table.from_batches(answers)
 
-        tile = ["block", "lane"]
-        visits = with_kind(routes, ["required", "excluded"]).selectExpr(
-            *("query", "alternative", "wanted - found AS wanted", *limit_columns, KIND),
-            *("explode(blocks) AS block", f"pmod(xxhash64(query), {lanes}) AS lane"),
+        tile, callers = ["block", "lane"], assign(routes, block="explode(blocks)")
+        share = f"ceil({lanes} * ({_work()} / {max(_total_work(routes), 1)}))"
+        layout = Lookup(callers.groupBy("block").agg(*named(lanes=share)), ["block"])
+        visits = layout.join(callers, spread_by=["query"]).selectExpr(
+            *("query", "alternative", "wanted - found AS wanted", "required", "excluded"),
+            *(*axes.values(), "block", "pmod(xxhash64(query), lanes) AS lane"),
         )
-        copies = self._blocks.select("block", "costs", "bitmaps").join(
-            stage(visits.select(*tile).distinct()), "block"
+        copies = layout.join(self._blocks, spread_by=["block"]).selectExpr(
+            "block", "costs", "bitmaps", "explode(sequence(0L, lanes - 1)) AS lane"
         )
         # Tiles are small for the work they take, so Spark must not coalesce them by their size.
         tasks = task_count(routes.sparkSession, copies.count(), 1, 4)
@@ -170,23 +197,9 @@ class RankedIndex:
         return moved.where(f"IF(through, {tries_another}, found < wanted)")
 
 
-def _allowed(bitmaps: pa.StructArray, size: int) -> Callable[[str], np.ndarray]:
-    """A function from required and excluded terms, as a KIND, to the block's places that suit."""
-    numbers = {term: number for number, term in enumerate(bitmaps.field("term").to_pylist())}
-
-    def bitmap(term: str) -> np.ndarray:
-        bits = np.zeros(math.ceil(size / 64), "<i8")
-        if term in numbers:
-            words = bitmaps.field("words")[numbers[term]].values
-            bits[words.field("word").to_numpy()] = words.field("bits").to_numpy()
-        return bits
+def _work() -> str:
+    return f"sum(least(wanted, {BLOCK_ITEMS}) + {QUERY_COST})"
 
-    def allowed(kind: str) -> np.ndarray:
-        terms, bits = json.loads(kind), np.full(math.ceil(size / 64), -1, "<i8")
-        for term in terms["required"]:
-            bits &= bitmap(term)
-        for term in terms["excluded"]:
-            bits &= ~bitmap(term)
-        return np.flatnonzero(np.unpackbits(bits.view(np.uint8), count=size, bitorder="little"))
 
-    return allowed
+def _total_work(queries: DataFrame) -> int:
+    return queries.selectExpr(_work()).first()[0] or 0

@@ -126,6 +126,26 @@ def test_queries_that_exclude_most_of_the_best_items_visit_few_blocks(spark, mon
     assert visits == [3000]
 
 
+def test_terms_that_never_occur_together_do_not_send_queries_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(ranked_index, "BLOCK_ITEMS", 100)
+    visits, visit = [], ranked_index.RankedIndex._visit
+
+    def counted(index, routes, lanes):
+        visits.append(routes.selectExpr("sum(size(blocks))").first()[0])
+        return visit(index, routes, lanes)
+
+    monkeypatch.setattr(ranked_index.RankedIndex, "_visit", counted)
+    terms = "array(IF(id % 2 = 0, 'vegan', 'beef'), IF(id % 2 = 1 OR id = 300, 'fat', '')) AS terms"
+    many = spark.range(5000).selectExpr("id", "id AS item", "0D AS x", terms)
+    users = spark.range(1000).selectExpr(
+        *("id AS query", "1L AS wanted", "array(struct(double(id) AS cap)) AS alternatives"),
+        *("array('vegan', IF(id = 7, 'fat', 'beef')) AS required", "array('nuts') AS excluded"),
+    )
+    found = ranked_index.RankedIndex(many, users, {"x": "cap"}, ["id"]).search(users)
+    assert found.select("query", "item").collect() == [(7, 300)]
+    assert sum(visits) <= 1100
+
+
 def test_a_walk_over_many_pages_equals_one_walk(spark, monkeypatch):
     monkeypatch.setattr(walks, "PAGE_LENGTH", 40)
     random = np.random.default_rng(4)

@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from larder.ml.blocks import RowBlocks
 from larder.ml.tile_search import TileSearch
 
 
@@ -29,3 +30,9 @@ def test_a_neighbour_search_holds_little_more_than_its_answer():
     for row in range(0, len(queries), 997):
         nearest = np.linalg.norm(points - queries[row], axis=1).argsort()[:11]
         assert found[row].values.field("id").to_pylist() == nearest.tolist()
+
+
+def test_single_precision_rows_are_not_widened(spark):
+    for number, size in (("float(id)", 4), ("double(id)", 8), ("int(id)", 8)):
+        blocks = RowBlocks(spark.range(10), "id", f"array({number})", 10)
+        assert blocks.sum_tasks(lambda own: (own.nbytes, own.sum()), (), ()) == [10 * size, 45]

@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from larder.ml import descent
 from larder.ml.blocks import RowBlocks
 from larder.ml.tile_search import TileSearch
 
@@ -36,3 +37,14 @@ def test_single_precision_rows_are_not_widened(spark):
     for number, size in (("float(id)", 4), ("double(id)", 8), ("int(id)", 8)):
         blocks = RowBlocks(spark.range(10), "id", f"array({number})", 10)
         assert blocks.sum_tasks(lambda own: (own.nbytes, own.sum()), (), ()) == [10 * size, 45]
+
+
+def test_a_training_step_equals_its_formula_and_copies_no_whole_vector():
+    vectors = np.random.default_rng(2).random((4, 400_001), np.float32)
+    weights, momentum, power, gradient = vectors.copy()
+    momentum += 0.1 * (gradient - momentum)
+    power += (gradient * gradient - power) / 7
+    weights -= 0.004 * (momentum / (np.sqrt(power) + 1e-6) + 1e-4 * weights)
+    _, peak = with_peak_bytes(lambda: descent._adam_step(vectors, 7, 0.004, 1e-4))
+    assert np.array_equal(vectors[:3], [weights, momentum, power])
+    assert peak < weights.nbytes / 4

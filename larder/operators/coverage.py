@@ -102,8 +102,8 @@ def _in_tiles(visits: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFram
     """
     asked = visits.groupBy("item").agg(*named(visits="count(*)"))
     sizes = asked.join(offers.groupBy("item").agg(*named(offers="count(*)")), "item")
-    splits = {"lanes": f"ceil(visits / {ROWS_PER_CELL})", "parts": f"ceil(offers / {ROWS_PER_CELL})"}
-    layout = Lookup(assign(sizes, **splits), ["item"])
+    lanes, parts = (f"ceil({rows} / {ROWS_PER_CELL})" for rows in ("visits", "offers"))
+    layout = Lookup(assign(sizes, lanes=lanes, parts=parts), ["item"])
     [(total,)] = layout.table.selectExpr("sum(visits * parts + offers * lanes)").collect()
     tiles = task_count(visits.sparkSession, total or 0, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 
 from larder.ml import descent
 from larder.ml.blocks import RowBlocks
+from larder.ml.layers import Layers
+from larder.ml.networks import ARCHITECTURES
 from larder.ml.tile_search import TileSearch
 
 
@@ -48,3 +50,11 @@ def test_a_training_step_equals_its_formula_and_copies_no_whole_vector():
     _, peak = with_peak_bytes(lambda: descent._adam_step(vectors, 7, 0.004, 1e-4))
     assert np.array_equal(vectors[:3], [weights, momentum, power])
     assert peak < weights.nbytes / 4
+
+
+def test_scoring_keeps_no_layers_for_a_gradient():
+    layers, random = Layers(16, 2, **ARCHITECTURES["CNN"]), np.random.default_rng(3)
+    weights, batch = layers.initial_weights(random), random.random((512, 16), np.float32)
+    _, peak = with_peak_bytes(lambda: layers.probabilities(weights, batch))
+    widest_layer = batch.nbytes * (3 * 32 + 64)
+    assert peak < 1.2 * widest_layer

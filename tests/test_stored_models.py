@@ -56,3 +56,15 @@ def test_suggestions_for_a_list_need_only_the_stored_rules(spark, results):
     assert suggested(["rice", "beans"], top_n=1) == [(1, [odd])]
     assert suggested([odd]) == [(1, ["basil"])]
     assert suggested([]) == []
+
+
+def test_no_recipe_is_parsed_twice_to_be_learned_from_and_scored(spark, small_data, monkeypatch):
+    parsed, reviewed_table = [], scoring.recipes.reviewed_table
+
+    def counted(raw_recipes, reviews):
+        parsed.append(raw_recipes.count())
+        return reviewed_table(raw_recipes, reviews)
+
+    monkeypatch.setattr(scoring.recipes, "reviewed_table", counted)
+    [posted] = read_tables(spark, small_data, "raw_recipes")
+    assert scoring.new_recipe_scoring(spark, small_data).count() == posted.count() == sum(parsed)
